@@ -84,7 +84,7 @@ def token_postings(articles: DataFrame) -> DataFrame:
     in_text = current.selectExpr(
         "explode(text_tokens) AS token", "_id", "n_keywords AS hits", "n_keywords"
     )
-    keyword_hits = (
+    keyword_hits = stage(
         with_token_sets(articles)
         .select(version, "keyword_tokens")
         .select("version", F.explode("keyword_tokens").alias("token"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from newsbeat.functions.scoring import terms_found
 from newsbeat.functions.text import NON_WORD, is_stop_word, regex_tokens
 from newsbeat.functions.times import utc_month
-from newsbeat.operators.articles import article_text, article_words, identified, with_flat_fields
-from newsbeat.operators.distribution import lookup
+from newsbeat.operators.articles import article_text, identified, with_flat_fields
+from newsbeat.operators.word_sets import WordSets
 from newsbeat.schemas import INT, LONG, STRING, record
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 from newsbeat.workspace import literal_table, stage
@@ -59,22 +59,20 @@ def typical_words(
 
     An article is on topic if its text holds at least `min_terms` terms.
     """
-    words = stage(article_words(articles))
-    on_topic = stage(_holding(words, list(topic.terms), min_terms))
-    n_on = on_topic.count()
-    n_off = max(identified(articles).select("_id").distinct().count() - n_on, 1)
-    word = F.col("word")
+    sets = WordSets(articles)
+    n_on = sets.count_articles_with(topic.terms, min_terms)
+    n_off = max(sets.n_articles - n_on, 1)
+    found = sets.words_of_articles_with(topic.terms, min_terms)
+    on_topic = _count_words(found, "on_topic", min_articles)
     # Over a common denominator the gap is a whole number, so equal gaps compare as equal.
     excess = F.expr(
         f"""cast(on_topic AS decimal(19, 0)) * {n_off}
             - cast(off_topic AS decimal(19, 0)) * {n_on}"""
     )
     best = (
-        lookup(words, on_topic.withColumn("is_on", F.lit(True)), ["_id"], "left")
-        .where(~word.isin(list(topic.terms)) & ~is_stop_word(word))
-        .groupBy("word")
-        .agg(F.count("is_on").alias("on_topic"), F.count_if(F.isnull("is_on")).alias("off_topic"))
-        .where(F.col("on_topic") >= min_articles)
+        on_topic.where(~F.col("word").isin(*topic.terms))
+        .join(_count_words(sets.all_words(), "all_articles", min_articles), "word")
+        .withColumn("off_topic", F.col("all_articles") - F.col("on_topic"))
         .select((-excess).alias("shortfall"), "word", "on_topic", "off_topic")
         .orderBy("shortfall", "word")
         .limit(size)
@@ -103,17 +101,15 @@ def grow_term_list(
     The text is tokenized once. Each step is a pass over the staged words, and only the few words
     that it adds are brought back to steer the next.
     """
-    words = stage(article_words(articles).where(~is_stop_word(F.col("word"))))
-    totals = words.groupBy("word").agg(F.count("*").alias("all_articles"))
-    totals = stage(totals.where(F.col("all_articles") >= min_articles))
+    sets = WordSets(articles)
+    totals = stage(_count_words(sets.all_words(), "all_articles", min_articles))
     listed, added = list(topic.terms), []
     found_articles = F.col("found_articles")
     for step in range(1, steps + 1):
+        found = sets.words_of_articles_with(listed, min_terms)
         qualified = (
-            lookup(words, _holding(words, listed, min_terms), ["_id"], "left_semi")
-            .groupBy("word")
-            .agg(F.count("*").alias("found_articles"))
-            .where(~F.col("word").isin(listed) & (found_articles >= min_articles))
+            _count_words(found, "found_articles", min_articles)
+            .where(~F.col("word").isin(*listed))
             .join(totals, "word")
             .where(found_articles >= F.col("all_articles") * min_share)
         )
@@ -125,10 +121,10 @@ def grow_term_list(
     return literal_table(articles.sparkSession, added, ADDED_WORD)
 
 
-def _holding(words: DataFrame, terms: list[str], min_terms: int) -> DataFrame:
-    """The ids of the articles with at least `min_terms` of the terms."""
-    counts = words.where(F.col("word").isin(terms)).groupBy("_id").count()
-    return counts.where(F.col("count") >= min_terms).select("_id")
+def _count_words(words: DataFrame, count_as: str, at_least: int) -> DataFrame:
+    """The words that are no stop words and have `at_least` rows, with that number."""
+    counts = words.where(~is_stop_word(F.col("word"))).groupBy("word").count()
+    return counts.where(F.col("count") >= at_least).withColumnRenamed("count", count_as)
 
 
 def frequent_tokens(articles: DataFrame, min_share: float = 0.001) -> DataFrame:

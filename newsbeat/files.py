@@ -29,6 +29,18 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(located).getLen()
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """How many row groups a Parquet file has, and so how many tasks can share it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    settings = spark._jsc.hadoopConfiguration()
+    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The sorted values of the `column=value` folders in `folder`; none if it does not exist."""
     system, located = _locate(spark, folder)

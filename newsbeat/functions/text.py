@@ -6,6 +6,7 @@ and work on streams.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
@@ -48,7 +49,12 @@ def regex_tokens(text: Column | str, delimiter: str = WHITESPACE) -> Column:
 
 def is_stop_word(token: Column) -> Column:
     """Whether a lower-case token is a stop word."""
-    return token.isin(sorted(stop_words()))
+    return token.isin(*_stop_word_literals())
+
+
+@cache
+def _stop_word_literals() -> tuple[Column, ...]:
+    return tuple(F.lit(word) for word in sorted(stop_words()))
 
 
 def remove_stop_words(tokens: Column | str) -> Column:
@@ -61,6 +67,15 @@ def cleaned_tokens(text: Column | str, delimiter: str = WHITESPACE) -> Column:
     return F.filter(regex_tokens(join_text(text), delimiter), lambda token: ~is_stop_word(token))
 
 
+def keep_listed(tokens: str, words: Collection[str]) -> Column:
+    """The entries of the column `tokens` that are among `words`, by hash lookup.
+
+    Thousands of words reach the JVM in one expression, in hexadecimal so that none needs quoting.
+    """
+    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(words))
+    return F.expr(f"filter({tokens}, token -> token IN ({literals or 'NULL'}))")
+
+
 def fingerprint(*values: Column | str) -> Column:
     """A SHA-256 digest that stands in for long values in comparisons and shuffles.
 

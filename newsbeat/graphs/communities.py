@@ -27,7 +27,7 @@ def group_keywords(articles: DataFrame) -> DataFrame:
     return named.selectExpr("node AS keyword", "strength", "community")
 
 
-def find_communities(arcs: DataFrame, tolerance: float = 0.01, max_sweeps: int = 10) -> DataFrame:
+def find_communities(arcs: DataFrame, tolerance: float = 0.03, max_sweeps: int = 10) -> DataFrame:
     """Each `node` of stored, symmetric `arcs` with its `strength` and its community's `label`.
 
     The search ends when all moves together promise less modularity than `tolerance`.
@@ -40,10 +40,11 @@ def find_communities(arcs: DataFrame, tolerance: float = 0.01, max_sweeps: int =
         if members is None:
             break
         levels.append(members.select("node", "label"))
-        nodes = members.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("strength"))
+        merged = members.groupBy(F.col("label").alias("node"))
+        nodes = merged.agg(F.sum("strength").alias("strength"))
         arcs = follow(follow(arcs, "node", levels[-1]), "neighbour", levels[-1])
         arcs = arcs.where("node != neighbour").groupBy("node", "neighbour")
-        arcs = stage(arcs.agg(F.sum("weight").alias("weight")))
+        arcs = arcs.agg(F.sum("weight").alias("weight"))
 
     labelled = original.withColumn("label", F.col("node"))
     for level in levels:
@@ -58,10 +59,11 @@ def _move_nodes(
 
     Simultaneous moves can lower modularity, so every split is measured and the best is kept.
     """
+    arcs = stage(lookup(arcs, nodes, ["node"]))
     members = nodes.withColumn("label", F.col("node"))
     best, best_fit = None, 0
     for sweep in range(max_sweeps):
-        choices = stage(_choose(arcs, members, total))
+        choices = stage(_choose(arcs, members, total, only_upwards=sweep == 0))
         fit, promise = choices.selectExpr("sum(own_fit)", "sum(best_fit - own_fit)").first()
         if fit > best_fit:
             best, best_fit = members, fit
@@ -73,44 +75,40 @@ def _move_nodes(
     return best
 
 
-def _choose(arcs: DataFrame, members: DataFrame, total: int) -> DataFrame:
+def _choose(arcs: DataFrame, members: DataFrame, total: int, only_upwards: bool) -> DataFrame:
     """Each node's fit in its own community and in the best one that it could join.
 
     The fit is the node's weight to the other members, less what chance would give. Summed over all
-    nodes and divided by `total`, it is the modularity gained over leaving each node alone.
+    nodes and divided by `total`, it is the modularity gained over leaving each node alone. While
+    all are alone, `only_upwards` lets just the weaker of two nodes join the other.
     """
     volumes = members.groupBy("label").agg(
         F.sum("strength").alias("volume"), F.count("*").alias("size")
     )
     placed = lookup(members, volumes, ["label"], rows_per_key="size")
-    theirs = placed.selectExpr("node AS neighbour", "label", "volume", "size")
-    own = placed.selectExpr(
-        "node", "strength", "label AS own_label", "volume - strength AS own_volume"
+    theirs = placed.selectExpr("node AS neighbour", "label", "volume")
+    # An arc without weight to itself makes a node's own community one of its options.
+    loops = members.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
+    options = (
+        lookup(arcs.unionByName(loops), theirs, ["neighbour"])
+        .groupBy("node", "strength", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
     )
-    ties = (
-        lookup(arcs, theirs, ["neighbour"])
-        .drop("neighbour")
-        .unionByName(placed.selectExpr("node", "0L AS weight", "label", "volume", "size"))
-        .groupBy("node", "label", "volume", "size")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    expected = f"double(strength) * if(label = own_label, own_volume, volume) / {total}"
-    # Of two lone nodes, only the weaker may join the other.
-    allowed = "own_volume > 0 OR size > 1 OR (volume, label) >= (strength, own_label)"
+    if only_upwards:
+        options = options.where("(volume, label) >= (strength, node)")
+    by_chance = f"double(strength) * (volume - if(is_own, strength, 0)) / {total}"
     return (
-        lookup(ties, own, ["node"])
-        .where(allowed)
-        .withColumn("fit", F.expr(f"cast(weight - {expected} AS decimal(24, 6))"))
-        .groupBy("node", "strength", "own_label")
+        options.withColumn("fit", F.expr(f"cast(weight - {by_chance} AS decimal(24, 6))"))
+        .groupBy("node", "strength")
         .agg(
-            F.expr("max(fit) FILTER (WHERE label = own_label) AS own_fit"),
-            F.expr("max(struct(fit, label = own_label, label)) AS best"),
+            F.expr("max(struct(fit, label)) FILTER (WHERE is_own) AS own"),
+            F.expr("max(struct(fit, is_own, label)) AS best"),
         )
         .selectExpr(
             "node",
             "strength",
-            "own_label AS label",
-            "own_fit",
+            "own.label",
+            "own.fit AS own_fit",
             "best.label AS best_label",
             "best.fit AS best_fit",
         )

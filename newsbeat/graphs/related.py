@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsbeat.operators.articles import article_tags
-from newsbeat.operators.distribution import lookup, salted_join, top_per_group
+from newsbeat.operators.distribution import lookup, salted_join, top_per_group, with_costly_column
 from newsbeat.workspace import stage
 
 # Lists up to this length are carried as arrays. Longer ones stay one row per keyword.
@@ -49,7 +49,7 @@ def related_articles(
     if shared_tags.where(length > short_list).isEmpty():
         return found
     longer = shared_tags.where(length > short_list * min_similarity)
-    return _best(found.unionByName(_among_long_lists(longer, size, min_similarity)), size)
+    return _best(found.unionByName(_among_long_lists(longer, size, min_similarity)).distinct(), size)
 
 
 def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -72,13 +72,20 @@ def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFram
             .withColumn("partner_length", F.explode(F.sequence(least_length, most_length)))
             .selectExpr(
                 *lists.columns,
+                "j",
+                "i < j AS is_pair",
                 "xxhash64(keywords[i], keywords[j], length, partner_length) AS offers",
                 "xxhash64(keywords[i], keywords[j], partner_length, length) AS seeks",
             )
         )
 
     def overlap(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("common", F.size(F.array_intersect("keywords", "related_keywords")))
+        # Two lists may meet in several buckets; only the one of their rarest keywords counts.
+        shared = with_costly_column(pairs, "shared", F.array_intersect("keywords", "related_keywords"))
+        first_meeting = shared.where(
+            "if(is_pair, keywords[j] = get(shared, 1), keywords[j] = get(shared, 0) AND size(shared) = 1)"
+        )
+        return first_meeting.withColumn("common", F.size("shared"))
 
     return _widening_search(lists, entries, overlap, size, threshold)
 
@@ -148,4 +155,4 @@ def _depth() -> Column:
 
 def _best(pairs: DataFrame, size: int) -> DataFrame:
     order = [F.desc("similarity"), "related_id"]
-    return top_per_group(pairs.distinct(), ["_id"], order, size).drop("place")
+    return top_per_group(pairs, ["_id"], order, size).drop("place")

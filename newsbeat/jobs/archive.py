@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from newsbeat.months import MONTH_COLUMNS, MonthRange
 from newsbeat.operators.articles import VERSION_ORDER, head_main, identified
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.operators.parsing import ALL_FIELDS
-from newsbeat.operators.responses import FETCH_ORDER, response_articles
+from newsbeat.operators.responses import FETCH_ORDER, open_responses, response_articles, unnest_docs
 from newsbeat.schemas import ARTICLE, INT, LONG, record
 from newsbeat.sources.archive_service import FETCHED, request_path
 from newsbeat.sources.store import KeyedStore
@@ -26,22 +28,28 @@ ARCHIVED_ARTICLE = record(
 )
 
 
-class FailureReport:
-    """Counts the failed responses that a job skips, without a second pass over them."""
+def write_docs(
+    responses: DataFrame, months: MonthRange, write: Callable[[DataFrame], bool]
+) -> dict[str, int]:
+    """Hand the unnested docs of the months' responses to `write`, skipping failed responses.
 
-    def __init__(self) -> None:
-        self._observation = Observation()
-
-    def watch(self, opened: DataFrame) -> DataFrame:
-        counters = (F.count_if(F.col("status") == status).alias(status) for status in FAILURES)
-        return opened.observe(self._observation, *counters)
-
-    def counts(self) -> dict[str, int]:
-        """Log and return the counts by status. Call it once the job's write has finished."""
-        counts = {status: count for status, count in self._observation.get.items() if count}
-        if counts:
-            _log.warning("skipped failed archive responses: %s", counts)
-        return counts
+    The failures are counted in the same pass, logged, and returned by status. There are none to
+    report if `write` returns False because it had been done before.
+    """
+    opened = open_responses(responses.where(months.contains()))
+    counters = [F.count_if(F.col("status") == status).alias(status) for status in FAILURES]
+    observation = Observation()
+    if not write(unnest_docs(opened.observe(observation, *counters))):
+        return {}
+    try:
+        counts = observation.get
+    except Py4JJavaError:
+        # Spark discards the counters with a plan that turns out to have no rows.
+        counts = opened.agg(*counters).first().asDict()
+    failures = {status: count for status, count in counts.items() if count}
+    if failures:
+        _log.warning("skipped failed archive responses in %s: %s", months, failures)
+    return failures
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:

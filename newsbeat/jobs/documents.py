@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.jobs.archive import FailureReport
+from newsbeat.jobs.archive import write_docs
 from newsbeat.months import MonthRange
 from newsbeat.operators.articles import VERSION_ORDER, identified
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.operators.relevance import score_articles
-from newsbeat.operators.responses import doc_articles, open_responses, unnest_docs
+from newsbeat.operators.responses import doc_articles
 from newsbeat.schemas import LONG, SCORED_ARTICLE, STRING, TIMESTAMP, record
 from newsbeat.sources.connectors import Connector
 from newsbeat.sources.store import DELETE, INSERT, REPLACE, KeyedStore
@@ -49,10 +49,12 @@ def backfill(
     History is scored as a batch because a stream's watermark would drop most of it as late. With
     a `write_id`, a rerun after a finished backfill does no work.
     """
-    failures = FailureReport()
-    docs = unnest_docs(failures.watch(open_responses(responses.where(months.contains()))))
-    documents = as_documents(score_articles(doc_articles(docs), topic), "archive")
-    return failures.counts() if store.upsert(documents, write_id) else {}
+
+    def write(docs: DataFrame) -> bool:
+        scored = score_articles(doc_articles(docs), topic)
+        return store.upsert(as_documents(scored, "archive"), write_id)
+
+    return write_docs(responses, months, write)
 
 
 def synchronize(store: KeyedStore, wanted: DataFrame) -> None:

@@ -8,13 +8,12 @@ from pyspark.sql.types import DataType
 
 from newsbeat.functions.times import utc_month_name
 from newsbeat.functions.wire import encode_article
-from newsbeat.jobs.archive import FailureReport
+from newsbeat.jobs.archive import write_docs
 from newsbeat.months import MonthRange
 from newsbeat.operators.articles import identified
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.operators.parsing import parse_messages
 from newsbeat.operators.relevance import keep_relevant, score_rows
-from newsbeat.operators.responses import open_responses, unnest_docs
 from newsbeat.schemas import ARTICLE, BINARY, DOUBLE, MESSAGE, STRING, TIMESTAMP, record
 from newsbeat.sources.connectors import Connector
 from newsbeat.sources.folders import AppendTable, SnapshotTable
@@ -42,10 +41,11 @@ def publish_archive(
     responses: DataFrame, months: MonthRange, log: MessageSink, write_id: str | None = None
 ) -> dict[str, int]:
     """Send every element of the months' responses as it is. Returns the failures by status."""
-    failures = FailureReport()
-    docs = unnest_docs(failures.watch(open_responses(responses.where(months.contains()))))
-    messages = docs.withColumn("value", F.col("doc").cast("binary"))
-    return failures.counts() if log.append(messages, write_id) else {}
+
+    def write(docs: DataFrame) -> bool:
+        return log.append(docs.withColumn("value", F.col("doc").cast("binary")), write_id)
+
+    return write_docs(responses, months, write)
 
 
 def publish_articles(articles: DataFrame, log: MessageSink, write_id: str | None = None) -> bool:

@@ -1,11 +1,14 @@
-"""Topic relevance learned from verdicts: logistic regression over hashed words."""
+"""Topic relevance learned from verdicts: naive Bayes over hashed words.
+
+Training is one pass that adds up whole counts, so it gives the same model in any order of rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -22,7 +25,7 @@ from newsbeat.streaming.runs import StreamRun
 from newsbeat.workspace import stage
 
 # Hashing fixes the model's size, whatever the size of the vocabulary.
-N_FEATURES = 2**17
+N_FEATURES = 2**16
 
 SCORED_MESSAGE = record(partition_no=INT, msg_offset=LONG, _id=STRING, probability=DOUBLE)
 
@@ -32,9 +35,7 @@ def labelled_examples(articles: DataFrame, verdicts: DataFrame) -> DataFrame:
     return article_examples(articles).join(majority_labels(verdicts), "_id", "left")
 
 
-def fit_relevance(
-    examples: DataFrame, path: str, penalty: float = 0.001, n_features: int = N_FEATURES
-) -> None:
+def fit_relevance(examples: DataFrame, path: str, n_features: int = N_FEATURES) -> None:
     """Learn from the labelled examples and save the model in the new folder `path`.
 
     Unless both labels occur there is nothing to learn, and the saved model always answers 0.5.
@@ -42,35 +43,32 @@ def fit_relevance(
     spark = examples.sparkSession
     if files.exists(spark, path):
         raise FileExistsError(f"a saved model is never replaced: {path}")
-    labelled = _with_features(examples.where("label IS NOT NULL"), n_features)
-    training = stage(labelled.selectExpr("features", "double(label) AS label"))
+    labelled = _with_word_vector(examples.where("label IS NOT NULL"), n_features)
+    training = stage(labelled.selectExpr("word_vector AS features", "double(label) AS label"))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest != highest:
-        learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
-        learner.fit(training).save(f"{path}/classifier")
-    files.write_note(spark, f"{path}/kind", "constant" if lowest == highest else "logistic")
+        NaiveBayes().fit(training).save(f"{path}/classifier")
+    files.write_note(spark, f"{path}/kind", "constant" if lowest == highest else "naive-bayes")
 
 
 def predict_relevance(rows: DataFrame, path: str, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns and `probability` of rows with flat fields, in a batch or a stream.
-
-    Rounding to six decimals hides the order in which training happened to add up its gradients.
-    """
+    """The `keep` columns and `probability` of rows with flat fields, in a batch or a stream."""
     kind = files.read_note(rows.sparkSession, f"{path}/kind")
     if kind is None:
         raise FileNotFoundError(f"no complete model is saved at {path}")
     if kind == "constant":
         return rows.select(*keep, F.lit(0.5).alias("probability"))
-    model = LogisticRegressionModel.load(f"{path}/classifier")
-    predicted = model.transform(_with_features(rows, model.numFeatures))
-    probability = F.round(vector_to_array("probability")[1], 6)
-    return predicted.select(*keep, probability.alias("probability"))
+    model = NaiveBayesModel.load(f"{path}/classifier")
+    # Without scaling to unit length, every long text would come out as exactly 0 or 1.
+    scaling = Normalizer(inputCol="word_vector", outputCol="features")
+    predicted = model.transform(scaling.transform(_with_word_vector(rows, model.numFeatures)))
+    return predicted.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
-def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True)
-    scaling = Normalizer(inputCol="present", outputCol="features")
-    return scaling.transform(hashing.transform(rows.withColumn("words", text_and_keyword_words())))
+def _with_word_vector(rows: DataFrame, n_features: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=n_features, binary=True)
+    hashing.setParams(inputCol="words", outputCol="word_vector")
+    return hashing.transform(rows.withColumn("words", text_and_keyword_words()))
 
 
 def classify_newer_articles(

@@ -1,10 +1,19 @@
-"""Finding the archive's themes without labels, by online latent Dirichlet allocation."""
+"""Finding the archive's themes without labels.
+
+Themes are the centres that spherical k-means finds among TF-IDF vectors (Dhillon and Modha, 2001);
+on texts as short as news abstracts they come out much cleaner than those of LDA. An article's mix
+is then the blend of themes that explains its words best.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +23,9 @@ from newsbeat.schemas import DOUBLE, INT, STRING, STRINGS, record
 from newsbeat.workspace import literal_table, stage
 
 THEME = record(theme=INT, theme_words=STRINGS)
-ARTICLE_THEME = record(_id=STRING, theme=INT, share=DOUBLE, theme_words=STRINGS)
+THEME_SHARE = record(_id=STRING, theme=INT, share=DOUBLE)
 
-# The least number of articles that one training step should see, if there are that many.
-_LEAST_BATCH = 1000
+_BLENDING_STEPS = 10
 
 
 def discover_themes(
@@ -26,52 +34,65 @@ def discover_themes(
     words_per_theme: int = 10,
     vocabulary_size: int = 10_000,
     max_word_share: float = 0.1,
-    steps: int = 20,
+    iterations: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """Each article's themes, with their `share` of it and their most typical words.
 
     A theme is listed when it holds at least an even share, so every article has one. The model
-    is `n_themes` by `vocabulary_size` numbers, whatever the size of the archive, and its `steps`
-    together see at least as many articles as there are.
+    is `n_themes` by `vocabulary_size` numbers, whatever the size of the archive.
     """
     spark = articles.sparkSession
     documents = stage(current_versions(articles).select("_id", text_words().alias("words")))
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary_size)
     n_documents = documents.count()
-    vocabulary = _vocabulary(documents, max(2, n_documents * max_word_share), vocabulary_size)
-    if not vocabulary:
-        return literal_table(spark, [], ARTICLE_THEME)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = counter.transform(documents).select("_id", F.col("features").alias("features", metadata={}))
-    batch_share = min(1.0, max(1 / steps, _LEAST_BATCH / n_documents))
-    learner = LDA(
-        k=n_themes,
-        maxIter=steps,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    model = learner.fit(vectors)
-
-    described = model.describeTopics(words_per_theme).collect()
-    themes = [(row.topic, [vocabulary[index] for index in row.termIndices]) for row in described]
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight")
-    # The model gives only zeros for an article without a known word; all themes are equal there.
-    share = F.coalesce(F.nullif("weight", F.lit(0.0)), F.lit(1 / n_themes))
-    return (
-        model.transform(vectors)
-        .select("_id", mix)
-        .withColumn("share", share)
-        .where(F.col("share") >= 1 / n_themes)
-        .join(F.broadcast(literal_table(spark, themes, THEME)), "theme")
-        .select(*ARTICLE_THEME.names)
-    )
-
-
-def _vocabulary(documents: DataFrame, max_documents: float, size: int) -> list[str]:
-    """The most widespread words that are in at least two documents but not in too many."""
-    spread = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    telling = spread.count().where(F.col("count").between(2, max_documents))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(size)]
+    counter = counter.setMinDF(2).setMaxDF(max(2, n_documents * max_word_share)).fit(documents)
+    vocabulary = counter.vocabulary
+    if not vocabulary or n_documents <= 2:
+        return literal_table(spark, [], record(THEME_SHARE, theme_words=STRINGS))
+
+    learner = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=iterations, seed=seed)
+    centres = np.array(learner.fit(_weigh(counter.transform(documents))).clusterCenters())
+    themes = [
+        (theme, [vocabulary[i] for i in np.argsort(-centre)[:words_per_theme] if centre[i] > 0])
+        for theme, centre in enumerate(centres)
+    ]
+    mixes = _blend(documents, vocabulary, centres)
+    described = mixes.join(F.broadcast(literal_table(spark, themes, THEME)), "theme")
+    return described.select(*THEME_SHARE.names, "theme_words")
+
+
+def _weigh(counted: DataFrame) -> DataFrame:
+    """TF-IDF `features` of the documents that have a known word, as cosines need a direction."""
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    vectors = stage(weighted.select("features"))
+    return vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+
+
+def _blend(documents: DataFrame, vocabulary: list[str], centres: np.ndarray) -> DataFrame:
+    """Each document's most likely shares of the themes, by expectation maximisation.
+
+    A document without a known word is an even blend of all.
+    """
+    n_themes, steps = len(centres), _BLENDING_STEPS
+    chances = (centres / centres.sum(axis=1, keepdims=True)).T.astype(np.float32) + 1e-9
+    model = documents.sparkSession.sparkContext.broadcast((pa.array(vocabulary), chances))
+
+    def blend_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, word_chances = model.value
+        for batch in batches:
+            numbers = pc.index_in(pc.list_flatten(batch["words"]), known_words)
+            owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
+            rows, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
+            likelihood = word_chances[numbers.drop_null().to_numpy()]
+            shares = np.full((len(batch), n_themes), 1 / n_themes, np.float32)
+            for _ in range(steps if len(rows) else 0):
+                claims = likelihood * shares[owners]
+                claims /= claims.sum(axis=1, keepdims=True)
+                shares[rows] = np.add.reduceat(claims, starts) / lengths[:, None]
+            listed = shares >= np.minimum(1 / n_themes, shares.max(axis=1, keepdims=True))
+            row, theme = np.nonzero(listed)
+            columns = [batch["_id"].take(row), theme.astype(np.int32), shares[listed].astype(float)]
+            yield pa.record_batch(columns, ["_id", "theme", "share"])
+
+    return documents.mapInArrow(blend_batch, THEME_SHARE)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.functions.text import NON_WORD, join_text, regex_tokens
+from newsbeat.functions.text import join_text, keep_listed, regex_tokens
 from newsbeat.operators.distribution import greatest_per_key, with_costly_column
 from newsbeat.schemas import ARTICLE
 
@@ -71,19 +73,26 @@ def keyword_pairs(articles: DataFrame) -> DataFrame:
     )
 
 
-def with_token_sets(articles: DataFrame) -> DataFrame:
-    """The scorable rows with all that their score depends on, whatever the terms.
+def with_token_sets(articles: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
+    """The scorable rows with all that their score depends on, for any terms of `vocabulary`.
 
     `text_tokens` are the text's distinct tokens. `keyword_tokens` lists each other token once for
     every keyword that holds it. `n_keywords` is the number of keywords.
     """
 
-    def tokens(text: Column) -> Column:
-        return F.array_distinct(regex_tokens(join_text(text)))
+    def wanted(name: str) -> Column:
+        return F.col(name) if vocabulary is None else keep_listed(name, vocabulary)
 
-    in_keywords = F.flatten(F.transform("keyword_values", tokens))
-    beyond_text = F.filter(in_keywords, lambda token: ~F.array_contains("text_tokens", token))
-    rows = with_costly_column(scorable(articles), "text_tokens", tokens(article_text()))
+    per_keyword = F.transform(
+        "keyword_values", lambda keyword: F.array_distinct(regex_tokens(join_text(keyword)))
+    )
+    rows = scorable(articles).withColumns(
+        {"text_tokens": regex_tokens(article_text()), "keyword_tokens": F.flatten(per_keyword)}
+    )
+    rows = with_costly_column(rows, "text_tokens", F.array_distinct(wanted("text_tokens")))
+    beyond_text = F.filter(
+        wanted("keyword_tokens"), lambda token: ~F.array_contains("text_tokens", token)
+    )
     return rows.withColumns(
         {"keyword_tokens": beyond_text, "n_keywords": F.size("keyword_values").cast("long")}
     )
@@ -93,10 +102,3 @@ def article_tags(articles: DataFrame) -> DataFrame:
     """Each `_id` with each non-empty `keyword` on any of its rows, once."""
     tags = identified(articles).select("_id", F.explode(keyword_values()).alias("keyword"))
     return tags.where("keyword != ''").distinct()
-
-
-def article_words(articles: DataFrame) -> DataFrame:
-    """Each `_id` with each `word` in the text of any of its rows, once, without punctuation."""
-    words = F.array_distinct(regex_tokens(article_text(), NON_WORD))
-    rows = with_flat_fields(identified(articles))
-    return rows.select("_id", F.explode(words).alias("word")).distinct()

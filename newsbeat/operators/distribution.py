@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from newsbeat.workspace import byte_setting, stored_bytes
+from newsbeat import files
+from newsbeat.workspace import byte_setting, input_paths, stored_bytes
 
 # A join key with more rows than this is split into slices of about this size.
 ROWS_PER_SLICE = 100_000
@@ -23,8 +24,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     `table` must not be larger than its files: a stored or staged table, or a projection, filter
     or aggregate of one.
     """
-    limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return stored_bytes(table, limit) is not None
+    spark = table.sparkSession
+    limit = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return stored_bytes(spark, input_paths(table), limit) is not None
 
 
 def lookup(
@@ -58,12 +60,17 @@ def salted_join(
         sizes = table.select(*on, F.col(rows_per_key).alias("count"))
     else:
         sizes = rows.groupBy(*on).count()
-    hot = F.broadcast(
+    hot_keys = (
         sizes.where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), *on)
+        .orderBy(F.desc("count"))
         .limit(MOST_HOT_KEYS)
         .select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices"))
+        .toArrow()
     )
+    if hot_keys.num_rows == 0:
+        return rows.join(table, on, how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, on, "left").withColumn(
         "_slice", F.pmod(F.xxhash64(*rows.columns), slices)
@@ -118,18 +125,20 @@ def top_per_group(
 
 
 def spread(rows: DataFrame, bytes_per_task: int = 512 * 1024) -> DataFrame:
-    """Deal out an input that has too few row groups to keep all cores busy with costly rows.
+    """Deal out a Parquet table that has too few row groups to keep the cores busy.
 
-    An input with a full split for every core, as any large one has, is left alone.
+    A table with a row group for every core, as any large one has, is left alone.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_files = len(rows.inputFiles())
-    if n_files >= cores:
+    paths = input_paths(rows)
+    if not 0 < 2 * len(paths) <= cores:
         return rows
-    size = stored_bytes(rows, cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
-    tasks = min(cores, (size or 0) // bytes_per_task)
-    return rows.repartition(tasks) if tasks > n_files else rows
+    one_split_each = cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    tasks = min(cores, (stored_bytes(spark, paths, one_split_each) or 0) // bytes_per_task)
+    row_groups = sum(files.row_groups(spark, path) for path in paths)
+    # The shuffle pays only if it at least doubles the number of tasks.
+    return rows.repartition(tasks) if tasks >= 2 * row_groups > 0 else rows
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

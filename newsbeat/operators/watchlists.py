@@ -11,10 +11,14 @@ from newsbeat.functions.scoring import rounded_score
 from newsbeat.functions.text import remove_stop_words
 from newsbeat.operators.articles import identified, with_token_sets
 from newsbeat.operators.distribution import fits_broadcast, salted_join, with_costly_column
+from newsbeat.workspace import stage
 
 # Stands for "any article" in the join. No real token or term is empty.
 _ANY_ARTICLE = ""
 
+# With at most this many terms in all, other tokens are dropped as soon as the text is split.
+_MOST_TERMS_INLINE = 10_000
+
 
 def clean_watchlists(watchlists: DataFrame) -> DataFrame:
     """The lists that have terms, with those lower-cased, trimmed and distinct.
@@ -34,41 +38,51 @@ def watchlist_terms(watchlists: DataFrame) -> DataFrame:
     return clean_watchlists(watchlists).select("watchlist_id", F.explode("terms").alias("term"))
 
 
-def match_watchlists(
-    articles: DataFrame, watchlists: DataFrame, keep: Sequence[str], zero_scores: bool = True
-) -> DataFrame:
-    """The `keep` columns, `watchlist_id` and `relativity` where a row reaches a list's threshold.
+class WatchlistMatcher:
+    """Finds the watchlists whose threshold an article row reaches.
 
     A row is scored only for the lists with which it shares a term and, with `zero_scores`, for
-    those whose threshold lets everything pass. A match may be repeated, so aggregate the result.
+    those whose threshold lets everything pass.
     """
-    lists = clean_watchlists(watchlists).withColumns(
-        {"n_terms": F.size("terms"), "terms": remove_stop_words("terms")}
-    )
-    takes_all = (F.col("threshold") <= 0) & F.lit(zero_scores)
-    wanted = F.when(takes_all, F.lit([_ANY_ARTICLE])).otherwise(F.col("terms"))
-    interests = lists.select("watchlist_id", F.explode(wanted).alias("token"))
-    rows = with_token_sets(articles).select(*keep, "text_tokens", "keyword_tokens", "n_keywords")
-    tokens = F.concat("text_tokens", F.array_distinct("keyword_tokens"), F.lit([_ANY_ARTICLE]))
-
-    if fits_broadcast(watchlists):
-        candidates = (
-            rows.withColumn("token", F.explode(tokens))
-            .join(F.broadcast(interests), "token")
-            .join(F.broadcast(lists), "watchlist_id")
+
+    def __init__(self, watchlists: DataFrame, zero_scores: bool = True):
+        self._zero_scores = zero_scores
+        self._lists = stage(
+            clean_watchlists(watchlists).withColumns(
+                {"n_terms": F.size("terms"), "terms": remove_stop_words("terms")}
+            )
         )
-    else:
-        # Tokens travel with a hash of their row. A collision only adds a candidate.
+        takes_all = (F.col("threshold") <= 0) & F.lit(zero_scores)
+        wanted = F.when(takes_all, F.lit([_ANY_ARTICLE])).otherwise(F.col("terms"))
+        self._interests = self._lists.select("watchlist_id", F.explode(wanted).alias("token"))
+        terms = self._lists.select(F.explode("terms")).distinct().take(_MOST_TERMS_INLINE + 1)
+        self._vocabulary = {row[0] for row in terms} if len(terms) <= _MOST_TERMS_INLINE else None
+
+    def match(self, articles: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns, `watchlist_id` and `relativity`. A match may come several times."""
+        rows = with_token_sets(articles, self._vocabulary).select(
+            *keep, "text_tokens", "keyword_tokens", "n_keywords"
+        )
+        score = rounded_score(_hits(), F.col("n_keywords"), F.col("n_terms"))
+        scored = with_costly_column(self._candidates(rows), "relativity", score)
+        matches = scored.where("relativity >= threshold")
+        if not self._zero_scores:
+            matches = matches.where("relativity > 0")
+        return matches.select(*keep, "watchlist_id", "relativity")
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        tokens = F.concat("text_tokens", F.array_distinct("keyword_tokens"), F.lit([_ANY_ARTICLE]))
+        if fits_broadcast(self._lists):
+            return (
+                rows.withColumn("token", F.explode(tokens))
+                .join(F.broadcast(self._interests), "token")
+                .join(F.broadcast(self._lists), "watchlist_id")
+            )
+        # Tokens are shuffled with just a hash of their row. A collision only adds a candidate.
         rows = rows.distinct().withColumn("token_set", F.xxhash64(tokens))
         postings = rows.select("token_set", F.explode(tokens).alias("token")).distinct()
-        shared = salted_join(postings, interests, ["token"]).drop("token").distinct()
-        candidates = salted_join(rows, salted_join(shared, lists, ["watchlist_id"]), ["token_set"])
-
-    score = rounded_score(_hits(), F.col("n_keywords"), F.col("n_terms"))
-    matches = with_costly_column(candidates, "relativity", score).where("relativity >= threshold")
-    if not zero_scores:
-        matches = matches.where("relativity > 0")
-    return matches.select(*keep, "watchlist_id", "relativity")
+        shared = salted_join(postings, self._interests, ["token"]).drop("token").distinct()
+        return salted_join(rows, salted_join(shared, self._lists, ["watchlist_id"]), ["token_set"])
 
 
 def _hits() -> Column:
@@ -81,5 +95,5 @@ def _hits() -> Column:
 
 def watchlist_scores(articles: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each watchlist's articles that reach its threshold, with their rows' highest score."""
-    matches = match_watchlists(identified(articles), watchlists, ["_id"])
+    matches = WatchlistMatcher(watchlists).match(identified(articles), ["_id"])
     return matches.groupBy("watchlist_id", "_id").agg(F.max("relativity").alias("relativity"))

@@ -10,7 +10,7 @@ from newsbeat.functions.times import utc_date
 from newsbeat.operators.articles import identified, with_flat_fields
 from newsbeat.operators.parsing import MESSAGE_ORDER, message_articles
 from newsbeat.operators.relevance import terms_mentioned
-from newsbeat.operators.watchlists import match_watchlists
+from newsbeat.operators.watchlists import WatchlistMatcher
 from newsbeat.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from newsbeat.sources.folders import AppendTable
 from newsbeat.sources.store import KeyedStore
@@ -32,13 +32,14 @@ def start_watchlist_alerts(
 ) -> StreamingQuery:
     """Alert a watchlist once per article, at the first message above 0 that reaches its threshold.
 
-    What was sent is looked up in the alert store itself, so it holds even for a new checkpoint.
+    The watchlists are read when the job starts. What was sent is looked up in the alert store
+    itself, so nothing is sent again even from a new checkpoint.
     """
+    matcher = WatchlistMatcher(watchlists, zero_scores=False)
 
     def deliver(batch: Batch) -> bool:
-        keep = ["_id", *MESSAGE_ORDER]
         first = (
-            match_watchlists(batch.rows, watchlists, keep, zero_scores=False)
+            matcher.match(batch.rows, ["_id", *MESSAGE_ORDER])
             .groupBy(*alerts.key)
             .agg(F.min(F.struct(*MESSAGE_ORDER, "relativity")).alias("first"))
             .selectExpr(*alerts.key, "first.appended_at AS alerted_at", "first.relativity")

@@ -21,6 +21,9 @@ STORE_LATENCY = record(
 )
 _POSITION = ["partition_no", "msg_offset"]
 
+# Periods are several waits long, so that few inserts have to be offered to two of them.
+_WAITS_PER_PERIOD = 6
+
 
 def start_latency_join(
     messages: DataFrame,
@@ -37,29 +40,32 @@ def start_latency_join(
     period of time and one of `salts` values, so a much-sent article is spread over tasks and is
     compared only with inserts near it in time.
     """
+    period = _WAITS_PER_PERIOD * max_seconds
+    wait = timedelta(seconds=max_seconds)
     sent = (
         identified(message_articles(messages, ["_id"]))
         .select(
             *_POSITION,
             "_id",
             "appended_at",
-            period_number("appended_at", max_seconds).alias("period"),
+            period_number("appended_at", period).alias("period"),
             F.pmod(F.hash(*_POSITION), F.lit(salts)).alias("salt"),
         )
         .withWatermark("appended_at", slack)
     )
-    period = period_number("changed_at", max_seconds)
+    changed_at = F.col("changed_at")
+    periods = F.sequence(period_number(changed_at - wait, period), period_number(changed_at, period))
     inserts = (
         events.where((F.col("operation_type") == INSERT) & F.isnotnull("article_id"))
         .select("change_id", "article_id", "changed_at")
         .withWatermark("changed_at", slack)
         .dropDuplicates(["change_id", "changed_at"])
-        .withColumn("sent_period", F.explode(F.array(period - 1, period)))
+        .withColumn("sent_period", F.explode(periods))
         .withColumn("sent_salt", F.explode(F.lit(list(range(salts)))))
     )
     appended_at = F.col("appended_at")
     same_key = F.expr("_id = article_id AND period = sent_period AND salt = sent_salt")
-    in_time = F.col("changed_at").between(appended_at, appended_at + timedelta(seconds=max_seconds))
+    in_time = changed_at.between(appended_at, appended_at + wait)
     pairs = sent.join(inserts, same_key & in_time, "left").withColumn(
         "latency_seconds", seconds_between("appended_at", "changed_at")
     )

@@ -50,12 +50,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stored_bytes(rows: DataFrame, limit: int) -> int | None:
-    """The size of the files behind `rows`; None if it exceeds `limit` or there are no files."""
-    paths = rows.inputFiles()
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files behind `rows`."""
+    return [unquote(uri) for uri in rows.inputFiles()]
+
+
+def stored_bytes(spark: SparkSession, paths: Sequence[str], limit: int) -> int | None:
+    """The total size of the files; None if it exceeds `limit` or there are no files."""
     total = 0
     for path in paths:
-        total += files.file_size(rows.sparkSession, unquote(path))
+        total += files.file_size(spark, path)
         if total > limit:
             return None
     return total if paths else None

@@ -6,6 +6,7 @@ import pytest
 
 from newsbeat.session import build_session
 from newsbeat.workspace import session_settings
+from tests.hostile import Generator, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,23 @@ def either_join(request, spark, monkeypatch):
     monkeypatch.setattr("newsbeat.operators.distribution.ROWS_PER_SLICE", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def hostile_tables():
+    return Generator(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory, hostile_tables):
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(params=["sample_dir", "hostile_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

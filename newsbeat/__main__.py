@@ -16,7 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--tables", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="a new folder for the result; without it, show the first rows")
+    run.add_argument("--output", help="a new folder for the result (default: show some rows)")
     options = parser.parse_args(arguments)
 
     if options.command == "list":

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions.scoring import score_summary
 from newsbeat.functions.times import utc_date, utc_month, utc_week
-from newsbeat.operators.articles import article_tags, identified
+from newsbeat.operators.articles import article_tags, identified, with_flat_fields
 from newsbeat.operators.distribution import greatest_per_key, lookup, top_per_group
-from newsbeat.operators.relevance import best_scores, score_rows
+from newsbeat.operators.relevance import best_scores, keep_relevant, row_score, score_rows
 from newsbeat.topic import DEFAULT_TOPIC, RELEVANT_FROM, Topic
 from newsbeat.workspace import stage
 
@@ -64,9 +64,10 @@ def keyword_profiles(
     articles: DataFrame, topic: Topic = DEFAULT_TOPIC, relevant_from: float = RELEVANT_FROM
 ) -> DataFrame:
     """For each keyword, the score summary and date range of the articles that carry it."""
-    scores = stage(best_scores(articles, topic))
+    facts = F.min("pub_date").alias("pub_date"), F.max("relativity").alias("relativity")
+    scored = with_flat_fields(articles).withColumn("relativity", row_score(topic))
     return (
-        lookup(article_tags(articles), scores, ["_id"])
+        keep_relevant(_tags_with(scored, *facts), topic.threshold)
         .groupBy("keyword")
         .agg(
             *score_summary(relevant_from),
@@ -84,9 +85,10 @@ def rising_keywords(
     Growth is the week's articles over the earlier weekly mean plus one, which keeps a keyword's
     first appearance finite.
     """
-    weeks = identified(articles).groupBy("_id").agg(utc_week(F.min("pub_date")).alias("week_start"))
+    first_week = utc_week(F.min("pub_date")).alias("week_start")
     weekly = (
-        lookup(article_tags(articles), weeks.where("week_start IS NOT NULL"), ["_id"])
+        _tags_with(with_flat_fields(articles), first_week)
+        .where("week_start IS NOT NULL")
         .groupBy("keyword", "week_start")
         .agg(F.count("*").alias("articles"))
     )
@@ -103,3 +105,10 @@ def rising_keywords(
     return top_per_group(candidates, ["week_start"], order, size).select(
         "week_start", "place", "keyword", "articles", "prior_articles", "growth"
     )
+
+
+def _tags_with(rows: DataFrame, *facts: Column) -> DataFrame:
+    """Each article's distinct keywords, beside `facts` that are aggregated over all its rows."""
+    n_tags = F.sum(F.array_size("keyword_values")).alias("n_tags")
+    per_article = stage(identified(rows).groupBy("_id").agg(n_tags, *facts))
+    return lookup(article_tags(rows), per_article, ["_id"], rows_per_key="n_tags")

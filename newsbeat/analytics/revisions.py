@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsbeat.functions.text import fingerprint
-from newsbeat.functions.times import HOUR, period_number
 from newsbeat.operators.articles import VERSION_ORDER, identified
 from newsbeat.operators.distribution import lookup
 from newsbeat.operators.parsing import MESSAGE_ORDER, message_articles
@@ -16,24 +15,26 @@ from newsbeat.workspace import stage
 
 
 def revision_history(
-    messages: DataFrame, topic: Topic = DEFAULT_TOPIC, block_seconds: int = HOUR
+    messages: DataFrame, topic: Topic = DEFAULT_TOPIC, n_blocks: int | None = None
 ) -> DataFrame:
     """One row per run of an article's messages with equal content, with its period of validity.
 
-    A window over `_id` would put a much-sent article into one task. So messages are ordered within
-    blocks of arrival time, and the blocks are stitched together from one summary row each.
+    A window over `_id` would put a much-sent article into one task. So the messages are cut into
+    ranges of equal size, by default one per shuffle partition, and ordered within those blocks.
+    An article that spans several is stitched together from one summary row for each.
     """
     keywords = F.coalesce("keyword_values", F.array())
     copies = score_rows(identified(message_articles(messages)), topic).select(
         "_id",
-        period_number("appended_at", block_seconds).alias("block"),
         *MESSAGE_ORDER,
         fingerprint(*VERSION_ORDER, keywords).alias("content"),
         "head_main",
         "pub_date",
         "relativity",
     )
-    runs = stage(_runs_within_blocks(copies))
+    n_blocks = n_blocks or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = stage(copies).repartitionByRange(n_blocks, "_id", *MESSAGE_ORDER)
+    runs = stage(_runs_within_blocks(ranges.withColumn("block", F.spark_partition_id())))
     return (
         lookup(runs, _stitch_blocks(runs), ["_id", "block"], rows_per_key="runs")
         .where("run_no > 1 OR NOT continues")

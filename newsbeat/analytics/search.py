@@ -34,7 +34,7 @@ def rank_for_watchlists(
 
     The text is read once, and only the words that some watchlist wants are kept.
     """
-    terms = watchlist_terms(watchlists)
+    terms = stage(watchlist_terms(watchlists))
     wanted = terms.select(F.explode(F.array("term", F.lit(_WHOLE_ARTICLE))).alias("term"))
     occurrences = (
         current_versions(articles)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,8 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -31,10 +36,10 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 def row_groups(spark: SparkSession, path: str) -> int:
     """How many row groups a Parquet file has, and so how many tasks can share it."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    settings = spark._jsc.hadoopConfiguration()
-    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
-    reader = parquet.ParquetFileReader.open(source)
+    source = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        _locate(spark, path)[1], spark._jsc.hadoopConfiguration()
+    )
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
     try:
         return reader.getRowGroups().size()
     finally:
@@ -46,9 +51,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     system, located = _locate(spark, folder)
     if not system.exists(located):
         return []
-    prefix = f"{column}="
-    names = (entry.getPath().getName() for entry in system.listStatus(located))
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    # The listing crosses from the JVM as one string, `{a,b}`, not with several calls per entry.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(rf"/{column}=([\w.-]+)[,}}]", listing))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

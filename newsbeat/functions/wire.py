@@ -39,14 +39,14 @@ def parse_object(text: Column, schema: DataType) -> Column:
     syntax, so flagged text is read a second time, untyped, to tell the two apart.
     """
 
-    def judge(parsed: Column) -> Column:
+    def accept(parsed: Column) -> Column:
         value = F.get(parsed["values"], 0)
         flagged = parsed["error"].isNotNull()
         sound = ~flagged | _parse_enclosed(text, STRING)["error"].isNull()
         whole = parsed["closed"] & (F.size(parsed["values"]) == 1) & value.isNotNull()
         return F.when(whole & sound, F.struct(value.alias("value"), flagged.alias("mistyped")))
 
-    return bind(_parse_enclosed(text, schema), judge)
+    return bind(_parse_enclosed(text, schema), accept)
 
 
 def _parse_enclosed(text: Column, schema: DataType) -> Column:

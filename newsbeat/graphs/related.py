@@ -35,7 +35,7 @@ _PAIR = ["_id", "related_id"]
 def related_articles(
     articles: DataFrame, size: int = 5, min_similarity: float = 0.5, short_list: int = SHORT_LIST
 ) -> DataFrame:
-    """For each article, `size` others that are at least `min_similarity` alike, or all there are."""
+    """For each article, `size` others at least `min_similarity` alike, or as many as exist."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     tags = stage(article_tags(articles))
@@ -49,7 +49,8 @@ def related_articles(
     if shared_tags.where(length > short_list).isEmpty():
         return found
     longer = shared_tags.where(length > short_list * min_similarity)
-    return _best(found.unionByName(_among_long_lists(longer, size, min_similarity)).distinct(), size)
+    found = found.unionByName(_among_long_lists(longer, size, min_similarity))
+    return _best(found.distinct(), size)
 
 
 def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -81,17 +82,18 @@ def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFram
 
     def overlap(pairs: DataFrame) -> DataFrame:
         # Two lists may meet in several buckets; only the one of their rarest keywords counts.
-        shared = with_costly_column(pairs, "shared", F.array_intersect("keywords", "related_keywords"))
-        first_meeting = shared.where(
-            "if(is_pair, keywords[j] = get(shared, 1), keywords[j] = get(shared, 0) AND size(shared) = 1)"
+        is_first_meeting = F.expr(
+            "if(is_pair, keywords[j] = get(shared, 1), shared = array(keywords[j]))"
         )
-        return first_meeting.withColumn("common", F.size("shared"))
+        shared = F.array_intersect("keywords", "related_keywords")
+        met = with_costly_column(pairs, "shared", shared).where(is_first_meeting)
+        return met.withColumn("common", F.size("shared"))
 
     return _widening_search(lists, entries, overlap, size, threshold)
 
 
 def _among_long_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame:
-    """A bucket is one keyword that could be the rarest in common, and overlaps are counted by joins.
+    """A bucket is one keyword that could be the rarest in common. Joins count the overlaps.
 
     Rarity goes by powers of two, so even an enormous list puts only a few rows into a window.
     """
@@ -126,7 +128,7 @@ def _widening_search(
     size: int,
     threshold: float,
 ) -> DataFrame:
-    """Match the bucket that an entry `seeks` with those that others' entries `offers`, in passes."""
+    """Pair entries where one `seeks` the bucket that the other `offers`, in widening passes."""
     largest = entries(rows).groupBy("offers").count().agg(F.max("count")).first()[0] or 1
     passes = max(1, math.ceil(math.log(largest / size, _WIDENING)))
     seeking, found = rows, None
@@ -137,7 +139,8 @@ def _widening_search(
         seekers = entries(seeking).drop("offers").withColumnRenamed("seeks", "bucket")
         offered = entries(rows.where(F.least(_depth(), F.lit(passes - 1)) == depth)).drop("seeks")
         offered = offered.toDF(*(f"related_{name.lstrip('_')}" for name in offered.columns))
-        pairs = salted_join(seekers, offered.withColumnRenamed("related_offers", "bucket"), ["bucket"])
+        offered = offered.withColumnRenamed("related_offers", "bucket")
+        pairs = salted_join(seekers, offered, ["bucket"])
         similar = (
             overlap(pairs.where("_id != related_id"))
             .selectExpr(*_PAIR, "common / (length + related_length - common) AS similarity")

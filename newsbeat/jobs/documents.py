@@ -11,6 +11,7 @@ from newsbeat.jobs.archive import write_docs
 from newsbeat.months import MonthRange
 from newsbeat.operators.articles import VERSION_ORDER, identified
 from newsbeat.operators.distribution import greatest_per_key
+from newsbeat.operators.parsing import message_articles
 from newsbeat.operators.relevance import score_articles
 from newsbeat.operators.responses import doc_articles
 from newsbeat.schemas import LONG, SCORED_ARTICLE, STRING, TIMESTAMP, record
@@ -18,7 +19,7 @@ from newsbeat.sources.connectors import Connector
 from newsbeat.sources.store import DELETE, INSERT, REPLACE, KeyedStore
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 
-# A scored article and how it came: from the `archive`, the message `log` or a `live` poll.
+# A scored article and its origin: the `archive`, the message `log`, a `live` poll or a `recovery`.
 DOCUMENT = record(
     SCORED_ARTICLE, origin=STRING, appended_at=TIMESTAMP, polled_at=TIMESTAMP, poll_id=LONG
 )
@@ -57,6 +58,21 @@ def backfill(
     return write_docs(responses, months, write)
 
 
+def recover_dropped(
+    messages: DataFrame, dropped: DataFrame, store: KeyedStore, topic: Topic = DEFAULT_TOPIC
+) -> None:
+    """Score the messages that a stream `dropped`, and store those that improve on the store.
+
+    A recovered article is written if the store lacks it or holds a lesser version, so a second
+    run writes nothing.
+    """
+    missed = messages.join(dropped, ["partition_no", "msg_offset"], "left_semi")
+    documents = as_documents(score_articles(message_articles(missed), topic), "recovery")
+    version = F.struct(*VERSION_ORDER)
+    compared = documents.join(store.read().select("_id", version.alias("held")), "_id", "left")
+    store.upsert(compared.where(F.isnull("held") | (version > F.col("held"))))
+
+
 def synchronize(store: KeyedStore, wanted: DataFrame) -> None:
     """Make the store hold exactly `wanted`, writing only the rows that differ.
 

@@ -67,7 +67,8 @@ def learn_word_vectors(
         stepSize=0.05,
         seed=seed,
     )
-    scaled = Normalizer(inputCol="vector", outputCol="unit").transform(learner.fit(texts).getVectors())
+    vectors = learner.fit(texts).getVectors()
+    scaled = Normalizer(inputCol="vector", outputCol="unit").transform(vectors)
     return stage(scaled.select("word", vector_to_array("unit").alias("vector")))
 
 

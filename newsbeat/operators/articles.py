@@ -20,9 +20,8 @@ VERSION_KEY = ["_id", *TEXT_FIELDS, "pub_date"]
 VERSION_ORDER = ["pub_date", *TEXT_FIELDS]
 
 # The 11 article fields, with the two nested ones as `with_flat_fields` gives them.
-FLAT_FIELDS = [
-    {"headline": "head_main", "keywords": "keyword_values"}.get(name, name) for name in ARTICLE.names
-]
+_FLAT_NAMES = {"headline": "head_main", "keywords": "keyword_values"}
+FLAT_FIELDS = [_FLAT_NAMES.get(name, name) for name in ARTICLE.names]
 
 
 def head_main() -> Column:

@@ -36,7 +36,7 @@ def lookup(
     how: str = "inner",
     rows_per_key: str | None = None,
 ) -> DataFrame:
-    """Join skewed `rows` to a stored `table`: by broadcast if it is small, else by `salted_join`."""
+    """Join skewed `rows` to a stored `table`: by broadcast if small, else by `salted_join`."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, rows_per_key)
@@ -78,7 +78,7 @@ def salted_join(
     repeated = table.join(hot, on, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return sliced.drop("_slices").join(repeated.drop("_slices"), [*on, "_slice"], how).drop("_slice")
+    return sliced.join(repeated.drop("_slices"), [*on, "_slice"], how).drop("_slice", "_slices")
 
 
 def greatest_per_key(

@@ -71,9 +71,9 @@ def custom_scores(articles: DataFrame, scorer: Scorer, result_type: DataType) ->
     """Each scorable row's unrounded mean of a numeric scorer over its keywords."""
     n_keywords = F.size("keyword_values")
     total = F.aggregate("pair_results", F.lit(0.0), lambda so_far, result: so_far + result)
-    return apply_scorer(articles, scorer, result_type).select(
-        "_id", "pub_date", n_keywords.alias("n_keywords"), (total / n_keywords).alias("custom_score")
-    )
+    mean = (total / n_keywords).alias("custom_score")
+    scored = apply_scorer(articles, scorer, result_type)
+    return scored.select("_id", "pub_date", n_keywords.alias("n_keywords"), mean)
 
 
 def term_density(terms: Sequence[str]) -> Scorer:

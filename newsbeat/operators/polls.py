@@ -7,13 +7,15 @@ same way as the live run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsbeat.functions.times import parse_offset_time, seconds_between
+from newsbeat.functions.times import parse_offset_time, period_number, seconds_between
+from newsbeat.months import MONTH_COLUMNS
 from newsbeat.operators.articles import identified
-from newsbeat.operators.responses import response_articles
+from newsbeat.operators.responses import open_responses, response_articles
 
 POLL_INTERVAL_SECONDS = 1800
 
@@ -67,3 +69,25 @@ def missed_articles(polls: DataFrame, interval: int = POLL_INTERVAL_SECONDS) ->
         .withColumn("reason", F.expr("if(least_age_seconds IS NULL, 'bad_date', 'too_old')"))
         .drop("forwarded")
     )
+
+
+def coverage_gaps(polls: DataFrame, interval: int = POLL_INTERVAL_SECONDS) -> DataFrame:
+    """The stretches between a month's usable polls that no poll looked back on.
+
+    An article published in one is never forwarded. Two polls in one period of `interval` leave no
+    gap, so a month's window needs only one row per period, however often it was polled.
+    """
+    periods = (
+        open_responses(polls)
+        .where("status = 'ok'")
+        .groupBy(*MONTH_COLUMNS, period_number("polled_at", interval).alias("period"))
+        .agg(F.min("polled_at").alias("first_at"), F.max("polled_at").alias("last_at"))
+    )
+    in_time = Window.partitionBy(*MONTH_COLUMNS).orderBy("period")
+    stretches = periods.select(
+        *MONTH_COLUMNS,
+        F.lag("last_at").over(in_time).alias("gap_start"),
+        (F.col("first_at") - timedelta(seconds=interval)).alias("gap_end"),
+    )
+    gaps = stretches.where("gap_start < gap_end")
+    return gaps.withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))

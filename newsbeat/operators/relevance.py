@@ -72,13 +72,17 @@ def keep_relevant(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("relativity") >= threshold)
 
 
+def row_score(topic: Topic = DEFAULT_TOPIC) -> Column:
+    """The score of a row with flat fields; null without keywords."""
+    return relevance(article_text(), "keyword_values", topic)
+
+
 def score_rows(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFrame:
     """Add flat fields and each row's own `relativity`, null without keywords.
 
     Nothing is merged, filtered or shuffled, so this suits streams and tables without copies.
     """
-    score = relevance(article_text(), "keyword_values", topic)
-    return with_costly_column(with_flat_fields(articles), "relativity", score)
+    return with_costly_column(with_flat_fields(articles), "relativity", row_score(topic))
 
 
 def best_scores(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFrame:

@@ -49,8 +49,8 @@ class WordSets:
         words = self._gathered_with(terms, min_terms).select(F.explode("words").alias("word"))
         if self._scattered is None:
             return words
-        found = lookup(self._scattered, self._scattered_with(terms, min_terms), ["_id"], "left_semi")
-        return words.union(found.select("word"))
+        found = self._scattered_with(terms, min_terms)
+        return words.union(lookup(self._scattered, found, ["_id"], "left_semi").select("word"))
 
     def count_articles_with(self, terms: Sequence[str], min_terms: int) -> int:
         scattered = 0 if self._scattered is None else self._scattered_with(terms, min_terms).count()

@@ -32,7 +32,7 @@ def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = read_table(spark, folder, "relevance_labels")
     relevance.fit_relevance(relevance.labelled_examples(articles, verdicts), model)
     messages = replay.table(folder, "topic_messages")
-    replay.play(lambda: relevance.start_model_scoring(messages, model, scores, replay.run))
+    replay.play(lambda run: relevance.start_model_scoring(messages, model, scores, run))
     return read_output(spark, scores, relevance.SCORED_MESSAGE)
 
 

@@ -95,6 +95,11 @@ def poll_missed_articles(spark: SparkSession, folder: str) -> DataFrame:
     return polls.missed_articles(read_spread(spark, folder, "poll_snapshots"))
 
 
+def poll_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the stretches of time that late or failed polls left uncovered."""
+    return polls.coverage_gaps(read_table(spark, folder, "poll_snapshots"))
+
+
 def change_log_compaction(
     spark: SparkSession, folder: str, keep_from: datetime = KEEP_CHANGES_FROM
 ) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.analytics import search
-from newsbeat.functions.scoring import relevance
 from newsbeat.functions.text import NON_WORD
 from newsbeat.jobs import publishing
 from newsbeat.jobs.documents import synchronize
 from newsbeat.operators import pairs
-from newsbeat.operators.articles import article_text, scorable
-from newsbeat.operators.relevance import best_scores, explain_scores, score_articles
+from newsbeat.operators.articles import scorable
+from newsbeat.operators.relevance import best_scores, explain_scores, row_score, score_articles
 from newsbeat.operators.watchlists import watchlist_scores
 from newsbeat.schemas import DOUBLE, STRING, record
 from newsbeat.sources.store import KeyedStore
@@ -40,15 +39,11 @@ def keyword_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def relevance_regex_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each row's score with the one it gets when punctuation is split off words."""
-
-    def score(topic: Topic):
-        return relevance(article_text(), "keyword_values", topic)
-
     return scorable(read_spread(spark, folder, "articles")).select(
         "_id",
         "pub_date",
-        score(DEFAULT_TOPIC).alias("plain_score"),
-        score(Topic(delimiter=NON_WORD)).alias("regex_score"),
+        row_score().alias("plain_score"),
+        row_score(Topic(delimiter=NON_WORD)).alias("regex_score"),
     )
 
 

@@ -150,7 +150,8 @@ article_pairs AS (
 -- Scorable messages with the watermark of their monthly batch, and the one after the last batch.
 watermarked_messages AS (
     WITH timed AS (
-        SELECT *, date_trunc('second', pub_date) AS event_time FROM message_rows WHERE n_keywords > 0
+        SELECT *, date_trunc('second', pub_date) AS event_time
+        FROM message_rows WHERE n_keywords > 0
     )
     SELECT *,
         max(event_time) OVER (
@@ -159,7 +160,7 @@ watermarked_messages AS (
         max(event_time) OVER () - INTERVAL 60 SECONDS AS final_watermark
     FROM timed
 ),
--- Copies merged into versions, for each of the four ways in which articles get scored.
+-- Copies merged into versions, for each way in which articles get scored.
 scored_versions AS (
     SELECT origin, polled_at, poll_id, _id, abstract, lead_paragraph, head_main, pub_date,
         date_trunc('second', pub_date) AS "timestamp",
@@ -172,7 +173,10 @@ scored_versions AS (
           SELECT * FROM poll_rows WHERE age_seconds <= 1800
           UNION ALL BY NAME
           SELECT * FROM watermarked_messages
-          WHERE event_time <= final_watermark AND (watermark IS NULL OR event_time > watermark))
+          WHERE event_time <= final_watermark AND (watermark IS NULL OR event_time > watermark)
+          UNION ALL BY NAME
+          SELECT * REPLACE ('recovery' AS origin) FROM watermarked_messages
+          WHERE event_time IS NULL OR event_time <= watermark)
     WHERE n_keywords > 0
     GROUP BY origin, polled_at, poll_id, _id, abstract, lead_paragraph, head_main, pub_date
 ),

@@ -1,5 +1,6 @@
 WITH starts AS (
-    SELECT *, row(abstract, lead_paragraph, head_main, pub_date, coalesce(keyword_values, [])) AS body
+    SELECT *,
+        row(abstract, lead_paragraph, head_main, pub_date, coalesce(keyword_values, [])) AS body
     FROM message_rows WHERE _id IS NOT NULL
     QUALIFY body IS DISTINCT FROM
         lag(body) OVER (PARTITION BY _id ORDER BY appended_at, partition_no, msg_offset)

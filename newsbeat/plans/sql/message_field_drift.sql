@@ -7,7 +7,8 @@ WITH objects AS (
     )
 )
 SELECT arrival_month, field,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+    CASE WHEN kind = 'VARCHAR' THEN 'string'
+         WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
          ELSE lower(kind) END AS json_type,
     count(*) AS messages, count(*) / any_value(total) AS share, min(appended_at) AS first_seen,
     field IN ('_id', 'abstract', 'web_url', 'lead_paragraph', 'source', 'headline', 'keywords',

@@ -7,7 +7,8 @@ WITH scores AS (
     )
     JOIN watchlist_terms USING (term)
     WHERE term NOT IN (FROM stop_words)
-    GROUP BY watchlist_id, threshold, _id, appended_at, partition_no, msg_offset, n_terms, n_keywords
+    GROUP BY watchlist_id, threshold, _id, appended_at, partition_no, msg_offset,
+        n_terms, n_keywords
 )
 SELECT watchlist_id, _id, appended_at AS alerted_at, score AS relativity
 FROM scores

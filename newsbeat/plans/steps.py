@@ -38,7 +38,8 @@ def recency_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Show each article as the JSON message that would carry it."""
-    return read_spread(spark, folder, "articles").select("_id", wire.encode_article().alias("value"))
+    rows = read_spread(spark, folder, "articles")
+    return rows.select("_id", wire.encode_article().alias("value"))
 
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.functions.times import utc_month
-from newsbeat.jobs.documents import DOCUMENT, document_store
+from newsbeat.jobs.documents import DOCUMENT, document_store, recover_dropped
 from newsbeat.jobs.publishing import message_log, publish_articles
 from newsbeat.operators.articles import VERSION_KEY
 from newsbeat.operators.distribution import greatest_per_key
@@ -35,7 +35,7 @@ def relevance_stream(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, MONTH)
     messages = replay.table(folder, "topic_messages")
     store = document_store(spark, replay.path("documents"))
-    runs = replay.play(lambda: scoring.start_relevance_stream(messages, store, replay.run))
+    runs = replay.play(lambda run: scoring.start_relevance_stream(messages, store, run))
     reports = scoring.batch_reports(runs)
     late, undated = sum(r.late for r in reports), sum(r.undated for r in reports)
     if late or undated:
@@ -59,7 +59,7 @@ def _log_versions(
     replay = Replay(spark, MONTH)
     messages = replay.table(folder, "topic_messages")
     versions = AppendTable(spark, replay.path("versions"), SCORED_ARTICLE)
-    runs = replay.play(lambda: scoring.start_version_log(messages, versions, replay.run))
+    runs = replay.play(lambda run: scoring.start_version_log(messages, versions, run))
     return versions, scoring.batch_reports(runs)
 
 
@@ -68,10 +68,24 @@ def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, MONTH)
     messages = replay.table(folder, "topic_messages")
     dropped = AppendTable(spark, replay.path("dropped"), scoring.DROPPED_MESSAGE)
-    replay.play(lambda: scoring.start_late_audit(messages, dropped, replay.run))
+    replay.play(lambda run: scoring.start_late_audit(messages, dropped, run))
     return dropped.read()
 
 
+def late_article_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the message log into the store, then add the articles that the watermark dropped."""
+    replay = Replay(spark, MONTH)
+    messages = replay.table(folder, "topic_messages")
+    store = document_store(spark, replay.path("documents"))
+    dropped = AppendTable(spark, replay.path("dropped"), scoring.DROPPED_MESSAGE)
+    replay.play(
+        lambda run: scoring.start_relevance_stream(messages, store, run.part("scoring")),
+        lambda run: scoring.start_late_audit(messages, dropped, run.part("audit")),
+    )
+    recover_dropped(read_table(spark, folder, "topic_messages"), dropped.read(), store)
+    return store.read().select(*SCORED_ARTICLE.names, "origin")
+
+
 def document_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver scored messages to the store, and show when and how often each was written."""
     last_batch = utc_month("appended_at").alias("last_batch")
@@ -84,7 +98,8 @@ def stream_batch_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many documents each micro-batch inserted and replaced in the store."""
     writes = _store_messages(spark, folder).history()
     return writes.groupBy("commit_no", utc_month("appended_at").alias("batch_month")).agg(
-        F.expr("count_if(op = 'insert') AS inserted"), F.expr("count_if(op = 'replace') AS replaced")
+        F.expr("count_if(op = 'insert') AS inserted"),
+        F.expr("count_if(op = 'replace') AS replaced"),
     )
 
 
@@ -102,7 +117,7 @@ def _store_messages(spark: SparkSession, folder: str) -> KeyedStore:
     replay = Replay(spark, MONTH)
     messages = replay.table(folder, "topic_messages")
     store = document_store(spark, replay.path("documents"))
-    replay.play(lambda: scoring.start_document_sink(messages, store, replay.run))
+    replay.play(lambda run: scoring.start_document_sink(messages, store, run))
     return store
 
 
@@ -112,7 +127,7 @@ def live_poll_ingest(spark: SparkSession, folder: str) -> DataFrame:
     polls = replay.table(folder, "poll_snapshots")
     headers = {"poll_id": LONG, "doc_index": INT, "_id": STRING, "pub_date": TIMESTAMP}
     log = message_log(spark, replay.path("log"), **headers)
-    replay.play(lambda: live.start_forwarding(polls, log, replay.run))
+    replay.play(lambda run: live.start_forwarding(polls, log, run))
     return log.read().withColumn("value", F.col("value").cast("string"))
 
 
@@ -121,7 +136,7 @@ def live_poll_to_store(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, QUARTER)
     polls = replay.table(folder, "poll_snapshots")
     store = document_store(spark, replay.path("documents"))
-    replay.play(lambda: live.start_live_scoring(polls, store, replay.run))
+    replay.play(lambda run: live.start_live_scoring(polls, store, run))
     return store.read().select(*SCORED_ARTICLE.names)
 
 
@@ -137,7 +152,7 @@ def backfill_then_live_run(spark: SparkSession, folder: str) -> DataFrame:
         "archive": True,
         "live": True,
     }
-    replay.play(lambda: start_ingest(store, feed, replay.run, **settings)["feed"])
+    replay.play(lambda run: start_ingest(store, feed, run, **settings)["feed"])
     inserts = read_output(spark, feed, DOCUMENT).selectExpr("_id", "origin AS inserted_by")
     documents = store.read().join(inserts, "_id")
     return documents.selectExpr(
@@ -154,7 +169,7 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     def deliver(batch: Batch) -> bool:
         return publish_articles(batch.rows, log, batch.write_id)
 
-    replay.play(lambda: replay.run.for_each_batch(articles, deliver))
+    replay.play(lambda run: run.for_each_batch(articles, deliver))
     return log.read().withColumn("value", F.col("value").cast("string"))
 
 
@@ -164,8 +179,8 @@ def topic_stream_scan(
     """Subscribe to the message log at a position, and read every later message as text."""
     replay = Replay(spark, QUARTER)
     log, texts = read_table(spark, folder, "topic_messages"), replay.path("texts")
-    messages = subscription.subscribe(replay.table(folder, "topic_messages"), log, replay.run, start)
-    replay.play(lambda: subscription.start_text_reader(messages, texts, replay.run))
+    messages = subscription.subscribe(replay.stream(log, "appended_at"), log, replay.run, start)
+    replay.play(lambda run: subscription.start_text_reader(messages, texts, run))
     return read_output(spark, texts, subscription.RECEIVED_TEXT)
 
 
@@ -175,7 +190,7 @@ def stream_redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     messages = replay.table(folder, "topic_messages")
     position = {"partition_no": INT, "msg_offset": LONG, "appended_at": TIMESTAMP}
     log = message_log(spark, replay.path("log"), **position, _id=STRING, head_main=STRING)
-    replay.play(lambda: start_redelivery_filter(messages, log, replay.run))
+    replay.play(lambda run: start_redelivery_filter(messages, log, run))
     return log.read().drop("value")
 
 
@@ -184,7 +199,7 @@ def insert_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, QUARTER)
     events = replay.table(folder, "collection_changes")
     inserts = AppendTable(spark, replay.path("inserts"), changes.CHANGED_DOCUMENT)
-    replay.play(lambda: changes.start_insert_feed(events, inserts, replay.run))
+    replay.play(lambda run: changes.start_insert_feed(events, inserts, run))
     return inserts.read()
 
 
@@ -193,7 +208,7 @@ def stream_collection_mirror(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, QUARTER)
     events = replay.table(folder, "collection_changes")
     mirror = changes.mirror_store(spark, replay.path("mirror"))
-    replay.play(lambda: changes.start_mirror(events, mirror, replay.run))
+    replay.play(lambda run: changes.start_mirror(events, mirror, run))
     return mirror.read().selectExpr("article_id", "* EXCEPT (article_id)")
 
 
@@ -202,7 +217,7 @@ def stream_hourly_relevance(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, QUARTER)
     messages = replay.table(folder, "topic_messages")
     hours = activity.hourly_store(spark, replay.path("hours"))
-    replay.play(lambda: activity.start_hourly_coverage(messages, hours, replay.run))
+    replay.play(lambda run: activity.start_hourly_coverage(messages, hours, run))
     return hours.read()
 
 
@@ -210,7 +225,7 @@ def stream_keyword_sliding_counts(spark: SparkSession, folder: str) -> DataFrame
     """Count the busy keywords of the last 24 hours, every six hours."""
     replay = Replay(spark, QUARTER)
     messages, windows = replay.table(folder, "topic_messages"), replay.path("windows")
-    replay.play(lambda: activity.start_keyword_windows(messages, windows, replay.run))
+    replay.play(lambda run: activity.start_keyword_windows(messages, windows, run))
     return activity.read_keyword_windows(spark, windows, replay.run)
 
 
@@ -218,7 +233,7 @@ def stream_keyword_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Detect the spells in which each keyword is mentioned at least once a day."""
     replay = Replay(spark, QUARTER)
     messages, spells = replay.table(folder, "topic_messages"), replay.path("spells")
-    replay.play(lambda: activity.start_keyword_spells(messages, spells, replay.run))
+    replay.play(lambda run: activity.start_keyword_spells(messages, spells, run))
     return activity.read_keyword_spells(spark, spells, replay.run)
 
 
@@ -228,7 +243,7 @@ def stream_watchlist_alerts(spark: SparkSession, folder: str) -> DataFrame:
     messages = replay.table(folder, "topic_messages")
     watchlists = read_table(spark, folder, "watchlists")
     sent = alerts.alert_store(spark, replay.path("alerts"))
-    replay.play(lambda: alerts.start_watchlist_alerts(messages, watchlists, sent, replay.run))
+    replay.play(lambda run: alerts.start_watchlist_alerts(messages, watchlists, sent, run))
     return sent.read()
 
 
@@ -236,9 +251,9 @@ def stream_coverage_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on days when a term is in at least twice as many articles as in the week before."""
     replay = Replay(spark, QUARTER)
     messages = replay.table(folder, "topic_messages")
-    monitor = alerts.SpikeMonitor(spark, replay.path("spikes"), replay.run)
-    replay.play(lambda: monitor.start(messages))
-    return monitor.read()
+    monitor = alerts.SpikeMonitor(spark, replay.path("spikes"))
+    replay.play(lambda run: monitor.start(messages, run))
+    return monitor.read(replay.run)
 
 
 def stream_store_latency(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,5 +261,5 @@ def stream_store_latency(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, QUARTER)
     messages = replay.table(folder, "topic_messages")
     events, results = replay.table(folder, "collection_changes"), replay.path("latencies")
-    replay.play(lambda: latency.start_latency_join(messages, events, results, replay.run))
+    replay.play(lambda run: latency.start_latency_join(messages, events, results, run))
     return latency.read_latencies(spark, results, replay.run)

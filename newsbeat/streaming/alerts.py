@@ -61,7 +61,6 @@ class SpikeMonitor:
         self,
         spark: SparkSession,
         path: str,
-        run: StreamRun,
         min_articles: int = 3,
         factor: float = 2,
         baseline_days: int = 7,
@@ -69,13 +68,16 @@ class SpikeMonitor:
         self.alerts = AppendTable(spark, f"{path}/alerts", SPIKE)
         self._days = AppendTable(spark, f"{path}/days", TERM_DAY)
         self._spark = spark
-        self._run = run
         self._min_articles = min_articles
         self._factor = factor
         self._baseline_days = baseline_days
 
     def start(
-        self, messages: DataFrame, topic: Topic = DEFAULT_TOPIC, slack: str = ARRIVAL_SLACK
+        self,
+        messages: DataFrame,
+        run: StreamRun,
+        topic: Topic = DEFAULT_TOPIC,
+        slack: str = ARRIVAL_SLACK,
     ) -> StreamingQuery:
         """Append alerts as UTC days of arrival finish."""
         mentions = (
@@ -84,13 +86,13 @@ class SpikeMonitor:
             .select("appended_at", "_id", F.explode(terms_mentioned(topic)).alias("term"))
         )
         per_article = mentions.groupBy(F.window("appended_at", "1 day"), "term", "_id").count()
-        return self._run.for_each_batch(per_article, self._close_days)
+        return run.for_each_batch(per_article, self._close_days)
 
-    def read(self) -> DataFrame:
+    def read(self, run: StreamRun) -> DataFrame:
         """The alerts of finished days, and those that the open days have earned so far."""
-        if not self._run.has_state(self._spark):
+        if not run.has_state(self._spark):
             return self.alerts.read()
-        still_open = self._run.saved_state(self._spark).select("key.*")
+        still_open = run.saved_state(self._spark).select("key.*")
         return self.alerts.read().unionByName(self._spikes(_count_articles(still_open)))
 
     def _close_days(self, batch: Batch) -> bool:

@@ -54,7 +54,7 @@ def start_latency_join(
         .withWatermark("appended_at", slack)
     )
     changed_at = F.col("changed_at")
-    periods = F.sequence(period_number(changed_at - wait, period), period_number(changed_at, period))
+    periods = F.sequence(*(period_number(end, period) for end in (changed_at - wait, changed_at)))
     inserts = (
         events.where((F.col("operation_type") == INSERT) & F.isnotnull("article_id"))
         .select("change_id", "article_id", "changed_at")

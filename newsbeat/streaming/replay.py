@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from newsbeat.functions.times import utc_month_name
 from newsbeat.operators.distribution import spread
 from newsbeat.sources.tables import read_table
 from newsbeat.streaming.runs import StreamRun
-from newsbeat.workspace import new_folder, session_settings
+from newsbeat.workspace import input_paths, new_folder, stored_bytes
 
 MONTH, QUARTER = 1, 3
 
@@ -24,7 +25,11 @@ ARRIVAL_COLUMNS = {
     "collection_changes": "changed_at",
 }
 
-_BYTES_PER_TASK = 4 * 1024 * 1024
+_BYTES_PER_TASK = 2 * 1024 * 1024
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_NO_EMPTY_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+StartJob = Callable[[StreamRun], StreamingQuery]
 
 
 class Replay:
@@ -38,7 +43,7 @@ class Replay:
         self._spark = spark
         self._months_per_batch = months_per_batch
         self._folder = new_folder(spark, "replay")
-        self._inputs: list[str] = []
+        self._inputs: dict[str, DataFrame] = {}
         self.run = StreamRun.until_caught_up(self.path("checkpoint"))
 
     def path(self, name: str) -> str:
@@ -50,23 +55,36 @@ class Replay:
         return self.stream(read_table(self._spark, folder, name), ARRIVAL_COLUMNS[name])
 
     def stream(self, table: DataFrame, time_column: str) -> DataFrame:
-        """A stream that will deliver the rows of `table`, unchanged, by `time_column`."""
+        """A stream that will deliver the rows of a Parquet `table`, unchanged, by `time_column`."""
         folder = self.path(f"input-{len(self._inputs)}")
-        self._inputs.append(folder)
+        self._inputs[folder] = table
         monthly = spread(table, _BYTES_PER_TASK).withColumn("month", utc_month_name(time_column))
         monthly.write.partitionBy("month").parquet(f"{folder}/waiting")
         files.make_folder(self._spark, f"{folder}/arrived")
         reader = self._spark.readStream.schema(table.schema)
         return reader.option("recursiveFileLookup", "true").parquet(f"{folder}/arrived")
 
-    def play(self, start: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
-        """Let each batch arrive and run the job that `start` starts. Returns the finished runs."""
+    def play(self, *jobs: StartJob) -> list[StreamingQuery]:
+        """Let each batch arrive and run the `jobs` on it side by side. Returns their runs."""
+        run = self.run.with_settings({_PARTITIONS: str(self._partitions())})
         *earlier, last = self._batches()
         # The next batch applies the new watermark anyway, so only the last needs an empty one.
-        no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with session_settings(self._spark, no_empty_batches):
-            runs = [self._deliver(months, start) for months in earlier]
-        return [*runs, self._deliver(last, start)]
+        steps = [*((months, run.with_settings(_NO_EMPTY_BATCH)) for months in earlier), (last, run)]
+        finished = []
+        for months, this_run in steps:
+            self._release(months)
+            running = [start(this_run) for start in jobs]
+            for query in running:
+                query.awaitTermination()
+            finished += running
+        return finished
+
+    def _partitions(self) -> int:
+        """The session's number, or fewer for a short history: a stream cannot coalesce state."""
+        most = int(self._spark.conf.get(_PARTITIONS))
+        paths = [path for table in self._inputs.values() for path in input_paths(table)]
+        size = stored_bytes(self._spark, paths, most * _BYTES_PER_TASK)
+        return math.ceil(size / _BYTES_PER_TASK) if size else most
 
     def _waiting(self, folder: str) -> list[str]:
         return files.partition_values(self._spark, f"{folder}/waiting", "month")
@@ -76,13 +94,8 @@ class Replay:
         step = self._months_per_batch
         return [months[first : first + step] for first in range(0, len(months), step)] or [[]]
 
-    def _deliver(
-        self, months: Sequence[str], start: Callable[[], StreamingQuery]
-    ) -> StreamingQuery:
+    def _release(self, months: Sequence[str]) -> None:
         for folder in self._inputs:
             for month in set(months).intersection(self._waiting(folder)):
                 waiting = f"{folder}/waiting/month={month}"
                 files.rename(self._spark, waiting, f"{folder}/arrived/month-{month}")
-        query = start()
-        query.awaitTermination()
-        return query

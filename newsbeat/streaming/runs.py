@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -30,6 +31,9 @@ LOCAL_DISK_DEFAULTS = {
     )
 }
 
+# A query copies the session's settings as it starts, so jobs must start one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -94,11 +98,12 @@ class StreamRun:
         defaults = dict(STATE_DEFAULTS)
         if files.scheme(spark, self.checkpoint) == "file":
             defaults |= LOCAL_DISK_DEFAULTS
-        unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
         if self.trigger:
             writer = writer.trigger(**self.trigger)
-        with session_settings(spark, {**unset, **self.settings}):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        with _starting:
+            unset = {k: value for k, value in defaults.items() if not spark.conf.get(k, None)}
+            with session_settings(spark, {**unset, **self.settings}):
+                return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -168,7 +168,8 @@ def start_late_audit(
             judged = rows.withColumns({"watermark": watermark, "reason": reason})
             table.append(judged.where("reason IS NOT NULL"), batch.write_id)
             if not files.exists(spark, note(batch.number)):
-                seconds = rows.agg(F.greatest(F.max(F.unix_seconds("timestamp")), newest)).first()[0]
+                so_far = F.greatest(F.max(F.unix_seconds("timestamp")), newest)
+                seconds = rows.agg(so_far).first()[0]
                 files.write_note(spark, note(batch.number), "" if seconds is None else str(seconds))
         finally:
             rows.unpersist()

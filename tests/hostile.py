@@ -119,7 +119,8 @@ class Generator:
             "articles": [self.copy() for _ in range(240)],
             "topic_messages": self.messages(),
             "archive_responses": [
-                builders.response(n, self.body(), self.pick(months), self._time()) for n in range(60)
+                builders.response(n, self.body(), self.pick(months), self._time())
+                for n in range(60)
             ],
             "poll_snapshots": [builders.poll(n, self.body(), self._time()) for n in range(40)],
             "collection_changes": self.changes(),
@@ -138,5 +139,6 @@ class Generator:
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables to `folder`; those not given are empty."""
     for name, schema in TABLES.items():
-        pq.write_table(builders.arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = builders.arrow_table(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -23,12 +23,13 @@ def article_words(rows):
 
 
 @pytest.mark.parametrize("most_rows", [0, 5, 1000])
-def test_word_sets_are_the_same_gathered_or_scattered(spark, hostile_tables, either_join, most_rows):
+def test_gathered_and_scattered_word_sets_agree(spark, hostile_tables, either_join, most_rows):
     rows = hostile_tables["articles"]
     truth = list(article_words(rows).values())
     found = [words for words in truth if {"war", "vote"} <= words]
     sets = WordSets(frame(spark, rows), most_rows)
-    assert (sets.n_articles, sets.count_articles_with(["war", "vote"], 2)) == (len(truth), len(found))
+    assert sets.n_articles == len(truth)
+    assert sets.count_articles_with(["war", "vote"], 2) == len(found)
     assert values(sets.all_words()) == sorted((word,) for words in truth for word in words)
     assert values(sets.words_of_articles_with(["war", "vote"], 2)) == sorted(
         (word,) for words in found for word in words
@@ -41,7 +42,8 @@ def test_the_term_list_grows_as_a_plain_loop_grows_it(spark, any_dir):
     overall = Counter(word for words in texts for word in words)
     listed, expected = set(DEFAULT_TERMS), []
     for step in range(1, 6):
-        found = Counter(word for words in texts if len(words & listed) >= 2 for word in words - listed)
+        matching = [words for words in texts if len(words & listed) >= 2]
+        found = Counter(word for words in matching for word in words - listed)
         best = sorted((-n, word) for word, n in found.items() if n >= 3 and 2 * n >= overall[word])
         expected += [(word, step, -n, overall[word]) for n, word in best[:5]]
         listed |= {word for _, word in best[:5]}
@@ -50,7 +52,8 @@ def test_the_term_list_grows_as_a_plain_loop_grows_it(spark, any_dir):
 
 def test_term_weights_equal_a_direct_least_squares_fit(spark, any_dir):
     def mentioned(row):
-        return brute_force.tokens(" ".join([brute_force.text_of(row), *brute_force.keywords_of(row)]))
+        parts = [brute_force.text_of(row), *brute_force.keywords_of(row)]
+        return brute_force.tokens(" ".join(parts))
 
     tokens = brute_force.per_article(brute_force.load(any_dir), mentioned)
     labels = brute_force.labels(brute_force.load(any_dir, "relevance_labels"))
@@ -83,7 +86,12 @@ def test_the_sample_is_repeatable_fair_and_leaves_out_judged_articles(spark):
         return values(evaluation.sample_for_labelling(frame(spark, rows), verdicts, **options))
 
     sample = draw(rows)
-    assert sample[:4] == [("edge", 2, 0.2, 1), ("low", 1, 0.1, 1), ("mid", 3, 0.4, 1), ("top", 4, 0.6, 1)]
+    assert sample[:4] == [
+        ("edge", 2, 0.2, 1),
+        ("low", 1, 0.1, 1),
+        ("mid", 3, 0.4, 1),
+        ("top", 4, 0.6, 1),
+    ]
     assert [row[1:] for row in sample[4:]] == [(0, 0.0, 200)] * 40
     assert 8 <= sum(_id < "zero100" for _id, *_ in sample[4:]) <= 32
     assert draw(rows[::-1] * 2) == sample != draw(rows, seed=1)
@@ -109,7 +117,7 @@ def test_distinct_estimates_are_close_to_exact_counts(spark, any_dir):
 def test_sketches_stay_small_and_merge_without_double_counting(spark):
     months = [article(pub_date=at(days * DAY), section_name="World") for days in (0, 40)]
     template = frame(spark, months).drop("_id")
-    many = template.selectExpr("*", "explode(transform(sequence(1, 200000), n -> string(n))) AS _id")
+    many = template.selectExpr("*", "explode(sequence(1, 200000)::array<string>) AS _id")
     monthly = sketches.monthly_sketches(many)
     assert all(len(row["articles"]) < 17_000 for row in records(monthly))
     overall = records(sketches.estimate_distinct(monthly).where("period = 'all'"))[0]
@@ -134,11 +142,11 @@ def test_lag_quantiles_are_within_half_a_percent_in_rank(spark, any_dir):
             assert (exact < estimate).mean() - 0.005 <= share <= (exact <= estimate).mean() + 0.005
 
 
-@pytest.mark.parametrize("block_seconds", [1, 2, 3, DAY])
-def test_revisions_do_not_depend_on_where_blocks_are_cut(spark, block_seconds):
+@pytest.mark.parametrize("n_blocks", [1, 3, 5, 12])
+def test_revisions_do_not_depend_on_where_blocks_are_cut(spark, n_blocks):
     sent = [message(n, article(text=text), at(n)) for n, text in enumerate("aaabbaaaac")]
     sent += [message(20, article("b", keywords=None)), message(21, article("b", keywords=[]))]
-    history = revision_history(frame(spark, sent, MESSAGE), block_seconds=block_seconds)
+    history = revision_history(frame(spark, sent, MESSAGE), n_blocks=n_blocks)
     assert values(history, "_id", "version_no", "valid_from", "valid_to", "relativity") == [
         ("a", 1, at(0), at(3), 0.0),
         ("a", 2, at(3), at(5), 0.0),

@@ -93,7 +93,8 @@ def test_a_poll_just_after_a_month_ends_asks_for_both_months(spark, tmp_path):
     now = datetime(2022, 3, 1, 0, 10, tzinfo=timezone.utc)
     snapshots = AppendTable(spark, str(tmp_path / "polls"), POLL_SNAPSHOT)
     run = StreamRun(str(tmp_path / "checkpoint"), {"once": True})
-    start_polling(ArchiveService(fetch), ACCESS_KEY, snapshots, run, now=lambda: now).awaitTermination()
+    query = start_polling(ArchiveService(fetch), ACCESS_KEY, snapshots, run, now=lambda: now)
+    query.awaitTermination()
     landed = snapshots.read().where("poll_id IS NOT NULL")
     assert values(landed, "archive_month", "polled_at", "body") == [
         (2, now, "2022/2.json"),

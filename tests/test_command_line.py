@@ -16,4 +16,5 @@ def test_a_job_writes_its_result(spark, hostile_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("newsbeat.__main__.build_session", lambda: spark)
     output = str(tmp_path / "result")
     main(["run", "article_relevance", "--tables", hostile_dir, "--output", output])
-    assert values(spark.read.parquet(output)) == values(JOBS["article_relevance"](spark, hostile_dir))
+    expected = JOBS["article_relevance"](spark, hostile_dir)
+    assert values(spark.read.parquet(output)) == values(expected)

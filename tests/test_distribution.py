@@ -49,7 +49,8 @@ def test_a_salted_join_equals_a_plain_one(skewed, monkeypatch, how, rows_per_key
 def test_a_hot_key_is_spread_evenly_over_tasks(spark, skewed, monkeypatch):
     monkeypatch.setattr(distribution, "ROWS_PER_SLICE", 10)
     with session_settings(spark, NO_SHORTCUTS):
-        joined = distribution.lookup(skewed, stage(skewed.select("key").distinct()), ["key"], "left")
+        keys = stage(skewed.select("key").distinct())
+        joined = distribution.lookup(skewed, keys, ["key"], "left")
         per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(per_task)[0] < 1.3 * 3000 / 8
 
@@ -71,7 +72,9 @@ def test_top_per_group_with_and_without_sparks_early_limit(spark, skewed, limit_
 
 
 @pytest.mark.parametrize(("row_group_size", "shuffled"), [(10_000, True), (10, False)])
-def test_only_a_table_short_of_row_groups_is_spread(spark, tmp_path, plan_of, row_group_size, shuffled):
+def test_only_a_table_short_of_row_groups_is_spread(
+    spark, tmp_path, plan_of, row_group_size, shuffled
+):
     pq.write_table(pa.table({"n": range(10_000)}), tmp_path / "t.parquet", row_group_size)
     rows = distribution.spread(spark.read.parquet(str(tmp_path)), bytes_per_task=100)
     assert ("Exchange" in plan_of(rows)) == shuffled
@@ -95,7 +98,7 @@ def test_a_streaming_job_leaves_the_session_settings_as_they_were(spark, hostile
     assert spark.conf.getAll == before
 
 
-def test_scoring_reads_six_columns_and_needs_neither_python_nor_an_explode(spark, sample_dir, plan_of):
+def test_scoring_prunes_columns_and_needs_no_python_or_explode(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["article_relevance"](spark, sample_dir))
     assert not any(word in plan for word in ("Python", "Generate", "web_url", "rank"))
     assert "partial_count" in plan

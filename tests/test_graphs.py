@@ -83,7 +83,7 @@ def checked_communities(spark, rows) -> dict[str, str]:
     result = values(communities.group_keywords(frame(spark, rows)))
     community = {keyword: name for keyword, _, name in result}
     component = brute_force.components(community, links)
-    assert [(k, strength) for k, strength, _ in result] == sorted(brute_force.strengths(links).items())
+    assert [row[:2] for row in result] == sorted(brute_force.strengths(links).items())
     for keyword, name in community.items():
         assert community[name] == name <= keyword
         assert component[name] == component[keyword]
@@ -174,5 +174,5 @@ def test_every_article_gets_as_many_related_ones_as_it_can(spark, rows):
 
 
 @pytest.mark.parametrize(("threshold", "short_list"), [(0.5, 32), (0.5, 3), (0.3, 8), (1.0, 8)])
-def test_related_articles_for_any_threshold_and_list_length(spark, mixed_lists, threshold, short_list):
+def test_related_articles_at_any_threshold_and_length(spark, mixed_lists, threshold, short_list):
     check_related(spark, mixed_lists, threshold, short_list=short_list)

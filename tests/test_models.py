@@ -119,7 +119,8 @@ def test_suggestions_ignore_an_articles_own_keywords(spark, planted, either_join
     assert Counter(place for _, place, _ in suggested) == {1: 91, 2: 91, 3: 91}
     best = {_id: keyword for _id, place, keyword in suggested if place == 1 and _id != "blank-0"}
     assert all(keyword == beat_of(_id).title() for _id, keyword in best.items())
-    assert suggest([r | {"keywords": None} if r["pub_date"] == at(DAY) else r for r in planted]) == suggested
+    masked = [r | {"keywords": None} if r["pub_date"] == at(DAY) else r for r in planted]
+    assert suggest(masked) == suggested
 
 
 def main_themes(mixes) -> dict[str, int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from newsbeat.analytics.quality import field_drift
+from newsbeat.functions.times import whole_seconds
 from newsbeat.jobs import publishing
 from newsbeat.operators.parsing import ALL_FIELDS, message_articles, parse_messages
 from newsbeat.operators.polls import recency_verdicts
@@ -78,8 +79,8 @@ def test_published_articles_parse_back_to_themselves(spark, hostile_tables, tmp_
     log = publishing.message_log(spark, str(tmp_path))
     rows = hostile_tables["articles"]
     publishing.publish_articles(frame(spark, rows), log)
-    whole = [row | {"pub_date": (d := row["pub_date"]) and d.replace(microsecond=0)} for row in rows]
-    assert values(message_articles(log.read(), ALL_FIELDS), *ALL_FIELDS) == values(frame(spark, whole))
+    expected = frame(spark, rows).withColumn("pub_date", whole_seconds("pub_date"))
+    assert values(message_articles(log.read(), ALL_FIELDS), *ALL_FIELDS) == values(expected)
 
 
 def test_the_quarantine_keeps_unreadable_bytes_unchanged(spark, tmp_path):

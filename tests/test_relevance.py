@@ -98,7 +98,8 @@ def test_scoring_in_place_equals_scoring_every_pair(hostile_articles, topic):
 def test_the_index_gives_the_scores_that_the_text_gives(hostile_articles, tmp_path):
     topic = TOPICS[2]
     index = build_token_index(hostile_articles, str(tmp_path))
-    direct = as_documents(score_articles(hostile_articles, topic), "archive").where("relativity > 0")
+    documents = as_documents(score_articles(hostile_articles, topic), "archive")
+    direct = documents.where("relativity > 0")
     assert values(score_from_index(index, topic)) == values(direct, "_id", "relativity") != []
 
 
@@ -112,7 +113,8 @@ def test_a_scorer_gets_each_pairs_cleaned_tokens_and_may_return_any_type(spark):
 @pytest.mark.parametrize("most_terms_inline", [1, 10_000])
 def test_watchlists_use_their_own_terms(spark, either_join, monkeypatch, most_terms_inline):
     monkeypatch.setattr("newsbeat.operators.watchlists._MOST_TERMS_INLINE", most_terms_inline)
-    rows = [article("a", "the gas", ["Grain", "x"]), article("a"), article("b"), article(None, "gas")]
+    rows = [article("a", "the gas", ["Grain", "x"]), article("a")]
+    rows += [article("b"), article(None, "gas")]
     lists = [
         watchlist(1, [" GAS", "gas", "grain", "the", "price war", "", None], 0.38),
         watchlist(2, ["unseen"]),

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +84,8 @@ def test_synchronize_writes_only_differences_and_only_once(store, rows, compact)
         if compact:
             store.compact()
     assert (store.last_commit(), values(store.read())) == (2, values(wanted))
-    assert values(store.compare_with(1).where("written"), "_id") == [("changed",), ("gone",), ("new",)]
+    written = store.compare_with(1).where("written")
+    assert values(written, "_id") == [("changed",), ("gone",), ("new",)]
 
     store.insert_missing(rows(("gone", 5), ("kept", 5)))
     assert values(store.history().where("commit_no = 3"), "_id", "op") == [("gone", "insert")]
@@ -120,12 +123,19 @@ def test_a_connector_passes_on_its_format_options_and_keyed_rows(spark, rows, tm
 
 def test_connector_options_stay_out_of_logs():
     # A made-up password.
-    collection = connectors.mongodb_collection("mongodb://user:hunter2@db.example", "news", "scored")
-    assert "hunter2" not in repr(collection)
+    uri = "mongodb://user:made-up@db.example"
+    assert "made-up" not in repr(connectors.mongodb_collection(uri, "news", "scored"))
 
 
 def test_kafka_records_become_messages(spark):
     messages = frame(spark, [message(7, b"{}", partition=2)], MESSAGE)
-    records = messages.toDF("offset", "partition", "timestamp", "value").withColumn("key", F.lit(""))
-    converted = connectors.from_kafka_records(records)
+    records = messages.toDF("offset", "partition", "timestamp", "value")
+    converted = connectors.from_kafka_records(records.withColumn("key", F.lit("")))
     assert (converted.schema, values(converted)) == (MESSAGE, values(messages))
+
+
+def test_a_kafka_topic_is_sent_only_the_value(spark, tmp_path):
+    topic = connectors.kafka_topic("broker.example:9092", "articles")
+    to_files = replace(topic, format="parquet", options={"path": str(tmp_path)})
+    publishing.publish_articles(frame(spark, [article()]), to_files)
+    assert spark.read.parquet(str(tmp_path)).dtypes == [("value", "binary")]

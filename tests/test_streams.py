@@ -6,10 +6,10 @@ from datetime import date
 
 import pytest
 
-from newsbeat.jobs.documents import DOCUMENT, backfill, document_store
+from newsbeat.jobs.documents import DOCUMENT, backfill, document_store, recover_dropped
 from newsbeat.jobs.publishing import message_log
 from newsbeat.months import MonthRange
-from newsbeat.schemas import ARCHIVE_RESPONSE, CHANGE_EVENT, LONG, POLL_SNAPSHOT, WATCHLIST
+from newsbeat.schemas import ARCHIVE_RESPONSE, CHANGE_EVENT, LONG, MESSAGE, POLL_SNAPSHOT, WATCHLIST
 from newsbeat.sources.folders import AppendTable
 from newsbeat.streaming import activity, alerts, changes, latency, live, scoring, subscription
 from newsbeat.streaming.dedup import start_redelivery_filter
@@ -82,7 +82,9 @@ TIMELINE = [
 
 def test_the_watermark_merges_copies_drops_late_rows_and_holds_the_tail(spark, feed, out):
     store = document_store(spark, out)
-    runs = feed.play(lambda: scoring.start_relevance_stream(feed.stream, store, feed.run), *TIMELINE)
+    runs = feed.play(
+        lambda: scoring.start_relevance_stream(feed.stream, store, feed.run), *TIMELINE
+    )
     written = {"a": ["Tag"], "b": ["Tag"], "c": ["Tag", "Tag"], "g": ["Tag"]}
     assert values(store.history(), "_id", "keywords") == list(written.items())
     assert [report[1:] for report in scoring.batch_reports(runs)] == [
@@ -115,6 +117,16 @@ def test_the_audit_lists_exactly_what_the_watermark_drops(spark, feed, out):
     ]
 
 
+def test_recovery_adds_only_what_the_store_lacks_or_has_older(spark, out):
+    store = document_store(spark, out)
+    log = frame(spark, published(("a", 5), ("b", 5), ("a", 1), ("b", 9), ("c", None)), MESSAGE)
+    recover_dropped(log, log.where("msg_offset < 2"), store)
+    for _ in range(2):
+        recover_dropped(log, log.where("msg_offset >= 2"), store)
+    assert values(store.read(), "_id", "pub_date") == [("a", at(5)), ("b", at(9)), ("c", None)]
+    assert store.last_commit() == 2
+
+
 def test_the_sink_lets_a_later_batch_replace_with_an_older_date(spark, feed, out):
     store = document_store(spark, out)
     batches = [published(("a", 5), ("a", 9), (None, 0)), published(("a", None), ("b", 0))]
@@ -262,7 +274,8 @@ def test_a_watchlist_is_alerted_once_at_the_first_qualifying_message(spark, feed
         first,
         arrived(3, text="gas oil"),
     )
-    assert values(store.history(), *store.schema.names) == [(1, "a", at(1), 0.5), (2, "a", at(3), 1.0)]
+    sent = values(store.history(), *store.schema.names)
+    assert sent == [(1, "a", at(1), 0.5), (2, "a", at(3), 1.0)]
 
 
 def test_spikes_compare_distinct_articles_with_the_week_before(spark, feed, out):
@@ -271,12 +284,13 @@ def test_spikes_compare_distinct_articles_with_the_week_before(spark, feed, out)
         return [message(n, copy, at(number * DAY)) for n, copy in enumerate(copies)]
 
     def monitor():
-        return alerts.SpikeMonitor(spark, out, feed.run)
+        return alerts.SpikeMonitor(spark, out)
 
-    feed.play(lambda: monitor().start(feed.stream), day(0, 14), day(1, 4), day(7, 5), day(8, 3))
+    days = [day(0, 14), day(1, 4), day(7, 5), day(8, 3)]
+    feed.play(lambda: monitor().start(feed.stream, feed.run), *days)
     finished = [("war", date(2022, 3, 1), 14, 0.0), ("war", date(2022, 3, 2), 4, 2.0)]
     assert values(monitor().alerts.read()) == finished
-    assert values(monitor().read()) == [*finished, ("war", date(2022, 3, 9), 3, 9 / 7)]
+    assert values(monitor().read(feed.run)) == [*finished, ("war", date(2022, 3, 9), 3, 9 / 7)]
 
 
 def test_latency_includes_both_bounds_and_waiting_messages(spark, tmp_path, out):

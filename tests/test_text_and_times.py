@@ -71,7 +71,8 @@ def test_listed_words_need_no_quoting(spark, words):
 
 
 def test_fingerprints_tell_null_from_empty_and_see_microseconds(spark):
-    assert len(set(apply(spark, text.fingerprint, [None, [], [None], [""], ["null"]], STRINGS))) == 5
+    lists = [None, [], [None], [""], ["null"]]
+    assert len(set(apply(spark, text.fingerprint, lists, STRINGS))) == 5
     assert len(set(apply(spark, text.fingerprint, [NOON, at(1e-6), None], TIMESTAMP))) == 3
 
 
@@ -99,9 +100,13 @@ def test_strict_and_lenient_time_parsing(spark):
 
 def test_calendar_buckets_are_utc_even_before_the_epoch(spark):
     instants = [at(-12 * 3600), datetime(1969, 12, 31, 23, 59, 59, 500000, timezone.utc)]
-    assert apply(spark, times.utc_date, instants, TIMESTAMP) == [date(2022, 3, 1), date(1969, 12, 31)]
-    assert apply(spark, times.utc_week, instants, TIMESTAMP) == [date(2022, 2, 28), date(1969, 12, 29)]
-    assert apply(spark, times.utc_month_name, instants, TIMESTAMP) == ["2022-03", "1969-12"]
+    expected = {
+        times.utc_date: [date(2022, 3, 1), date(1969, 12, 31)],
+        times.utc_week: [date(2022, 2, 28), date(1969, 12, 29)],
+        times.utc_month_name: ["2022-03", "1969-12"],
+    }
+    for function, buckets in expected.items():
+        assert apply(spark, function, instants, TIMESTAMP) == buckets
 
 
 def test_month_range_crosses_years(spark):

@@ -54,7 +54,7 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     # The listing crosses from the JVM as one string, `{a,b}`, not with several calls per entry.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(re.findall(rf"/{column}=([\w.-]+)[,}}]", listing))
+    return sorted(re.findall(rf"/{column}=([^/,}}]+)[,}}]", listing))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -72,11 +72,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder inside `parent` that readers ignore. It is removed when the block ends."""
-    folder = f"{parent}/_draft-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside `parent`, which readers of `parent` ignore.
+
+    It is removed when the block ends, and is the only thing that the library ever removes.
+    """
+    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
     system, located = _locate(spark, folder)
-    system.mkdirs(located)
     try:
         yield folder
     finally:

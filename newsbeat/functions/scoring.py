@@ -43,16 +43,13 @@ def term_coverage(tokens: Column | str, terms: Sequence[str]) -> Column:
     return F.size(F.array_intersect(tokens, F.lit(list(terms)))) / len(terms)
 
 
-def term_hits(text: Column, keywords: Column | str, topic: Topic) -> Column:
-    """The terms found in each pair of text and keyword, summed. The text is read only once."""
+def term_hits(in_text: Column, keywords: Column | str, topic: Topic) -> Column:
+    """The terms in each pair of text and keyword, summed, given the terms found `in_text`."""
 
-    def over_keywords(in_text: Column) -> Column:
-        def add(total: Column, keyword: Column) -> Column:
-            return total + F.size(F.array_union(in_text, terms_found(keyword, topic)))
+    def add(total: Column, keyword: Column) -> Column:
+        return total + F.size(F.array_union(in_text, terms_found(keyword, topic)))
 
-        return F.aggregate(keywords, F.lit(0).cast("long"), add)
-
-    return bind(terms_found(text, topic), over_keywords)
+    return F.aggregate(keywords, F.lit(0).cast("long"), add)
 
 
 def rounded_score(hits: Column, n_keywords: Column, n_terms: Column | int) -> Column:
@@ -62,15 +59,15 @@ def rounded_score(hits: Column, n_keywords: Column, n_terms: Column | int) -> Co
 
 
 def relevance(text: Column, keywords: Column | str, topic: Topic) -> Column:
-    """The score of one article; null if it has no keywords."""
+    """The score of one article, whose text is read only once; null if it has no keywords."""
     n_keywords = F.size(keywords)
-    score = rounded_score(term_hits(text, keywords, topic), n_keywords, len(topic.terms))
-    return F.when(n_keywords > 0, score)
+    hits = bind(terms_found(text, topic), lambda in_text: term_hits(in_text, keywords, topic))
+    return F.when(n_keywords > 0, rounded_score(hits, n_keywords, len(topic.terms)))
 
 
-def percent(score: Column | str) -> Column:
-    """A rounded score as a whole number from 0 to 100."""
-    return F.round(F.try_multiply(score, F.lit(100))).cast("long")
+def percent(score: str) -> Column:
+    """A column of rounded scores as a whole number from 0 to 100."""
+    return F.round(F.col(score) * 100).cast("long")
 
 
 def score_summary(relevant_from: float = RELEVANT_FROM, count_as: str = "articles") -> list[Column]:

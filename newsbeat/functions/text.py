@@ -1,7 +1,7 @@
 """Joining, splitting and cleaning text.
 
-The tokenizers give the same tokens as Spark ML's, but as built-in expressions that accept nulls
-and work on streams.
+The tokenizers split as Spark ML's do, but are built-in expressions that accept nulls. They
+lower-case by Unicode's rules, from which Spark ML departs for some Greek final sigmas.
 """
 
 from __future__ import annotations

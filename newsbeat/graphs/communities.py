@@ -27,16 +27,17 @@ def group_keywords(articles: DataFrame) -> DataFrame:
     return named.selectExpr("node AS keyword", "strength", "community")
 
 
-def find_communities(arcs: DataFrame, tolerance: float = 0.03, max_sweeps: int = 10) -> DataFrame:
+def find_communities(arcs: DataFrame, tolerance: float = 0.05, max_sweeps: int = 10) -> DataFrame:
     """Each `node` of stored, symmetric `arcs` with its `strength` and its community's `label`.
 
-    The search ends when all moves together promise less modularity than `tolerance`.
+    Sweeps end when all moves together promise less than `tolerance` times the modularity gained so
+    far. A fixed amount would not do, as the first moves in a dense graph gain next to nothing.
     """
     original = stage(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
     total = original.agg(F.sum("strength")).first()[0]
-    nodes, levels = original, []
+    nodes, levels, gained = original, [], 0.0
     while total:
-        members = _move_nodes(arcs, nodes, total, tolerance, max_sweeps)
+        members, gained = _move_nodes(arcs, nodes, total, gained, tolerance, max_sweeps)
         if members is None:
             break
         levels.append(members.select("node", "label"))
@@ -53,26 +54,28 @@ def find_communities(arcs: DataFrame, tolerance: float = 0.03, max_sweeps: int =
 
 
 def _move_nodes(
-    arcs: DataFrame, nodes: DataFrame, total: int, tolerance: float, max_sweeps: int
-) -> DataFrame | None:
-    """The best split that sweeps reach from single nodes; None if they find nothing better.
+    arcs: DataFrame, nodes: DataFrame, total: int, gained: float, tolerance: float, max_sweeps: int
+) -> tuple[DataFrame | None, float]:
+    """The best split that sweeps reach from single nodes, and its fit added to `gained`.
 
-    Simultaneous moves can lower modularity, so every split is measured and the best is kept.
+    Simultaneous moves can lower modularity, so every split is measured and the best is kept. It
+    is None if none beats leaving the nodes alone.
     """
     arcs = stage(lookup(arcs, nodes, ["node"]))
     members = nodes.withColumn("label", F.col("node"))
-    best, best_fit = None, 0
+    best, best_fit = None, 0.0
     for sweep in range(max_sweeps):
         choices = stage(_choose(arcs, members, total, only_upwards=sweep == 0))
-        fit, promise = choices.selectExpr("sum(own_fit)", "sum(best_fit - own_fit)").first()
+        sums = choices.selectExpr("sum(own_fit)", "sum(best_fit - own_fit)").first()
+        fit, promise = map(float, sums)
         if fit > best_fit:
             best, best_fit = members, fit
-        if 2 * promise / total < tolerance:
+        if 2 * promise <= tolerance * (gained + best_fit):
             break
         rests = F.lit(sweep > 0) & (F.pmod(F.xxhash64("node", F.lit(sweep)), _ONE_RESTS_IN) == 0)
         label = F.when(rests, F.col("label")).otherwise(F.col("best_label"))
         members = choices.select("node", "strength", label.alias("label"))
-    return best
+    return best, gained + best_fit
 
 
 def _choose(arcs: DataFrame, members: DataFrame, total: int, only_upwards: bool) -> DataFrame:

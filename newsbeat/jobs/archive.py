@@ -54,7 +54,9 @@ def write_docs(
 
 def land_responses(responses: DataFrame, landing: str) -> None:
     """Add responses, bodies unchanged, to their year and month folders under `landing`."""
-    responses.write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(landing)
+    # A body can be tens of megabytes, so Parquet must check its buffer's size after every row.
+    writer = responses.write.option("parquet.page.size.row.check.min", 1)
+    writer.mode("append").partitionBy(*MONTH_COLUMNS).parquet(landing)
 
 
 def read_landed(spark: SparkSession, landing: str, months: MonthRange | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from newsbeat.jobs.archive import write_docs
 from newsbeat.months import MonthRange
-from newsbeat.operators.articles import VERSION_ORDER, identified
+from newsbeat.operators.articles import VERSION_ORDER, identified, scorable
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.operators.parsing import message_articles
-from newsbeat.operators.relevance import score_articles
+from newsbeat.operators.relevance import count_copies, merge_copies
 from newsbeat.operators.responses import doc_articles
 from newsbeat.schemas import LONG, SCORED_ARTICLE, STRING, TIMESTAMP, record
 from newsbeat.sources.connectors import Connector
@@ -52,7 +52,7 @@ def backfill(
     """
 
     def write(docs: DataFrame) -> bool:
-        scored = score_articles(doc_articles(docs), topic)
+        scored = _score_parsed(doc_articles(docs), topic)
         return store.upsert(as_documents(scored, "archive"), write_id)
 
     return write_docs(responses, months, write)
@@ -67,12 +67,16 @@ def recover_dropped(
     run writes nothing.
     """
     missed = messages.join(dropped, ["partition_no", "msg_offset"], "left_semi")
-    documents = as_documents(score_articles(message_articles(missed), topic), "recovery")
+    documents = as_documents(_score_parsed(message_articles(missed), topic), "recovery")
     version = F.struct(*VERSION_ORDER)
     compared = documents.join(store.read().select("_id", version.alias("held")), "_id", "left")
     store.upsert(compared.where(F.isnull("held") | (version > F.col("held"))))
 
 
+def _score_parsed(articles: DataFrame, topic: Topic) -> DataFrame:
+    return merge_copies(count_copies(scorable(articles)), topic)
+
+
 def synchronize(store: KeyedStore, wanted: DataFrame) -> None:
     """Make the store hold exactly `wanted`, writing only the rows that differ.
 

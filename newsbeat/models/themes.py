@@ -27,6 +27,9 @@ THEME_SHARE = record(_id=STRING, theme=INT, share=DOUBLE)
 
 _BLENDING_STEPS = 10
 
+# Blending holds one number per word and theme, so it takes only so many documents at a time.
+_DOCUMENTS_AT_ONCE = 500
+
 
 def discover_themes(
     articles: DataFrame,
@@ -74,13 +77,14 @@ def _blend(documents: DataFrame, vocabulary: list[str], centres: np.ndarray) ->
 
     A document without a known word is an even blend of all.
     """
-    n_themes, steps = len(centres), _BLENDING_STEPS
+    n_themes, steps, size = len(centres), _BLENDING_STEPS, _DOCUMENTS_AT_ONCE
     chances = (centres / centres.sum(axis=1, keepdims=True)).T.astype(np.float32) + 1e-9
     model = documents.sparkSession.sparkContext.broadcast((pa.array(vocabulary), chances))
 
     def blend_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words, word_chances = model.value
-        for batch in batches:
+        parts = (whole.slice(n, size) for whole in batches for n in range(0, len(whole), size))
+        for batch in parts:
             numbers = pc.index_in(pc.list_flatten(batch["words"]), known_words)
             owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
             rows, starts, lengths = np.unique(owners, return_index=True, return_counts=True)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from newsbeat import files
-from newsbeat.workspace import byte_setting, input_paths, stored_bytes
+from newsbeat.workspace import byte_setting, input_paths, literal_table, stored_bytes
 
-# A join key with more rows than this is split into slices of about this size.
+# A key with more rows than this is hot. A join splits it into slices of about this size.
 ROWS_PER_SLICE = 100_000
 
 # Only the heaviest keys need splitting: any other holds under 1/10,000 of the rows.
@@ -29,6 +29,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(spark, input_paths(table), limit) is not None
 
 
+def hot_keys(sizes: DataFrame) -> list[Row]:
+    """The few rows of `sizes` whose `count` is too much for one task."""
+    heavy = sizes.where(F.col("count") > ROWS_PER_SLICE)
+    return heavy.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -60,17 +66,12 @@ def salted_join(
         sizes = table.select(*on, F.col(rows_per_key).alias("count"))
     else:
         sizes = rows.groupBy(*on).count()
-    hot_keys = (
-        sizes.where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"))
-        .limit(MOST_HOT_KEYS)
-        .select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices"))
-        .toArrow()
-    )
-    if hot_keys.num_rows == 0:
+    heaviest = hot_keys(sizes)
+    if not heaviest:
         return rows.join(table, on, how)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    hot = literal_table(rows.sparkSession, heaviest, sizes.schema)
+    hot = F.broadcast(hot.select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, on, "left").withColumn(
         "_slice", F.pmod(F.xxhash64(*rows.columns), slices)

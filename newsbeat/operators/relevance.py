@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsbeat.functions.binding import bind
 from newsbeat.functions.scoring import relevance, rounded_score, term_hits, terms_found
 from newsbeat.functions.times import whole_seconds
 from newsbeat.operators.articles import (
@@ -18,19 +19,35 @@ from newsbeat.operators.articles import (
     scorable,
     with_flat_fields,
 )
-from newsbeat.operators.distribution import with_costly_column
+from newsbeat.operators.distribution import hot_keys, with_costly_column
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 
+# Each list without its nulls, the least list first, and each as often as it has copies.
+_KEYWORDS_COPY_AFTER_COPY = """
+    flatten(transform(
+        sort_array(transform(listings, l -> struct(array_compact(l.values) AS values, l.copies))),
+        l -> flatten(array_repeat(l.values, int(l.copies)))
+    ))
+"""
 
-def score_articles(
-    articles: DataFrame, topic: Topic = DEFAULT_TOPIC, within: Sequence[str] = ()
-) -> DataFrame:
+
+def score_articles(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFrame:
     """One scored row per version of an article that reaches the topic's threshold.
 
-    Copies of a version merge, and their keywords are listed one copy after the other. Rows that
-    differ in a `within` column never merge.
+    Copies of a version merge, and their keywords are listed one copy after the other.
+
+    The text is shuffled once. A look at just the ids and dates first finds the versions with very
+    many copies, and those are counted before they are merged. For input that is costly to read
+    twice, such as JSON, use `count_copies` and `merge_copies` directly.
     """
-    return merge_copies(count_copies(scorable(articles), within), topic, within)
+    key = F.xxhash64("_id", "pub_date")
+    hot = [row.key for row in hot_keys(articles.groupBy(key.alias("key")).count())]
+    rows = scorable(articles).select(*VERSION_KEY, "keyword_values")
+    counted = rows.withColumn("copies", F.lit(1))
+    if hot:
+        is_hot = key.isin(hot)
+        counted = counted.where(~is_hot).unionByName(count_copies(rows.where(is_hot)))
+    return merge_copies(counted, topic)
 
 
 def count_copies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -45,26 +62,28 @@ def count_copies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def merge_copies(
     counted: DataFrame, topic: Topic = DEFAULT_TOPIC, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Score the output of `count_copies` and merge the keyword lists of each version."""
-    copies = F.col("copies")
-    listing = F.struct(F.array_compact("keyword_values").alias("values"), copies)
+    """Merge the keyword lists of each version, given with their `copies`, and score it."""
     versions = counted.groupBy(*within, *VERSION_KEY).agg(
-        F.sum(term_hits(article_text(), "keyword_values", topic) * copies).alias("hits"),
-        F.sum(F.size("keyword_values") * copies).alias("n_keywords"),
-        F.collect_list(listing).alias("listings"),
+        F.sum(F.size("keyword_values") * F.col("copies")).alias("n_keywords"),
+        F.expr("collect_list(struct(keyword_values AS values, copies)) AS listings"),
     )
+
+    def hits_of_all_copies(in_text: Column) -> Column:
+        def add(total: Column, listing: Column) -> Column:
+            return total + listing["copies"] * term_hits(in_text, listing["values"], topic)
+
+        return F.aggregate("listings", F.lit(0).cast("long"), add)
+
+    hits = bind(terms_found(article_text(), topic), hits_of_all_copies)
     scored = versions.select(
         *within,
         *VERSION_KEY,
         whole_seconds("pub_date").alias("timestamp"),
-        F.flatten(F.transform(F.sort_array("listings"), _spell_out)).alias("keywords"),
-        rounded_score(F.col("hits"), F.col("n_keywords"), len(topic.terms)).alias("relativity"),
+        F.expr(_KEYWORDS_COPY_AFTER_COPY).alias("keywords"),
+        rounded_score(hits, F.col("n_keywords"), len(topic.terms)).alias("relativity"),
     )
-    return keep_relevant(scored, topic.threshold)
-
-
-def _spell_out(listing: Column) -> Column:
-    return F.flatten(F.array_repeat(listing["values"], listing["copies"].cast("int")))
+    # A filter computes the score once more, so it is left out when everything would pass.
+    return keep_relevant(scored, topic.threshold) if topic.threshold > 0 else scored
 
 
 def keep_relevant(scored: DataFrame, threshold: float) -> DataFrame:

@@ -70,11 +70,6 @@ def kafka_messages(
     reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
     if max_per_batch is not None:
         reader = reader.option("maxOffsetsPerTrigger", max_per_batch)
-    return from_kafka_records(reader.load())
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Give Kafka records the column names that the jobs expect of messages."""
-    return records.selectExpr(
+    return reader.load().selectExpr(
         "offset AS msg_offset", "partition AS partition_no", "timestamp AS appended_at", "value"
     )

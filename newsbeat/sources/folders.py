@@ -1,6 +1,6 @@
 """Output folders whose writes appear whole or not at all.
 
-Spark writes the files to a draft folder, and one rename publishes them. Published files are
+Spark writes the files to a scratch folder, and one rename publishes them. Published files are
 never changed or removed, so a job may stop anywhere and readers may run at any time. The file
 system must rename folders atomically.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from newsbeat import files
 from newsbeat.schemas import STRING, record
-from newsbeat.workspace import literal_table
+from newsbeat.workspace import NO_MARKER, literal_table
 
 _DIGITS = 12
 
@@ -43,9 +43,9 @@ class AppendTable:
         if any(_write_id(commit) == write_id for commit in commits):
             return False
         commit = f"{_last_number(commits) + 1:0{_DIGITS}d}-{write_id}"
-        with files.draft_folder(self.spark, self.path) as draft:
+        with files.scratch_folder(self.spark, self.path) as draft:
             labelled = rows.select(*self.schema.names, F.lit(commit).alias("commit"))
-            labelled.write.partitionBy("commit").parquet(f"{draft}/rows")
+            labelled.write.options(**NO_MARKER).partitionBy("commit").parquet(f"{draft}/rows")
             written = f"{draft}/rows/commit={commit}"
             if files.exists(self.spark, written):
                 files.rename(self.spark, written, f"{self.path}/commit={commit}")
@@ -98,7 +98,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish `rows` as the next version. They may be computed from the current one."""
         version = self.version() + 1 if version is None else version
-        with files.draft_folder(self.spark, self.path) as draft:
+        with files.scratch_folder(self.spark, self.path) as draft:
             writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
             writer.save(f"{draft}/rows", self.format, **self.options)
             files.rename(self.spark, f"{draft}/rows", self.folder(version))

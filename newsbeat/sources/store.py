@@ -20,6 +20,8 @@ INSERT = "insert"
 REPLACE = "replace"
 DELETE = "delete"
 
+_MOST_KEYS_IN_FILTER = 1000
+
 
 class KeyedStore:
     """Rows of `schema`, identified by the `key` columns.
@@ -103,7 +105,8 @@ class KeyedStore:
         last = self.last_commit()
         if last > self._folded.version():
             changes = self._changes().where(F.col("commit_no") <= last)
-            self._folded.replace(self._newest(changes, [*self._values, "op", "commit_no"]), last)
+            newest = self._newest(changes, [*self._values, "op", "commit_no"])
+            self._folded.replace(newest.sortWithinPartitions(*self.key), last)
 
     def _changes(self, up_to: int | None = None) -> DataFrame:
         """The folded rows and all later changes; the whole log if folding went past `up_to`."""
@@ -119,9 +122,7 @@ class KeyedStore:
     def _write_new_or_known(self, rows: DataFrame, write_id: str | None, ops: list[str]) -> bool:
         """Label each row by whether its key is stored, and write those whose label is in `ops`.
 
-        Only the store's key columns are read. A large store is first narrowed to the batch's keys:
-        caching gives Spark the batch's true size, so a small batch is broadcast and the store is
-        not shuffled.
+        Only the store's key columns are read, and a large store is first narrowed to the batch.
         """
         if self._log.has_write(write_id):
             return False
@@ -136,11 +137,23 @@ class KeyedStore:
             return write(changes)
         rows.persist()
         try:
-            rows.count()
-            return write(changes.join(rows.select(*self.key), self.key, "left_semi"))
+            return write(self._narrowed(changes, rows.select(*self.key)))
         finally:
             rows.unpersist()
 
+    def _narrowed(self, changes: DataFrame, keys: DataFrame) -> DataFrame:
+        """At least the changes of the cached `keys`.
+
+        A few keys become a filter, with which the scan skips most of the sorted, folded rows. More
+        are joined; counting has told Spark their size, so it broadcasts them if they are small.
+        """
+        if keys.count() > _MOST_KEYS_IN_FILTER:
+            return changes.join(keys, self.key, "left_semi")
+        few = keys.collect()
+        for name in self.key:
+            changes = changes.where(F.col(name).isin({row[name] for row in few}))
+        return changes
+
 
 def _next_op(previous: Column) -> Column:
     return F.when(previous != DELETE, REPLACE).otherwise(INSERT)

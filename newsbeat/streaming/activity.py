@@ -1,7 +1,8 @@
 """Live figures on what the feed is about: per hour, per sliding day, and per spell of coverage.
 
 Windows and spells are written once they have finished. Their readers add those still open, from
-the job's saved state, so an up-to-date answer never needs the stream to be flushed or stopped.
+the job's saved state, so a complete answer needs no flush and the job can go on afterwards. Read
+between runs: while a batch is committing, what it closes may be seen twice or not at all.
 """
 
 from __future__ import annotations

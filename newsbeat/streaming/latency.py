@@ -57,8 +57,10 @@ def start_latency_join(
     periods = F.sequence(*(period_number(end, period) for end in (changed_at - wait, changed_at)))
     inserts = (
         events.where((F.col("operation_type") == INSERT) & F.isnotnull("article_id"))
-        .select("change_id", "article_id", "changed_at")
+        .select("change_id", "article_id", "changed_at", F.spark_partition_id().alias("split"))
         .withWatermark("changed_at", slack)
+        # Thinning per input split first keeps a flood of one event's copies out of a single task.
+        .dropDuplicates(["change_id", "changed_at", "split"])
         .dropDuplicates(["change_id", "changed_at"])
         .withColumn("sent_period", F.explode(periods))
         .withColumn("sent_salt", F.explode(F.lit(list(range(salts)))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,13 +37,15 @@ class Replay:
     """Feeds stored tables to a job in time order, `months_per_batch` UTC months per micro-batch.
 
     A month may span any number of files. The job stops after each batch and resumes from its
-    checkpoint for the next, just as it would if it were scheduled to catch up now and then.
+    checkpoint for the next, just as it would if it were scheduled to catch up now and then. The
+    copies of the tables that this takes are removed afterwards, so a replay plays once.
     """
 
     def __init__(self, spark: SparkSession, months_per_batch: int = MONTH):
         self._spark = spark
         self._months_per_batch = months_per_batch
         self._folder = new_folder(spark, "replay")
+        self._cleanup = ExitStack()
         self._inputs: dict[str, DataFrame] = {}
         self.run = StreamRun.until_caught_up(self.path("checkpoint"))
 
@@ -56,7 +59,7 @@ class Replay:
 
     def stream(self, table: DataFrame, time_column: str) -> DataFrame:
         """A stream that will deliver the rows of a Parquet `table`, unchanged, by `time_column`."""
-        folder = self.path(f"input-{len(self._inputs)}")
+        folder = self._cleanup.enter_context(files.scratch_folder(self._spark, self._folder))
         self._inputs[folder] = table
         monthly = spread(table, _BYTES_PER_TASK).withColumn("month", utc_month_name(time_column))
         monthly.write.partitionBy("month").parquet(f"{folder}/waiting")
@@ -71,12 +74,13 @@ class Replay:
         # The next batch applies the new watermark anyway, so only the last needs an empty one.
         steps = [*((months, run.with_settings(_NO_EMPTY_BATCH)) for months in earlier), (last, run)]
         finished = []
-        for months, this_run in steps:
-            self._release(months)
-            running = [start(this_run) for start in jobs]
-            for query in running:
-                query.awaitTermination()
-            finished += running
+        with self._cleanup:
+            for months, this_run in steps:
+                self._release(months)
+                running = [start(this_run) for start in jobs]
+                for query in running:
+                    query.awaitTermination()
+                finished += running
         return finished
 
     def _partitions(self) -> int:

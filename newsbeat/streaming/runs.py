@@ -80,7 +80,7 @@ class StreamRun:
 
         def handle(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if not deliver(Batch(rows, number, f"{query_id}-{number}")):
+            if deliver(Batch(rows, number, f"{query_id}-{number}")) is False:
                 # State advances only when the batch is computed.
                 rows.write.format("noop").mode("append").save()
 

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from newsbeat import files
 
+# For folders that nobody sees before they are complete, and that so need no _SUCCESS file.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -46,7 +49,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

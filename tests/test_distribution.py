@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from newsbeat import MonthRange
 from newsbeat.jobs import archive
 from newsbeat.operators import distribution
-from newsbeat.operators.relevance import score_rows
+from newsbeat.operators.relevance import score_articles, score_rows
 from newsbeat.plans.catalog import JOBS
 from newsbeat.sources.tables import read_table
 from newsbeat.workspace import session_settings, shared_folder, stage
+from tests.builders import article, frame
 from tests.comparison import values
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -29,9 +30,9 @@ def skewed(spark):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame) -> str:
-        with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-            frame.explain()
+    def explain(rows) -> str:
+        with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+            rows.explain()
         return capsys.readouterr().out
 
     return explain
@@ -101,7 +102,13 @@ def test_a_streaming_job_leaves_the_session_settings_as_they_were(spark, hostile
 def test_scoring_prunes_columns_and_needs_no_python_or_explode(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["article_relevance"](spark, sample_dir))
     assert not any(word in plan for word in ("Python", "Generate", "web_url", "rank"))
-    assert "partial_count" in plan
+    assert plan.count("Exchange") == 1
+
+
+def test_only_much_copied_versions_are_counted_first(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(distribution, "ROWS_PER_SLICE", 10)
+    assert "partial_count" not in plan_of(score_articles(frame(spark, [article()] * 10)))
+    assert "partial_count" in plan_of(score_articles(frame(spark, [article()] * 11)))
 
 
 def test_scoring_rows_takes_no_shuffle_and_a_filter_does_not_repeat_it(spark, sample_dir, plan_of):

@@ -108,8 +108,9 @@ def test_communities_cope_with_odd_rows(spark, hostile_tables, either_join):
         [(f"n{n}", f"n{(n + 1) % 60}") for n in range(60)],
         [(f"hub{n % 4}", f"leaf{n}") for n in range(40)] + [("hub0", "hub1"), ("hub2", "hub3")],
         [pair for g in "abcdef" for pair in combinations(["all", *(g + m for m in "123456")], 2)],
+        [pair for g in "abc" for pair in combinations([f"{g}{n}" for n in range(80)], 2)],
     ],
-    ids=["pairs", "ring", "stars", "cliques around a hub"],
+    ids=["pairs", "ring", "stars", "cliques around a hub", "large cliques"],
 )
 def test_communities_recover_planted_structure(spark, edges):
     rows = tagged(edges * 2)

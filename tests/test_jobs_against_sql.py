@@ -12,7 +12,8 @@ from tests.hostile import write_tables
 
 STATEMENTS = sql.statements()
 
-JOBS_WITH_SKEWED_JOINS = [
+JOBS_THAT_TREAT_HOT_KEYS = [
+    "article_relevance",
     "article_revision_history",
     "document_sink",
     "keyword_cooccurrence",
@@ -59,7 +60,7 @@ def test_job_matches_its_statement(spark, any_dir, name):
 
 
 @pytest.mark.parametrize("either_join", ["salted"], indirect=True)
-@pytest.mark.parametrize("name", JOBS_WITH_SKEWED_JOINS)
+@pytest.mark.parametrize("name", JOBS_THAT_TREAT_HOT_KEYS)
 def test_job_matches_when_nothing_can_be_broadcast(spark, hostile_dir, either_join, name):
     actual = JOBS[name](spark, hostile_dir).toArrow()
     assert_same_table(actual, run_sql(STATEMENTS[name], hostile_dir))

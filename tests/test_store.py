@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from newsbeat import Topic
 from newsbeat.jobs import publishing
@@ -49,6 +50,18 @@ def test_upserts_replace_whole_rows_and_record_their_kind(store, rows, either_jo
     ]
 
 
+@pytest.mark.parametrize("size", [3, 1500])
+def test_small_and_large_batches_find_their_keys_in_a_folded_store(spark, store, either_join, size):
+    def numbered(first, count):
+        return spark.range(first, first + count).selectExpr("string(id) AS _id", "1 AS n")
+
+    store.upsert(numbered(0, 2000))
+    store.compact()
+    store.upsert(numbered(1998, size))
+    kinds = store.history().where("commit_no = 2").groupBy("op").count()
+    assert values(kinds) == [("insert", size - 2), ("replace", 2)]
+
+
 def test_replayed_and_empty_batches_change_nothing(store, rows):
     store.upsert(rows(("a", 1)), "first")
     store.upsert(rows(("a", 2)), "second")
@@ -127,10 +140,11 @@ def test_connector_options_stay_out_of_logs():
     assert "made-up" not in repr(connectors.mongodb_collection(uri, "news", "scored"))
 
 
-def test_kafka_records_become_messages(spark):
+def test_kafka_records_become_messages(spark, monkeypatch):
     messages = frame(spark, [message(7, b"{}", partition=2)], MESSAGE)
     records = messages.toDF("offset", "partition", "timestamp", "value")
-    converted = connectors.from_kafka_records(records.withColumn("key", F.lit("")))
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: records.withColumn("key", F.lit("")))
+    converted = connectors.kafka_messages(spark, "broker.example:9092", "articles", "earliest", 100)
     assert (converted.schema, values(converted)) == (MESSAGE, values(messages))
 
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
@@ -46,12 +46,14 @@ def test_stop_words_go_in_any_case_while_order_and_repeats_stay(spark):
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(TEXTS)
-def test_text_functions_agree_with_spark_ml(spark, texts):
-    rows = frame(spark, [{"x": value} for value in texts], record(x=STRING))
+@example(["aΣ_a"])
+def test_text_is_lower_cased_as_by_unicode_and_split_as_by_spark_ml(spark, texts):
+    both_cases = [{"x": value, "lower": value.lower()} for value in texts]
+    rows = frame(spark, both_cases, record(x=STRING, lower=STRING))
     for step in (
-        Tokenizer(inputCol="x", outputCol="plain"),
-        RegexTokenizer(inputCol="x", outputCol="runs"),
-        RegexTokenizer(inputCol="x", outputCol="words", pattern=text.NON_WORD),
+        Tokenizer(inputCol="lower", outputCol="plain"),
+        RegexTokenizer(inputCol="lower", outputCol="runs"),
+        RegexTokenizer(inputCol="lower", outputCol="words", pattern=text.NON_WORD),
         StopWordsRemover(inputCol="runs", outputCol="cleaned"),
     ):
         rows = step.transform(rows)
@@ -61,7 +63,7 @@ def test_text_functions_agree_with_spark_ml(spark, texts):
         text.regex_tokens("x", text.NON_WORD).alias("words"),
         text.cleaned_tokens("x").alias("cleaned"),
     )
-    assert records(ours) == records(rows.drop("x"))
+    assert records(ours) == records(rows.drop("x", "lower"))
 
 
 @pytest.mark.parametrize("words", [[], ["it's", "\\", "${x}", "é", "')"]])

@@ -20,8 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{job.__doc__}")
+        print("\n".join(f"{name:32}{job.__doc__}" for name, job in JOBS.items()))
         return
     result = JOBS[options.job](build_session(), options.tables)
     if options.output:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from newsbeat.functions.text import fingerprint
-from newsbeat.functions.times import seconds_between, utc_date, utc_month
+from newsbeat.functions.times import DAY, HOUR, period_number, seconds_between, utc_date, utc_month
 from newsbeat.functions.wire import decode_payload, parse_object
 from newsbeat.operators.articles import VERSION_ORDER, head_main, identified, with_flat_fields
-from newsbeat.operators.distribution import greatest_per_key, with_costly_column
+from newsbeat.operators.distribution import greatest_per_key, lookup, with_costly_column
 from newsbeat.operators.parsing import (
     MESSAGE_ORDER,
     SCORING_FIELDS,
@@ -25,6 +25,9 @@ from newsbeat.schemas import ARTICLE, STRING
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 from newsbeat.workspace import stage
 
+# Watermark delays to compare, in seconds.
+CANDIDATE_DELAYS = (60, 600, HOUR, 6 * HOUR, DAY, 7 * DAY)
+
 
 def completeness(articles: DataFrame) -> DataFrame:
     """Per source and kind of material, the rows that scoring would drop, merge or see in part."""
@@ -78,14 +81,51 @@ def arrival_lags(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def delay_tradeoff(
+    messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, batch_seconds: int = HOUR
+) -> DataFrame:
+    """How many dated, scorable messages each watermark delay would have dropped as `late`.
+
+    One micro-batch is assumed per `batch_seconds` of arrival. The running newest event time is
+    taken over one row per batch, not over the messages.
+    """
+    events = stage(
+        message_articles(messages, ["keywords", "pub_date"])
+        .where("size(keywords) > 0 AND pub_date IS NOT NULL")
+        .select(
+            period_number("appended_at", batch_seconds).alias("batch"),
+            F.unix_seconds("pub_date").alias("event_time"),
+        )
+    )
+    earlier = Window.partitionBy("delay_seconds").orderBy("batch")
+    newest_before = F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    watermarks = stage(
+        events.groupBy("batch")
+        .agg(F.max("event_time").alias("newest"))
+        .withColumn("delay_seconds", F.explode(F.lit(list(delays))))
+        .withColumn("watermark", newest_before - F.col("delay_seconds"))
+    )
+    late = F.count_if(F.col("event_time") <= F.col("watermark"))
+    return (
+        lookup(events, watermarks, ["batch"])
+        .groupBy("delay_seconds")
+        .agg(F.count("*").alias("messages"), late.alias("late"))
+        .withColumn("late_share", F.col("late") / F.col("messages"))
+    )
+
+
 def field_drift(messages: DataFrame) -> DataFrame:
-    """Per month of arrival, how often each top-level field comes with each JSON type."""
+    """Per month of arrival, how often each top-level field comes with each JSON type.
+
+    Messages are parsed once and counted by shape, of which there are few, before fields are split.
+    """
     shapes = with_costly_column(messages, "shape", _shape(decode_payload(F.col("value"))))
     shapes = stage(
         shapes.where("shape IS NOT NULL")
         .groupBy(utc_month("appended_at").alias("arrival_month"), "shape")
         .agg(F.count("*").alias("messages"), F.min("appended_at").alias("first_seen"))
     )
+    # The calendar bounds these totals, so they can always be broadcast.
     one_per_month = shapes.groupBy("arrival_month").agg(F.sum("messages").alias("total"))
     last_of_each_name = F.expr(
         """filter(shape, (entry, i) ->

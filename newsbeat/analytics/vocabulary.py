@@ -141,5 +141,6 @@ def frequent_tokens(articles: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
     counts = stage(tokens.groupBy("pub_month", "token").agg(F.count("*").alias("approx_count")))
     one_per_month = counts.groupBy("pub_month").agg(F.sum("approx_count").alias("month_tokens"))
+    # The calendar bounds this side, however large the archive is.
     shares = counts.join(F.broadcast(one_per_month), "pub_month")
     return shares.where(F.col("approx_count") / F.col("month_tokens") >= min_share)

@@ -31,6 +31,7 @@ def parse_iso_time(text: Column) -> Column:
 
 
 def whole_seconds(instant: Column | str) -> Column:
+    """The instant without its fraction of a second."""
     return F.date_trunc("second", instant)
 
 
@@ -45,10 +46,12 @@ def period_number(instant: Column | str, seconds: int) -> Column:
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The start of the instant's UTC hour."""
     return F.timestamp_seconds(period_number(instant, HOUR) * HOUR)
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The instant's UTC date."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 

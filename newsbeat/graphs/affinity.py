@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions.scoring import terms_found
 from newsbeat.graphs.cooccurrence import keyword_arcs
-from newsbeat.operators.distribution import ROWS_PER_SLICE, lookup
+from newsbeat.operators.distribution import ROWS_PER_SLICE, fits_broadcast, lookup
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 from newsbeat.workspace import stage
 
@@ -56,13 +56,17 @@ def personalised_rank(
             (damping * F.col("weight") / F.col("strength")).alias("share"),
         )
     )
+    few_arcs = fits_broadcast(shares)
     ranks = nodes.select("node", start.alias("rank"), "slices")
     for done in range(iterations if n_seeds else 0):
         if done and done % _ITERATIONS_PER_STAGE == 0:
             ranks = stage(ranks)
+        sent = ranks.selectExpr("node", "rank", "explode(sequence(0, slices - 1)) AS slice")
+        if not few_arcs:
+            # Hashing the ranks saves sorting the far larger arcs in every iteration.
+            sent = sent.hint("shuffle_hash")
         ranks = (
-            ranks.selectExpr("node", "rank", "explode(sequence(0, slices - 1)) AS slice")
-            .join(shares, ["node", "slice"])
+            sent.join(shares, ["node", "slice"])
             .selectExpr("neighbour AS node", "rank * share AS rank", "0L AS slices")
             .unionByName(restarts)
             .groupBy("node")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.operators.distribution import lookup
 from newsbeat.workspace import stage
 
-# How many further pointers each node follows in one contraction.
-_HOPS = 3
+# A task holds at most this many Arrow batches of edges, by default 10,000 each, at a time.
+_BATCHES_AT_ONCE = 50
 
 
 def follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -22,9 +27,10 @@ def follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `label` for each `node` of `edges` (`node`, `neighbour`), equal within a component.
 
-    Each node merges into its neighbour with the least hash. That shrinks every component by a
-    constant factor, so even a long chain takes a logarithmic number of contractions, each on a
-    smaller graph. Neighbours are only ever aggregated, never gathered, so hubs cost nothing extra.
+    Each node merges into the node with the least hash that it reaches within any one task's share
+    of the edges. That shrinks every component by a constant factor at least, so even a long chain
+    takes a logarithmic number of contractions, each on a smaller graph. Edges are dealt out by both
+    their ends, so a hub is spread over all tasks.
     """
     edges = stage(_simplified(edges))
     contractions = []
@@ -45,13 +51,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    least_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)"
-    pointers = stage(
-        edges.selectExpr(f"{least_end} AS label", "explode(array(node, neighbour)) AS end")
-        .groupBy(F.col("end").alias("node"))
+    def least_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            share = pd.concat(chunk)
+            ends = np.concatenate([share["node"], share["neighbour"]])
+            by_hash = np.argsort(np.concatenate([share["node_hash"], share["neighbour_hash"]]))
+            nodes = pd.Index(pd.unique(ends[by_hash]))
+            left, right = nodes.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                lesser, greater = np.sort([root[left], root[right]], axis=0)
+                np.minimum.at(root, greater, lesser)
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+
+    hashes = [f"xxhash64({seed}, {end}) AS {end}_hash" for end in edges.columns]
+    return stage(
+        edges.selectExpr("*", *hashes)
+        .mapInPandas(least_in_reach, edges.toDF("node", "label").schema)
+        .groupBy("node")
         .agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
     )
-    labels = pointers
-    for _ in range(_HOPS):
-        labels = follow(labels, "label", pointers)
-    return stage(labels)

@@ -99,6 +99,7 @@ def build_article_table(
 def read_article_table(
     spark: SparkSession, table: str, months: MonthRange | None = None
 ) -> DataFrame:
+    """The table that `build_article_table` writes, or only some months of it."""
     return _read_months(spark, table, ARCHIVED_ARTICLE, months)
 
 

@@ -29,6 +29,9 @@ _ANY_WORD = ""
 # Weights are whole millionths, so their sums do not depend on the order of rows.
 _WEIGHT_UNIT = 1_000_000
 
+# How many words' counts every task gets, to rule out hopeless pairs before they are shuffled.
+_COMMON_WORDS = 50_000
+
 
 def learn_rules(
     documents: DataFrame,
@@ -46,16 +49,22 @@ def learn_rules(
     n_documents = max(documents.count(), 1)
     popularity = labels.groupBy("label").agg(F.count("*").alias("popularity"))
     word_counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    word_counts = stage(word_counts.where(F.col("count") >= min_support))
+    commonest = F.broadcast(word_counts.orderBy(F.desc("count")).limit(_COMMON_WORDS))
+    candidates = popularity.where(F.col("popularity") >= min_support)
     support = stage(
-        lookup(labels, documents, ["_id"])
-        .select("label", F.explode("words").alias("word"))
-        .groupBy("word", "label")
+        lookup(lookup(labels, candidates, ["label"], rows_per_key="popularity"), documents, ["_id"])
+        .select("label", "popularity", F.explode("words").alias("word"))
+        # A label much rarer than the word cannot reach `min_gain`, so the pair need not be counted.
+        .join(commonest, "word", "left")
+        .where(F.col("popularity") >= F.coalesce("count", F.lit(0)) * min_gain)
+        .groupBy("word", "label", "popularity")
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
     gain = F.col("support") / (F.col("count") + smoothing) - F.col("popularity") / n_documents
     rules = (
-        lookup(lookup(support, word_counts, ["word"]), popularity, ["label"])
+        lookup(support, word_counts, ["word"])
         .where(gain >= min_gain)
         .select("word", "label", F.floor(gain * _WEIGHT_UNIT).alias("weight"), "popularity")
     )

@@ -29,10 +29,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(spark, input_paths(table), limit) is not None
 
 
-def hot_keys(sizes: DataFrame) -> list[Row]:
-    """The few rows of `sizes` whose `count` is too much for one task."""
-    heavy = sizes.where(F.col("count") > ROWS_PER_SLICE)
-    return heavy.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+def hot_keys(sizes: DataFrame, above: int) -> list[Row]:
+    """The heaviest rows of `sizes` among those with a `count` over `above`."""
+    return sizes.where(F.col("count") > above).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
 
 
 def lookup(
@@ -59,23 +58,23 @@ def salted_join(
 
     Only the `table` rows of hot keys are repeated. `rows_per_key` names a column of `table`, which
     must then have one row per key, that bounds how many rows have the key; without it they are
-    counted in an extra pass. Equal rows share a slice, so merge copies first.
+    counted in an extra pass.
     """
     on = list(on)
     if rows_per_key:
         sizes = table.select(*on, F.col(rows_per_key).alias("count"))
     else:
         sizes = rows.groupBy(*on).count()
-    heaviest = hot_keys(sizes)
+    heaviest = hot_keys(sizes, ROWS_PER_SLICE)
     if not heaviest:
         return rows.join(table, on, how)
 
     hot = literal_table(rows.sparkSession, heaviest, sizes.schema)
     hot = F.broadcast(hot.select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
-    sliced = rows.join(hot, on, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*rows.columns), slices)
-    )
+    # The partition spreads even equal rows and, unlike a random salt, is the same on a retry.
+    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+    sliced = rows.join(hot, on, "left").withColumn("_slice", F.pmod(salt, slices))
     repeated = table.join(hot, on, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )

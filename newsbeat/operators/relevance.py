@@ -22,6 +22,9 @@ from newsbeat.operators.articles import (
 from newsbeat.operators.distribution import hot_keys, with_costly_column
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 
+# A version with more copies than this has them counted, not gathered.
+MOST_COPIES_GATHERED = 1000
+
 # Each list without its nulls, the least list first, and each as often as it has copies.
 _KEYWORDS_COPY_AFTER_COPY = """
     flatten(transform(
@@ -41,7 +44,8 @@ def score_articles(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFra
     twice, such as JSON, use `count_copies` and `merge_copies` directly.
     """
     key = F.xxhash64("_id", "pub_date")
-    hot = [row.key for row in hot_keys(articles.groupBy(key.alias("key")).count())]
+    sizes = articles.groupBy(key.alias("key")).count()
+    hot = [row.key for row in hot_keys(sizes, MOST_COPIES_GATHERED)]
     rows = scorable(articles).select(*VERSION_KEY, "keyword_values")
     counted = rows.withColumn("copies", F.lit(1))
     if hot:

@@ -53,6 +53,7 @@ class WordSets:
         return words.union(lookup(self._scattered, found, ["_id"], "left_semi").select("word"))
 
     def count_articles_with(self, terms: Sequence[str], min_terms: int) -> int:
+        """How many articles hold at least `min_terms` of the terms."""
         scattered = 0 if self._scattered is None else self._scattered_with(terms, min_terms).count()
         return scattered + self._gathered_with(terms, min_terms).count()
 

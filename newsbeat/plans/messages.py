@@ -73,6 +73,11 @@ def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.arrival_lags(read_spread(spark, folder, "topic_messages"))
 
 
+def watermark_delay_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the messages that each of several watermark delays would drop."""
+    return quality.delay_tradeoff(read_spread(spark, folder, "topic_messages"))
+
+
 def article_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write every edit of every article with its period of validity and its score."""
     history = revision_history(read_spread(spark, folder, "topic_messages"))

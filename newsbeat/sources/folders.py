@@ -52,6 +52,7 @@ class AppendTable:
         return True
 
     def has_write(self, write_id: str | None) -> bool:
+        """Whether a write with this id has been committed."""
         return any(_write_id(commit) == write_id for commit in self._commits())
 
     def last_commit(self) -> int:
@@ -59,6 +60,7 @@ class AppendTable:
         return _last_number(self._commits())
 
     def read(self) -> DataFrame:
+        """The rows committed so far."""
         return self.read_commits().drop("commit_no")
 
     def read_commits(self, after: int = 0) -> DataFrame:
@@ -108,9 +110,11 @@ class SnapshotTable:
         return _last_number(files.partition_values(self.spark, self.path, "version"))
 
     def folder(self, version: int) -> str:
+        """Where a version lies, for readers that do not use this class."""
         return f"{self.path}/version={version:0{_DIGITS}d}"
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The current version, or an earlier one."""
         version = self.version() if version is None else version
         if version == 0:
             return literal_table(self.spark, [], self.schema)

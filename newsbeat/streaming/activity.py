@@ -37,6 +37,7 @@ _MERGE_BEFORE_SHUFFLE = {
 
 
 def hourly_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The latest figures of each hour of publication."""
     return KeyedStore(spark, path, HOURLY_COVERAGE, key=["hour_start"])
 
 

@@ -24,6 +24,7 @@ SPIKE = record(TERM_DAY, baseline=DOUBLE)
 
 
 def alert_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The alerts sent, at most one per watchlist and article."""
     return KeyedStore(spark, path, WATCHLIST_ALERT, key=["watchlist_id", "_id"])
 
 

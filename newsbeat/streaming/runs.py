@@ -62,6 +62,7 @@ class StreamRun:
         return cls(checkpoint, {"availableNow": True})
 
     def with_settings(self, settings: Mapping[str, str]) -> StreamRun:
+        """The same run with further SQL settings."""
         return replace(self, settings={**self.settings, **settings})
 
     def part(self, name: str) -> StreamRun:
@@ -88,6 +89,7 @@ class StreamRun:
         return self._start(stream.sparkSession, writer)
 
     def has_state(self, spark: SparkSession) -> bool:
+        """Whether the job has run a stateful batch yet."""
         return files.exists(spark, f"{self.checkpoint}/state")
 
     def saved_state(self, spark: SparkSession, **options: str) -> DataFrame:

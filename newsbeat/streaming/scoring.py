@@ -38,7 +38,10 @@ _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 class BatchReport(NamedTuple):
-    """A batch's watermark and its scorable articles. Equal `late` copies count once."""
+    """A batch's watermark and its scorable articles, from Spark's own progress metrics.
+
+    Equal `late` copies count once, and work that had to be repeated may count twice.
+    """
 
     batch_no: int
     watermark: datetime | None

@@ -39,6 +39,7 @@ def either_join(request, spark, monkeypatch):
         yield
         return
     monkeypatch.setattr("newsbeat.operators.distribution.ROWS_PER_SLICE", 3)
+    monkeypatch.setattr("newsbeat.operators.relevance.MOST_COPIES_GATHERED", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

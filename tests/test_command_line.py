@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 from newsbeat.__main__ import main
 from newsbeat.plans.catalog import JOBS
 from tests.comparison import values
@@ -12,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_writes_its_result(spark, hostile_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("newsbeat.__main__.build_session", lambda: spark)
     output = str(tmp_path / "result")

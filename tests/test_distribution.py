@@ -56,6 +56,14 @@ def test_a_hot_key_is_spread_evenly_over_tasks(spark, skewed, monkeypatch):
     assert max(per_task)[0] < 1.3 * 3000 / 8
 
 
+def test_equal_rows_of_a_hot_key_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "ROWS_PER_SLICE", 10)
+    copies = spark.range(3000, numPartitions=30).selectExpr("0 AS key")
+    with session_settings(spark, NO_SHORTCUTS):
+        joined = distribution.salted_join(copies, stage(copies.distinct()), ["key"])
+        assert joined.select(F.spark_partition_id()).distinct().count() >= 6
+
+
 def test_only_a_measured_small_table_is_broadcast(spark, skewed):
     assert not distribution.fits_broadcast(skewed)
     staged = stage(skewed)
@@ -105,10 +113,9 @@ def test_scoring_prunes_columns_and_needs_no_python_or_explode(spark, sample_dir
     assert plan.count("Exchange") == 1
 
 
-def test_only_much_copied_versions_are_counted_first(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(distribution, "ROWS_PER_SLICE", 10)
-    assert "partial_count" not in plan_of(score_articles(frame(spark, [article()] * 10)))
-    assert "partial_count" in plan_of(score_articles(frame(spark, [article()] * 11)))
+def test_only_much_copied_versions_are_counted_first(spark, plan_of):
+    assert "partial_count" not in plan_of(score_articles(frame(spark, [article()] * 1000)))
+    assert "partial_count" in plan_of(score_articles(frame(spark, [article()] * 1001)))
 
 
 def test_scoring_rows_takes_no_shuffle_and_a_filter_does_not_repeat_it(spark, sample_dir, plan_of):

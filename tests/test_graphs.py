@@ -12,7 +12,7 @@ from newsbeat.graphs import affinity, communities, cooccurrence, related, storie
 from newsbeat.graphs.components import connected_components
 from newsbeat.operators.articles import article_tags
 from newsbeat.topic import DEFAULT_TERMS
-from newsbeat.workspace import stage
+from newsbeat.workspace import session_settings, stage
 from tests import brute_force
 from tests.builders import HOUR, article, at, frame
 from tests.comparison import values
@@ -118,10 +118,12 @@ def test_communities_recover_planted_structure(spark, edges):
     assert brute_force.modularity(brute_force.keyword_links(rows), community) >= 0.5
 
 
-def test_components_of_a_long_chain_and_a_star(spark, either_join):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_of_a_long_chain_and_a_star(spark, either_join, edges_per_batch):
     chain = spark.range(1, 2000).selectExpr("id AS node", "id - 1 AS neighbour")
     star = spark.range(5000, 6000).selectExpr("id AS node", "5000L AS neighbour")
-    groups = connected_components(chain.union(star)).groupBy("label")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        groups = connected_components(chain.union(star)).groupBy("label")
     spans = groups.agg(F.min("node"), F.max("node"), F.count("*")).drop("label")
     assert values(spans) == [(0, 1999, 2000), (5000, 5999, 1000)]
 

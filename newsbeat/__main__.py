@@ -1,27 +1,30 @@
-"""Run a ready-made job over a folder of input tables."""
+"""Find the news articles that concern a topic."""
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
+from pathlib import Path
 
+from newsbeat.jobs.documents import document_store
+from newsbeat.months import DEFAULT_START
 from newsbeat.plans.catalog import JOBS
 from newsbeat.session import build_session
+from newsbeat.sources.archive_service import http_service
+from newsbeat.sources.connectors import kafka_messages
+from newsbeat.streaming.ingest import start_from_service
+from newsbeat.streaming.runs import StreamRun
+from newsbeat.streaming.scoring import start_relevance_stream
+from newsbeat.topic import DEFAULT_TERMS, Topic
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="newsbeat", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the jobs and what they do")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--tables", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="a new folder for the result (default: show some rows)")
-    options = parser.parse_args(arguments)
-
-    if options.command == "list":
-        print("\n".join(f"{name:32}{job.__doc__}" for name, job in JOBS.items()))
-        return
+def list_jobs(options: Namespace) -> None:
+    """Show the ready-made jobs and what they do."""
+    print("\n".join(f"{name:32}{job.__doc__}" for name, job in JOBS.items()))
+
+
+def run_job(options: Namespace) -> None:
+    """Run a ready-made job over a folder of input tables."""
     result = JOBS[options.job](build_session(), options.tables)
     if options.output:
         result.write.parquet(options.output)
@@ -29,5 +32,79 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def ingest(options: Namespace) -> None:
+    """Score articles from the archive service into a store: past months, live polls or both."""
+    spark = build_session()
+    checkpoint = f"{options.folder}/checkpoints"
+    queries = start_from_service(
+        spark,
+        http_service(options.service),
+        options.key_file.read_text().strip(),
+        options.folder,
+        StreamRun(checkpoint) if options.live else StreamRun.until_caught_up(checkpoint),
+        start_month=options.start,
+        end_month=options.end,
+        archive=options.archive,
+        live=options.live,
+        topic=Topic(options.terms, options.threshold),
+    )
+    if options.live:
+        spark.streams.awaitAnyTermination()
+    else:
+        queries["feed"].awaitTermination()
+
+
+def follow(options: Namespace) -> None:
+    """Score the messages of a Kafka topic into a store until stopped."""
+    spark = build_session()
+    start_relevance_stream(
+        kafka_messages(spark, options.servers, options.kafka_topic, options.starting_offsets),
+        document_store(spark, f"{options.folder}/documents"),
+        StreamRun(f"{options.folder}/checkpoints/{options.kafka_topic}-messages"),
+        Topic(options.terms, options.threshold),
+    ).awaitTermination()
+
+
+def build_parser() -> ArgumentParser:
+    scoring = ArgumentParser(add_help=False)
+    scoring.add_argument("--folder", required=True, help="where the store and its progress live")
+    scoring.add_argument("--terms", nargs="+", default=DEFAULT_TERMS, help="the topic's words")
+    scoring.add_argument("--threshold", type=float, default=0.0, help="the least score to keep")
+
+    parser = ArgumentParser(prog="newsbeat", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def add_command(name: str, action, *parents: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, parents=parents)
+        command.set_defaults(action=action)
+        return command
+
+    add_command("list", list_jobs)
+
+    command = add_command("run", run_job)
+    command.add_argument("job", choices=JOBS, metavar="job")
+    command.add_argument("--tables", required=True, help="the folder of input tables")
+    command.add_argument("--output", help="a new folder for the result (default: show some rows)")
+
+    command = add_command("ingest", ingest, scoring)
+    command.add_argument("--service", required=True, help="the archive service's base URL")
+    command.add_argument("--key-file", required=True, type=Path, help="a file with the access key")
+    command.add_argument("--start", default=DEFAULT_START, help="the first month, as YYYY-MM")
+    command.add_argument("--end", help="the last month (default: the current one)")
+    command.add_argument("--archive", action=BooleanOptionalAction, default=True)
+    command.add_argument("--live", action=BooleanOptionalAction, default=False)
+
+    command = add_command("follow", follow, scoring)
+    command.add_argument("--servers", required=True, help="the Kafka bootstrap servers")
+    command.add_argument("--kafka-topic", required=True)
+    command.add_argument("--starting-offsets", default="latest", help="used on the first run only")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    options.action(options)
+
+
 if __name__ == "__main__":
     main()

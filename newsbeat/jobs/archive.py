@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsbeat import files
+from newsbeat.functions.times import utc_month
 from newsbeat.months import MONTH_COLUMNS, MonthRange
 from newsbeat.operators.articles import VERSION_ORDER, head_main, identified
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.operators.parsing import ALL_FIELDS
 from newsbeat.operators.responses import FETCH_ORDER, open_responses, response_articles, unnest_docs
 from newsbeat.schemas import ARTICLE, INT, LONG, record
-from newsbeat.sources.archive_service import FETCHED, request_path
+from newsbeat.sources.archive_service import FETCHED, ArchiveService, fetch_months, request_path
 from newsbeat.sources.store import KeyedStore
 
 _log = logging.getLogger(__name__)
@@ -59,6 +60,25 @@ def land_responses(responses: DataFrame, landing: str) -> None:
     writer.mode("append").partitionBy(*MONTH_COLUMNS).parquet(landing)
 
 
+def land_missing_months(
+    spark: SparkSession, service: ArchiveService, months: MonthRange, access_key: str, landing: str
+) -> int:
+    """Fetch and land the months that lack a usable answer from after their end.
+
+    Returns how many usable answers the months have now.
+    """
+
+    def usable() -> DataFrame:
+        return open_responses(read_landed(spark, landing, months)).where("status = 'ok'")
+
+    complete = []
+    if files.exists(spark, landing):
+        final = usable().where(utc_month("fetched_at") > F.make_date(*MONTH_COLUMNS, F.lit(1)))
+        complete = [row[0] for row in final.select(request_path()).distinct().collect()]
+    land_responses(fetch_months(spark, service, months, access_key, skip=complete), landing)
+    return usable().count()
+
+
 def read_landed(spark: SparkSession, landing: str, months: MonthRange | None = None) -> DataFrame:
     """The landed responses. With `months`, no other month's files are opened."""
     return _read_months(spark, landing, FETCHED, months)

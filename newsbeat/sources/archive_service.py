@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import urlencode
@@ -60,9 +60,12 @@ def fetch_months(
     access_key: str,
     timeout: int = TIMEOUT_SECONDS,
     max_parallel: int = 8,
+    skip: Collection[str] = (),
 ) -> DataFrame:
     """The service's answers for each month, asked once, by at most `max_parallel` tasks.
 
+    Months whose `request_path` is in `skip` are left out.
+
     A request that raises gives a row without a body, and with only the exception's type as its
     `failure`, because the message may quote the access key. Every action on the result asks the
     service again, so land it before using it.
@@ -92,4 +95,4 @@ def fetch_months(
     pages = F.explode(F.sequence(F.lit(0), F.lit(service.pages - 1)))
     requests = months.table(spark).select("*", request_path().alias("path"), pages.alias("page"))
     tasks = min(max_parallel, len(months) * service.pages)
-    return requests.repartition(tasks).mapInArrow(ask, FETCHED)
+    return requests.where(~F.col("path").isin(*skip)).repartition(tasks).mapInArrow(ask, FETCHED)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from newsbeat.jobs.documents import backfill
+from newsbeat.jobs.archive import land_missing_months, read_landed
+from newsbeat.jobs.documents import backfill, document_store
 from newsbeat.months import DEFAULT_START, MonthRange
+from newsbeat.schemas import POLL_SNAPSHOT
+from newsbeat.sources.archive_service import ArchiveService
+from newsbeat.sources.folders import AppendTable
 from newsbeat.sources.store import KeyedStore
 from newsbeat.streaming.changes import start_store_feed
-from newsbeat.streaming.live import start_live_scoring
+from newsbeat.streaming.live import start_live_scoring, start_polling
 from newsbeat.streaming.runs import StreamRun
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 
@@ -42,8 +46,7 @@ def start_ingest(
         raise ValueError("live mode needs a stream of polls")
 
     if archive:
-        request = hashlib.sha256(repr((run.checkpoint, topic)).encode()).hexdigest()[:16]
-        backfill(responses, months, store, topic, write_id=f"backfill-{months}-{request}")
+        backfill(responses, months, store, topic, _backfill_id(run, months, topic))
     queries = {}
     if live:
         queries["live"] = start_live_scoring(polls, store, run.part("live"), topic)
@@ -52,3 +55,42 @@ def start_ingest(
             queries["live"].awaitTermination()
     queries["feed"] = start_store_feed(store, feed_path, run.part("feed"))
     return queries
+
+
+def start_from_service(
+    spark: SparkSession,
+    service: ArchiveService,
+    access_key: str,
+    folder: str,
+    run: StreamRun,
+    *,
+    start_month: str = DEFAULT_START,
+    end_month: str | None = None,
+    archive: bool = True,
+    live: bool = False,
+    topic: Topic = DEFAULT_TOPIC,
+) -> dict[str, StreamingQuery]:
+    """`start_ingest` fed by the archive service itself, with a further query for `polling`.
+
+    `folder` gets the raw answers in `landing` and `polls`, the store in `documents` and the feed
+    in `inserts`. A restart asks again only for months that failed or had not ended.
+    """
+    months = MonthRange.parse(start_month, end_month)
+    landing = f"{folder}/landing"
+    store = document_store(spark, f"{folder}/documents")
+    if archive:
+        n_usable = land_missing_months(spark, service, months, access_key, landing)
+        write_id = f"{_backfill_id(run, months, topic)}-{n_usable}"
+        backfill(read_landed(spark, landing), months, store, topic, write_id)
+
+    snapshots = AppendTable(spark, f"{folder}/polls", POLL_SNAPSHOT)
+    modes = {"archive": False, "live": live, "polls": snapshots.stream()}
+    queries = start_ingest(store, f"{folder}/inserts", run, topic=topic, **modes)
+    if live:
+        queries["polling"] = start_polling(service, access_key, snapshots, run.part("polling"))
+    return queries
+
+
+def _backfill_id(run: StreamRun, months: MonthRange, topic: Topic) -> str:
+    request = hashlib.sha256(repr((run.checkpoint, topic)).encode()).hexdigest()[:16]
+    return f"backfill-{months}-{request}"

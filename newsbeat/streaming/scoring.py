@@ -66,8 +66,10 @@ def finished_copies(messages: DataFrame, delay: int = WATERMARK_DELAY_SECONDS) -
     articles = timed_articles(messages).observe(
         "articles", F.expr("count(*) AS articles"), F.expr("count_if(pub_date IS NULL) AS undated")
     )
-    dated = articles.where("timestamp IS NOT NULL").withWatermark("timestamp", f"{delay} seconds")
-    return count_copies(dated, within=["timestamp"])
+    # Spark's first watermark is the epoch, which would make older articles late from the start.
+    after_epoch = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
+    dated = articles.where("timestamp IS NOT NULL").withColumn("timestamp", after_epoch)
+    return count_copies(dated.withWatermark("timestamp", f"{delay} seconds"), within=["timestamp"])
 
 
 def start_relevance_stream(

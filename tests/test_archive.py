@@ -15,7 +15,7 @@ from newsbeat.sources.folders import AppendTable
 from newsbeat.streaming.live import start_polling
 from newsbeat.streaming.runs import StreamRun
 from newsbeat.streaming.scoring import start_relevance_stream
-from tests.builders import article, at, frame, response
+from tests.builders import article, at, body, frame, response
 from tests.comparison import records, values
 
 # Made up for the tests.
@@ -84,6 +84,15 @@ def test_every_page_of_a_month_is_asked_for_once(spark):
     assert values(fetched, "fetch_id", "body") == [(page, "2022/1.json") for page in range(3)]
 
 
+def test_a_month_that_has_not_ended_is_fetched_again(spark, tmp_path):
+    empty_month = body([])
+    service = ArchiveService(lambda path, page, key, timeout: [(1, empty_month)])
+    this_month = MonthRange.parse().last
+    months = MonthRange(this_month - 1, this_month)
+    for usable in (2, 3):
+        assert archive.land_missing_months(spark, service, months, "", str(tmp_path)) == usable
+
+
 def test_a_poll_just_after_a_month_ends_asks_for_both_months(spark, tmp_path):
     def fetch(path, page, key, timeout):
         if path == "2022/3.json":

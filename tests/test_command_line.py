@@ -2,11 +2,22 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from newsbeat.__main__ import main
+from newsbeat.jobs.documents import DOCUMENT, document_store
 from newsbeat.plans.catalog import JOBS
+from newsbeat.sources.archive_service import ArchiveService
+from newsbeat.streaming.runs import StreamRun, read_output
+from tests.builders import Feed, article, at, body, message
 from tests.comparison import values
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    monkeypatch.setattr("newsbeat.__main__.build_session", lambda: spark)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
@@ -19,9 +30,37 @@ def test_the_readme_describes_every_job():
     assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
 
 
-def test_a_job_writes_its_result(spark, hostile_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("newsbeat.__main__.build_session", lambda: spark)
+def test_a_job_writes_its_result(spark, hostile_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "article_relevance", "--tables", hostile_dir, "--output", output])
     expected = JOBS["article_relevance"](spark, hostile_dir)
     assert values(spark.read.parquet(output)) == values(expected)
+
+
+def test_ingest_asks_again_only_for_months_that_failed(spark, tmp_path, monkeypatch):
+    key_file, folder = tmp_path / "key", str(tmp_path / "news")
+    # A made-up access key.
+    key_file.write_text("not-a-real-key\n")
+    arguments = ["--service", "https://archive.example", "--key-file", str(key_file)]
+    arguments += ["--folder", folder, "--start", "2021-12", "--end", "2022-01", "--terms", "gas"]
+
+    def ingest(answers: dict[str, str]) -> list[tuple]:
+        service = ArchiveService(lambda path, page, key, timeout: [(len(answers), answers[path])])
+        monkeypatch.setattr("newsbeat.__main__.http_service", lambda url: service)
+        main(["ingest", *arguments])
+        return values(read_output(spark, f"{folder}/inserts", DOCUMENT), "_id", "relativity")
+
+    assert ingest({"2021/12.json": body([article("a", "gas")])}) == [("a", 1.0)]
+    both = {"2021/12.json": body([article("unasked")]), "2022/1.json": body([article("b")])}
+    assert ingest(both) == ingest(both) == [("a", 1.0), ("b", 0.0)]
+    assert document_store(spark, f"{folder}/documents").last_commit() == 2
+
+
+def test_follow_scores_messages_into_the_store(spark, tmp_path, monkeypatch):
+    feed, folder = Feed(spark, tmp_path), str(tmp_path / "news")
+    feed.add([message(0, article("a", "war")), message(1, article("b", pub_date=at(60)))])
+    monkeypatch.setattr("newsbeat.__main__.kafka_messages", lambda *arguments: feed.stream)
+    monkeypatch.setattr("newsbeat.__main__.StreamRun", StreamRun.until_caught_up)
+    main(["follow", "--servers", "broker.example:9092", "--kafka-topic", "t", "--folder", folder])
+    stored = document_store(spark, f"{folder}/documents").read()
+    assert values(stored, "_id", "relativity") == [("a", 0.2)]

@@ -94,6 +94,14 @@ def test_the_watermark_merges_copies_drops_late_rows_and_holds_the_tail(spark, f
     ]
 
 
+def test_nothing_is_late_in_the_first_batch_however_old(spark, tmp_path, out):
+    feed, store = Feed(spark, tmp_path), document_store(spark, out)
+    long_ago = -170 * 365 * DAY
+    feed.add(published(("old", long_ago), ("new", 0)))
+    scoring.start_relevance_stream(feed.stream, store, feed.run).awaitTermination()
+    assert values(store.read(), "_id", "timestamp") == [("old", at(long_ago))]
+
+
 def test_a_job_that_keeps_running_gives_the_same_store(spark, tmp_path, out):
     feed, store = Feed(spark, tmp_path), document_store(spark, out)
     query = scoring.start_relevance_stream(feed.stream, store, StreamRun(feed.run.checkpoint))

@@ -16,6 +16,7 @@ from newsbeat.streaming.ingest import start_from_service
 from newsbeat.streaming.runs import StreamRun
 from newsbeat.streaming.scoring import start_relevance_stream
 from newsbeat.topic import DEFAULT_TERMS, Topic
+from newsbeat.workspace import staging_scope
 
 
 def list_jobs(options: Namespace) -> None:
@@ -25,11 +26,13 @@ def list_jobs(options: Namespace) -> None:
 
 def run_job(options: Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
-    result = JOBS[options.job](build_session(), options.tables)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    spark = build_session()
+    with staging_scope(spark):
+        result = JOBS[options.job](spark, options.tables)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 def ingest(options: Namespace) -> None:

@@ -51,12 +51,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `label` that it merges into.
+
+    A task numbers its nodes by hash, then hooks greater roots onto lesser ones and shortens the
+    paths until no edge of its share joins two roots.
+    """
+
     def least_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             share = pd.concat(chunk)
             ends = np.concatenate([share["node"], share["neighbour"]])
             by_hash = np.argsort(np.concatenate([share["node_hash"], share["neighbour_hash"]]))
-            nodes = pd.Index(pd.unique(ends[by_hash]))
+            nodes = pd.Index(list(dict.fromkeys(ends[by_hash])))
             left, right = nodes.get_indexer(ends).reshape(2, -1)
             root = np.arange(len(nodes))
             while (root[left] != root[right]).any():

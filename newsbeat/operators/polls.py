@@ -23,8 +23,10 @@ POLL_INTERVAL_SECONDS = 1800
 def sightings(
     polls: DataFrame, fields: Sequence[str] = ("_id",), interval: int = POLL_INTERVAL_SECONDS
 ) -> DataFrame:
-    """Every article of every poll with its strictly parsed `pub_date`, `age_seconds` and
-    whether it is `forwarded`: at most `interval` seconds old, or dated in the future."""
+    """Every article of every poll, with its strictly parsed `pub_date` and its `age_seconds`.
+
+    It is `forwarded` if it is at most `interval` seconds old, or dated in the future.
+    """
     pub_date = parse_offset_time(F.col("pub_date_text"))
     return (
         response_articles(polls, fields)

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ from newsbeat import files
 # For folders that nobody sees before they are complete, and that so need no _SUCCESS file.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -48,11 +51,23 @@ def stage(rows: DataFrame) -> DataFrame:
     plan with in place of an estimate.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "staged")
+    scope = _staging_folder.get()
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "staged")
     rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged in a block when it ends. Write or collect results inside it."""
+    with files.scratch_folder(spark, shared_folder(spark)) as folder:
+        token = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(token)
+
+
 def input_paths(rows: DataFrame) -> list[str]:
     """The files behind `rows`."""
     return [unquote(uri) for uri in rows.inputFiles()]

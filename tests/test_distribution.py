@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from newsbeat import MonthRange
+from newsbeat import MonthRange, files
 from newsbeat.jobs import archive
 from newsbeat.operators import distribution
 from newsbeat.operators.relevance import score_articles, score_rows
 from newsbeat.plans.catalog import JOBS
 from newsbeat.sources.tables import read_table
-from newsbeat.workspace import session_settings, shared_folder, stage
+from newsbeat.workspace import session_settings, shared_folder, stage, staging_scope
 from tests.builders import article, frame
 from tests.comparison import values
 
@@ -94,6 +94,15 @@ def test_staged_tables_go_to_the_shared_folder(spark, skewed):
     assert all(folder in path for path in stage(skewed).inputFiles())
 
 
+def test_a_staging_scope_removes_its_own_tables_and_no_others(spark, skewed):
+    before = stage(skewed)
+    with staging_scope(spark):
+        inside = stage(before)
+        assert inside.count() == 3000
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+    assert before.count() == stage(before).count() == 3000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

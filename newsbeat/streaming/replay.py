@@ -77,10 +77,7 @@ class Replay:
         with self._cleanup:
             for months, this_run in steps:
                 self._release(months)
-                running = [start(this_run) for start in jobs]
-                for query in running:
-                    query.awaitTermination()
-                finished += running
+                finished += _run_together(jobs, this_run)
         return finished
 
     def _partitions(self) -> int:
@@ -103,3 +100,18 @@ class Replay:
             for month in set(months).intersection(self._waiting(folder)):
                 waiting = f"{folder}/waiting/month={month}"
                 files.rename(self._spark, waiting, f"{folder}/arrived/month-{month}")
+
+
+def _run_together(jobs: Sequence[StartJob], run: StreamRun) -> list[StreamingQuery]:
+    """Run the jobs to their end. If one fails, the others are stopped."""
+    queries = []
+    try:
+        for start in jobs:
+            queries.append(start(run))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    return queries

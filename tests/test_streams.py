@@ -11,9 +11,11 @@ from newsbeat.jobs.publishing import message_log
 from newsbeat.months import MonthRange
 from newsbeat.schemas import ARCHIVE_RESPONSE, CHANGE_EVENT, LONG, MESSAGE, POLL_SNAPSHOT, WATCHLIST
 from newsbeat.sources.folders import AppendTable
+from newsbeat.sources.tables import read_table
 from newsbeat.streaming import activity, alerts, changes, latency, live, scoring, subscription
 from newsbeat.streaming.dedup import start_redelivery_filter
 from newsbeat.streaming.ingest import start_ingest
+from newsbeat.streaming.replay import Replay
 from newsbeat.streaming.runs import StreamRun, read_output
 from tests.builders import (
     DAY,
@@ -321,3 +323,19 @@ def test_latency_includes_both_bounds_and_waiting_messages(spark, tmp_path, out)
         ("last", None),
         ("lost", None),
     ]
+
+
+def test_a_failed_replay_stops_its_other_jobs_and_leaves_the_table(spark, hostile_dir):
+    def fail(batch):
+        raise RuntimeError("broken sink")
+
+    replay = Replay(spark)
+    messages = replay.table(hostile_dir, "topic_messages")
+    endless = StreamRun(replay.path("endless"))
+    with pytest.raises(Exception, match="broken sink"):
+        replay.play(
+            lambda run: run.for_each_batch(messages, fail),
+            lambda run: endless.to_folder(messages, replay.path("copy")),
+        )
+    assert spark.streams.active == []
+    assert read_table(spark, hostile_dir, "topic_messages").count() == 300

@@ -71,18 +71,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+class ScratchFolder:
+    """A new folder inside `parent`: the only kind of thing that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._located, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder inside `parent`, which readers of `parent` ignore.
-
-    It is removed when the block ends, and is the only thing that the library ever removes.
-    """
-    folder = f"{parent}/_scratch-{uuid.uuid4().hex}"
-    system, located = _locate(spark, folder)
+    """A new folder inside `parent`, which readers of `parent` ignore, until the block ends."""
+    folder = ScratchFolder(spark, parent, "_scratch")
     try:
-        yield folder
+        yield folder.path
     finally:
-        system.delete(located, True)
+        folder.remove()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

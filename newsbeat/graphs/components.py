@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.operators.distribution import lookup
-from newsbeat.workspace import stage
+from newsbeat.workspace import release, stage
 
 # A task holds at most this many Arrow batches of edges, by default 10,000 each, at a time.
 _BATCHES_AT_ONCE = 50
 
+# Smaller shares than this would contract too little to be worth a task.
+EDGES_PER_TASK = 100_000
+
 
 def follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their `label` in a stored table, where they have one."""
@@ -34,14 +37,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = stage(_simplified(edges))
     contractions = []
-    while not edges.isEmpty():
-        labels = _merge_targets(edges, seed=len(contractions))
-        edges = stage(_simplified(follow(follow(edges, "node", labels), "neighbour", labels)))
+    while count := edges.count():
+        shares = edges.coalesce(-(-count // EDGES_PER_TASK))
+        labels = _merge_targets(shares, seed=len(contractions))
+        merged = stage(_simplified(follow(follow(edges, "node", labels), "neighbour", labels)))
+        release(edges)
+        edges = merged
         contractions.append(labels)
 
     final = contractions.pop() if contractions else edges.toDF("node", "label")
     for labels in reversed(contractions):
-        final = stage(follow(labels, "label", final))
+        coarser, final = final, stage(follow(labels, "label", final))
+        release(labels, coarser)
     return final
 
 

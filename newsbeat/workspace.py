@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,11 @@ from newsbeat import files
 # For folders that nobody sees before they are complete, and that so need no _SUCCESS file.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+_staged: WeakKeyDictionary[DataFrame, files.ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,10 +56,19 @@ def stage(rows: DataFrame) -> DataFrame:
     plan with in place of an estimate.
     """
     spark = rows.sparkSession
-    scope = _staging_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "staged")
-    rows.write.options(**NO_MARKER).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.ScratchFolder(spark, _staging_folder.get() or shared_folder(spark), "staged")
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.options(**NO_MARKER).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _staged[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `stage` returned and that nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _staged.pop(table, None):
+            folder.remove()
 
 
 @contextmanager

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.llm.decontamination import find_benchmark_passages
+from newsbeat.llm.extraction import extract_main_text
 from newsbeat.llm.frames import read_corpus
 from newsbeat.llm.language import fit_language_model, identify_language
 from newsbeat.llm.lines import remove_repeated_lines
 from newsbeat.llm.mixing import plan_mix, repeating_weights
 from newsbeat.llm.near_duplicates import near_duplicate_groups
+from newsbeat.llm.quality import assess_quality, learn_references
 from newsbeat.llm.repeats import remove_repeats
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,6 +26,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each document by its counts, and by its distance from the corpus's own languages."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text", "lang")
+    return assess_quality(docs, learn_references(docs)).drop("text", "lang")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document without the runs of lines that the corpus already holds."""
     cleaned = remove_repeated_lines(read_corpus(spark, folder, "documents"))
@@ -32,6 +40,12 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the main text of each web page."""
+    extracted = extract_main_text(read_corpus(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each document how much of it is benchmark text, and from which items."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")

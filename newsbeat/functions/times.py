@@ -11,9 +11,14 @@ MICROS = 1_000_000
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"T\d\d:\d\d:\d\d"
-_FRACTION = r"(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d:?\d\d)"
 
+# A calendar date, with or without separators, and optionally a time to any precision and an offset.
+_ISO_TIME = (
+    r"\A(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+
 
 def parse_offset_time(text: Column) -> Column:
     """Read exactly `yyyy-MM-ddTHH:mm:ss` plus `Z`, `±hhmm` or `±hh:mm`; anything else is null."""
@@ -21,13 +26,16 @@ def parse_offset_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Read an ISO 8601 date or time, as UTC when it has no offset; anything else is null."""
-    with_offset = (
-        F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_FRACTION}({_OFFSET}|[+-]\d\d)\z"), text)
-        .when(text.rlike(rf"\A{_DATE}{_CLOCK}{_FRACTION}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+    """Read an ISO 8601 calendar date or time, as UTC when it has no offset; anything else is null.
+
+    Both the basic and the extended format are read, with a point or a comma before a fraction.
+    """
+    spelled_out = F.regexp_replace(text, _ISO_TIME, r"$1-$3-$4T$5:$6:$7.$8\0$9")
+    zeros_filled = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
+    in_full = F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_OFFSET}\z"), text).when(
+        text.rlike(_ISO_TIME), F.regexp_replace(zeros_filled, r"(\.\d+)\z", "$1Z")
     )
-    return with_offset.try_cast("timestamp")
+    return in_full.try_cast("timestamp")
 
 
 def whole_seconds(instant: Column | str) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from newsbeat.functions.binding import bind
 from newsbeat.schemas import ARTICLE, BOOLEAN, STRING, record
@@ -19,6 +22,14 @@ WIRE_FORM = {
 }
 
 
+# A word that no payload can hold, because it is drawn anew in every process.
+_SEAL = f"seal{secrets.token_hex(12)}"
+
+# Everything up to the next number, outside any string, that may be too large for a double.
+_LARGE = r"-?(?:\d++(?:\.\d++)?+[eE]\+?\d{3,}+|\d{200,}+[-+.\deE]*+)"
+_UP_TO_LARGE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_LARGE})[-+.\deE]++)*+)({_LARGE})'
+
+
 def decode_payload(value: Column) -> Column:
     """Message bytes as text; null if they are not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
@@ -29,7 +40,7 @@ def encode_article() -> Column:
     return F.to_json(F.struct(*ARTICLE.names), WIRE_FORM)
 
 
-def parse_object(text: Column, schema: DataType) -> Column:
+def parse_object(text: Column, schema: StructType) -> Column:
     """Parse text that must be exactly one well-formed JSON object; null if it is not.
 
     Gives a struct of `value`, the parsed object, and `mistyped`, which tells that some field did
@@ -40,17 +51,60 @@ def parse_object(text: Column, schema: DataType) -> Column:
     """
 
     def accept(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
+        value, end = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
         flagged = parsed["error"].isNotNull()
         sound = ~flagged | _parse_enclosed(text, STRING)["error"].isNull()
-        whole = parsed["closed"] & (F.size(parsed["values"]) == 1) & value.isNotNull()
-        return F.when(whole & sound, F.struct(value.alias("value"), flagged.alias("mistyped")))
+        accepted = F.struct(value.dropFields(_SEAL).alias("value"), flagged.alias("mistyped"))
+        return F.when(end[_SEAL] & value.isNotNull() & sound, accepted)
 
-    return bind(_parse_enclosed(text, schema), accept)
+    return bind(_parse_enclosed(text, record(schema, **{_SEAL: BOOLEAN})), accept)
 
 
 def _parse_enclosed(text: Column, schema: DataType) -> Column:
-    """Parse text inside an enclosing object, as `from_json` ignores whatever follows a value."""
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    layout = record(values=ArrayType(schema), closed=BOOLEAN, error=STRING)
+    """Parse text as the first element of a list, as `from_json` ignores whatever follows a value.
+
+    The list's name and its second element carry the seal. Text that closes the list early or adds
+    elements keeps that element out of its place, and can neither forge it nor reopen the list.
+    """
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    layout = record(**{_SEAL: ArrayType(schema)}, error=STRING)
     return F.from_json(enclosed, layout, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
+
+
+def exact_texts(json: Column, read: Callable[[Column, str], Column]) -> Column:
+    """Some values inside well-formed `json`, each as JSON text of the same type and value.
+
+    `read(text, pad)` must give the values as strings, with `pad` before every field name it asks
+    for. Read that way, a string loses its quotes and a huge number becomes `"Infinity"`. So huge
+    numbers travel as sealed strings, and strings are recognised in a copy of the text with a space
+    after every quote, where only they start with one.
+    """
+
+    def restore(value: Column, padded: Column) -> Column:
+        unsealed = F.coalesce(F.regexp_replace(value, f'"?{_SEAL}"?', ""), F.lit("null"))
+        return F.when(padded.startswith(" "), _quoted(value)).otherwise(unsealed)
+
+    sealed = F.regexp_replace(json, _UP_TO_LARGE, f'$1"{_SEAL}$2{_SEAL}"')
+    return F.zip_with(
+        read(sealed, ""), read(F.replace(json, F.lit('"'), F.lit('" ')), " "), restore
+    )
+
+
+def replace_member(json: Column, name: str, change: Callable[[Column], Column]) -> Column:
+    """A JSON object with `change` applied to the JSON text of one member; the others stay."""
+
+    def members(text: Column) -> Column:
+        return F.from_json(text, "map<string, string>", STRICT_JSON)
+
+    def write(key: Column, value: Column) -> Column:
+        return F.concat(
+            _quoted(key), F.lit(":"), F.coalesce(F.when(key == name, change(value)), value)
+        )
+
+    values = exact_texts(json, lambda text, _: F.map_values(members(text)))
+    written = F.array_join(F.zip_with(F.map_keys(members(json)), values, write), ",")
+    return F.concat(F.lit("{"), written, F.lit("}"))
+
+
+def _quoted(text: Column) -> Column:
+    return F.to_json(text.cast("variant"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.functions.binding import bind
-from newsbeat.functions.wire import STRICT_JSON, parse_object
+from newsbeat.functions.wire import STRICT_JSON, exact_texts, parse_object, replace_member
 from newsbeat.months import MONTH_COLUMNS, MonthRange
 from newsbeat.operators.distribution import with_costly_column
 from newsbeat.operators.parsing import SCORING_FIELDS, parse_articles
@@ -37,21 +37,33 @@ def open_responses(responses: DataFrame) -> DataFrame:
             .when(docs.isNull(), "no_docs")
             .otherwise("ok")
         )
-        return F.struct(status.alias("status"), _with_quotes(docs, body).alias("docs"))
+        return F.struct(status.alias("status"), _as_written(docs, body).alias("docs"))
 
     opened = with_costly_column(responses, "_opened", bind(parse_object(body, _ENVELOPE), unpack))
     return opened.select("*", "_opened.*").drop("body", "_opened")
 
 
-def _with_quotes(docs: Column, body: Column) -> Column:
-    """Read as a string, an element that is itself a JSON string loses its quotes.
+def _as_written(docs: Column, body: Column) -> Column:
+    """The `docs`, read again by `exact_texts` if one may be a string or hold a huge number."""
 
-    The rare body that may have one is read again as variants, which is exact but slower.
-    """
-    suspect = body.contains('"{') | F.exists(docs, lambda doc: ~doc.startswith("{"))
-    variants = F.from_json(body, "response struct<docs: array<variant>>", STRICT_JSON)
-    exact = F.transform(variants["response"]["docs"], lambda doc: F.to_json(doc))
-    return F.coalesce(F.when(docs.isNotNull() & suspect, exact), docs)
+    def read(text: Column, pad: str) -> Column:
+        layout = record(**{f"{pad}response": record(**{f"{pad}docs": STRINGS})})
+        return F.from_json(text, layout, STRICT_JSON)[f"{pad}response"][f"{pad}docs"]
+
+    has_odd_doc = F.exists(docs, lambda doc: ~doc.startswith("{") | doc.contains("Infinity"))
+    suspect = has_odd_doc | body.contains('"{') | body.contains(r'"\u007')
+    return F.when(docs.isNotNull() & suspect, exact_texts(body, read)).otherwise(docs)
+
+
+def without_docs(body: Column, places: Column) -> Column:
+    """A usable body without the elements at some `places` of its list. All else keeps its value."""
+
+    def shortened(docs: Column) -> Column:
+        elements = exact_texts(docs, lambda text, _: F.from_json(text, STRINGS, STRICT_JSON))
+        kept = F.filter(elements, lambda _, place: ~F.array_contains(places, place))
+        return F.concat(F.lit("["), F.array_join(kept, ","), F.lit("]"))
+
+    return replace_member(body, "response", lambda inner: replace_member(inner, "docs", shortened))
 
 
 def unnest_docs(opened: DataFrame) -> DataFrame:
@@ -61,7 +73,11 @@ def unnest_docs(opened: DataFrame) -> DataFrame:
 
 
 def doc_articles(docs: DataFrame, fields: Sequence[str] = SCORING_FIELDS) -> DataFrame:
-    """The unnested elements that are objects, with their article `fields`."""
+    """The unnested elements that are objects, with their article `fields`.
+
+    One body may hold a whole month, so a table's elements are dealt out evenly before parsing.
+    """
+    docs = docs if docs.isStreaming else docs.hint("rebalance")
     return parse_articles(docs, F.col("doc"), fields).where("readable").drop("readable", "status")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,64 +17,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsbeat import files
-from newsbeat.schemas import STRING, record
+from newsbeat.schemas import LONG, record
 from newsbeat.workspace import NO_MARKER, literal_table
 
 _DIGITS = 12
 
 
-@dataclass(frozen=True)
 class AppendTable:
-    """A Parquet table that grows by numbered commits, `commit=<number>-<write id>`.
+    """A Parquet table that grows by commits, `commit=<number>`, numbered from 1 without gaps.
 
-    A write whose id is already there is skipped, which makes replayed batches harmless.
+    A write whose id is already there is skipped, which makes replayed batches harmless. A write
+    lists no folder: each commit names its write id, and the ids of all but the newest also have a
+    file of their own in `_writes`.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._last_seen = 0
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
         """Commit `rows`, unless there are none. False if the write was skipped as a replay."""
-        write_id = write_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", write_id, re.ASCII):
-            raise ValueError(f"a write id may hold only letters, digits and ._-, got {write_id!r}")
-        commits = self._commits()
-        if any(_write_id(commit) == write_id for commit in commits):
+        if self.has_write(write_id):
             return False
-        commit = f"{_last_number(commits) + 1:0{_DIGITS}d}-{write_id}"
+        last = self.last_commit()
+        if last and not files.exists(self.spark, entry := self._entry(self._write_id(last))):
+            files.write_note(self.spark, entry, str(last))
+        commit = _padded(last + 1)
         with files.scratch_folder(self.spark, self.path) as draft:
             labelled = rows.select(*self.schema.names, F.lit(commit).alias("commit"))
             labelled.write.options(**NO_MARKER).partitionBy("commit").parquet(f"{draft}/rows")
             written = f"{draft}/rows/commit={commit}"
             if files.exists(self.spark, written):
-                files.rename(self.spark, written, f"{self.path}/commit={commit}")
+                files.write_note(self.spark, f"{written}/_write-id", write_id or uuid.uuid4().hex)
+                files.rename(self.spark, written, self._folder(last + 1))
         return True
 
     def has_write(self, write_id: str | None) -> bool:
         """Whether a write with this id has been committed."""
-        return any(_write_id(commit) == write_id for commit in self._commits())
+        if write_id is None:
+            return False
+        is_older = files.exists(self.spark, self._entry(write_id))
+        return is_older or self._write_id(self.last_commit()) == write_id
 
     def last_commit(self) -> int:
-        """The number of the newest commit; 0 while there is none."""
-        return _last_number(self._commits())
+        """The number of the newest commit; 0 while there is none.
+
+        The search goes on from the last answer, in strides that double and then halve.
+        """
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._folder(self._last_seen + stride)):
+                self._last_seen, stride = self._last_seen + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._last_seen
 
     def read(self) -> DataFrame:
         """The rows committed so far."""
-        return self.read_commits().drop("commit_no")
-
-    def read_commits(self, after: int = 0) -> DataFrame:
-        """The rows of the commits numbered above `after`, each with its `commit_no`."""
-        folders = [
-            f"{self.path}/commit={commit}" for commit in self._commits() if _number(commit) > after
-        ]
-        layout = record(self.schema, commit=STRING)
+        return self.read_commits(range(1, self.last_commit() + 1)).drop("commit_no")
+
+    def read_commits(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some commits, each with its `commit_no`."""
+        folders = [self._folder(number) for number in numbers]
+        layout = record(self.schema, commit=LONG)
         if folders:
             rows = self.spark.read.schema(layout).option("basePath", self.path).parquet(*folders)
         else:
             rows = literal_table(self.spark, [], layout)
-        number = F.substring("commit", 1, _DIGITS).cast("long")
-        return rows.select(*self.schema.names, number.alias("commit_no"))
+        return rows.withColumnRenamed("commit", "commit_no")
 
     def stream(self) -> DataFrame:
         """The table as a stream that picks up each new commit."""
@@ -82,8 +94,16 @@ class AppendTable:
         reader = self.spark.readStream.schema(self.schema)
         return reader.option("recursiveFileLookup", "true").parquet(self.path)
 
-    def _commits(self) -> list[str]:
-        return files.partition_values(self.spark, self.path, "commit")
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit={_padded(number)}"
+
+    def _write_id(self, number: int) -> str | None:
+        return files.read_note(self.spark, f"{self._folder(number)}/_write-id")
+
+    def _entry(self, write_id: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", write_id, re.ASCII):
+            raise ValueError(f"a write id may hold only letters, digits and ._-, got {write_id!r}")
+        return f"{self.path}/_writes/id-{write_id}"
 
 
 @dataclass(frozen=True)
@@ -107,11 +127,11 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The current version; 0 while there is none."""
-        return _last_number(files.partition_values(self.spark, self.path, "version"))
+        return max(map(int, files.partition_values(self.spark, self.path, "version")), default=0)
 
     def folder(self, version: int) -> str:
         """Where a version lies, for readers that do not use this class."""
-        return f"{self.path}/version={version:0{_DIGITS}d}"
+        return f"{self.path}/version={_padded(version)}"
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current version, or an earlier one."""
@@ -129,13 +149,5 @@ def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _number(name: str) -> int:
-    return int(name[:_DIGITS])
-
-
-def _last_number(names: Sequence[str]) -> int:
-    return max(map(_number, names), default=0)
-
-
-def _write_id(commit: str) -> str:
-    return commit[_DIGITS + 1 :]
+def _padded(number: int) -> str:
+    return f"{number:0{_DIGITS}d}"

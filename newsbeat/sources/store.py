@@ -2,6 +2,11 @@
 
 Writing a batch appends its rows and never rewrites older ones; reading takes each key's newest
 change with one aggregate. The log doubles as the feed of inserts. One job writes at a time.
+
+Every 16 commits are folded into one run with a row per key, every 16 such runs into a larger one,
+and so on. So a store of a million commits is read from a few dozen folders, and a row is rewritten
+only a handful of times. Runs are sorted by a hash of the key, which lets a write skip all but the
+pages that could hold its own keys.
 """
 
 from __future__ import annotations
@@ -12,15 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsbeat import files
 from newsbeat.operators.distribution import fits_broadcast
-from newsbeat.schemas import LONG, STRING, record
-from newsbeat.sources.folders import AppendTable, SnapshotTable
+from newsbeat.schemas import INT, LONG, STRING, record
+from newsbeat.sources.folders import AppendTable
 
 INSERT = "insert"
 REPLACE = "replace"
 DELETE = "delete"
 
-_MOST_KEYS_IN_FILTER = 1000
+# More keys than this would touch most pages of a run anyway.
+MOST_KEYS_IN_FILTER = 20_000
 
 
 class KeyedStore:
@@ -40,6 +47,7 @@ class KeyedStore:
         schema: StructType,
         key: Sequence[str] = ("_id",),
         version: Sequence[str] = (),
+        fold_every: int = 16,
     ):
         self.schema = schema
         self.key = list(key)
@@ -47,16 +55,21 @@ class KeyedStore:
         self._values = [name for name in schema.names if name not in key]
         change = record(schema, op=STRING)
         self._log = AppendTable(spark, f"{path}/log", change)
-        self._folded = SnapshotTable(spark, f"{path}/folded", record(change, commit_no=LONG))
+        self._spark = spark
+        self._runs = f"{path}/runs"
+        self._run_schema = record(change, commit_no=LONG, _bucket=INT)
+        self._fold_every = fold_every
 
     def apply(self, changes: DataFrame, write_id: str | None = None) -> bool:
-        """Write rows whose `op` already says insert, replace or delete. Nothing is read."""
+        """Write rows whose `op` already says insert, replace or delete."""
         absent = {
             column.name: F.lit(None).cast(column.dataType)
             for column in self.schema
             if column.name not in changes.columns
         }
-        return self._log.append(changes.dropna(subset=self.key).withColumns(absent), write_id)
+        is_new = self._log.append(changes.dropna(subset=self.key).withColumns(absent), write_id)
+        self.compact()
+        return is_new
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> bool:
         """Replace or insert each row, and record which of the two it was."""
@@ -68,12 +81,16 @@ class KeyedStore:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        newest = self._newest(self._changes(), [*self._values, "op"])
+        newest = self._newest(self.changes(), [*self._values, "op"])
         return newest.where(F.col("op") != DELETE).select(*self.schema.names)
 
     def history(self) -> DataFrame:
         """Every change, with its `op` and `commit_no`."""
-        return self._log.read_commits()
+        return self._log.read_commits(range(1, self.last_commit() + 1))
+
+    def has_write(self, write_id: str | None) -> bool:
+        """Whether a write with this id has been committed."""
+        return self._log.has_write(write_id)
 
     def last_commit(self) -> int:
         """The number of the newest commit; 0 while there is none."""
@@ -88,7 +105,7 @@ class KeyedStore:
         precedence = F.struct(*self._precedence)
         early = F.col("commit_no") <= commit_no
         return (
-            self._changes(up_to=commit_no)
+            self.changes(split_at=commit_no)
             .groupBy(*self.key)
             .agg(
                 F.max_by(row, F.when(early, precedence)).alias("before"),
@@ -101,20 +118,57 @@ class KeyedStore:
         """A stream of the rows as they were inserted. Replacements never show."""
         return self._log.stream().where(F.col("op") == INSERT).drop("op")
 
+    def changes(self, after: int = 0, split_at: int = 0) -> DataFrame:
+        """The changes since commit `after`, without those that folding has found superseded.
+
+        No run is used that holds both commit `split_at` and a later one.
+        """
+        last, runs, commits = self.last_commit(), [], []
+        while after < last:
+            room = (split_at if after < split_at else last) - after
+            folded = [
+                size
+                for size in self._run_sizes(after, room)
+                if files.exists(self._spark, self._run(after, size))
+            ]
+            if folded:
+                runs.append(self._run(after, folded[-1]))
+            else:
+                commits.append(after + 1)
+            after += max(folded, default=1)
+        rows = self._log.read_commits(commits).withColumn("_bucket", self._bucket())
+        if runs:
+            rows = rows.unionByName(self._spark.read.schema(self._run_schema).parquet(*runs))
+        return rows
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of the staged or cached `rows` whose key is not in the store."""
+        known = self._newest(self._narrowed(self.changes(), rows), ["op"])
+        return rows.join(known.where(F.col("op") != DELETE), self.key, "left_anti")
+
     def compact(self) -> None:
-        """Fold the log so far into one row per key, which later reads and writes start from."""
+        """Fold the runs that the newest commit completes. Every write does this by itself."""
         last = self.last_commit()
-        if last > self._folded.version():
-            changes = self._changes().where(F.col("commit_no") <= last)
-            newest = self._newest(changes, [*self._values, "op", "commit_no"])
-            self._folded.replace(newest.sortWithinPartitions(*self.key), last)
-
-    def _changes(self, up_to: int | None = None) -> DataFrame:
-        """The folded rows and all later changes; the whole log if folding went past `up_to`."""
-        folded = self._folded.version()
-        if folded == 0 or (up_to is not None and folded > up_to):
-            return self.history()
-        return self._folded.read(folded).unionByName(self._log.read_commits(after=folded))
+        for size in self._run_sizes(last, last):
+            if files.exists(self._spark, run := self._run(last - size, size)):
+                continue
+            columns = [*self._values, "op", "commit_no", "_bucket"]
+            newest = self._newest(self.changes(after=last - size), columns)
+            with files.scratch_folder(self._spark, self._runs) as draft:
+                by_bucket = newest.repartitionByRange("_bucket").sortWithinPartitions("_bucket")
+                by_bucket.write.parquet(f"{draft}/rows")
+                files.rename(self._spark, f"{draft}/rows", run)
+
+    def _run_sizes(self, edge: int, most: int) -> list[int]:
+        """The sizes, up to `most`, of the runs that can start or end at a commit number."""
+        sizes = (self._fold_every**level for level in range(1, most.bit_length()))
+        return [size for size in sizes if size <= most and edge % size == 0]
+
+    def _run(self, after: int, size: int) -> str:
+        return f"{self._runs}/{after + 1}-{after + size}"
+
+    def _bucket(self) -> Column:
+        return F.hash(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
 
     def _newest(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         row = F.max_by(F.struct(*columns), F.struct(*self._precedence))
@@ -125,7 +179,7 @@ class KeyedStore:
 
         Only the store's key columns are read, and a large store is first narrowed to the batch.
         """
-        if self._log.has_write(write_id):
+        if self.has_write(write_id):
             return False
 
         def write(changes: DataFrame) -> bool:
@@ -133,27 +187,24 @@ class KeyedStore:
             labelled = labelled.withColumn("op", _next_op(F.col("op")))
             return self.apply(labelled.where(F.col("op").isin(ops)), write_id)
 
-        changes = self._changes()
+        changes = self.changes()
         if self.last_commit() == 0 or fits_broadcast(changes):
             return write(changes)
         rows.persist()
         try:
-            return write(self._narrowed(changes, rows.select(*self.key)))
+            return write(self._narrowed(changes, rows))
         finally:
             rows.unpersist()
 
-    def _narrowed(self, changes: DataFrame, keys: DataFrame) -> DataFrame:
-        """At least the changes of the cached `keys`.
+    def _narrowed(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        """At least the changes of the keys of the cached `rows`.
 
-        A few keys become a filter, with which the scan skips most of the sorted, folded rows. More
-        are joined; counting has told Spark their size, so it broadcasts them if they are small.
+        Their buckets become a filter that reaches the scan. Too many for that are joined.
         """
-        if keys.count() > _MOST_KEYS_IN_FILTER:
-            return changes.join(keys, self.key, "left_semi")
-        few = keys.collect()
-        for name in self.key:
-            changes = changes.where(F.col(name).isin({row[name] for row in few}))
-        return changes
+        if rows.count() > MOST_KEYS_IN_FILTER:
+            return changes.join(rows.select(*self.key), self.key, "left_semi")
+        buckets = ", ".join(str(row[0]) for row in rows.select(self._bucket()).collect())
+        return changes.where(f"_bucket IN ({buckets or 'NULL'})")
 
 
 def _next_op(previous: Column) -> Column:

@@ -73,7 +73,8 @@ def salted_join(
     hot = F.broadcast(hot.select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
     # The partition spreads even equal rows and, unlike a random salt, is the same on a retry.
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.xxhash64(*hashable, F.spark_partition_id())
     sliced = rows.join(hot, on, "left").withColumn("_slice", F.pmod(salt, slices))
     repeated = table.join(hot, on, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,26 +34,51 @@ _KEYWORDS_COPY_AFTER_COPY = """
 """
 
 
-def score_articles(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFrame:
+def score_articles(
+    articles: DataFrame, topic: Topic = DEFAULT_TOPIC, much_copied: Collection[int] = ()
+) -> DataFrame:
     """One scored row per version of an article that reaches the topic's threshold.
 
-    Copies of a version merge, and their keywords are listed one copy after the other.
+    Copies of a version merge, and their keywords are listed one copy after the other. This only
+    builds a plan, with one shuffle. On a stream, set a watermark on `pub_date` first.
 
-    The text is shuffled once. A look at just the ids and dates first finds the versions with very
-    many copies, and those are counted before they are merged. For input that is costly to read
-    twice, such as JSON, use `count_copies` and `merge_copies` directly.
+    The versions that `find_much_copied` gave are counted before they are merged. For input that is
+    costly to read twice, such as JSON, use `count_copies` and `merge_copies` directly.
     """
-    key = F.xxhash64("_id", "pub_date")
-    sizes = articles.groupBy(key.alias("key")).count()
-    hot = [row.key for row in hot_keys(sizes, MOST_COPIES_GATHERED)]
     rows = scorable(articles).select(*VERSION_KEY, "keyword_values")
     counted = rows.withColumn("copies", F.lit(1))
-    if hot:
-        is_hot = key.isin(hot)
+    if much_copied:
+        is_hot = _copy_key().isin(list(much_copied))
         counted = counted.where(~is_hot).unionByName(count_copies(rows.where(is_hot)))
     return merge_copies(counted, topic)
 
 
+def find_much_copied(articles: DataFrame) -> list[int]:
+    """Keys of the versions with very many copies, from a job that reads only ids and dates."""
+    sizes = articles.groupBy(_copy_key().alias("key")).count()
+    return [row.key for row in hot_keys(sizes, MOST_COPIES_GATHERED)]
+
+
+def _copy_key() -> Column:
+    return F.xxhash64("_id", "pub_date")
+
+
+def version_means(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFrame:
+    """Each version's `n_keywords` over all its copies and its score, without listing the keywords.
+
+    Only sums cross the shuffle, so no number of copies needs special care.
+    """
+    hits = bind(
+        terms_found(article_text(), topic), lambda found: term_hits(found, "keyword_values", topic)
+    )
+    n_keywords = F.sum(F.size("keyword_values"))
+    score = rounded_score(F.sum(hits), n_keywords, len(topic.terms))
+    versions = scorable(articles).groupBy(
+        *VERSION_KEY, whole_seconds("pub_date").alias("timestamp")
+    )
+    return versions.agg(n_keywords.alias("n_keywords"), score.alias("relativity"))
+
+
 def count_copies(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Collapse scorable rows with the same version and keywords into one with their `copies`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsbeat.functions import text, times, wire
 from newsbeat.operators import articles, pairs, parsing, polls, responses
 from newsbeat.operators.articles import TEXT_FIELDS, VERSION_KEY
-from newsbeat.operators.relevance import score_articles
+from newsbeat.operators.relevance import explain_scores, score_articles, version_means
 from newsbeat.sources.tables import read_spread, read_table
 
 _MESSAGE = ["partition_no", "msg_offset"]
@@ -120,13 +120,12 @@ def tokenize_regex(spark: SparkSession, folder: str, delimiter: str = text.NON_W
 
 def term_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Show the share of the topic's terms in each pair's tokens."""
-    return pairs.score_pairs(read_spread(spark, folder, "articles")).select(*_PAIR, "coverage")
+    return explain_scores(read_spread(spark, folder, "articles")).select(*_PAIR, "coverage")
 
 
 def article_regroup(spark: SparkSession, folder: str) -> DataFrame:
     """Group the pairs by article version, and count them."""
-    scored = pairs.score_pairs(read_table(spark, folder, "articles"))
-    return pairs.regroup_pairs(scored).drop("relativity")
+    return version_means(read_table(spark, folder, "articles")).drop("relativity")
 
 
 def keyword_collect(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,5 +135,4 @@ def keyword_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 def relevance_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Average each article version's pair scores into its rounded score."""
-    scored = pairs.score_pairs(read_spread(spark, folder, "articles"))
-    return pairs.regroup_pairs(scored).select(*VERSION_KEY, "relativity")
+    return version_means(read_spread(spark, folder, "articles")).select(*VERSION_KEY, "relativity")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsbeat import MonthRange, files
 from newsbeat.jobs import archive
 from newsbeat.operators import distribution
-from newsbeat.operators.relevance import score_articles, score_rows
+from newsbeat.operators.relevance import find_much_copied, score_articles, score_rows
 from newsbeat.plans.catalog import JOBS
 from newsbeat.sources.tables import read_table
 from newsbeat.workspace import session_settings, shared_folder, stage, staging_scope
@@ -122,9 +122,28 @@ def test_scoring_prunes_columns_and_needs_no_python_or_explode(spark, sample_dir
     assert plan.count("Exchange") == 1
 
 
-def test_only_much_copied_versions_are_counted_first(spark, plan_of):
-    assert "partial_count" not in plan_of(score_articles(frame(spark, [article()] * 1000)))
-    assert "partial_count" in plan_of(score_articles(frame(spark, [article()] * 1001)))
+@pytest.mark.parametrize("copies", [1000, 1001])
+def test_only_much_copied_versions_are_counted_first(spark, plan_of, copies):
+    articles = frame(spark, [article()] * copies + [article("b")])
+    scored = score_articles(articles, much_copied=find_much_copied(articles))
+    assert ("partial_count" in plan_of(scored)) == (copies > 1000)
+    assert values(scored) == values(score_articles(articles))
+
+
+def test_planning_the_score_runs_no_job(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        JOBS["article_relevance"](spark, sample_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark.range(1).collect()
+    assert context.statusTracker().getJobIdsForGroup("planning") == []
+
+
+@pytest.mark.parametrize("name", ["relevance_mean", "article_regroup"])
+def test_means_and_counts_need_no_row_per_keyword(spark, sample_dir, plan_of, name):
+    assert "Generate" not in plan_of(JOBS[name](spark, sample_dir))
 
 
 def test_scoring_rows_takes_no_shuffle_and_a_filter_does_not_repeat_it(spark, sample_dir, plan_of):

@@ -1,108 +1,122 @@
-"""Word vectors learned from the archive, to find words that are used like a watchlist's terms."""
+"""Word vectors learned from the archive, to find words that are used like a watchlist's terms.
+
+A word is described by its positive pointwise mutual information with the words around it (Levy and
+Goldberg, 2014), folded into a fixed number of dimensions by a seeded, signed hash. That takes only
+counts and joins, so the model is a table with a row for every word, however many there are, and
+does not depend on the cluster.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Normalizer, Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from newsbeat.models.examples import text_words
 from newsbeat.operators.articles import current_versions
 from newsbeat.operators.distribution import lookup, top_per_group
 from newsbeat.operators.watchlists import watchlist_terms
 from newsbeat.schemas import DOUBLE, STRING, record
-from newsbeat.workspace import literal_table, stage
+from newsbeat.workspace import release, stage
 
-WORD_VECTOR = record(word=STRING, vector=ArrayType(DOUBLE))
 _NEIGHBOUR = record(term=STRING, neighbour=STRING, similarity=DOUBLE)
 
-# A small archive is read several times, until training has seen about this many words.
-_LEAST_WORDS_SEEN = 1_000_000
-_MOST_EPOCHS = 5
-
-# Each task trains its own copy of the model, which needs enough text to be worth averaging.
-_LEAST_WORDS_PER_TASK = 200_000
+# About this many terms are broadcast for one pass over the words.
+TERMS_PER_PASS = 2000
 
-# The most terms whose similarities to a batch of words are held in memory at once.
-_TERMS_PER_BLOCK = 512
+# Flattens the contexts' frequencies, without which the rarest would seem the most telling.
+_SMOOTHING = 0.75
 
 
 def learn_word_vectors(
-    articles: DataFrame,
-    dimensions: int = 48,
-    min_count: int = 5,
-    max_vocabulary: int = 500_000,
-    seed: int = 0,
+    articles: DataFrame, dimensions: int = 1024, window: int = 5, seed: int = 0
 ) -> DataFrame:
-    """A Word2Vec `vector` of unit length for each `word` that occurs often enough.
+    """A sparse unit vector (`slots`, `values`) for each `word` that has any other within `window`.
 
-    Every task holds the model, so `min_count` is raised until at most `max_vocabulary` words are
-    left.
+    `contexts` counts those others, and so says how much evidence the vector rests on.
     """
-    spark = articles.sparkSession
     texts = stage(current_versions(articles).select(text_words().alias("words")))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    counts = stage(counts.where(F.col("count") >= min_count).select("count"))
-    n_words, n_occurrences = counts.agg(F.count("*"), F.sum("count")).first()
-    if not n_words:
-        return literal_table(spark, [], WORD_VECTOR)
-    if n_words > max_vocabulary:
-        one_too_many = counts.orderBy(F.desc("count")).limit(max_vocabulary + 1)
-        min_count = one_too_many.agg(F.min("count")).first()[0] + 1
-
-    tasks = math.ceil(n_occurrences / _LEAST_WORDS_PER_TASK)
-    learner = Word2Vec(
-        inputCol="words",
-        vectorSize=dimensions,
-        minCount=min_count,
-        numPartitions=min(tasks, spark.sparkContext.defaultParallelism),
-        maxIter=min(_MOST_EPOCHS, max(1, round(_LEAST_WORDS_SEEN / n_occurrences))),
-        stepSize=0.05,
-        seed=seed,
+    ahead = f"transform(words, (word, at) -> struct(word, slice(words, at + 2, {window}) AS ahead))"
+    pairs = stage(
+        texts.selectExpr(f"inline({ahead})")
+        .selectExpr("word", "explode(ahead) AS context")
+        .selectExpr("stack(2, word, context, context, word) AS (word, context)")
+        .groupBy("word", "context")
+        .count()
     )
-    vectors = learner.fit(texts).getVectors()
-    scaled = Normalizer(inputCol="vector", outputCol="unit").transform(vectors)
-    return stage(scaled.select("word", vector_to_array("unit").alias("vector")))
+    words = stage(pairs.groupBy("word").agg(F.sum("count").alias("contexts")))
+    total = words.agg(F.sum(F.pow("contexts", _SMOOTHING))).first()[0]
+    counted = lookup(pairs, words.toDF("context", "uses"), ["context"], rows_per_key="uses")
+    counted = lookup(counted, words, ["word"], rows_per_key="contexts")
+    information = F.log(F.col("count") * total / F.col("contexts") / F.pow("uses", _SMOOTHING))
+    drawn = F.xxhash64(F.lit(seed), "context")
+    vectors = stage(
+        counted.where(information > 0)
+        .groupBy("word", "contexts", F.pmod(drawn, F.lit(dimensions)).cast("int").alias("slot"))
+        .agg(F.sum(F.signum(drawn) * information).alias("value"))
+        .groupBy("word", "contexts")
+        .agg(
+            F.expr("sort_array(collect_list(struct(slot, value))) AS entries"),
+            F.expr("greatest(sqrt(sum(value * value)), 1e-9) AS norm"),
+        )
+        .selectExpr(
+            "word",
+            "contexts",
+            "entries.slot AS slots",
+            "transform(entries.value, value -> float(value / norm)) AS values",
+        )
+    )
+    release(texts, pairs, words)
+    return vectors
 
 
 def nearest_words(vectors: DataFrame, watchlists: DataFrame, size: int = 5) -> DataFrame:
     """For each watchlist term that has a vector, the `size` words of greatest cosine similarity.
 
-    The terms' vectors are broadcast; there are no more of them than the model's bounded vocabulary
-    holds. Each task multiplies them with its share of the words and passes on only its best.
+    The terms are counted and broadcast in bounded blocks. Each task multiplies a block with its
+    share of the words and passes on only its best.
     """
     terms = watchlist_terms(watchlists)
-    asked = vectors.join(terms.selectExpr("term AS word").distinct(), "word", "left_semi").toArrow()
-    queries = vectors.sparkSession.sparkContext.broadcast(
-        (asked["word"].to_numpy(), np.array(asked["vector"].to_pylist(), np.float32))
+    asked = stage(vectors.join(terms.selectExpr("term AS word"), "word", "left_semi"))
+    passes = asked.count() // TERMS_PER_PASS + 1
+    block = F.pmod(F.xxhash64("word"), F.lit(passes))
+    found = [_closest(vectors, asked.where(block == n).toPandas(), size) for n in range(passes)]
+    release(asked)
+    return lookup(terms, reduce(DataFrame.union, found), ["term"]).select(
+        "watchlist_id", "term", "place", "neighbour", "similarity"
     )
 
+
+def _closest(vectors: DataFrame, terms: pd.DataFrame, size: int) -> DataFrame:
+    def dense(rows: pd.DataFrame, slots: pd.Index) -> np.ndarray:
+        """The vectors in the given slots, and a last column that takes all others."""
+        matrix = np.zeros((len(rows), len(slots) + 1), np.float32)
+        owners = np.repeat(np.arange(len(rows)), rows["slots"].map(len))
+        columns = slots.get_indexer(np.concatenate(rows["slots"].tolist()))
+        matrix[owners, columns] = np.concatenate(rows["values"].tolist())
+        return matrix
+
     def best_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, matrix = queries.value
+        if terms.empty:
+            return
+        slots = pd.Index(np.unique(np.concatenate(terms["slots"].tolist())))
+        queries = dense(terms, slots)[:, :-1]
         for batch in batches:
-            words, candidates = batch["word"].to_numpy(), np.stack(batch["vector"])
-            keep = min(size + 1, len(words))
-            for first in range(0, len(names), _TERMS_PER_BLOCK):
-                block = slice(first, first + _TERMS_PER_BLOCK)
-                cosines = matrix[block] @ candidates.T
-                best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
-                yield pd.DataFrame(
-                    {
-                        "term": np.repeat(names[block], keep),
-                        "neighbour": words[best].ravel(),
-                        "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-                    }
-                )
+            cosines = (queries @ dense(batch, slots)[:, :-1].T).round(5)
+            keep = min(size + 1, len(batch))
+            least = np.partition(cosines, -keep, axis=1)[:, -keep, None]
+            term, word = np.nonzero((cosines >= least) & (cosines > 0))
+            yield pd.DataFrame(
+                {
+                    "term": terms["word"].to_numpy()[term],
+                    "neighbour": batch["word"].to_numpy()[word],
+                    "similarity": cosines[term, word],
+                }
+            )
 
     close = vectors.mapInPandas(best_in_batch, _NEIGHBOUR).where("term != neighbour")
-    closest = stage(top_per_group(close, ["term"], [F.desc("similarity"), "neighbour"], size))
-    return lookup(terms, closest, ["term"]).select(
-        "watchlist_id", "term", "place", "neighbour", "similarity"
-    )
+    return stage(top_per_group(close, ["term"], [F.desc("similarity"), "neighbour"], size))

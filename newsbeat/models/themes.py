@@ -3,6 +3,9 @@
 Themes are the centres that spherical k-means finds among TF-IDF vectors (Dhillon and Modha, 2001);
 on texts as short as news abstracts they come out much cleaner than those of LDA. An article's mix
 is then the blend of themes that explains its words best.
+
+Every word is hashed into the vectors, so none is left out and no vocabulary is ever collected. The
+words that describe a theme come from an aggregate over its articles.
 """
 
 from __future__ import annotations
@@ -13,20 +16,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.models.examples import text_words
 from newsbeat.operators.articles import current_versions
+from newsbeat.operators.distribution import lookup, top_per_group
 from newsbeat.schemas import DOUBLE, INT, STRING, STRINGS, record
-from newsbeat.workspace import literal_table, stage
+from newsbeat.workspace import literal_table, release, stage
 
-THEME = record(theme=INT, theme_words=STRINGS)
 THEME_SHARE = record(_id=STRING, theme=INT, share=DOUBLE)
 
 _BLENDING_STEPS = 10
 
+# A word that this many other articles have too gets half its weight.
+_HALF_TRUSTED_AT = 10
+
 # Blending holds one number per word and theme, so it takes only so many documents at a time.
 _DOCUMENTS_AT_ONCE = 500
 
@@ -35,68 +41,88 @@ def discover_themes(
     articles: DataFrame,
     n_themes: int = 30,
     words_per_theme: int = 10,
-    vocabulary_size: int = 10_000,
-    max_word_share: float = 0.1,
+    dimensions: int = 1 << 15,
     iterations: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """Each article's themes, with their `share` of it and their most typical words.
 
     A theme is listed when it holds at least an even share, so every article has one. The model
-    is `n_themes` by `vocabulary_size` numbers, whatever the size of the archive.
+    is `n_themes` by `dimensions` numbers, whatever the size of the archive and its vocabulary.
     """
-    spark = articles.sparkSession
-    documents = stage(current_versions(articles).select("_id", text_words().alias("words")))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary_size)
-    n_documents = documents.count()
-    counter = counter.setMinDF(2).setMaxDF(max(2, n_documents * max_word_share)).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary or n_documents <= 2:
-        return literal_table(spark, [], record(THEME_SHARE, theme_words=STRINGS))
+    texts = current_versions(articles).select("_id", text_words().alias("words"))
+    documents = _with_features(stage(texts), dimensions)
+    # A cosine needs a direction.
+    directed = documents.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    if directed.isEmpty():
+        return literal_table(articles.sparkSession, [], record(THEME_SHARE, theme_words=STRINGS))
 
     learner = KMeans(k=n_themes, distanceMeasure="cosine", maxIter=iterations, seed=seed)
-    centres = np.array(learner.fit(_weigh(counter.transform(documents))).clusterCenters())
-    themes = [
-        (theme, [vocabulary[i] for i in np.argsort(-centre)[:words_per_theme] if centre[i] > 0])
-        for theme, centre in enumerate(centres)
-    ]
-    mixes = _blend(documents, vocabulary, centres)
-    described = mixes.join(F.broadcast(literal_table(spark, themes, THEME)), "theme")
+    mixes = stage(_blend(documents, np.array(learner.fit(directed).clusterCenters())))
+    themes = stage(_typical_words(documents, mixes, words_per_theme))
+    release(documents)
+    described = mixes.join(F.broadcast(themes), "theme", "left")
     return described.select(*THEME_SHARE.names, "theme_words")
 
 
-def _weigh(counted: DataFrame) -> DataFrame:
-    """TF-IDF `features` of the documents that have a known word, as cosines need a direction."""
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    vectors = stage(weighted.select("features"))
-    return vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+def _with_features(texts: DataFrame, dimensions: int) -> DataFrame:
+    """Add hashed `features`, which favour words that are neither everywhere nor a fluke."""
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True)
+    hashed = hashing.transform(texts)
+    rarity = IDF(inputCol="present", outputCol="unused").fit(hashed)
+    idf = rarity.idf.toArray()
+    others = np.maximum(np.rint((rarity.numDocs + 1) * np.exp(-idf)) - 2, 0)
+    weights = idf**2 * others / (others + _HALF_TRUSTED_AT)
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+    documents = stage(weighing.transform(hashed).drop("present"))
+    release(texts)
+    return documents
 
 
-def _blend(documents: DataFrame, vocabulary: list[str], centres: np.ndarray) -> DataFrame:
+def _blend(documents: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each document's most likely shares of the themes, by expectation maximisation.
 
-    A document without a known word is an even blend of all.
+    A document without a word is an even blend of all.
     """
     n_themes, steps, size = len(centres), _BLENDING_STEPS, _DOCUMENTS_AT_ONCE
     chances = (centres / centres.sum(axis=1, keepdims=True)).T.astype(np.float32) + 1e-9
-    model = documents.sparkSession.sparkContext.broadcast((pa.array(vocabulary), chances))
 
     def blend_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, word_chances = model.value
         parts = (whole.slice(n, size) for whole in batches for n in range(0, len(whole), size))
         for batch in parts:
-            numbers = pc.index_in(pc.list_flatten(batch["words"]), known_words)
-            owners = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
-            rows, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
-            likelihood = word_chances[numbers.drop_null().to_numpy()]
+            owners = pc.list_parent_indices(batch["indices"]).to_numpy()
+            rows, starts = np.unique(owners, return_index=True)
+            likelihood = chances[pc.list_flatten(batch["indices"]).to_numpy()]
+            weights = pc.list_flatten(batch["values"]).to_numpy().astype(np.float32)[:, None] + 1e-9
             shares = np.full((len(batch), n_themes), 1 / n_themes, np.float32)
             for _ in range(steps if len(rows) else 0):
                 claims = likelihood * shares[owners]
-                claims /= claims.sum(axis=1, keepdims=True)
-                shares[rows] = np.add.reduceat(claims, starts) / lengths[:, None]
+                claims *= weights / claims.sum(axis=1, keepdims=True)
+                shares[rows] = np.add.reduceat(claims, starts) / np.add.reduceat(weights, starts)
             listed = shares >= np.minimum(1 / n_themes, shares.max(axis=1, keepdims=True))
             row, theme = np.nonzero(listed)
             columns = [batch["_id"].take(row), theme.astype(np.int32), shares[listed].astype(float)]
             yield pa.record_batch(columns, ["_id", "theme", "share"])
 
-    return documents.mapInArrow(blend_batch, THEME_SHARE)
+    vector = F.unwrap_udt("features")
+    sparse = documents.select("_id", *(vector[name].alias(name) for name in ("indices", "values")))
+    return sparse.mapInArrow(blend_batch, THEME_SHARE)
+
+
+def _typical_words(documents: DataFrame, mixes: DataFrame, size: int) -> DataFrame:
+    """Each theme's words that add most to the divergence of its articles from the archive."""
+    shares = documents.select("_id", F.array_distinct("words").alias("words")).join(mixes, "_id")
+    weights = stage(
+        shares.selectExpr("theme", "try_divide(share, size(words)) AS share", "words")
+        .selectExpr("theme", "share", "explode(words) AS word")
+        .groupBy("theme", "word")
+        .agg(F.sum("share").alias("weight"))
+    )
+    by_word = weights.groupBy("word").agg(F.sum("weight").alias("of_word"))
+    by_theme = weights.groupBy("theme").agg(F.sum("weight").alias("of_theme"))
+    total = weights.agg(F.sum("weight")).first()[0]
+    scored = lookup(weights, by_word, ["word"]).join(F.broadcast(by_theme), "theme")
+    gain = F.col("weight") * F.log(F.expr("weight / of_word / of_theme") * total)
+    best = top_per_group(scored, ["theme"], [F.desc(F.round(gain, 6)), "word"], size)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("theme").agg(in_order.alias("theme_words"))

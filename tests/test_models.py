@@ -128,7 +128,7 @@ def main_themes(mixes) -> dict[str, int]:
 
 
 def test_themes_separate_planted_beats(spark, planted):
-    mixes = themes.discover_themes(frame(spark, planted), 6, 8, max_word_share=0.5)
+    mixes = themes.discover_themes(frame(spark, planted), 6, 8)
     words = dict(values(mixes.select("theme", "theme_words").distinct()))
     main = main_themes(mixes)
     assert main.pop("blank-0") in words
@@ -147,11 +147,13 @@ def test_themes_of_the_sample_line_up_with_its_sections(spark, sample_dir):
 
 
 def test_neighbours_come_from_the_same_beat_and_equal_a_full_comparison(spark, planted):
-    vectors = embeddings.learn_word_vectors(frame(spark, planted), dimensions=8)
+    vectors = embeddings.learn_word_vectors(frame(spark, planted))
     lists = [watchlist(1, ["SEA1", "sky2", "unseen"]), watchlist(2, ["sea1"]), watchlist(3, None)]
     found = embeddings.nearest_words(vectors.repartition(3), frame(spark, lists, WATCHLIST), 3)
 
-    vector = {row["word"]: np.array(row["vector"]) for row in records(vectors)}
+    vector = {
+        row["word"]: np.bincount(row["slots"], row["values"], 1024) for row in records(vectors)
+    }
     expected = []
     for watchlist_id, term in [(1, "sea1"), (1, "sky2"), (2, "sea1")]:
         ranked = sorted((-vector[term] @ vector[word], word) for word in vector.keys() - {term})
@@ -160,6 +162,38 @@ def test_neighbours_come_from_the_same_beat_and_equal_a_full_comparison(spark, p
     assert all(term[:3] == word[:3] for _, term, _, word in expected)
 
 
-def test_the_vocabulary_of_word_vectors_is_bounded(spark, planted):
-    vectors = embeddings.learn_word_vectors(frame(spark, planted), dimensions=4, max_vocabulary=10)
-    assert 0 < vectors.count() <= 10
+@pytest.fixture(scope="module")
+def wide_vocabulary():
+    """12,000 words that each occur ten times, and a small beat whose words are rarer than all."""
+    draw, rows = random.Random(1), []
+    for section in range(4):
+        words = [f"common{section}x{n}" for n in range(3000)]
+        for turn in range(10):
+            draw.shuffle(words)
+            rows += [article(f"{section}-{turn}-{n}", " ".join(words[n::2])) for n in range(2)]
+    rows += [article(f"sea-{n}", " ".join(draw.sample(BEATS["sea"], 6))) for n in range(9)]
+    return [*rows, article("sea-once", "sea1 sea2 kraken sea3 sea4")]
+
+
+def test_a_theme_of_the_rarest_words_is_found(spark, wide_vocabulary):
+    mixes = themes.discover_themes(frame(spark, wide_vocabulary), 8, 5)
+    words = dict(values(mixes.select("theme", "theme_words").distinct()))
+    assert set(words[main_themes(mixes)["sea-0"]]) <= set(BEATS["sea"])
+
+
+def test_a_term_that_occurs_once_gets_neighbours(spark, wide_vocabulary, monkeypatch):
+    monkeypatch.setattr(embeddings, "TERMS_PER_PASS", 2)
+    vectors = embeddings.learn_word_vectors(frame(spark, wide_vocabulary), window=2)
+    found = embeddings.nearest_words(
+        vectors, frame(spark, [watchlist(1, ["kraken", "sea1"])], WATCHLIST), 3
+    )
+    assert vectors.count() == 12_009
+    assert Counter(term for (term,) in values(found, "term")) == {"kraken": 3, "sea1": 3}
+    assert {word for (word,) in values(found, "neighbour")} <= {*BEATS["sea"], "kraken"}
+
+
+def test_word_vectors_do_not_depend_on_the_partitioning(spark, planted):
+    one, other = (
+        embeddings.learn_word_vectors(frame(spark, planted).repartition(n)) for n in (1, 7)
+    )
+    assert values(one) == values(other)

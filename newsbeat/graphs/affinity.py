@@ -9,7 +9,7 @@ from newsbeat.functions.scoring import terms_found
 from newsbeat.graphs.cooccurrence import keyword_arcs
 from newsbeat.operators.distribution import ROWS_PER_SLICE, fits_broadcast, lookup
 from newsbeat.topic import DEFAULT_TOPIC, Topic
-from newsbeat.workspace import stage
+from newsbeat.workspace import release, stage
 
 # Iterations that run as one query, and share one shuffle of the arcs, before the lineage is cut.
 _ITERATIONS_PER_STAGE = 5
@@ -57,10 +57,12 @@ def personalised_rank(
         )
     )
     few_arcs = fits_broadcast(shares)
-    ranks = nodes.select("node", start.alias("rank"), "slices")
+    ranks = saved = nodes.select("node", start.alias("rank"), "slices")
     for done in range(iterations if n_seeds else 0):
         if done and done % _ITERATIONS_PER_STAGE == 0:
             ranks = stage(ranks)
+            release(saved)
+            saved = ranks
         sent = ranks.selectExpr("node", "rank", "explode(sequence(0, slices - 1)) AS slice")
         if not few_arcs:
             # Hashing the ranks saves sorting the far larger arcs in every iteration.

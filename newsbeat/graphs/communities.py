@@ -7,17 +7,21 @@ once, from whole-number sums and hashes, so the same graph always gives the same
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.graphs.components import follow
 from newsbeat.graphs.cooccurrence import keyword_arcs
 from newsbeat.operators.distribution import lookup
-from newsbeat.workspace import stage
+from newsbeat.workspace import release, stage
 
 # One node in this many sits out each sweep, so that neighbours do not swap places for ever.
 _ONE_RESTS_IN = 5
 
+_PATIENCE = 3
+
 
 def group_keywords(articles: DataFrame) -> DataFrame:
     """Each linked `keyword`, its `strength`, and the least keyword of its `community`."""
@@ -27,7 +31,7 @@ def group_keywords(articles: DataFrame) -> DataFrame:
     return named.selectExpr("node AS keyword", "strength", "community")
 
 
-def find_communities(arcs: DataFrame, tolerance: float = 0.05, max_sweeps: int = 10) -> DataFrame:
+def find_communities(arcs: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each `node` of stored, symmetric `arcs` with its `strength` and its community's `label`.
 
     Sweeps end when all moves together promise less than `tolerance` times the modularity gained so
@@ -37,7 +41,7 @@ def find_communities(arcs: DataFrame, tolerance: float = 0.05, max_sweeps: int =
     total = original.agg(F.sum("strength")).first()[0]
     nodes, levels, gained = original, [], 0.0
     while total:
-        members, gained = _move_nodes(arcs, nodes, total, gained, tolerance, max_sweeps)
+        members, gained = _move_nodes(arcs, nodes, total, gained, tolerance)
         if members is None:
             break
         levels.append(members.select("node", "label"))
@@ -54,23 +58,26 @@ def find_communities(arcs: DataFrame, tolerance: float = 0.05, max_sweeps: int =
 
 
 def _move_nodes(
-    arcs: DataFrame, nodes: DataFrame, total: int, gained: float, tolerance: float, max_sweeps: int
+    arcs: DataFrame, nodes: DataFrame, total: int, gained: float, tolerance: float
 ) -> tuple[DataFrame | None, float]:
     """The best split that sweeps reach from single nodes, and its fit added to `gained`.
 
     Simultaneous moves can lower modularity, so every split is measured and the best is kept. It
-    is None if none beats leaving the nodes alone.
+    is None if none beats leaving the nodes alone. Moves that only undo each other promise gains for
+    ever, so sweeps also end once a few in a row have not improved on the best.
     """
     arcs = stage(lookup(arcs, nodes, ["node"]))
     members = nodes.withColumn("label", F.col("node"))
-    best, best_fit = None, 0.0
-    for sweep in range(max_sweeps):
+    best, best_fit, best_sweep, tables = None, 0.0, 0, []
+    for sweep in count():
         choices = stage(_choose(arcs, members, total, only_upwards=sweep == 0))
+        tables.append(choices)
         sums = choices.selectExpr("sum(own_fit)", "sum(best_fit - own_fit)").first()
         fit, promise = map(float, sums)
         if fit > best_fit:
-            best, best_fit = members, fit
-        if 2 * promise <= tolerance * (gained + best_fit):
+            best, best_fit, best_sweep = members, fit, sweep
+            release(*tables[:-2])
+        if 2 * promise <= tolerance * (gained + best_fit) or sweep - best_sweep >= _PATIENCE:
             break
         rests = F.lit(sweep > 0) & (F.pmod(F.xxhash64("node", F.lit(sweep)), _ONE_RESTS_IN) == 0)
         label = F.when(rests, F.col("label")).otherwise(F.col("best_label"))

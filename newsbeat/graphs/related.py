@@ -1,7 +1,8 @@
 """Related articles by the Jaccard similarity of their keywords.
 
-Articles are put into buckets by prefix filtering (Xiao et al., 2008): with keywords ordered from
-rare to common, two similar lists must agree early on. Every related pair shares a bucket.
+Short lists are put into buckets by prefix filtering (Xiao et al., 2008): with keywords ordered from
+rare to common, two similar lists must agree early on, so every related pair shares a bucket. Long
+lists agree early on by chance too often, so a pair with a long list is looked for in MinHash bands.
 
 A large bucket is not joined with itself. Articles are first compared with a small part of its
 members, then with ever larger parts, and leave the search once they have enough partners. Only an
@@ -12,17 +13,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.operators.articles import article_tags
 from newsbeat.operators.distribution import lookup, salted_join, top_per_group, with_costly_column
-from newsbeat.workspace import stage
+from newsbeat.workspace import release, stage
 
 # Lists up to this length are carried as arrays. Longer ones stay one row per keyword.
 SHORT_LIST = 32
 
+# The chance that two lists right at the threshold share no band.
+_MISS_CHANCE = 0.001
+
 # Each pass looks at this many times more of a bucket than the one before.
 _WIDENING = 16
 
@@ -48,9 +53,9 @@ def related_articles(
     found = _among_short_lists(shared_tags.where(length <= short_list), size, min_similarity)
     if shared_tags.where(length > short_list).isEmpty():
         return found
-    longer = shared_tags.where(length > short_list * min_similarity)
-    found = found.unionByName(_among_long_lists(longer, size, min_similarity))
-    return _best(found.distinct(), size)
+    return _best(
+        found.union(_with_a_long_list(shared_tags, size, min_similarity, short_list)), size
+    )
 
 
 def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -92,24 +97,35 @@ def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFram
     return _widening_search(lists, entries, overlap, size, threshold)
 
 
-def _among_long_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame:
-    """A bucket is one keyword that could be the rarest in common. Joins count the overlaps.
+def _with_a_long_list(tags: DataFrame, size: int, threshold: float, short_list: int) -> DataFrame:
+    """A bucket is a band of MinHash values. Joins count the overlaps of the pairs that it gives.
 
-    Rarity goes by powers of two, so even an enormous list puts only a few rows into a window.
+    Short lists that could be similar to a long one take part, but never meet each other.
     """
-    graded = tags.select("_id", "length", "keyword", F.floor(F.log2("uses")).alias("grade"))
-    common_first = Window.partitionBy("_id").orderBy(F.desc("grade"))
-    early_grades = (
-        graded.groupBy("_id", "length", "grade")
-        .count()
-        .withColumn("room", F.sum("count").over(common_first))
-        .where(F.col("room") >= F.col("length") * threshold - _SLACK)
+    # As many values per band as leave a pair at the threshold one chance in 16 to share it.
+    width = max(rows for rows in range(1, 9) if rows == 1 or threshold**rows >= 1 / 16)
+    bands = math.ceil(math.log(_MISS_CHANCE) / math.log(max(1 - threshold**width, _MISS_CHANCE)))
+    tags = tags.where(F.col("length") > short_list * threshold)
+    minima = [F.min(F.xxhash64("keyword", "band", F.lit(row))) for row in range(width)]
+    signatures = stage(
+        tags.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("_id", "length", "band")
+        .agg(F.xxhash64("band", *minima).alias("signature"), F.count("*").alias("shared"))
+        .where(F.col("shared") >= F.col("length") * threshold - _SLACK)
     )
-    prefixes = stage(lookup(graded, early_grades, ["_id", "grade"], "left_semi", "count"))
     keywords = tags.select("_id", "keyword")
 
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("_id", "length", "keyword AS offers", "keyword AS seeks")
+        return (
+            rows.withColumn("is_long", F.col("length") > short_list)
+            .selectExpr("*", "explode(if(is_long, array(true, false), array(true))) AS wants_long")
+            .selectExpr(
+                "_id",
+                "length",
+                "xxhash64(signature, is_long, wants_long) AS offers",
+                "xxhash64(signature, wants_long, is_long) AS seeks",
+            )
+        )
 
     def overlap(pairs: DataFrame) -> DataFrame:
         lengths = ["length", "related_length"]
@@ -118,7 +134,7 @@ def _among_long_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame
         both = lookup(own, keywords.toDF("related_id", "keyword"), ["related_id", "keyword"])
         return both.groupBy(*_PAIR, *lengths).agg(F.count("*").alias("common"))
 
-    return _widening_search(prefixes, entries, overlap, size, threshold)
+    return _widening_search(signatures, entries, overlap, size, threshold)
 
 
 def _widening_search(
@@ -146,7 +162,9 @@ def _widening_search(
             .selectExpr(*_PAIR, "common / (length + related_length - common) AS similarity")
             .where(F.col("similarity") >= threshold)
         )
-        found = stage(_best(similar if found is None else found.unionByName(similar), size))
+        earlier = [] if found is None else [found]
+        found = stage(_best(reduce(DataFrame.unionByName, earlier, similar), size))
+        release(*earlier)
     return found
 
 

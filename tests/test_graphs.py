@@ -13,6 +13,7 @@ from newsbeat.graphs.components import connected_components
 from newsbeat.operators.articles import article_tags
 from newsbeat.topic import DEFAULT_TERMS
 from newsbeat.workspace import session_settings, stage
+from newsbeat.operators.distribution import salted_join
 from tests import brute_force
 from tests.builders import HOUR, article, at, frame
 from tests.comparison import values
@@ -179,3 +180,20 @@ def test_every_article_gets_as_many_related_ones_as_it_can(spark, rows):
 @pytest.mark.parametrize(("threshold", "short_list"), [(0.5, 32), (0.5, 3), (0.3, 8), (1.0, 8)])
 def test_related_articles_at_any_threshold_and_length(spark, mixed_lists, threshold, short_list):
     check_related(spark, mixed_lists, threshold, short_list=short_list)
+
+
+def test_unrelated_long_lists_are_hardly_ever_compared(spark, monkeypatch):
+    draw, pool, compared = random.Random(1), [f"k{n}" for n in range(400)], []
+    lists = [draw.sample(pool, length) for length in [20, 40] * 250]
+    lists += [own[:30] + draw.sample(pool, 4) for own in lists[1:40:2]]
+
+    def counting_join(*arguments):
+        pairs = salted_join(*arguments)
+        compared.append(
+            pairs.where("_id != related_id").select("_id", "related_id").distinct().count()
+        )
+        return pairs
+
+    monkeypatch.setattr(related, "salted_join", counting_join)
+    check_related(spark, [article(str(n), keywords=own) for n, own in enumerate(lists)])
+    assert 40 <= compared[-1] < 0.005 * len(lists) ** 2

@@ -6,13 +6,23 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from pathlib import Path
 
-from newsbeat.jobs.documents import document_store
-from newsbeat.months import DEFAULT_START
+from pyspark.sql import DataFrame, SparkSession
+
+from newsbeat.jobs.documents import DocumentSink, document_store
+from newsbeat.months import DEFAULT_START, MonthRange
 from newsbeat.plans.catalog import JOBS
+from newsbeat.schemas import CHANGE_EVENT
 from newsbeat.session import build_session
 from newsbeat.sources.archive_service import http_service
-from newsbeat.sources.connectors import kafka_messages
-from newsbeat.streaming.ingest import start_from_service
+from newsbeat.sources.connectors import (
+    kafka_messages,
+    kafka_topic,
+    mongodb_changes,
+    mongodb_collection,
+)
+from newsbeat.sources.folders import AppendTable
+from newsbeat.streaming.changes import start_change_ingest
+from newsbeat.streaming.ingest import Queries, ServiceIntake
 from newsbeat.streaming.runs import StreamRun
 from newsbeat.streaming.scoring import start_relevance_stream
 from newsbeat.topic import DEFAULT_TERMS, Topic
@@ -37,43 +47,108 @@ def run_job(options: Namespace) -> None:
 
 def ingest(options: Namespace) -> None:
     """Score articles from the archive service into a store: past months, live polls or both."""
+    spark, run = build_session(), _run(options)
+    _wait(spark, run, _intake(spark, options).start_into_store(run, _topic(options)))
+
+
+def publish(options: Namespace) -> None:
+    """Publish raw articles from the archive service to a Kafka topic."""
+    spark, run = build_session(), _run(options).part(f"to-{options.kafka_topic}")
+    log = kafka_topic(options.servers, options.kafka_topic)
+    _wait(spark, run, _intake(spark, options).start_into_log(log, run))
+
+
+def follow(options: Namespace) -> None:
+    """Score the messages of a Kafka topic into a store or a collection until stopped."""
     spark = build_session()
-    checkpoint = f"{options.folder}/checkpoints"
-    queries = start_from_service(
-        spark,
-        http_service(options.service),
-        options.key_file.read_text().strip(),
-        options.folder,
-        StreamRun(checkpoint) if options.live else StreamRun.until_caught_up(checkpoint),
-        start_month=options.start,
-        end_month=options.end,
-        archive=options.archive,
-        live=options.live,
-        topic=Topic(options.terms, options.threshold),
+    run = StreamRun(f"{options.folder}/checkpoints/{options.kafka_topic}-messages")
+    messages = _messages(spark, options, options.starting_offsets)
+    start_relevance_stream(messages, _sink(spark, options), run, _topic(options)).awaitTermination()
+
+
+def relay(options: Namespace) -> None:
+    """Publish and follow in one run. The topic is scored from its earliest message."""
+    spark, run = build_session(), _run(options).part(f"to-{options.kafka_topic}")
+    queries = _intake(spark, options).start_into_log(
+        kafka_topic(options.servers, options.kafka_topic),
+        run,
+        messages=_messages(spark, options, "earliest"),
+        collection=_sink(spark, options),
+        topic=_topic(options),
     )
-    if options.live:
-        spark.streams.awaitAnyTermination()
-    else:
-        queries["feed"].awaitTermination()
+    _wait(spark, run, queries)
 
 
-def follow(options: Namespace) -> None:
-    """Score the messages of a Kafka topic into a store until stopped."""
+def watch(options: Namespace) -> None:
+    """Copy a collection's change stream into the table `changes` until stopped."""
     spark = build_session()
-    start_relevance_stream(
-        kafka_messages(spark, options.servers, options.kafka_topic, options.starting_offsets),
-        document_store(spark, f"{options.folder}/documents"),
-        StreamRun(f"{options.folder}/checkpoints/{options.kafka_topic}-messages"),
-        Topic(options.terms, options.threshold),
+    start_change_ingest(
+        mongodb_changes(spark, *_collection(options)),
+        AppendTable(spark, f"{options.folder}/changes", CHANGE_EVENT),
+        StreamRun(f"{options.folder}/checkpoints/{options.collection}-changes"),
+        options.operations,
     ).awaitTermination()
 
 
+def _topic(options: Namespace) -> Topic:
+    return Topic(options.terms, options.threshold)
+
+
+def _run(options: Namespace) -> StreamRun:
+    checkpoint = f"{options.folder}/checkpoints"
+    return StreamRun(checkpoint) if options.live else StreamRun.until_caught_up(checkpoint)
+
+
+def _intake(spark: SparkSession, options: Namespace) -> ServiceIntake:
+    months = MonthRange.parse(options.start, options.end) if options.archive else None
+    service, key = http_service(options.service), options.key_file.read_text().strip()
+    return ServiceIntake(spark, service, key, options.folder, months, options.live)
+
+
+def _messages(spark: SparkSession, options: Namespace, start: str) -> DataFrame:
+    return kafka_messages(spark, options.servers, options.kafka_topic, start, options.max_per_batch)
+
+
+def _collection(options: Namespace) -> list[str]:
+    return [options.uri_file.read_text().strip(), *options.collection.split(".", 1)]
+
+
+def _sink(spark: SparkSession, options: Namespace) -> DocumentSink:
+    if options.collection:
+        return mongodb_collection(*_collection(options))
+    return document_store(spark, f"{options.folder}/documents")
+
+
+def _wait(spark: SparkSession, run: StreamRun, queries: Queries) -> None:
+    """Wait until all queries have caught up or, if they never stop, until one fails."""
+    if not run.trigger:
+        spark.streams.awaitAnyTermination()
+        return
+    for query in queries.values():
+        query.awaitTermination()
+
+
 def build_parser() -> ArgumentParser:
-    scoring = ArgumentParser(add_help=False)
-    scoring.add_argument("--folder", required=True, help="where the store and its progress live")
+    state, service, kafka, scoring, database = (ArgumentParser(add_help=False) for _ in range(5))
+    state.add_argument("--folder", required=True, help="where results and progress live")
+
+    service.add_argument("--service", required=True, help="the archive service's base URL")
+    service.add_argument("--key-file", required=True, type=Path, help="a file with the access key")
+    service.add_argument("--start", default=DEFAULT_START, help="the first month, as YYYY-MM")
+    service.add_argument("--end", help="the last month (default: the current one)")
+    service.add_argument("--archive", action=BooleanOptionalAction, default=True)
+    service.add_argument("--live", action=BooleanOptionalAction, default=False)
+
+    kafka.add_argument("--servers", required=True, help="the Kafka bootstrap servers")
+    kafka.add_argument("--kafka-topic", required=True)
+    kafka.add_argument("--max-per-batch", type=int, help="the most messages to read at a time")
+
     scoring.add_argument("--terms", nargs="+", default=DEFAULT_TERMS, help="the topic's words")
     scoring.add_argument("--threshold", type=float, default=0.0, help="the least score to keep")
 
+    database.add_argument("--collection", help="a MongoDB collection, as DATABASE.COLLECTION")
+    database.add_argument("--uri-file", type=Path, help="a file with its connection string")
+
     parser = ArgumentParser(prog="newsbeat", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -89,23 +164,24 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--tables", required=True, help="the folder of input tables")
     command.add_argument("--output", help="a new folder for the result (default: show some rows)")
 
-    command = add_command("ingest", ingest, scoring)
-    command.add_argument("--service", required=True, help="the archive service's base URL")
-    command.add_argument("--key-file", required=True, type=Path, help="a file with the access key")
-    command.add_argument("--start", default=DEFAULT_START, help="the first month, as YYYY-MM")
-    command.add_argument("--end", help="the last month (default: the current one)")
-    command.add_argument("--archive", action=BooleanOptionalAction, default=True)
-    command.add_argument("--live", action=BooleanOptionalAction, default=False)
-
-    command = add_command("follow", follow, scoring)
-    command.add_argument("--servers", required=True, help="the Kafka bootstrap servers")
-    command.add_argument("--kafka-topic", required=True)
+    add_command("ingest", ingest, state, service, scoring)
+    add_command("publish", publish, state, service, kafka)
+    add_command("relay", relay, state, service, kafka, scoring, database)
+
+    command = add_command("follow", follow, state, kafka, scoring, database)
     command.add_argument("--starting-offsets", default="latest", help="used on the first run only")
+
+    command = add_command("watch", watch, state, database)
+    command.add_argument("--operations", nargs="+", help="such as insert (default: all)")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    collection = getattr(options, "collection", None) or ""
+    if (collection or options.action is watch) and not ("." in collection and options.uri_file):
+        parser.error("a collection needs --collection DATABASE.COLLECTION and --uri-file")
     options.action(options)
 
 

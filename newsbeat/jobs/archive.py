@@ -17,7 +17,7 @@ from newsbeat.operators.articles import VERSION_ORDER, head_main, identified
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.operators.parsing import ALL_FIELDS
 from newsbeat.operators.responses import FETCH_ORDER, open_responses, response_articles, unnest_docs
-from newsbeat.schemas import ARTICLE, INT, LONG, record
+from newsbeat.schemas import ARTICLE, INT, LONG, STRING, record
 from newsbeat.sources.archive_service import FETCHED, ArchiveService, fetch_months, request_path
 from newsbeat.sources.store import KeyedStore
 
@@ -62,21 +62,24 @@ def land_responses(responses: DataFrame, landing: str) -> None:
 
 def land_missing_months(
     spark: SparkSession, service: ArchiveService, months: MonthRange, access_key: str, landing: str
-) -> int:
+) -> dict[str, int]:
     """Fetch and land the months that lack a usable answer from after their end.
 
-    Returns how many usable answers the months have now.
+    An answer lands with its `status`, so that no body is read again to learn it. Returns how many
+    usable answers there are now, by `request_path`.
     """
 
     def usable() -> DataFrame:
-        return open_responses(read_landed(spark, landing, months)).where("status = 'ok'")
-
-    complete = []
-    if files.exists(spark, landing):
-        final = usable().where(utc_month("fetched_at") > F.make_date(*MONTH_COLUMNS, F.lit(1)))
-        complete = [row[0] for row in final.select(request_path()).distinct().collect()]
-    land_responses(fetch_months(spark, service, months, access_key, skip=complete), landing)
-    return usable().count()
+        landed = _read_months(spark, landing, record(FETCHED, status=STRING), months)
+        return landed.where("status = 'ok'")
+
+    files.make_folder(spark, landing)
+    final = usable().where(utc_month("fetched_at") > F.make_date(*MONTH_COLUMNS, F.lit(1)))
+    complete = [row[0] for row in final.select(request_path()).distinct().collect()]
+    answers = fetch_months(spark, service, months, access_key, skip=complete)
+    judged = open_responses(answers.withColumn("raw", F.col("body"))).drop("docs")
+    land_responses(judged.withColumnRenamed("raw", "body"), landing)
+    return dict(usable().groupBy(request_path()).count().collect())
 
 
 def read_landed(spark: SparkSession, landing: str, months: MonthRange | None = None) -> DataFrame:

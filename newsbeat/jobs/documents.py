@@ -7,17 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsbeat.functions.times import whole_seconds
 from newsbeat.jobs.archive import write_docs
 from newsbeat.months import MonthRange
 from newsbeat.operators.articles import VERSION_ORDER, identified, scorable
+from newsbeat.operators.change_log import deciding_events
 from newsbeat.operators.distribution import greatest_per_key
-from newsbeat.operators.parsing import message_articles
-from newsbeat.operators.relevance import count_copies, merge_copies
+from newsbeat.operators.parsing import MESSAGE_ORDER, message_articles
+from newsbeat.operators.relevance import count_copies, keep_relevant, merge_copies, score_rows
 from newsbeat.operators.responses import doc_articles
 from newsbeat.schemas import LONG, SCORED_ARTICLE, STRING, TIMESTAMP, record
 from newsbeat.sources.connectors import Connector
 from newsbeat.sources.store import DELETE, INSERT, REPLACE, KeyedStore
 from newsbeat.topic import DEFAULT_TOPIC, Topic
+from newsbeat.workspace import stage
 
 # A scored article and its origin: the `archive`, the message `log`, a `live` poll or a `recovery`.
 DOCUMENT = record(
@@ -44,16 +47,21 @@ def backfill(
     store: DocumentSink,
     topic: Topic = DEFAULT_TOPIC,
     write_id: str | None = None,
+    keep_greater: bool = False,
 ) -> dict[str, int]:
     """Score the months' articles into the store in one write. Returns the failures by status.
 
     History is scored as a batch because a stream's watermark would drop most of it as late. With
-    a `write_id`, a rerun after a finished backfill does no work.
+    a `write_id`, a rerun after a finished backfill does no work. With `keep_greater`, a keyed store
+    keeps any greater version that it holds, so that months can be scored again on their own.
     """
 
     def write(docs: DataFrame) -> bool:
-        scored = _score_parsed(doc_articles(docs), topic)
-        return store.upsert(as_documents(scored, "archive"), write_id)
+        documents = as_documents(_score_parsed(doc_articles(docs), topic), "archive")
+        if keep_greater:
+            compared = _with_held_version(documents, store)
+            documents = compared.where("held IS NULL OR version >= held")
+        return store.upsert(documents, write_id)
 
     return write_docs(responses, months, write)
 
@@ -68,9 +76,42 @@ def recover_dropped(
     """
     missed = messages.join(dropped, ["partition_no", "msg_offset"], "left_semi")
     documents = as_documents(_score_parsed(message_articles(missed), topic), "recovery")
+    store.upsert(_with_held_version(documents, store).where("held IS NULL OR version > held"))
+
+
+def _with_held_version(documents: DataFrame, store: KeyedStore) -> DataFrame:
     version = F.struct(*VERSION_ORDER)
-    compared = documents.join(store.read().select("_id", version.alias("held")), "_id", "left")
-    store.upsert(compared.where(F.isnull("held") | (version > F.col("held"))))
+    held = store.read().select("_id", version.alias("held"))
+    return documents.withColumn("version", version).join(held, "_id", "left")
+
+
+def scored_alone(articles: DataFrame, topic: Topic = DEFAULT_TOPIC) -> DataFrame:
+    """Each row that reaches the threshold on its own, with the columns of a scored article."""
+    return keep_relevant(score_rows(articles, topic), topic.threshold).withColumns(
+        {"timestamp": whole_seconds("pub_date"), "keywords": F.array_compact("keyword_values")}
+    )
+
+
+def repair_collection(
+    messages: DataFrame, events: DataFrame, collection: DocumentSink, topic: Topic = DEFAULT_TOPIC
+) -> DataFrame:
+    """Send a collection each article's last message, if its change `events` show that it lacks it.
+
+    That is an `insert` if the collection never had the article, and a `replace` if it was last
+    written before the message and with other content. Deleted documents stay deleted. Returns what
+    was sent, with this `action`.
+    """
+    articles = identified(message_articles(messages)).where("size(keywords) > 0").drop("value")
+    latest = scored_alone(greatest_per_key(articles, ["_id"], MESSAGE_ORDER), topic)
+    action = """CASE WHEN change_id IS NULL THEN 'insert'
+        WHEN operation_type != 'delete' AND changed_at < appended_at
+            AND full_document IS DISTINCT FROM struct(head_main, pub_date, keywords)
+        THEN 'replace' END AS action"""
+    held = deciding_events(events).withColumnRenamed("article_id", "_id")
+    judged = latest.join(held, "_id", "left").selectExpr(*SCORED_ARTICLE.names, action)
+    repairs = stage(judged.where("action IS NOT NULL"))
+    collection.upsert(repairs.drop("action"))
+    return repairs
 
 
 def _score_parsed(articles: DataFrame, topic: Topic) -> DataFrame:

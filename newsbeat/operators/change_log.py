@@ -15,6 +15,11 @@ def decides_document() -> Column:
     return F.expr("article_id IS NOT NULL AND operation_type IN ('insert', 'replace', 'delete')")
 
 
+def deciding_events(events: DataFrame) -> DataFrame:
+    """For each document, the last event that says what it is."""
+    return greatest_per_key(events.where(decides_document()), ["article_id"], ["change_id"])
+
+
 def compact_changes(events: DataFrame, keep_from: datetime) -> DataFrame:
     """A shorter log that replays to the same documents, with each event once.
 
@@ -23,7 +28,6 @@ def compact_changes(events: DataFrame, keep_from: datetime) -> DataFrame:
     """
     cut = events.where(F.col("changed_at") >= keep_from).agg(F.min("change_id")).first()[0]
     is_old = F.lit(True) if cut is None else F.col("change_id") < cut
-    deciding = events.where(is_old & decides_document())
-    folded = greatest_per_key(deciding, ["article_id"], ["change_id"])
+    folded = deciding_events(events.where(is_old))
     recent = events.where(~is_old).distinct()
     return recent.unionByName(folded.where("operation_type != 'delete'"))

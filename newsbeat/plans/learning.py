@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsbeat.models import embeddings, relevance, tagging, themes
 from newsbeat.sources.tables import read_table
-from newsbeat.streaming.replay import QUARTER, Replay
+from newsbeat.streaming.replay import Backlog
 from newsbeat.streaming.runs import read_output
 from newsbeat.workspace import new_folder
 
@@ -26,13 +26,13 @@ def relevance_classifier(
 
 def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Learn relevance from all verdicts, and score the message stream with the saved model."""
-    replay = Replay(spark, QUARTER)
-    model, scores = replay.path("model"), replay.path("scores")
+    backlog = Backlog(spark)
+    model, scores = backlog.path("model"), backlog.path("scores")
     articles = read_table(spark, folder, "articles")
     verdicts = read_table(spark, folder, "relevance_labels")
     relevance.fit_relevance(relevance.labelled_examples(articles, verdicts), model)
-    messages = replay.table(folder, "topic_messages")
-    replay.play(lambda run: relevance.start_model_scoring(messages, model, scores, run))
+    messages = backlog.table(folder, "topic_messages")
+    backlog.play(lambda run: relevance.start_model_scoring(messages, model, scores, run))
     return read_output(spark, scores, relevance.SCORED_MESSAGE)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.analytics import quality
 from newsbeat.analytics.revisions import revision_history
-from newsbeat.jobs import publishing
+from newsbeat.jobs import publishing, purge
 from newsbeat.operators import polls
 from newsbeat.operators.articles import with_flat_fields
 from newsbeat.operators.change_log import compact_changes
@@ -118,3 +119,23 @@ def change_log_compaction(
         "full_document.head_main",
         "full_document.keywords",
     )
+
+
+def withdrawn_article_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the landed tables anew without deleted articles, and count the copies left of each."""
+    withdrawn = purge.withdrawn_ids(read_table(spark, folder, "collection_changes"))
+    target, copies = new_folder(spark, "purged"), []
+    for name in purge.LANDED_TABLES:
+        before = read_spread(spark, folder, name)
+        after = save_snapshot(purge.purge(name, before, withdrawn), f"{target}/{name}")
+        for table in (before, after):
+            labels = {"table_name": F.lit(name), "is_after": F.lit(table is after)}
+            copies.append(purge.copies_in(name, table).withColumns(labels))
+    return (
+        reduce(DataFrame.union, copies)
+        .groupBy("table_name", "_id")
+        .agg(
+            F.expr("count_if(NOT is_after) AS copies_before"),
+            F.expr("count_if(is_after) AS copies_after"),
+        )
+    )

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = "_shared_views"
+_SHARED = "_shared_views.sql"
 
 
 def statements() -> dict[str, str]:
     """A self-contained statement for each job that has one, by the job's name."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in resources.files(__name__).iterdir()
-        if entry.name.endswith(".sql")
+    entries = sorted(resources.files(__name__).iterdir(), key=lambda entry: entry.name)
+    return {
+        entry.name.removesuffix(".sql"): with_shared_views(entry.read_text(encoding="utf-8"))
+        for entry in entries
+        if entry.name.endswith(".sql") and entry.name != _SHARED
     }
-    shared = texts.pop(_SHARED)
-    return {name: f"{shared}\nSELECT * FROM (\n{texts[name]})" for name in sorted(texts)}
+
+
+def with_shared_views(query: str) -> str:
+    """`query`, preceded by the views that parse and score the input tables."""
+    shared = (resources.files(__name__) / _SHARED).read_text(encoding="utf-8")
+    return f"{shared}\nSELECT * FROM (\n{query})"

@@ -160,6 +160,16 @@ watermarked_messages AS (
         max(event_time) OVER () - INTERVAL 60 SECONDS AS final_watermark
     FROM timed
 ),
+-- What a backfill and the polls publish, as far as a single batch finishes it.
+relayed_rows AS (
+    SELECT * REPLACE ('relay' AS origin, NULL AS polled_at, NULL AS poll_id)
+    FROM (SELECT * FROM archive_rows WHERE year_month BETWEEN 202201 AND 202203
+          UNION ALL BY NAME
+          SELECT * FROM poll_rows WHERE age_seconds <= 1800)
+    WHERE n_keywords > 0
+    QUALIFY date_trunc('second', pub_date)
+        <= date_trunc('second', max(pub_date) OVER ()) - INTERVAL 60 SECONDS
+),
 -- Copies merged into versions, for each way in which articles get scored.
 scored_versions AS (
     SELECT origin, polled_at, poll_id, _id, abstract, lead_paragraph, head_main, pub_date,
@@ -172,6 +182,8 @@ scored_versions AS (
           UNION ALL BY NAME
           SELECT * FROM poll_rows WHERE age_seconds <= 1800
           UNION ALL BY NAME
+          SELECT * FROM relayed_rows
+          UNION ALL BY NAME
           SELECT * FROM watermarked_messages
           WHERE event_time <= final_watermark AND (watermark IS NULL OR event_time > watermark)
           UNION ALL BY NAME
@@ -204,6 +216,11 @@ batch_writes AS (
         ) = 1
     )
 ),
+deciding_events AS (
+    SELECT * FROM collection_changes
+    WHERE article_id IS NOT NULL AND operation_type IN ('insert', 'replace', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY change_id DESC) = 1
+),
 current_articles AS (
     SELECT * FROM article_rows
     WHERE _id IS NOT NULL

@@ -4,8 +4,7 @@ SELECT row_number() OVER (ORDER BY batch_month) - 1 AS batch_no,
     ) - INTERVAL 60 SECONDS AS watermark,
     count(n_keywords) AS articles,
     count(n_keywords) - count(pub_date) AS undated,
-    count(DISTINCT row(_id, abstract, lead_paragraph, head_main, pub_date, keyword_values))
-        FILTER (event_time <= m.watermark) AS late
+    count(*) FILTER (event_time <= m.watermark) AS late
 FROM (
     SELECT DISTINCT date_trunc('month', appended_at AT TIME ZONE 'UTC')::DATE AS batch_month
     FROM topic_messages

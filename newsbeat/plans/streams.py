@@ -1,8 +1,7 @@
-"""The streaming jobs, run over the recorded tables with a restart after every micro-batch."""
+"""The streaming jobs, run over the recorded tables."""
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 from newsbeat.functions.times import utc_month
 from newsbeat.jobs.documents import DOCUMENT, document_store, recover_dropped
-from newsbeat.jobs.publishing import message_log, publish_articles
+from newsbeat.jobs.publishing import message_log, publish_archive, publish_articles
+from newsbeat.months import MonthRange
 from newsbeat.operators.articles import VERSION_KEY
 from newsbeat.operators.distribution import greatest_per_key
 from newsbeat.plans.archive import BACKFILL_END, BACKFILL_START
@@ -20,12 +20,11 @@ from newsbeat.sources.store import KeyedStore
 from newsbeat.sources.tables import read_spread, read_table
 from newsbeat.streaming import activity, alerts, changes, latency, live, scoring, subscription
 from newsbeat.streaming.dedup import start_redelivery_filter
-from newsbeat.streaming.ingest import start_ingest
-from newsbeat.streaming.replay import MONTH, QUARTER, Replay
+from newsbeat.streaming.first_stories import FirstStoryMonitor
+from newsbeat.streaming.ingest import start_ingest, start_relay
+from newsbeat.streaming.replay import MONTH, QUARTER, Backlog, Replay
 from newsbeat.streaming.runs import Batch, StreamRun, read_output
-from newsbeat.workspace import literal_table, new_folder
-
-_log = logging.getLogger(__name__)
+from newsbeat.workspace import new_folder
 
 SUBSCRIBED_AT = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
@@ -35,11 +34,7 @@ def relevance_stream(spark: SparkSession, folder: str) -> DataFrame:
     replay = Replay(spark, MONTH)
     messages = replay.table(folder, "topic_messages")
     store = document_store(spark, replay.path("documents"))
-    runs = replay.play(lambda run: scoring.start_relevance_stream(messages, store, run))
-    reports = scoring.batch_reports(runs)
-    late, undated = sum(r.late for r in reports), sum(r.undated for r in reports)
-    if late or undated:
-        _log.warning("dropped %d late and %d undated articles", late, undated)
+    replay.play(lambda run: scoring.start_relevance_stream(messages, store, run))
     return store.read().select(*SCORED_ARTICLE.names)
 
 
@@ -50,17 +45,15 @@ def stream_stateful_regroup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Show how the watermark moves from batch to batch, and what each batch drops."""
-    return literal_table(spark, _log_versions(spark, folder)[1], scoring.BATCH_REPORT)
+    return scoring.batch_reports(spark, _log_versions(spark, folder)[1])
 
 
-def _log_versions(
-    spark: SparkSession, folder: str
-) -> tuple[AppendTable, list[scoring.BatchReport]]:
+def _log_versions(spark: SparkSession, folder: str) -> tuple[AppendTable, StreamRun]:
     replay = Replay(spark, MONTH)
     messages = replay.table(folder, "topic_messages")
     versions = AppendTable(spark, replay.path("versions"), SCORED_ARTICLE)
-    runs = replay.play(lambda run: scoring.start_version_log(messages, versions, run))
-    return versions, scoring.batch_reports(runs)
+    replay.play(lambda run: scoring.start_version_log(messages, versions, run))
+    return versions, replay.run
 
 
 def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,36 +116,36 @@ def _store_messages(spark: SparkSession, folder: str) -> KeyedStore:
 
 def live_poll_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the polls, and publish each article that is at most one interval old."""
-    replay = Replay(spark, QUARTER)
-    polls = replay.table(folder, "poll_snapshots")
+    backlog = Backlog(spark)
+    polls = backlog.table(folder, "poll_snapshots")
     headers = {"poll_id": LONG, "doc_index": INT, "_id": STRING, "pub_date": TIMESTAMP}
-    log = message_log(spark, replay.path("log"), **headers)
-    replay.play(lambda run: live.start_forwarding(polls, log, run))
+    log = message_log(spark, backlog.path("log"), **headers)
+    backlog.play(lambda run: live.start_forwarding(polls, log, run))
     return log.read().withColumn("value", F.col("value").cast("string"))
 
 
 def live_poll_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """Score each poll's recent articles, and keep the document store current."""
-    replay = Replay(spark, QUARTER)
-    polls = replay.table(folder, "poll_snapshots")
-    store = document_store(spark, replay.path("documents"))
-    replay.play(lambda run: live.start_live_scoring(polls, store, run))
+    backlog = Backlog(spark)
+    polls = backlog.table(folder, "poll_snapshots")
+    store = document_store(spark, backlog.path("documents"))
+    backlog.play(lambda run: live.start_live_scoring(polls, store, run))
     return store.read().select(*SCORED_ARTICLE.names)
 
 
 def backfill_then_live_run(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill, then follow the polls; show which mode inserted and last wrote each article."""
-    replay = Replay(spark, QUARTER)
-    store, feed = document_store(spark, replay.path("documents")), replay.path("feed")
+    backlog = Backlog(spark)
+    store, feed = document_store(spark, backlog.path("documents")), backlog.path("feed")
     settings = {
         "responses": read_spread(spark, folder, "archive_responses"),
-        "polls": replay.table(folder, "poll_snapshots"),
+        "polls": backlog.table(folder, "poll_snapshots"),
         "start_month": BACKFILL_START,
         "end_month": BACKFILL_END,
         "archive": True,
         "live": True,
     }
-    replay.play(lambda run: start_ingest(store, feed, run, **settings)["feed"])
+    backlog.play(lambda run: start_ingest(store, feed, run, **settings)["feed"])
     inserts = read_output(spark, feed, DOCUMENT).selectExpr("_id", "origin AS inserted_by")
     documents = store.read().join(inserts, "_id")
     return documents.selectExpr(
@@ -160,16 +153,28 @@ def backfill_then_live_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_via_topic_to_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a backfill and then the polls to a topic, and score that topic into a collection."""
+    backlog = Backlog(spark)
+    log = message_log(spark, backlog.path("log"))
+    collection = KeyedStore(spark, backlog.path("collection"), SCORED_ARTICLE)
+    months = MonthRange.parse(BACKFILL_START, BACKFILL_END)
+    publish_archive(read_spread(spark, folder, "archive_responses"), months, log)
+    streams = {"polls": backlog.table(folder, "poll_snapshots"), "messages": log.stream()}
+    backlog.play(lambda run: start_relay(log, run, collection=collection, **streams)["scoring"])
+    return collection.read()
+
+
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish articles to the message log as they arrive, one keyless message each."""
-    replay = Replay(spark, QUARTER)
-    articles = replay.table(folder, "articles")
-    log = message_log(spark, replay.path("log"), _id=STRING)
+    backlog = Backlog(spark)
+    articles = backlog.table(folder, "articles")
+    log = message_log(spark, backlog.path("log"), _id=STRING)
 
     def deliver(batch: Batch) -> bool:
         return publish_articles(batch.rows, log, batch.write_id)
 
-    replay.play(lambda run: run.for_each_batch(articles, deliver))
+    backlog.play(lambda run: run.for_each_batch(articles, deliver))
     return log.read().withColumn("value", F.col("value").cast("string"))
 
 
@@ -177,10 +182,12 @@ def topic_stream_scan(
     spark: SparkSession, folder: str, start: subscription.StartPosition = SUBSCRIBED_AT
 ) -> DataFrame:
     """Subscribe to the message log at a position, and read every later message as text."""
-    replay = Replay(spark, QUARTER)
-    log, texts = read_table(spark, folder, "topic_messages"), replay.path("texts")
-    messages = subscription.subscribe(replay.stream(log, "appended_at"), log, replay.run, start)
-    replay.play(lambda run: subscription.start_text_reader(messages, texts, run))
+    backlog = Backlog(spark)
+    log, texts = read_table(spark, folder, "topic_messages"), backlog.path("texts")
+    messages = subscription.subscribe(
+        backlog.table(folder, "topic_messages"), log, backlog.run, start
+    )
+    backlog.play(lambda run: subscription.start_text_reader(messages, texts, run))
     return read_output(spark, texts, subscription.RECEIVED_TEXT)
 
 
@@ -196,28 +203,28 @@ def stream_redelivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Watch a collection's change events, and pass on each insert once."""
-    replay = Replay(spark, QUARTER)
-    events = replay.table(folder, "collection_changes")
-    inserts = AppendTable(spark, replay.path("inserts"), changes.CHANGED_DOCUMENT)
-    replay.play(lambda run: changes.start_insert_feed(events, inserts, run))
+    backlog = Backlog(spark)
+    events = backlog.table(folder, "collection_changes")
+    inserts = AppendTable(spark, backlog.path("inserts"), changes.CHANGED_DOCUMENT)
+    backlog.play(lambda run: changes.start_insert_feed(events, inserts, run))
     return inserts.read()
 
 
 def stream_collection_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a queryable copy of a collection current from its change events."""
-    replay = Replay(spark, QUARTER)
-    events = replay.table(folder, "collection_changes")
-    mirror = changes.mirror_store(spark, replay.path("mirror"))
-    replay.play(lambda run: changes.start_mirror(events, mirror, run))
+    backlog = Backlog(spark)
+    events = backlog.table(folder, "collection_changes")
+    mirror = changes.mirror_store(spark, backlog.path("mirror"))
+    backlog.play(lambda run: changes.start_mirror(events, mirror, run))
     return mirror.read().selectExpr("article_id", "* EXCEPT (article_id)")
 
 
 def stream_hourly_relevance(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of topic coverage per hour of publication, corrected by late articles."""
-    replay = Replay(spark, QUARTER)
-    messages = replay.table(folder, "topic_messages")
-    hours = activity.hourly_store(spark, replay.path("hours"))
-    replay.play(lambda run: activity.start_hourly_coverage(messages, hours, run))
+    backlog = Backlog(spark)
+    messages = backlog.table(folder, "topic_messages")
+    hours = activity.hourly_store(spark, backlog.path("hours"))
+    backlog.play(lambda run: activity.start_hourly_coverage(messages, hours, run))
     return hours.read()
 
 
@@ -256,6 +263,17 @@ def stream_coverage_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.read(replay.run)
 
 
+def stream_first_story_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert on an article when no recent one named its people or organisations."""
+    replay = Replay(spark, QUARTER)
+    messages = replay.table(folder, "topic_messages")
+    monitor = FirstStoryMonitor(spark, replay.path("stories"))
+    replay.play(lambda run: monitor.start(messages, run))
+    return monitor.judged.read().selectExpr(
+        "_id", "appended_at", "head_main", "follows_id IS NULL AS new_story", "follows_id"
+    )
+
+
 def stream_store_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Match messages with insert events, to see how long storing takes and what never arrives."""
     replay = Replay(spark, QUARTER)

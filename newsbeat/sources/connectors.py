@@ -10,6 +10,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsbeat.schemas import SCORED_ARTICLE, STRING, record
 
 # Producer limits in bytes: the largest request, and a buffer for three of them.
 MAX_REQUEST_BYTES = 20 * 1024 * 1024
@@ -47,14 +50,25 @@ def kafka_topic(servers: str, topic: str) -> Connector:
 
 
 def mongodb_collection(uri: str, database: str, collection: str) -> Connector:
-    """A MongoDB collection whose documents are replaced or inserted by `_id`."""
+    """A MongoDB collection of scored articles, which are replaced or inserted by `_id`."""
     options = {
         "connection.uri": uri,
         "database": database,
         "collection": collection,
         "operationType": "replace",
     }
-    return Connector("mongodb", options)
+    return Connector("mongodb", options, columns=SCORED_ARTICLE.names)
+
+
+def mongodb_changes(spark: SparkSession, uri: str, database: str, collection: str) -> DataFrame:
+    """A MongoDB collection's change stream, with each `event` as extended JSON."""
+    # The connector gives a nested value that is declared as a string as its JSON text.
+    nested = ["_id", "wallTime", "documentKey", "fullDocument"]
+    layout = record(**dict.fromkeys(["operationType", *nested], STRING))
+    options = {"connection.uri": uri, "database": database, "collection": collection}
+    events = spark.readStream.format("mongodb").schema(layout).options(**options).load()
+    members = [F.try_parse_json(name).alias(name) for name in nested]
+    return events.select(F.to_json(F.struct("operationType", *members)).alias("event"))
 
 
 def kafka_messages(

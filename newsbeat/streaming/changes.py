@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsbeat.functions.times import parse_iso_time
 from newsbeat.operators.change_log import decides_document
-from newsbeat.operators.distribution import greatest_per_key
-from newsbeat.schemas import CHANGE_EVENT, LONG, STRING, TIMESTAMP, record
+from newsbeat.operators.distribution import greatest_per_key, with_costly_column
+from newsbeat.schemas import CHANGE_EVENT, LONG, STRING, STRINGS, TIMESTAMP, record
 from newsbeat.sources.folders import AppendTable
 from newsbeat.sources.store import INSERT, KeyedStore
 from newsbeat.streaming.dedup import for_first_arrivals
@@ -19,6 +22,50 @@ CHANGED_DOCUMENT = record(
     CHANGE_EVENT["full_document"].dataType,
 )
 
+_RAW_EVENT = record(
+    _id=record(_data=STRING),
+    operationType=STRING,
+    wallTime=STRING,
+    documentKey=record(_id=STRING),
+    fullDocument=record(head_main=STRING, pub_date=STRING, keywords=STRINGS),
+)
+
+
+def start_change_ingest(
+    raw: DataFrame, table: AppendTable, run: StreamRun, operations: Collection[str] | None = None
+) -> StreamingQuery:
+    """Append each JSON `event` of a database's change stream once, as a `CHANGE_EVENT`.
+
+    Only the given `operations` are kept, or all. `change_id` is the resume token if that is a
+    number, and otherwise the cluster time that a hexadecimal token holds after its first byte.
+    """
+    events = with_costly_column(raw, "event", F.from_json("event", _RAW_EVENT)).select("event.*")
+    token = F.col("_id._data")
+    cluster_time = F.conv(F.substring(token, 3, 16), 16, 10)
+    document = F.col("fullDocument").withField("pub_date", _instant(F.col("fullDocument.pub_date")))
+    typed = events.where(token.isNotNull()).select(
+        token.alias("token"),
+        F.coalesce(token.try_cast("long"), cluster_time.try_cast("long")).alias("change_id"),
+        F.col("operationType").alias("operation_type"),
+        _instant(F.col("wallTime")).alias("changed_at"),
+        F.col("documentKey._id").alias("article_id"),
+        document.alias("full_document"),
+    )
+    if operations is not None:
+        typed = typed.where(F.col("operation_type").isin(list(operations)))
+
+    def deliver(batch: Batch) -> bool:
+        return table.append(batch.rows, batch.write_id)
+
+    return for_first_arrivals(typed, ["token"], ["changed_at"], deliver, run)
+
+
+def _instant(json: Column) -> Column:
+    """An extended JSON `$date`: epoch milliseconds, plain or wrapped, or ISO 8601 text."""
+    plain, wrapped = (F.get_json_object(json, path) for path in ("$.$date", "$.$date.$numberLong"))
+    milliseconds = F.coalesce(wrapped, plain).try_cast("long")
+    return F.coalesce(F.timestamp_millis(milliseconds), parse_iso_time(plain))
+
 
 def start_store_feed(store: KeyedStore, path: str, run: StreamRun) -> StreamingQuery:
     """Announce each row of the store once, with the values it was inserted with."""

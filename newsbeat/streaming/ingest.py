@@ -1,24 +1,30 @@
-"""The whole service in one call: backfill, then live updates, with a feed of new articles."""
+"""The whole service in one call: backfill, then live updates, directly or by way of a topic."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from newsbeat import files
 from newsbeat.jobs.archive import land_missing_months, read_landed
-from newsbeat.jobs.documents import backfill, document_store
+from newsbeat.jobs.documents import DocumentSink, backfill, document_store
+from newsbeat.jobs.publishing import MessageSink, publish_archive
 from newsbeat.months import DEFAULT_START, MonthRange
 from newsbeat.schemas import POLL_SNAPSHOT
-from newsbeat.sources.archive_service import ArchiveService
+from newsbeat.sources.archive_service import ArchiveService, request_path
 from newsbeat.sources.folders import AppendTable
 from newsbeat.sources.store import KeyedStore
 from newsbeat.streaming.changes import start_store_feed
-from newsbeat.streaming.live import start_live_scoring, start_polling
+from newsbeat.streaming.live import start_forwarding, start_live_scoring, start_polling
 from newsbeat.streaming.runs import StreamRun
+from newsbeat.streaming.scoring import start_relevance_stream
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 
+Queries = dict[str, StreamingQuery]
+
 
 def start_ingest(
     store: KeyedStore,
@@ -32,7 +38,7 @@ def start_ingest(
     archive: bool = True,
     live: bool = False,
     topic: Topic = DEFAULT_TOPIC,
-) -> dict[str, StreamingQuery]:
+) -> Queries:
     """Fill the store and announce each inserted article once under `feed_path`.
 
     With `archive`, the months' `responses` are scored first; a restart with the same months and
@@ -46,51 +52,107 @@ def start_ingest(
         raise ValueError("live mode needs a stream of polls")
 
     if archive:
-        backfill(responses, months, store, topic, _backfill_id(run, months, topic))
+        backfill(responses, months, store, topic, _digest(run.checkpoint, months, topic))
     queries = {}
     if live:
-        queries["live"] = start_live_scoring(polls, store, run.part("live"), topic)
-        if run.trigger.get("availableNow"):
-            # A feed that stops when it has caught up must not start before the writes are there.
-            queries["live"].awaitTermination()
+        queries["live"] = _in_turn(start_live_scoring(polls, store, run.part("live"), topic), run)
     queries["feed"] = start_store_feed(store, feed_path, run.part("feed"))
     return queries
 
 
-def start_from_service(
-    spark: SparkSession,
-    service: ArchiveService,
-    access_key: str,
-    folder: str,
+def start_relay(
+    log: MessageSink,
     run: StreamRun,
     *,
-    start_month: str = DEFAULT_START,
-    end_month: str | None = None,
-    archive: bool = True,
-    live: bool = False,
+    polls: DataFrame | None = None,
+    messages: DataFrame | None = None,
+    collection: DocumentSink | None = None,
     topic: Topic = DEFAULT_TOPIC,
-) -> dict[str, StreamingQuery]:
-    """`start_ingest` fed by the archive service itself, with a further query for `polling`.
+) -> Queries:
+    """Start `forwarding` any `polls` to a log, and `scoring` its `messages` into any collection."""
+    queries = {}
+    if polls is not None:
+        queries["forwarding"] = _in_turn(start_forwarding(polls, log, run.part("forwarding")), run)
+    if collection is not None:
+        queries["scoring"] = start_relevance_stream(
+            messages, collection, run.part("scoring"), topic
+        )
+    return queries
+
 
-    `folder` gets the raw answers in `landing` and `polls`, the store in `documents` and the feed
-    in `inserts`. A restart asks again only for months that failed or had not ended.
+class ServiceIntake:
+    """The archive service, with its raw answers kept in `landing` and `polls` inside `folder`.
+
+    `months` is the range to backfill, if any, and `live` whether to poll. A restart asks again only
+    for months that failed or had not ended, and parses only months with a new answer.
     """
-    months = MonthRange.parse(start_month, end_month)
-    landing = f"{folder}/landing"
-    store = document_store(spark, f"{folder}/documents")
-    if archive:
-        n_usable = land_missing_months(spark, service, months, access_key, landing)
-        write_id = f"{_backfill_id(run, months, topic)}-{n_usable}"
-        backfill(read_landed(spark, landing), months, store, topic, write_id)
 
-    snapshots = AppendTable(spark, f"{folder}/polls", POLL_SNAPSHOT)
-    modes = {"archive": False, "live": live, "polls": snapshots.stream()}
-    queries = start_ingest(store, f"{folder}/inserts", run, topic=topic, **modes)
-    if live:
-        queries["polling"] = start_polling(service, access_key, snapshots, run.part("polling"))
-    return queries
+    def __init__(
+        self,
+        spark: SparkSession,
+        service: ArchiveService,
+        access_key: str,
+        folder: str,
+        months: MonthRange | None,
+        live: bool,
+    ):
+        self._spark, self._service, self._access_key = spark, service, access_key
+        self._folder, self._months, self._live = folder, months, live
+        self._snapshots = AppendTable(spark, f"{folder}/polls", POLL_SNAPSHOT)
+
+    def start_into_store(self, run: StreamRun, topic: Topic = DEFAULT_TOPIC) -> Queries:
+        """`start_ingest`, with the store in `documents` and the feed in `inserts`."""
+        store = document_store(self._spark, f"{self._folder}/documents")
+
+        def score(responses: DataFrame, write_id: str) -> None:
+            backfill(responses, self._months, store, topic, write_id, keep_greater=True)
+
+        self._catch_up(_digest(run.checkpoint, topic), score)
+        modes = {"archive": False, "live": self._live, "polls": self._snapshots.stream()}
+        polling = self._start_polling(run)
+        return polling | start_ingest(store, f"{self._folder}/inserts", run, topic=topic, **modes)
+
+    def start_into_log(self, log: MessageSink, run: StreamRun, **scoring) -> Queries:
+        """Publish the months and then the polls. `scoring` holds arguments of `start_relay`."""
+
+        def publish(responses: DataFrame, write_id: str) -> None:
+            publish_archive(responses, self._months, log, write_id)
+
+        self._catch_up(_digest(run.checkpoint), publish)
+        polls = self._snapshots.stream() if self._live else None
+        return self._start_polling(run) | start_relay(log, run, polls=polls, **scoring)
+
+    def _catch_up(self, consumer: str, deliver: Callable[[DataFrame, str], None]) -> None:
+        """Land what is missing, and deliver the months that are new to `consumer`."""
+        if self._months is None:
+            return
+        spark, landing = self._spark, f"{self._folder}/landing"
+        usable = land_missing_months(spark, self._service, self._months, self._access_key, landing)
+        receipts = {
+            path: f"{self._folder}/receipts/{consumer}/{path}-{n}" for path, n in usable.items()
+        }
+        due = {
+            path: note for path, note in sorted(receipts.items()) if not files.exists(spark, note)
+        }
+        if due:
+            changed = read_landed(spark, landing).where(request_path().isin(list(due)))
+            deliver(changed, _digest(due))
+        for note in due.values():
+            files.write_note(spark, note, "")
+
+    def _start_polling(self, run: StreamRun) -> Queries:
+        if not self._live:
+            return {}
+        query = start_polling(self._service, self._access_key, self._snapshots, run.part("polling"))
+        return {"polling": _in_turn(query, run)}
+
+
+def _in_turn(query: StreamingQuery, run: StreamRun) -> StreamingQuery:
+    """A reader that stops when it has caught up must not start before its writer has finished."""
+    if run.trigger.get("availableNow"):
+        query.awaitTermination()
+    return query
 
 
-def _backfill_id(run: StreamRun, months: MonthRange, topic: Topic) -> str:
-    request = hashlib.sha256(repr((run.checkpoint, topic)).encode()).hexdigest()[:16]
-    return f"backfill-{months}-{request}"
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]

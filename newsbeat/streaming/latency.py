@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,18 @@ def start_latency_join(
     path: str,
     run: StreamRun,
     max_seconds: int = HOUR,
-    salts: int = 4,
     slack: str = ARRIVAL_SLACK,
 ) -> StreamingQuery:
     """Append each message with every insert of its article in the next `max_seconds`.
 
     A message without one is appended when that time is up. Besides the id, the join key holds a
-    period of time and one of `salts` values, so a much-sent article is spread over tasks and is
-    compared only with inserts near it in time.
+    period of time and a salt, so a much-sent article is spread over tasks and is compared only with
+    inserts near it in time. Each insert is copied once per salt, so there are as many salts as the
+    square root of the state's partitions.
     """
+    spark, setting = messages.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = int(run.settings.get(setting) or spark.conf.get(setting))
+    salts = int(run.fixed_at_first_start(spark, "salts", lambda: str(isqrt(partitions) + 1)))
     period = _WAITS_PER_PERIOD * max_seconds
     wait = timedelta(seconds=max_seconds)
     sent = (

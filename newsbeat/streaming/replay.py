@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +15,7 @@ from newsbeat.functions.times import utc_month_name
 from newsbeat.operators.distribution import spread
 from newsbeat.sources.tables import read_table
 from newsbeat.streaming.runs import StreamRun
-from newsbeat.workspace import input_paths, new_folder, stored_bytes
+from newsbeat.workspace import byte_setting, input_paths, new_folder, stored_bytes
 
 MONTH, QUARTER = 1, 3
 
@@ -27,26 +28,23 @@ ARRIVAL_COLUMNS = {
 }
 
 _BYTES_PER_TASK = 2 * 1024 * 1024
+_SPLITS_PER_CORE_AND_BATCH = 8
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _NO_EMPTY_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 StartJob = Callable[[StreamRun], StreamingQuery]
 
 
-class Replay:
-    """Feeds stored tables to a job in time order, `months_per_batch` UTC months per micro-batch.
+class Backlog:
+    """Streams stored tables from where they lie, for jobs to which order and batches don't matter.
 
-    A month may span any number of files. The job stops after each batch and resumes from its
-    checkpoint for the next, just as it would if it were scheduled to catch up now and then. The
-    copies of the tables that this takes are removed afterwards, so a replay plays once.
+    Nothing is copied. A batch takes as many files as give each core a few splits.
     """
 
-    def __init__(self, spark: SparkSession, months_per_batch: int = MONTH):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._months_per_batch = months_per_batch
-        self._folder = new_folder(spark, "replay")
-        self._cleanup = ExitStack()
-        self._inputs: dict[str, DataFrame] = {}
+        self._folder = new_folder(spark, "stream")
+        self._files: list[str] = []
         self.run = StreamRun.until_caught_up(self.path("checkpoint"))
 
     def path(self, name: str) -> str:
@@ -55,63 +53,122 @@ class Replay:
 
     def table(self, folder: str, name: str) -> DataFrame:
         """One of the input tables in `folder` as a stream."""
-        return self.stream(read_table(self._spark, folder, name), ARRIVAL_COLUMNS[name])
-
-    def stream(self, table: DataFrame, time_column: str) -> DataFrame:
-        """A stream that will deliver the rows of a Parquet `table`, unchanged, by `time_column`."""
-        folder = self._cleanup.enter_context(files.scratch_folder(self._spark, self._folder))
-        self._inputs[folder] = table
-        monthly = spread(table, _BYTES_PER_TASK).withColumn("month", utc_month_name(time_column))
-        monthly.write.partitionBy("month").parquet(f"{folder}/waiting")
-        files.make_folder(self._spark, f"{folder}/arrived")
+        splits = self._spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE_AND_BATCH
+        batch_bytes = splits * byte_setting(self._spark, "spark.sql.files.maxPartitionBytes")
+        reader = self._spark.readStream.schema(self._open(folder, name).schema)
+        # A stream's path must be a folder or a pattern, and a table may be a single file.
+        pattern = f"{folder}/{{{name}.parquet}}"
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+    def play(self, *jobs: StartJob) -> None:
+        """Run the `jobs` side by side until they have caught up."""
+        _run_to_end(jobs, self._sized_run())
+
+    def _open(self, folder: str, name: str) -> DataFrame:
+        table = read_table(self._spark, folder, name)
+        self._files += input_paths(table)
+        return table
+
+    def _sized_run(self) -> StreamRun:
+        """With the session's partitions, or fewer for a short history: state cannot coalesce."""
+        most = int(self._spark.conf.get(_PARTITIONS))
+        size = stored_bytes(self._spark, self._files, most * _BYTES_PER_TASK)
+        partitions = math.ceil(size / _BYTES_PER_TASK) if size else most
+        return self.run.with_settings({_PARTITIONS: str(partitions)})
+
+
+class Replay(Backlog):
+    """Feeds stored tables to a job in time order, `months_per_batch` UTC months per micro-batch.
+
+    A table's files are in no such order, so it is first copied into one folder per month. The
+    copies are removed afterwards, and a replay plays once. With `restarts`, the job is stopped
+    after every batch and resumed from its checkpoint, to try that out.
+    """
+
+    def __init__(self, spark: SparkSession, months_per_batch: int = MONTH, restarts: bool = False):
+        super().__init__(spark)
+        self._months_per_batch = months_per_batch
+        self._restarts = restarts
+        self._cleanup = ExitStack()
+        self._copies: list[str] = []
+
+    def table(self, folder: str, name: str) -> DataFrame:
+        table = self._open(folder, name)
+        copy = self._cleanup.enter_context(files.scratch_folder(self._spark, self._folder))
+        self._copies.append(copy)
+        month = utc_month_name(ARRIVAL_COLUMNS[name])
+        monthly = spread(table, _BYTES_PER_TASK).withColumn("month", month)
+        monthly.write.partitionBy("month").parquet(f"{copy}/waiting")
+        files.make_folder(self._spark, f"{copy}/arrived")
         reader = self._spark.readStream.schema(table.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(f"{folder}/arrived")
+        return reader.option("recursiveFileLookup", "true").parquet(f"{copy}/arrived")
 
-    def play(self, *jobs: StartJob) -> list[StreamingQuery]:
-        """Let each batch arrive and run the `jobs` on it side by side. Returns their runs."""
-        run = self.run.with_settings({_PARTITIONS: str(self._partitions())})
+    def play(self, *jobs: StartJob) -> None:
+        """Let each batch arrive and run the `jobs` on it side by side.
+
+        Spark would follow every batch with an empty one to apply its watermark, which the next
+        batch does anyway. So one run takes all but the last batch without those, and another ends.
+        """
+        run = self._sized_run()
+        brisk = run.with_settings(_NO_EMPTY_BATCH)
         *earlier, last = self._batches()
-        # The next batch applies the new watermark anyway, so only the last needs an empty one.
-        steps = [*((months, run.with_settings(_NO_EMPTY_BATCH)) for months in earlier), (last, run)]
-        finished = []
         with self._cleanup:
-            for months, this_run in steps:
-                self._release(months)
-                finished += _run_together(jobs, this_run)
-        return finished
-
-    def _partitions(self) -> int:
-        """The session's number, or fewer for a short history: a stream cannot coalesce state."""
-        most = int(self._spark.conf.get(_PARTITIONS))
-        paths = [path for table in self._inputs.values() for path in input_paths(table)]
-        size = stored_bytes(self._spark, paths, most * _BYTES_PER_TASK)
-        return math.ceil(size / _BYTES_PER_TASK) if size else most
-
-    def _waiting(self, folder: str) -> list[str]:
-        return files.partition_values(self._spark, f"{folder}/waiting", "month")
+            # A running job could see a batch of one table before that of another.
+            if self._restarts or len(self._copies) > 1 or len(earlier) < 2:
+                for months in earlier:
+                    self._release(months)
+                    _run_to_end(jobs, brisk)
+            else:
+                with _started(jobs, replace(brisk, trigger={})) as queries:
+                    for months in earlier:
+                        self._release(months)
+                        _catch_up(queries)
+            self._release(last)
+            _run_to_end(jobs, run)
+
+    def _waiting(self, copy: str) -> list[str]:
+        return files.partition_values(self._spark, f"{copy}/waiting", "month")
 
     def _batches(self) -> list[list[str]]:
-        months = sorted({month for folder in self._inputs for month in self._waiting(folder)})
+        months = sorted({month for copy in self._copies for month in self._waiting(copy)})
         step = self._months_per_batch
         return [months[first : first + step] for first in range(0, len(months), step)] or [[]]
 
     def _release(self, months: Sequence[str]) -> None:
-        for folder in self._inputs:
-            for month in set(months).intersection(self._waiting(folder)):
-                waiting = f"{folder}/waiting/month={month}"
-                files.rename(self._spark, waiting, f"{folder}/arrived/month-{month}")
-
-
-def _run_together(jobs: Sequence[StartJob], run: StreamRun) -> list[StreamingQuery]:
-    """Run the jobs to their end. If one fails, the others are stopped."""
+        """Let some months arrive with one rename per table, so that no job sees half of them."""
+        for copy in self._copies:
+            files.make_folder(self._spark, f"{copy}/next")
+            for month in set(months).intersection(self._waiting(copy)):
+                files.rename(
+                    self._spark, f"{copy}/waiting/month={month}", f"{copy}/next/of-{month}"
+                )
+            files.rename(
+                self._spark, f"{copy}/next", f"{copy}/arrived/from-{min(months, default='')}"
+            )
+
+
+@contextmanager
+def _started(jobs: Sequence[StartJob], run: StreamRun) -> Iterator[list[StreamingQuery]]:
+    """The jobs' queries, which are all stopped when the block ends, even if one has failed."""
     queries = []
     try:
         for start in jobs:
             queries.append(start(run))
-        for query in queries:
-            query.awaitTermination()
+        yield queries
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-    return queries
+
+
+def _run_to_end(jobs: Sequence[StartJob], run: StreamRun) -> None:
+    with _started(jobs, run) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        # The first answer may rest on a listing from before the newest files arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()

@@ -88,6 +88,15 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         return self._start(stream.sparkSession, writer)
 
+    def fixed_at_first_start(
+        self, spark: SparkSession, name: str, choose: Callable[[], str]
+    ) -> str:
+        """A choice that is made once and then kept with the checkpoint."""
+        note = f"{self.checkpoint}/{name}"
+        if not files.exists(spark, note):
+            files.write_note(spark, note, choose())
+        return files.read_note(spark, note)
+
     def has_state(self, spark: SparkSession) -> bool:
         """Whether the job has run a stateful batch yet."""
         return files.exists(spark, f"{self.checkpoint}/state")

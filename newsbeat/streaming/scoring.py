@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
-from typing import NamedTuple
+import json
+import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsbeat import files
-from newsbeat.functions.times import whole_seconds
-from newsbeat.jobs.documents import DocumentSink, as_documents
-from newsbeat.operators.articles import VERSION_KEY, VERSION_ORDER, scorable
-from newsbeat.operators.parsing import message_articles
-from newsbeat.operators.relevance import count_copies, keep_relevant, merge_copies, score_rows
-from newsbeat.schemas import INT, LONG, STRING, TIMESTAMP, record
+from newsbeat.functions.times import DAY, whole_seconds
+from newsbeat.jobs.documents import DocumentSink, as_documents, scored_alone
+from newsbeat.operators.articles import VERSION_ORDER, scorable
+from newsbeat.operators.parsing import message_articles, parse_messages
+from newsbeat.operators.relevance import count_copies, merge_copies
+from newsbeat.schemas import INT, LONG, SCORED_ARTICLE, STRING, TIMESTAMP, record
 from newsbeat.sources.folders import AppendTable
 from newsbeat.streaming.runs import Batch, StreamRun
 from newsbeat.topic import DEFAULT_TOPIC, Topic
 
+_log = logging.getLogger(__name__)
+
 WATERMARK_DELAY_SECONDS = 60
 
+# Spark's watermark cannot lie before 1970, so it is given event times 2,000 years later.
+_CLOCK_SHIFT_SECONDS = 730_485 * DAY
+
 DROPPED_MESSAGE = record(
     partition_no=INT,
     msg_offset=LONG,
@@ -31,45 +36,22 @@ DROPPED_MESSAGE = record(
     watermark=TIMESTAMP,
     reason=STRING,
 )
+BATCH_REPORT = record(batch_no=LONG, watermark=TIMESTAMP, articles=LONG, undated=LONG, late=LONG)
 
 # By default Spark judges late rows by the watermark of one batch earlier, for the sake of chained
 # stateful steps. With a single step, a row can be judged by all batches before its own.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-class BatchReport(NamedTuple):
-    """A batch's watermark and its scorable articles, from Spark's own progress metrics.
-
-    Equal `late` copies count once, and work that had to be repeated may count twice.
-    """
-
-    batch_no: int
-    watermark: datetime | None
-    articles: int
-    undated: int
-    late: int
-
-
-BATCH_REPORT = record(batch_no=LONG, watermark=TIMESTAMP, articles=LONG, undated=LONG, late=LONG)
-
-
-def timed_articles(messages: DataFrame) -> DataFrame:
-    """The messages' scorable articles, with `pub_date` in whole seconds as event `timestamp`."""
-    return scorable(message_articles(messages)).withColumn("timestamp", whole_seconds("pub_date"))
-
-
 def finished_copies(messages: DataFrame, delay: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Count each version's copies across batches, and emit them once the watermark reaches it.
 
     All keyword lists of a version share its time and so come out in the same batch.
     """
-    articles = timed_articles(messages).observe(
-        "articles", F.expr("count(*) AS articles"), F.expr("count_if(pub_date IS NULL) AS undated")
-    )
-    # Spark's first watermark is the epoch, which would make older articles late from the start.
-    after_epoch = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
-    dated = articles.where("timestamp IS NOT NULL").withColumn("timestamp", after_epoch)
-    return count_copies(dated.withWatermark("timestamp", f"{delay} seconds"), within=["timestamp"])
+    clock = F.timestamp_seconds(F.unix_seconds("pub_date") + _CLOCK_SHIFT_SECONDS)
+    dated = scorable(message_articles(messages)).where("pub_date IS NOT NULL")
+    timed = dated.withColumn("clock", clock).withWatermark("clock", f"{delay} seconds")
+    return count_copies(timed, within=["clock"]).drop("clock")
 
 
 def start_relevance_stream(
@@ -82,14 +64,13 @@ def start_relevance_stream(
     """Merge the copies of each article version, then score it into the store.
 
     A version is written once a message `delay` seconds newer has arrived. Articles older than
-    that, or undated, are dropped; see `batch_reports` and `start_late_audit`.
+    that, or undated, are dropped and logged; see also `batch_reports` and `start_late_audit`.
     """
 
-    def deliver(batch: Batch) -> bool:
-        return store.upsert(as_documents(merge_copies(batch.rows, topic), "log"), batch.write_id)
+    def write(copies: DataFrame, write_id: str) -> bool:
+        return store.upsert(as_documents(merge_copies(copies, topic), "log"), write_id)
 
-    copies = finished_copies(messages, delay)
-    return run.with_settings(_ONE_WATERMARK).for_each_batch(copies, deliver)
+    return _start_merging(messages, write, run, delay)
 
 
 def start_version_log(
@@ -101,29 +82,88 @@ def start_version_log(
 ) -> StreamingQuery:
     """Like `start_relevance_stream`, but append every finished version, with or without `_id`."""
 
+    def write(copies: DataFrame, write_id: str) -> bool:
+        return table.append(merge_copies(copies, topic), write_id)
+
+    return _start_merging(messages, write, run, delay)
+
+
+def _start_merging(
+    messages: DataFrame, write: Callable[[DataFrame, str], bool], run: StreamRun, delay: int
+) -> StreamingQuery:
+    """Hand each batch's `finished_copies` to `write`, and report what the batch dropped.
+
+    Spark counts late rows only after it has merged equal ones. So the bare dates of all messages
+    travel around the aggregate, in the same batches, to be counted.
+    """
+
     def deliver(batch: Batch) -> bool:
-        return table.append(merge_copies(batch.rows, topic), batch.write_id)
-
-    copies = finished_copies(messages, delay)
-    return run.with_settings(_ONE_WATERMARK).for_each_batch(copies, deliver)
-
-
-def batch_reports(runs: Iterable[StreamingQuery]) -> list[BatchReport]:
-    """What became of the articles in the runs' recent batches."""
-    reports = []
-    for progress in (progress for run in runs for progress in run.recentProgress):
-        if progress.numInputRows:
-            seen = progress.observedMetrics["articles"]
-            watermark = datetime.fromisoformat(progress.eventTime["watermark"])
-            report = BatchReport(
-                batch_no=progress.batchId,
-                watermark=watermark if watermark.timestamp() > 0 else None,
-                articles=seen["articles"],
-                undated=seen["undated"],
-                late=progress.stateOperators[0].numRowsDroppedByWatermark,
-            )
-            reports.append(report)
-    return reports
+        rows = batch.rows.persist()
+        try:
+            write(rows.where("copies IS NOT NULL"), batch.write_id)
+            _BatchAudit(batch, run, delay).report(rows.where("copies IS NULL"))
+        finally:
+            rows.unpersist()
+        return True
+
+    arrivals = _arrivals(messages).select("is_scorable", "pub_date")
+    both = finished_copies(messages, delay).unionByName(arrivals, allowMissingColumns=True)
+    return run.with_settings(_ONE_WATERMARK).for_each_batch(both, deliver)
+
+
+def _arrivals(messages: DataFrame, *fields: str) -> DataFrame:
+    parsed = parse_messages(messages, [*fields, "keywords", "pub_date"])
+    return parsed.withColumn("is_scorable", F.size("keywords") > 0)
+
+
+class _BatchAudit:
+    """The watermark's rule for one batch, and a lasting report of it beside the checkpoint.
+
+    A report also holds the newest event time so far, from which the next batch gets its watermark.
+    """
+
+    def __init__(self, batch: Batch, run: StreamRun, delay: int):
+        self._spark = batch.rows.sparkSession
+        self._number = batch.number
+        self._path = f"{_reports(run)}/{batch.number}.json"
+        earlier = files.read_note(self._spark, f"{_reports(run)}/{batch.number - 1}.json")
+        self._newest = F.lit(earlier and json.loads(earlier)["newest"]).cast("long")
+        self.watermark = F.timestamp_seconds(self._newest - delay)
+
+    def reason(self) -> Column:
+        """Why an arrival is dropped: `undated`, `late` or null."""
+        is_late = whole_seconds("pub_date") <= self.watermark
+        why = F.when(F.isnull("pub_date"), "undated").when(is_late, "late")
+        return F.when(F.col("is_scorable"), why)
+
+    def report(self, arrivals: DataFrame) -> None:
+        if files.exists(self._spark, self._path):
+            return
+        report = arrivals.agg(
+            F.lit(self._number).alias("batch_no"),
+            F.unix_seconds(self.watermark).alias("watermark"),
+            F.count("*").alias("messages"),
+            F.count_if("is_scorable").alias("articles"),
+            *(F.count_if(self.reason() == name).alias(name) for name in ("undated", "late")),
+            F.greatest(F.max(F.unix_seconds("pub_date")), self._newest).alias("newest"),
+        ).first()
+        files.write_note(self._spark, self._path, json.dumps(report.asDict()))
+        if report.late or report.undated:
+            counts = self._number, report.late, report.undated
+            _log.warning("batch %d dropped %d late and %d undated articles", *counts)
+
+
+def batch_reports(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Each batch with messages that a job has ever run: its `watermark`, and its messages that are
+    scorable `articles`, of which so many were dropped as `undated` or `late`.
+    """
+    files.make_folder(spark, _reports(run))
+    reports = spark.read.schema(record(BATCH_REPORT, messages=LONG)).json(_reports(run))
+    return reports.where("messages > 0").drop("messages")
+
+
+def _reports(run: StreamRun) -> str:
+    return f"{run.checkpoint}/reports"
 
 
 def start_document_sink(
@@ -133,19 +173,13 @@ def start_document_sink(
 
     Of an article's messages in one batch, the greatest version is written.
     """
-    scored = keep_relevant(score_rows(message_articles(messages), topic), topic.threshold).select(
-        *VERSION_KEY,
-        whole_seconds("pub_date").alias("timestamp"),
-        F.array_compact("keyword_values").alias("keywords"),
-        "relativity",
-        "appended_at",
-    )
+    scored = scored_alone(message_articles(messages), topic)
 
     def deliver(batch: Batch) -> bool:
         documents = as_documents(batch.rows, "log", [*VERSION_ORDER, "relativity"])
         return store.upsert(documents, batch.write_id)
 
-    return run.for_each_batch(scored, deliver)
+    return run.for_each_batch(scored.select(*SCORED_ARTICLE.names, "appended_at"), deliver)
 
 
 def start_late_audit(
@@ -153,34 +187,18 @@ def start_late_audit(
 ) -> StreamingQuery:
     """Write each message that the watermark drops to a side table, as `late` or `undated`.
 
-    Spark has no side output for late rows, so this job applies the same rule itself. After each
-    batch it notes the newest event time so far beside its checkpoint.
+    Spark has no side output for late rows, so this job applies the same rule itself.
     """
-    spark = messages.sparkSession
-
-    def note(batch_number: int) -> str:
-        return f"{run.checkpoint}/newest-event/{batch_number}"
 
     def deliver(batch: Batch) -> bool:
-        noted = files.read_note(spark, note(batch.number - 1))
-        newest = F.lit(noted).try_cast("long")
-        watermark = F.timestamp_seconds(newest - delay)
-        reason = F.when(F.isnull("timestamp"), "undated").when(
-            F.col("timestamp") <= watermark, "late"
-        )
-        rows = batch.rows.persist()
+        audit, rows = _BatchAudit(batch, run, delay), batch.rows.persist()
         try:
-            judged = rows.withColumns({"watermark": watermark, "reason": reason})
+            judged = rows.withColumns({"watermark": audit.watermark, "reason": audit.reason()})
             table.append(judged.where("reason IS NOT NULL"), batch.write_id)
-            if not files.exists(spark, note(batch.number)):
-                so_far = F.greatest(F.max(F.unix_seconds("timestamp")), newest)
-                seconds = rows.agg(so_far).first()[0]
-                files.write_note(spark, note(batch.number), "" if seconds is None else str(seconds))
+            audit.report(rows)
         finally:
             rows.unpersist()
         return True
 
-    events = timed_articles(messages).select(
-        "partition_no", "msg_offset", "_id", "pub_date", "timestamp"
-    )
-    return run.for_each_batch(events, deliver)
+    columns = ["partition_no", "msg_offset", "_id", "pub_date", "is_scorable"]
+    return run.for_each_batch(_arrivals(messages, "_id").select(*columns), deliver)

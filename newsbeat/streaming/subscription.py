@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsbeat import files
 from newsbeat.functions.wire import decode_payload
 from newsbeat.schemas import INT, LONG, STRING, record
 from newsbeat.streaming.runs import StreamRun
@@ -45,11 +44,10 @@ def subscribe(
     The position is fixed on the run's first start and saved with its checkpoint, so a restart
     does not skip what arrived in between.
     """
-    spark = messages.sparkSession
-    note = f"{run.checkpoint}/start-position"
-    if not files.exists(spark, note):
-        files.write_note(spark, note, json.dumps(skipped_offsets(log, start)))
-    offsets = F.from_json(F.lit(files.read_note(spark, note)), "map<string, bigint>")
+    position = run.fixed_at_first_start(
+        messages.sparkSession, "start-position", lambda: json.dumps(skipped_offsets(log, start))
+    )
+    offsets = F.from_json(F.lit(position), "map<string, bigint>")
     skipped = F.try_element_at(offsets, F.col("partition_no").cast("string"))
     return messages.where(skipped.isNull() | (F.col("msg_offset") > skipped))
 

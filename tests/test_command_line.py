@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import json
+from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -7,6 +10,8 @@ import pytest
 from newsbeat.__main__ import main
 from newsbeat.jobs.documents import DOCUMENT, document_store
 from newsbeat.plans.catalog import JOBS
+from newsbeat.schemas import MESSAGE, SCORED_ARTICLE, STRING, record
+from newsbeat.sources import connectors
 from newsbeat.sources.archive_service import ArchiveService
 from newsbeat.streaming.runs import StreamRun, read_output
 from tests.builders import Feed, article, at, body, message
@@ -64,3 +69,63 @@ def test_follow_scores_messages_into_the_store(spark, tmp_path, monkeypatch):
     main(["follow", "--servers", "broker.example:9092", "--kafka-topic", "t", "--folder", folder])
     stored = document_store(spark, f"{folder}/documents").read()
     assert values(stored, "_id", "relativity") == [("a", 0.2)]
+
+
+@pytest.fixture
+def service_options(tmp_path, monkeypatch):
+    """Arguments for a service that answers with one article per month, an hour apart."""
+    answers = {
+        f"{year}/{month}.json": body(
+            [article(f"{year}/{month}", pub_date=at(3600 * (12 * year + month)))]
+        )
+        for year in range(datetime.now(UTC).year - 1, datetime.now(UTC).year + 2)
+        for month in range(1, 13)
+    }
+    service = ArchiveService(lambda path, page, key, timeout: [(1, answers[path])])
+    monkeypatch.setattr("newsbeat.__main__.http_service", lambda url: service)
+    # A made-up secret, which serves as access key and as connection string.
+    (tmp_path / "secret").write_text("not-a-real-secret")
+    options = ["--service", "https://archive.example", "--key-file", str(tmp_path / "secret")]
+    return [*options, "--folder", str(tmp_path), "--start", f"{datetime.now(UTC).year - 1}-12"]
+
+
+def test_a_restart_of_ingest_scores_only_the_open_month(spark, tmp_path, service_options):
+    for _ in range(2):
+        main(["ingest", *service_options])
+    again = document_store(spark, str(tmp_path / "documents")).history().where("commit_no > 1")
+    assert values(again, "_id") == [(f"{datetime.now(UTC).year}/{datetime.now(UTC).month}",)]
+
+
+def test_articles_reach_a_collection_by_way_of_a_topic(
+    spark, tmp_path, monkeypatch, service_options
+):
+    def in_files(connect, name):
+        options = {"path": str(tmp_path / name)}
+        return lambda *arguments: replace(connect(*arguments), format="parquet", options=options)
+
+    for name in ("kafka_topic", "mongodb_collection"):
+        monkeypatch.setattr(f"newsbeat.__main__.{name}", in_files(getattr(connectors, name), name))
+    options = [*service_options, "--servers", "broker.example:9092", "--kafka-topic", "t"]
+    main(["publish", *options])
+    published = spark.read.parquet(str(tmp_path / "kafka_topic")).count()
+
+    messages = spark.readStream.schema(MESSAGE).parquet(str(tmp_path / "kafka_topic"))
+    monkeypatch.setattr("newsbeat.__main__.kafka_messages", lambda *arguments: messages)
+    options += ["--collection", "news.scored", "--uri-file", str(tmp_path / "secret")]
+    main(["relay", *options, "--no-archive", "--max-per-batch", "100"])
+    documents = spark.read.parquet(str(tmp_path / "mongodb_collection"))
+    assert documents.columns == SCORED_ARTICLE.names
+    assert documents.count() == published - 1 > 0
+
+
+def test_watch_copies_a_change_stream(spark, tmp_path, monkeypatch, service_options):
+    feed = Feed(spark, tmp_path, record(event=STRING))
+    feed.add([{"event": json.dumps({"_id": {"_data": "1"}, "operationType": "drop"})}])
+    monkeypatch.setattr("newsbeat.__main__.mongodb_changes", lambda *arguments: feed.stream)
+    monkeypatch.setattr("newsbeat.__main__.StreamRun", StreamRun.until_caught_up)
+    options = ["watch", "--folder", str(tmp_path), "--collection", "news.scored"]
+    with pytest.raises(SystemExit):
+        main(options)
+    main([*options, "--uri-file", str(tmp_path / "secret")])
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert values(changes, "change_id", "operation_type") == [(1, "drop")]

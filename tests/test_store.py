@@ -1,22 +1,23 @@
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from newsbeat import Topic
+from newsbeat import Topic, files
 from newsbeat.jobs import publishing
-from newsbeat.jobs.documents import synchronize
-from newsbeat.schemas import INT, MESSAGE, STRING, record
+from newsbeat.jobs.documents import repair_collection, synchronize
+from newsbeat.schemas import CHANGE_EVENT, INT, MESSAGE, SCORED_ARTICLE, STRING, record
 from newsbeat.sources import connectors
 from newsbeat.sources.folders import AppendTable, SnapshotTable
 from newsbeat.sources.store import KeyedStore
 from newsbeat.streaming.changes import start_store_feed
 from newsbeat.streaming.runs import StreamRun, read_output
 from newsbeat.workspace import literal_table
-from tests.builders import article, at, frame, message
+from tests.builders import article, at, change, frame, message
 from tests.comparison import values
 
 ROW = record(_id=STRING, n=INT)
@@ -29,7 +30,7 @@ def rows(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return KeyedStore(spark, str(tmp_path / "a store"), ROW)
+    return KeyedStore(spark, str(tmp_path / "a store"), ROW, fold_every=2)
 
 
 @pytest.fixture
@@ -51,17 +52,37 @@ def test_upserts_replace_whole_rows_and_record_their_kind(store, rows, either_jo
 
 
 @pytest.mark.parametrize("size", [3, 1500])
-def test_small_and_large_batches_find_their_keys_in_a_folded_store(spark, store, either_join, size):
+def test_small_and_large_batches_find_their_keys_in_a_folded_store(
+    spark, store, either_join, monkeypatch, size
+):
     def numbered(first, count):
         return spark.range(first, first + count).selectExpr("string(id) AS _id", "1 AS n")
 
-    store.upsert(numbered(0, 2000))
-    store.compact()
+    monkeypatch.setattr("newsbeat.sources.store.MOST_KEYS_IN_FILTER", 1000)
+    store.upsert(numbered(0, 1000))
+    store.upsert(numbered(1000, 1000))
     store.upsert(numbered(1998, size))
-    kinds = store.history().where("commit_no = 2").groupBy("op").count()
+    kinds = store.history().where("commit_no = 3").groupBy("op").count()
     assert values(kinds) == [("insert", size - 2), ("replace", 2)]
 
 
+def test_a_write_opens_few_folders_and_lists_none_however_long_the_history(
+    spark, rows, tmp_path, monkeypatch
+):
+    def reopened():
+        return KeyedStore(spark, str(tmp_path), ROW, fold_every=3)
+
+    monkeypatch.delattr(files, "partition_values")
+    opened = []
+    for number in range(28):
+        reopened().upsert(rows((str(number % 20), number)), f"write-{number}")
+        opened.append(len({path.rsplit("/", 1)[0] for path in reopened().changes().inputFiles()}))
+    assert (max(opened), opened[-2:]) == (6, [1, 2])
+    assert not any(reopened().upsert(rows(("x", 0)), f"write-{number}") for number in range(28))
+    assert sorted(n for _, n in values(reopened().read())) == list(range(8, 28))
+    assert reopened().history().where("op = 'insert'").count() == 20
+
+
 def test_replayed_and_empty_batches_change_nothing(store, rows):
     store.upsert(rows(("a", 1)), "first")
     store.upsert(rows(("a", 2)), "second")
@@ -148,8 +169,37 @@ def test_kafka_records_become_messages(spark, monkeypatch):
     assert (converted.schema, values(converted)) == (MESSAGE, values(messages))
 
 
+def test_a_collections_changes_become_json_events(spark, monkeypatch):
+    sent = ['{"_data": "82AB"}', "insert", '{"$date": 5}', '{"_id": "a"}', None]
+    layout = record(
+        **dict.fromkeys(["_id", "operationType", "wallTime", "documentKey", "fullDocument"], STRING)
+    )
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: literal_table(spark, [sent], layout))
+    events = connectors.mongodb_changes(spark, "mongodb://db.example", "news", "scored")
+    assert json.loads(events.first().event) == {
+        "_id": {"_data": "82AB"},
+        "operationType": "insert",
+        "wallTime": {"$date": 5},
+        "documentKey": {"_id": "a"},
+    }
+
+
 def test_a_kafka_topic_is_sent_only_the_value(spark, tmp_path):
     topic = connectors.kafka_topic("broker.example:9092", "articles")
     to_files = replace(topic, format="parquet", options={"path": str(tmp_path)})
     publishing.publish_articles(frame(spark, [article()]), to_files)
     assert spark.read.parquet(str(tmp_path)).dtypes == [("value", "binary")]
+
+
+def test_a_repair_sends_only_what_is_missing_or_stale(spark, tmp_path):
+    names = ["missing", "stale", "deleted", "newer"]
+    log = frame(spark, [message(n, article(_id, "war")) for n, _id in enumerate(names)], MESSAGE)
+    events = [change(1, "insert", "stale", at(-1)), change(2, "delete", "deleted", at(-1))]
+    events = frame(spark, [*events, change(3, "insert", "newer")], CHANGE_EVENT)
+    collection = KeyedStore(spark, str(tmp_path), SCORED_ARTICLE)
+    collection.upsert(frame(spark, [article("stale"), article("newer")]).select("_id"))
+    for _ in range(2):
+        sent = repair_collection(log, events, collection)
+        assert values(sent, "_id", "action") == [("missing", "insert"), ("stale", "replace")]
+        held = values(collection.read(), "_id", "relativity")
+        assert held == [("missing", 0.2), ("newer", None), ("stale", 0.2)]

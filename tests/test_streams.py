@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from newsbeat.functions.times import utc_month_name
 from newsbeat.jobs.documents import DOCUMENT, backfill, document_store, recover_dropped
 from newsbeat.jobs.publishing import message_log
 from newsbeat.months import MonthRange
-from newsbeat.schemas import ARCHIVE_RESPONSE, CHANGE_EVENT, LONG, MESSAGE, POLL_SNAPSHOT, WATCHLIST
+from newsbeat.operators.relevance import score_articles
+from newsbeat.schemas import (
+    ARCHIVE_RESPONSE,
+    ARTICLE,
+    CHANGE_EVENT,
+    LONG,
+    MESSAGE,
+    POLL_SNAPSHOT,
+    STRING,
+    WATCHLIST,
+    record,
+)
 from newsbeat.sources.folders import AppendTable
 from newsbeat.sources.tables import read_table
 from newsbeat.streaming import activity, alerts, changes, latency, live, scoring, subscription
 from newsbeat.streaming.dedup import start_redelivery_filter
+from newsbeat.streaming.first_stories import FirstStoryMonitor
 from newsbeat.streaming.ingest import start_ingest
-from newsbeat.streaming.replay import Replay
+from newsbeat.streaming.replay import Backlog, Replay
 from newsbeat.streaming.runs import StreamRun, read_output
+from newsbeat.workspace import session_settings
 from tests.builders import (
     DAY,
     HOUR,
@@ -84,18 +100,50 @@ TIMELINE = [
 
 def test_the_watermark_merges_copies_drops_late_rows_and_holds_the_tail(spark, feed, out):
     store = document_store(spark, out)
-    runs = feed.play(
-        lambda: scoring.start_relevance_stream(feed.stream, store, feed.run), *TIMELINE
-    )
+    feed.play(lambda: scoring.start_relevance_stream(feed.stream, store, feed.run), *TIMELINE)
     written = {"a": ["Tag"], "b": ["Tag"], "c": ["Tag", "Tag"], "g": ["Tag"]}
     assert values(store.history(), "_id", "keywords") == list(written.items())
-    assert [report[1:] for report in scoring.batch_reports(runs)] == [
+    assert [report[1:] for report in values(scoring.batch_reports(spark, feed.run))] == [
         (None, 4, 1, 0),
         (at(240), 4, 0, 2),
         (at(240), 2, 0, 0),
     ]
 
 
+def test_every_late_copy_is_reported_however_long_the_run(spark, tmp_path, out, caplog):
+    feed, store = Feed(spark, tmp_path), document_store(spark, out)
+    forgetful = {"spark.sql.streaming.numRecentProgressUpdates": "1"}
+    run = StreamRun(feed.run.checkpoint, settings=forgetful)
+    query = scoring.start_relevance_stream(feed.stream, store, run)
+    try:
+        for batch in [published(("a", 500)), published(*[("b", 0)] * 2), published(("c", 0))]:
+            feed.add(batch)
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [late for *_, late in values(scoring.batch_reports(spark, run))] == [0, 2, 1]
+    assert "dropped 2 late and 0 undated" in caplog.text
+
+
+def test_the_watermark_also_moves_before_1970(spark, tmp_path, out):
+    feed, store = Feed(spark, tmp_path), document_store(spark, out)
+    then = -78 * 365 * DAY
+    batches = [
+        published(("a", then), ("b", then + DAY)), published(("late", then), ("c", then + 2 * DAY))
+    ]
+    feed.play(lambda: scoring.start_relevance_stream(feed.stream, store, feed.run), *batches)
+    assert values(store.read(), "_id", "timestamp") == [("a", at(then)), ("b", at(then + DAY))]
+
+
+def test_the_batch_transform_also_scores_a_stream(spark, tmp_path, out):
+    feed = Feed(spark, tmp_path, ARTICLE)
+    scored = score_articles(feed.stream.withWatermark("pub_date", "1 minute"))
+    batches = [[article(text="war")], [article(text="war"), article("b", pub_date=at(61))]]
+    feed.play(lambda: feed.run.to_folder(scored, out), *batches)
+    assert values(spark.read.parquet(out), "keywords", "relativity") == [(["Tag", "Tag"], 0.2)]
+
+
 def test_nothing_is_late_in_the_first_batch_however_old(spark, tmp_path, out):
     feed, store = Feed(spark, tmp_path), document_store(spark, out)
     long_ago = -170 * 365 * DAY
@@ -339,3 +387,65 @@ def test_a_failed_replay_stops_its_other_jobs_and_leaves_the_table(spark, hostil
         )
     assert spark.streams.active == []
     assert read_table(spark, hostile_dir, "topic_messages").count() == 300
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_a_replay_gives_one_batch_per_month(spark, sample_dir, restarts):
+    replay, starts, months = Replay(spark, restarts=restarts), [], []
+    messages = replay.table(sample_dir, "topic_messages")
+
+    def note(batch):
+        months.append(values(batch.rows.select(utc_month_name("appended_at")).distinct()))
+
+    def start(run):
+        starts.append(run)
+        return run.for_each_batch(messages, note)
+
+    replay.play(start)
+    assert [len(batch) for batch in months] == [1] * 6
+    assert months == sorted(months)
+    assert len(starts) == (6 if restarts else 2)
+
+
+def test_a_backlog_is_read_in_place_in_batches_of_bounded_size(spark, tmp_path):
+    for offset in range(3):
+        log = frame(spark, [message(offset, b"{}")], MESSAGE).coalesce(1)
+        log.write.mode("append").parquet(str(tmp_path / "topic_messages.parquet"))
+    backlog, sizes = Backlog(spark), []
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        messages = backlog.table(str(tmp_path), "topic_messages")
+    backlog.play(lambda run: run.for_each_batch(messages, lambda b: sizes.append(b.rows.count())))
+    assert sizes == [1, 1, 1]
+    assert not list(Path(backlog.path("")).rglob("*.parquet"))
+
+
+def test_a_story_is_new_unless_a_name_was_in_the_news_within_two_days(spark, feed, out):
+    def named(_id, seconds, *names):
+        return arrived(seconds, _id=_id, keywords=names, kind="persons")
+
+    first = named("a", 0, "Ada") + named("b", 1, "Ada", "Bo") + arrived(2, _id="no names")
+    second = named("a", 3, "Cy") + named("c", 2 * DAY + 1, "Bo") + named(
+        "d", 2 * DAY + 2, "Ada", "Cy"
+    )
+    feed.play(lambda: FirstStoryMonitor(spark, out).start(feed.stream, feed.run), first, second)
+    monitor = FirstStoryMonitor(spark, out)
+    judged = values(monitor.judged.read(), "_id", "follows_id")
+    assert judged == [("a", None), ("b", "a"), ("c", "b"), ("d", None)]
+    assert values(monitor.alerts.read(), "_id") == [("a",), ("d",)]
+
+
+def test_raw_change_events_are_typed_and_kept_once(spark, new_feed, out):
+    def event(token, operation, time):
+        fields = {"_id": {"_data": token}, "operationType": operation, "wallTime": {"$date": time}}
+        return {"event": json.dumps(fields | {"documentKey": {"_id": "a"}, "fullDocument": {}})}
+
+    feed, table = new_feed(record(event=STRING)), AppendTable(spark, out, CHANGE_EVENT)
+    noon = int(at(0).timestamp() * 1000)
+    first = [event("7", "insert", noon), event("8", "delete", noon), {"event": "junk"}]
+    second = [first[0], event("820000000100000002AB", "insert", {"$numberLong": str(noon)})]
+    second.append(event("9", "insert", "2022-03-01T12:00:00Z"))
+    feed.play(
+        lambda: changes.start_change_ingest(feed.stream, table, feed.run, ["insert"]), first, second
+    )
+    typed = values(table.read().where("full_document IS NOT NULL"), "change_id", "changed_at")
+    assert typed == [(7, at(0)), (9, at(0)), (2**32 + 2, at(0))]

@@ -67,7 +67,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words or id are left out.
     """
-    return apply_mix(docs, stage(plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_SCALE)))
+    return apply_mix(
+        docs, stage(plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_SCALE))
+    )
 
 
 STAGES = [

@@ -77,7 +77,9 @@ def _join_by_shuffle(docs: DataFrame, items: DataFrame, window: int, passages: s
         return {"passages": found}
 
     items = stage(items.withColumn("number", F.monotonically_increasing_id()))
-    tested = stage(from_texts(items, item_prints, "span int, print long, key long", "item", "number"))
+    tested = stage(
+        from_texts(items, item_prints, "span int, print long, key long", "item", "number")
+    )
     spans = [row.span for row in tested.select("span").distinct().collect()]
     digest = F.unhex(F.md5(utf8("text")))
     texts = stage(docs.select(digest.alias("key"), "text").dropDuplicates(["key"]))
@@ -92,12 +94,16 @@ def _join_by_shuffle(docs: DataFrame, items: DataFrame, window: int, passages: s
         .groupBy("key", "part")
         .agg(F.collect_list(F.struct("item_id", "item")).alias("items"))
     )
-    extended = with_fields(candidates.join(texts, "key"), per_text(extend, passages, "text", "items"))
+    extended = with_fields(
+        candidates.join(texts, "key"), per_text(extend, passages, "text", "items")
+    )
     key = spare_name(docs, "_digest")
     found = extended.groupBy(F.col("key").alias(key)).agg(
         F.flatten(F.collect_list("passages")).alias("passages")
     )
-    counted = per_text(lambda texts: {"n_words": plain_words(texts).counts()}, "n_words long", "text")
+    counted = per_text(
+        lambda texts: {"n_words": plain_words(texts).counts()}, "n_words long", "text"
+    )
     return attach(with_fields(docs, counted).withColumn(key, digest), stage(found), key).drop(key)
 
 
@@ -110,7 +116,9 @@ def _search(texts: list[bytes], index: ItemIndex, item_ids: list) -> dict:
 
 
 def _print_table(by_span: dict, owners: np.ndarray, keys: pa.Array) -> dict:
-    parts = [[np.full(len(places), span), places, prints] for span, (places, prints) in by_span.items()]
+    parts = [
+        [np.full(len(places), span), places, prints] for span, (places, prints) in by_span.items()
+    ]
     spans, places, prints = np.concatenate([np.zeros((3, 0), np.int64), *parts], axis=1)
     return {"span": spans, "print": prints, "key": keys.take(owners[places])}
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.llm.batches import per_text, utf8
 from newsbeat.llm.frames import attach, spare_name, with_fields
-from newsbeat.llm.markup import Line, page_lines
+from newsbeat.llm.markup import ARTICLE, Line, page_lines
 from newsbeat.llm.ordering import numbered, with_neighbours
 from newsbeat.llm.urls import host_of, path_of
 from newsbeat.operators.distribution import lookup
@@ -43,7 +43,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outline = per_text(_outline, "content binary, keys array<long>, sizes array<int>", "html")
     outlines = stage(
         pages.where(host_of("url") != "")
-        .select(key, host_of("url").alias("host"), path_of("url").alias("path"), outline.alias("lines"))
+        .select(
+            key, host_of("url").alias("host"), path_of("url").alias("path"), outline.alias("lines")
+        )
         .select(key, "host", "path", "lines.*")
     )
     shared = _shared_lines(outlines)
@@ -54,13 +56,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     release(outlines, shared)
 
     # Spark's shuffle codec hardly shrinks prose, so pages are deflated for the one time they move.
-    deflated = per_text(lambda pages: {"html": [zlib.compress(page, 1) for page in pages]}, "html binary", "html")
-    joined = attach(with_fields(pages, deflated), deletions, key)
+    joined = attach(with_fields(pages, per_text(_deflate, "html binary", "html")), deletions, key)
     return with_fields(joined, per_text(_extract, "text string", "html", "text")).drop(key, "html")
 
 
 def _shared_lines(outlines: DataFrame) -> DataFrame:
-    """For each `host` and `content` that has some, the numbers of the lines `shared` with another."""
+    """By `host` and `content`, the numbers of the lines `shared` with a neighbour, if any."""
     distinct = (
         outlines.where("size(keys) > 0")
         .groupBy("host", "content", "keys", "sizes")
@@ -90,7 +91,7 @@ def _outline(pages: list[bytes]) -> dict:
 
 
 def _compare(paths: list[bytes], keys: pa.Array, sizes: pa.Array, neighbours: pa.Array) -> dict:
-    """Align each page with the neighbour whose path starts most like its own, unless it is a copy."""
+    """Align each page with the neighbour whose path is most like its own, unless that is a copy."""
     found = []
     rows = zip(paths, keys.to_pylist(), sizes.to_pylist(), neighbours.to_pylist(), strict=True)
     for path, own, lengths, others in rows:
@@ -105,6 +106,10 @@ def _compare(paths: list[bytes], keys: pa.Array, sizes: pa.Array, neighbours: pa
     return {"shared": found}
 
 
+def _deflate(pages: list[bytes]) -> dict:
+    return {"html": [zlib.compress(page, 1) for page in pages]}
+
+
 def _extract(pages: list[bytes], shared: pa.Array) -> dict:
     lines = (_content_lines(zlib.decompress(page)) for page in pages)
     numbers = (set(own or ()) for own in shared.to_pylist())
@@ -125,11 +130,11 @@ def main_text(lines: Sequence[Line], shared: Collection[int]) -> str:
     for at, line in scope.items():
         if at not in shared and not line.is_link:
             differing[line.slot] += len(line.text)
-    own_slots = set(differing) if centrality == 2 else {slot for slot, _ in differing.most_common(1)}
-    is_flat = centrality < 2 and all(line.slot in own_slots for line in scope.values())
+    own_slots = {slot for slot, _ in differing.most_common(None if centrality == ARTICLE else 1)}
+    is_flat = centrality < ARTICLE and all(line.slot in own_slots for line in scope.values())
 
     def stays(at: int, line: Line) -> bool:
-        if centrality == 2 and line.is_paragraph or line.slot in own_slots and not is_flat:
+        if centrality == ARTICLE and line.is_paragraph or line.slot in own_slots and not is_flat:
             return True
         return not line.is_link and (at not in shared or not differing)
 

@@ -58,7 +58,9 @@ class Network(NamedTuple):
             by_input[:, :, time], by_state[:, :, time] = [*gates, new], [*gates, new * reset]
             carried = carried * (1 - update) + (by_state[:, :, time] @ self.recurrent.mT).sum(0)
 
-        cells = (_both_ways(windows).transpose(1, 0, 2)[..., None] * units + np.arange(units)).ravel()
+        cells = (
+            _both_ways(windows).transpose(1, 0, 2)[..., None] * units + np.arange(units)
+        ).ravel()
         inputs = [np.bincount(cells, gate.ravel(), self.inputs[0].size) for gate in by_input]
         return Network(
             np.reshape(inputs, self.inputs.shape),

@@ -99,7 +99,8 @@ def _errors_of_kind(node: Column, written: Column, kind: Column) -> Column:
     kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
     types = F.coalesce(_rule(node, "type", "array<string>"), F.array(_rule(node, "type", "string")))
     choices = F.transform(
-        _rule(node, "enum", "array<variant>"), lambda choice: F.coalesce(F.to_json(choice), F.lit("null"))
+        _rule(node, "enum", "array<variant>"),
+        lambda choice: F.coalesce(F.to_json(choice), F.lit("null")),
     )
     broken = {
         "type": ~F.arrays_overlap(types, kinds),

@@ -109,7 +109,9 @@ def _maximal_runs(copies: DataFrame) -> DataFrame:
 def _without(text: Column, runs: Column) -> Column:
     def between_runs(lines: Column) -> Column:
         starts, stops = F.array_prepend(runs.stop, 0), F.array_append(runs.start, F.size(lines))
-        parts = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        parts = F.zip_with(
+            starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start)
+        )
         return F.array_join(F.flatten(parts), "\n")
 
     return bind(F.split(text, "\n"), between_runs)

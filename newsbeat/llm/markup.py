@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+# How central an element is: in an article, elsewhere in the main part of the page, or neither.
+OUTSIDE, MAIN, ARTICLE = range(3)
+
 # Elements by how they affect lines.
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption".split())
 _TEXT_BLOCKS = _PARAGRAPHS | set("ul ol dl blockquote figure".split())
@@ -30,7 +33,8 @@ _FURNITURE = frozenset("nav aside footer form menu dialog".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related share sidebar social sponsor sponsored subscribe""".split()
+    notice pagination popup promo related share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 
 _TOKEN = re.compile(
@@ -52,8 +56,7 @@ class Element:
     name: str = ""
     unseen: bool = False
     furniture: bool = False
-    # 2 inside an article, 1 elsewhere inside the page's main part, else 0.
-    centrality: int = 0
+    centrality: int = OUTSIDE
     # The nearest enclosing element that is not running text, which may be this one.
     box: Element | None = None
     block: Element | None = None
@@ -122,7 +125,9 @@ class _Parser:
         if tag in _BLOCKS and self.open["p"]:
             self._close("p")
         if siblings := _CLOSES.get(tag):
-            ends = (up.tag for up in reversed(self.stack) if up.tag in siblings or up.tag in _FENCES)
+            ends = (
+                up.tag for up in reversed(self.stack) if up.tag in siblings or up.tag in _FENCES
+            )
             if (nearest := next(ends, None)) in siblings:
                 self._close(nearest)
         if tag in _VOID or tag == "svg" and attributes.endswith("/"):
@@ -131,7 +136,8 @@ class _Parser:
         parent = self.stack[-1]
         element = Element(tag, parent, "", parent.unseen or tag in _UNSEEN, tag in _FURNITURE)
         words = self._describe(element, attributes) if attributes else ()
-        own = 2 if tag == "article" else 1 if tag == "main" or "role=main" in words else 0
+        is_main = tag == "main" or "role=main" in words
+        own = ARTICLE if tag == "article" else MAIN if is_main else OUTSIDE
         element.centrality = max(parent.centrality, own)
         element.furniture |= (tag == "header" or "header" in words) and not parent.centrality
         element.block = element if tag in _BLOCKS else parent.block
@@ -139,7 +145,7 @@ class _Parser:
         self.stack.append(element)
         self.elements.append(element)
         self.open[tag] += 1
-        if own == 1 or tag == "body" or tag == "h1" and parent.centrality == 2:
+        if is_main or tag == "body" or tag == "h1" and parent.centrality == ARTICLE:
             # Whatever holds the main part of the page is a wrapper, however it is named.
             for wrapper in self.stack:
                 wrapper.furniture = wrapper.tag in ("aside", "nav", "footer")

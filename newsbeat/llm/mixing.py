@@ -75,7 +75,9 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as `plan` says, with its `copy` numbered from 1."""
-    planned = attach(one_row_per_id(docs), plan.where("copies > 0").selectExpr("doc_id", "copies copy"))
+    planned = attach(
+        one_row_per_id(docs), plan.where("copies > 0").selectExpr("doc_id", "copies copy")
+    )
     return planned.where("copy > 0").withColumn("copy", F.expr("explode(sequence(1, copy))"))
 
 

@@ -71,4 +71,5 @@ def carry_forward(rows: DataFrame, group: str, column: str, places: int) -> Data
     )
     block = Window.partitionBy(group, "_block").orderBy("place")
     filled = F.coalesce(F.last(column, ignorenulls=True).over(block), "_last")
-    return rows.join(inherited, [group, "_block"]).withColumn(column, filled).drop("_block", "_last")
+    joined = rows.join(inherited, [group, "_block"])
+    return joined.withColumn(column, filled).drop("_block", "_last")

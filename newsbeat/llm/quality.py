@@ -91,8 +91,8 @@ def assess_quality(
     A null text counts as empty and fails. A document whose `lang` has no reference is held to the
     base rules only. Without any reference, all are, and the distances are null.
     """
-    fields = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-        base_failed boolean, kept boolean,
+    fields = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
+        n_repeat_words long, base_failed boolean, kept boolean,
         closest_lang string, class_distance double, word_distance double"""
     judge = partial(_judge, references=dict(references), limits=limits or Limits())
     return with_fields(docs, per_text(judge, fields, "text", "lang"))
@@ -132,9 +132,10 @@ def _candidate_words(
 
     counted = from_texts(docs, excess, "lang string, word binary, n long", "text", _language())
     counts = stage(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    totals = counts.where(f"word IS NULL AND n >= {max(min_words, 1)}").selectExpr("lang", "n total")
+    totals = counts.where(f"word IS NULL AND n >= {max(min_words, 1)}")
+    largest = totals.orderBy(F.desc("n"), "lang").limit(most_languages)
     rows = (
-        counts.join(F.broadcast(totals.orderBy(F.desc("total"), "lang").limit(most_languages)), "lang")
+        counts.join(F.broadcast(largest.selectExpr("lang", "n AS total")), "lang")
         .where(F.col("n") >= F.floor(toll * F.col("total")))
         .groupBy("lang")
         .agg(F.collect_list("word"))
@@ -191,7 +192,9 @@ def _judge(
     typical = (by_class**2 <= limits.max_class_distance**2 + (shares.shape[1] - 1) * noise) & (
         by_word**2 <= limits.max_word_distance**2 + (word_bins - 1) * noise
     )
-    exempt = np.array([name is not None and name not in references for name in languages.to_pylist()])
+    exempt = np.array(
+        [name is not None and name not in references for name in languages.to_pylist()]
+    )
     return result | {
         "kept": ~failed & (typical | exempt),
         "closest_lang": [names[number] for number in closest],
@@ -204,10 +207,10 @@ def _word_distances(texts: list[bytes], models: tuple[Reference, ...]) -> np.nda
     """For each reference and text, the distance between their histograms of its common words."""
     words = plain_words(texts)
     owners, coded = words.owners(), words.values.dictionary_encode()
-    distances = []
+    codes, distances = coded.indices.to_numpy(), []
     for model in models:
         width = len(model.word_counts)
-        cells = owners * width + _numbers_in(coded.dictionary, model.words)[coded.indices.to_numpy()]
+        cells = owners * width + _numbers_in(coded.dictionary, model.words)[codes]
         histograms = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
         distances.append(jensen_shannon(histograms, model.word_counts))
     return np.array(distances)

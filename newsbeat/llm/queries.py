@@ -1,4 +1,4 @@
-"""Ready-made runs of the operators over the tables in a folder, each giving one row per input row."""
+"""Ready-made runs of the operators over the tables in a folder."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep one of each group."""
+    """Group the documents that share 80% of their four-word shingles, and keep one of each."""
     return near_duplicate_groups(read_corpus(spark, folder, "documents"), shingle_words=4)
 
 

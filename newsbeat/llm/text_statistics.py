@@ -55,8 +55,8 @@ def class_histograms(texts: list[bytes]) -> np.ndarray:
     for code in np.flatnonzero(classes).tolist():
         classes[code] = CHARACTER_CLASSES.index(_class_of(chr(code)))
     width = len(CHARACTER_CLASSES)
-    cells = np.repeat(np.arange(len(texts)) * width, [len(text) for text in decoded]) + classes[codes]
-    return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
+    rows = np.repeat(np.arange(len(texts)) * width, [len(text) for text in decoded])
+    return np.bincount(rows + classes[codes], minlength=len(texts) * width).reshape(-1, width)
 
 
 def _class_of(character: str) -> str:
@@ -75,7 +75,9 @@ def _class_of(character: str) -> str:
 
 def jensen_shannon(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """The distance, from 0 to 1, between each row and the reference; 1 for a row of zeros."""
-    sides = [side / np.maximum(side.sum(-1, keepdims=True), 1e-300) for side in (histograms, reference)]
+    sides = [
+        side / np.maximum(side.sum(-1, keepdims=True), 1e-300) for side in (histograms, reference)
+    ]
     divergence = _entropy(sum(sides) / 2) - sum(map(_entropy, sides)) / 2
     return np.where(histograms.any(axis=-1), np.sqrt(divergence.clip(0, 1)), 1.0)
 

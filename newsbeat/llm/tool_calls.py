@@ -56,21 +56,20 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
     results = messages.where("role = 'tool'").select("chat", "id", "turn", "text").distinct()
     links = _links(calls, results)
-    needs = stage(
-        lookup(calls.selectExpr("chat", "number", "explode(depends_on) id"), links, _IDENTIFIER, "left")
-        .selectExpr("number", "owner AS need")
-        .distinct()
-    )
+    named = calls.selectExpr("chat", "number", "explode(depends_on) AS id")
+    resolved = lookup(named, links, _IDENTIFIER, "left")
+    needs = stage(resolved.selectExpr("number", "owner AS need").distinct())
     calls = _in_topological_order(calls, needs)
-    steps = (
+    steps = stage(
         _message_steps(messages)
         .unionByName(_call_steps(calls, links, tools))
         .unionByName(_result_steps(results, links, calls))
     )
-    steps = stage(steps)
     ordered = numbered(steps, ["chat", "order", "kind", "turn", "errors", "json"])
     release(messages, links, needs, calls, steps)
-    starts = stage(ordered.groupBy("chat").agg(F.min("place").alias("start"), F.count("*").alias("n")))
+    starts = stage(
+        ordered.groupBy("chat").agg(F.min("place").alias("start"), F.count("*").alias("n"))
+    )
     return lookup(ordered, starts, ["chat"], rows_per_key="n").selectExpr(
         "chat.conv_id",
         "place - start AS position",
@@ -114,8 +113,9 @@ def _in_topological_order(calls: DataFrame, needs: DataFrame) -> DataFrame:
         )
         latest = F.max(F.struct("due", "passed_on", "path")).alias("latest")
         known = dues.withColumn("passed_on", F.lit(True)).union(offers)
-        earlier, dues = dues, stage(known.groupBy("number").agg(latest).select("number", "latest.*"))
-        release(earlier)
+        raised = stage(known.groupBy("number").agg(latest).select("number", "latest.*"))
+        release(dues)
+        dues = raised
 
     unknown = needs.where("need IS NULL").selectExpr("number", "true AS needs_unknown")
     due = F.expr(f"if(due.cyclic, {own}, due)")
@@ -148,9 +148,13 @@ def _message_steps(messages: DataFrame) -> DataFrame:
 
 
 def _call_steps(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema"))
+    schemas = tools.groupBy("name").agg(
+        F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema")
+    )
     linked = lookup(lookup(calls, links, _IDENTIFIER, "left"), stage(schemas), ["name"], "left")
-    parsed = with_costly_column(linked, "value", canonical_value(F.coalesce("arguments", F.lit("{}"))))
+    parsed = with_costly_column(
+        linked, "value", canonical_value(F.coalesce("arguments", F.lit("{}")))
+    )
     errors = _flags(
         cycle="cyclic",
         duplicate_id="owner != number",
@@ -172,9 +176,9 @@ def _call_steps(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFra
 
 def _result_steps(results: DataFrame, links: DataFrame, calls: DataFrame) -> DataFrame:
     owners = stage(links.join(calls.selectExpr("number AS owner", "name", "order"), "owner"))
-    in_place = _order(F.col("turn"))
+    linked = lookup(results, owners, _IDENTIFIER, "left")
     return _steps(
-        lookup(results, owners, _IDENTIFIER, "left").withColumn("order", F.coalesce("order", in_place)),
+        linked.withColumn("order", F.coalesce("order", _order(F.col("turn")))),
         "result",
         _flags(duplicate_result="answer != struct(turn, text)", no_call="owner IS NULL"),
         F.expr("struct(text AS content, name, 'tool' AS role, id AS tool_call_id)"),

@@ -35,7 +35,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .groupBy(F.struct(pattern.alias("pattern"), "list_name").alias("listing"), "dated")
         .agg(
             F.max(
-                F.struct(strength, F.isnull("expires"), "expires", F.lower("action").alias("action"))
+                F.struct(
+                    strength, F.isnull("expires"), "expires", F.lower("action").alias("action")
+                )
             ).alias("entry")
         )
     )
@@ -78,7 +80,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         ["listing", "at_end", "at", "capture"],
     )
     active = carry_forward(timeline, "listing", "entry", timeline.count()).where(
-        "capture IS NOT NULL AND entry IS NOT NULL AND (entry.valid_to IS NULL OR at < entry.valid_to)"
+        """capture IS NOT NULL AND entry IS NOT NULL
+        AND (entry.valid_to IS NULL OR at < entry.valid_to)"""
     )
 
     rank = F.struct(
@@ -113,7 +116,8 @@ def _with_patterns(captures: DataFrame, listings: DataFrame) -> DataFrame:
     most_labels, most_segments = (depth or 0 for depth in listings.agg(*depths).first())
     domains = f"""transform(sequence(1, greatest(1, least(size(labels), {most_labels}))),
         n -> array_join(slice(labels, -n, n), '.'))"""
-    paths = f"transform(sequence(0, least(size(segments), {most_segments})), n -> slice(segments, 1, n))"
+    paths = f"""transform(sequence(0, least(size(segments), {most_segments})),
+        n -> slice(segments, 1, n))"""
     return (
         captures.where("capture.url IS NOT NULL")
         .withColumns({"labels": _labels("capture.url"), "segments": _segments("capture.url")})

@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
+)
 
 
 def host_of(url: Column | str) -> Column:

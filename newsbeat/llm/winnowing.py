@@ -65,7 +65,7 @@ class ItemIndex:
             self.by_span[span] = places[own][order], prints[own][order]
 
     def matches(self, words: Words) -> np.ndarray:
-        """Rows (text, item, start, stop): the maximal ranges of words that an item's spans cover."""
+        """Rows (text, item, start, stop): the maximal ranges of words that an item covers."""
         hashes, owners = words.hashes(), words.owners()
         # Ranges lie on one line, item after item and text after text, with a gap between texts.
         origins = words.bounds + np.arange(len(words.bounds))
@@ -81,7 +81,9 @@ class ItemIndex:
                 here, there = places[chunk][which], item_places[first[chunk][which] + partner]
                 text, item = owners[here], self.owners[there]
                 behind = np.minimum(here - words.bounds[text], there - self.words.bounds[item])
-                ahead = np.minimum(words.bounds[text + 1] - here, self.words.bounds[item + 1] - there)
+                ahead = np.minimum(
+                    words.bounds[text + 1] - here, self.words.bounds[item + 1] - there
+                )
                 left = self._agreeing(words, here - 1, there - 1, -1, np.minimum(behind, span))
                 right = self._agreeing(words, here, there, 1, np.minimum(ahead, span))
                 at, found = item * origins[-1] + here + text, left + right >= span

@@ -89,7 +89,9 @@ def test_odd_items_and_long_texts(spark, either_size):
     rows = by_id(find_benchmark_passages(corpus(spark, texts), table(spark, items, ITEMS), 6))
     for number, hits in enumerate(brute_force(texts, items, 6)):
         row = rows[number]
-        assert {(item, at) for start, stop, item in row.passages for at in range(start, stop)} == hits
+        assert {
+            (item, at) for start, stop, item in row.passages for at in range(start, stop)
+        } == hits
         assert row.n_hit == len({word for _, word in hits})
         assert row.n_words == len(words_of(texts[number]))
 

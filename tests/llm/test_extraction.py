@@ -22,11 +22,15 @@ PAGES = "page_id long, url string, html string"
 def unmarked_page(section, *paragraphs):
     """A page whose markup does not tell the template from the article."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f"<div class=x1>All about {section}</div><div>{body}</div><div class=x2>{section} Inc</div>"
+    top, bottom = f"<div class=x1>All about {section}</div>", f"<div class=x2>{section} Inc</div>"
+    return f"{top}<div>{body}</div>{bottom}"
 
 
 def extracted(spark, pages):
-    rows = by_id(extract_main_text(table(spark, [(n, *page) for n, page in enumerate(pages)], PAGES)), "page_id")
+    rows = by_id(
+        extract_main_text(table(spark, [(n, *page) for n, page in enumerate(pages)], PAGES)),
+        "page_id",
+    )
     return [rows[number].text for number in range(len(pages))]
 
 

@@ -24,7 +24,9 @@ def speak(language, words, seed=0):
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(seed, speak(name, 30, seed), name) for seed in range(20) for name in SYLLABLES]
-    return table(spark, [*rows, rows[0], (None, "abc", "up"), (1, None, "x"), (2, "abc", None)], DOCS)
+    return table(
+        spark, [*rows, rows[0], (None, "abc", "up"), (1, None, "x"), (2, "abc", None)], DOCS
+    )
 
 
 @pytest.fixture(scope="module")

@@ -84,7 +84,9 @@ def test_odd_rows_and_columns(spark):
     docs = table(spark, [(1, "a\nb"), (1, "a\nb"), (2, "b\nc"), (None, "a"), (3, None), (4, "")])
     docs = with_clashes(docs, "removed_runs", "clean_text", "position")
     rows = by_id(remove_repeated_lines(docs, min_chars=2))
-    assert {key: (row.clean_text, row.n_lines, row.n_removed_lines) for key, row in rows.items()} == {
+    assert {
+        key: (row.clean_text, row.n_lines, row.n_removed_lines) for key, row in rows.items()
+    } == {
         1: ("a\nb", 2, 0),
         2: ("c", 2, 1),
         None: ("a", 1, 0),

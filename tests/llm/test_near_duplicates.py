@@ -69,7 +69,7 @@ def test_threshold_chains_short_and_long_texts(spark):
 
 def test_links_that_no_centre_has_are_found_in_tiles(spark, monkeypatch, either_join):
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 20_000)
-    text = prose(3, 80)
+    text = prose(3, 120)
     # Without their original, few of these are alike enough, but all share buckets.
     texts = [edited(text, seed, 2) for seed in range(120)]
     texts += [f"{text} {prose(seed + 10, 60)}" for seed in range(40)]

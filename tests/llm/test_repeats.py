@@ -14,13 +14,15 @@ from pyarrow.fs import LocalFileSystem
 from newsbeat.llm import bwt, repeats
 from newsbeat.llm.queries import repeated_substrings
 from newsbeat.llm.repeats import remove_repeats
-from tests.llm.corpora import by_id, corpus, prose, sample_rows, table, with_clashes
+from tests.llm.corpora import by_id, corpus, edited, prose, sample_rows, table, with_clashes
 
 
 def brute_force(texts, length):
     """For each text, its removed spans and the bytes that stay."""
     texts = [(text or "").encode() for text in texts]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(
+        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
+    )
     results = []
     for text in texts:
         removed = np.zeros(len(text), bool)
@@ -40,12 +42,16 @@ def assert_exact(spark, texts, length):
 
 
 @given(
-    st.lists(st.lists(st.sampled_from([0, 97, 255]), max_size=9).map(bytes), min_size=1, max_size=6),
+    st.lists(
+        st.lists(st.sampled_from([0, 97, 255]), max_size=9).map(bytes), min_size=1, max_size=6
+    ),
     st.sampled_from([2, 255, 300]),
     st.sampled_from([1, 2, 7, 1000]),
 )
 @settings(deadline=None)
-def test_suffixes_transform_and_prefixes_match_a_plain_sort(tmp_path_factory, strings, depth, block):
+def test_suffixes_transform_and_prefixes_match_a_plain_sort(
+    tmp_path_factory, strings, depth, block
+):
     folder = tmp_path_factory.mktemp("suffixes")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(bwt, "BLOCK_RECORDS", block)
@@ -68,7 +74,9 @@ def test_sample_matches_brute_force(spark, data_dir):
     docs = sample_rows(f"{data_dir}/sf0.001")
     rows = by_id(repeated_substrings(spark, f"{data_dir}/sf0.001"))
     assert len(rows) == len(docs)
-    for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 200), strict=True):
+    for doc, (spans, kept) in zip(
+        docs, brute_force([doc["text"] for doc in docs], 200), strict=True
+    ):
         size = len(doc["text"].encode())
         expected = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         assert rows[doc["doc_id"]][1:] == expected
@@ -78,7 +86,9 @@ def test_limits_overlaps_and_long_texts(spark):
     passage, other, long = prose(1, 60)[:200], prose(2, 60)[:199], prose(3, 30_000)
     halves = prose(4, 80)[:300]
     texts = [f"<{passage}>", f"[{passage}]", f"<{other}>", f"[{other}]", None, "", "x" * 200]
-    texts += ["y" * 201, "ab" * 101, "abc" * 67 + "a", "z" * 70_000, long + "|" + long[32_700:33_000]]
+    texts += [
+        "y" * 201, "ab" * 101, "abc" * 67 + "a", "z" * 70_000, long + "|" + long[32_700:33_000]
+    ]
     assert_exact(spark, [*texts, halves[:150], halves[150:], halves], 200)
 
 
@@ -108,3 +118,8 @@ def test_odd_rows_and_columns(spark):
     }
     assert (rows[1].n_bytes, rows[1].start, rows[1]["odd.name"]) == (6, "theirs", {"a": 1})
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_near_copies_that_differ_only_inside_an_anchor_stay_apart(spark):
+    text = prose(5, 150)
+    assert_exact(spark, [edited(text, seed, 1 + seed % 9) for seed in range(40)], 200)

@@ -40,7 +40,10 @@ def evaluate(spark, texts, expression):
 
 
 def test_equal_values_are_written_alike_and_broken_ones_not_at_all(spark):
-    alike = ['{"b": [1.0, "\\u00e9"], "a": {"z": null, "y": 1e2}}', '{"a":{"y":100,"z":null},"b":[1,"é"]}']
+    alike = [
+        '{"b": [1.0, "\\u00e9"], "a": {"z": null, "y": 1e2}}',
+        '{"a":{"y":100,"z":null},"b":[1,"é"]}',
+    ]
     broken = [None, "", "{", "{} x", "{},{}", '1},1] x', '{"a":1,"a":2}', "{'a':1}", "[1e400]"]
     written = evaluate(spark, alike + broken, lambda text: F.to_json(canonical_value(text)))
     assert written == [alike[1]] * 2 + [None] * len(broken)
@@ -54,7 +57,9 @@ def test_arguments_are_checked_at_every_depth(spark):
         '{"days": "3", "town": null}': ["$.city: required", "$.days: type", "$.town: not allowed"],
         '{"city": "😀", "days": 0.5}': ["$.city: minLength", "$.days: minimum", "$.days: type"],
         '{"city": null, "days": true}': ["$.city: type", "$.days: type"],
-        '{"city": "Oslo", "stops": [1, {"by": "1"}, {}]}': ["$.stops: maxItems", "$.stops[1].by: enum"],
+        '{"city": "Oslo", "stops": [1, {"by": "1"}, {}]}': [
+            "$.stops: maxItems", "$.stops[1].by: enum"
+        ],
     }
     schema = F.lit(json.dumps(SCHEMA))
     found = evaluate(spark, cases, lambda text: schema_errors(canonical_value(text), schema))
@@ -64,7 +69,14 @@ def test_arguments_are_checked_at_every_depth(spark):
 def test_a_call_waits_for_what_it_needs_and_is_followed_by_its_result(spark, native):
     messages = [
         (1, 0, "user", "Plan a trip", None, None),
-        (1, 1, "assistant", None, None, [call("b", "a"), call("a", arguments='{"days":2,"city":"Rome"}')]),
+        (
+            1,
+            1,
+            "assistant",
+            None,
+            None,
+            [call("b", "a"), call("a", arguments='{"days":2,"city":"Rome"}')],
+        ),
         (1, 2, "tool", "second", "b", None),
         (1, 3, "tool", "first", "a", None),
         (1, 4, "assistant", "Done", None, []),
@@ -74,7 +86,10 @@ def test_a_call_waits_for_what_it_needs_and_is_followed_by_its_result(spark, nat
     assert [row.call_id for row in rows] == [None, "a", "a", "b", "b", None]
     assert [json.loads(row.json) for row in rows[:3]] == [
         {"role": "user", "content": "Plan a trip"},
-        {"role": "assistant", "tool_call": {"id": "a", "name": "plan", "arguments": {"city": "Rome", "days": 2}}},
+        {
+            "role": "assistant",
+            "tool_call": {"id": "a", "name": "plan", "arguments": {"city": "Rome", "days": 2}},
+        },
         {"role": "tool", "content": "first", "name": "plan", "tool_call_id": "a"},
     ]
     for row in rows:
@@ -96,9 +111,15 @@ def test_a_large_conversation_is_ordered_like_a_plain_recursion(spark, many_task
 
 
 def test_faulty_and_odd_steps_stay_with_their_errors(spark):
-    calls = [call("a", "b"), call("b", "a"), call("c", "a"), call("d", "gone", None), call("d"), None]
-    calls += [call(None, name=None), call("e", arguments="{"), call("f", name="free", arguments=None)]
-    messages = [(None, 0, "assistant", None, None, calls), (None, None, None, "x" * 10**6, None, None)]
+    calls = [
+        call("a", "b"), call("b", "a"), call("c", "a"), call("d", "gone", None), call("d"), None
+    ]
+    calls += [
+        call(None, name=None), call("e", arguments="{"), call("f", name="free", arguments=None)
+    ]
+    messages = [
+        (None, 0, "assistant", None, None, calls), (None, None, None, "x" * 10**6, None, None)
+    ]
     messages += [(None, 1, "tool", "", call_id, None) for call_id in "abcde"]
     messages += [(None, 2, "tool", None, "e", None), (7, 1, "tool", "", "f", None)]
     rows = steps(spark, messages * 2).collect()

@@ -21,11 +21,13 @@ def judge(spark, entries, captures):
     entries = [(*entry[:3], day(entry[3]), day(entry[4])) for entry in entries]
     captures = [(number, url, day(at)) for number, (url, at) in enumerate(captures)]
     intervals = validity_intervals(table(spark, entries, ENTRIES))
-    return judge_captures(with_clashes(table(spark, captures, CAPTURES), "entry", "blocked"), intervals)
+    return judge_captures(
+        with_clashes(table(spark, captures, CAPTURES), "entry", "blocked"), intervals
+    )
 
 
 def replay(entries, address, at):
-    """Whether an address is blocked, and by how many entries it is covered, by replaying history."""
+    """Whether an address is blocked, and how many entries cover it, by replaying history."""
     state = {}
     for name, pattern, action, dated, expires in sorted(
         entries, key=lambda entry: (entry[3] or 0, ACTIONS.index(entry[2]), entry[4] or 99)
@@ -36,7 +38,9 @@ def replay(entries, address, at):
     active = []
     for (_, pattern), (action, expires) in state.items():
         domain, _, prefix = pattern.partition("/")
-        covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(prefix and f"{prefix}/")
+        covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(
+            prefix and f"{prefix}/"
+        )
         if covers and action != "remove" and at < expires:
             active.append((pattern.count("/"), domain.count("."), action == "block"))
     return max(active, default=[False])[-1], len(active)
@@ -56,7 +60,13 @@ def test_random_histories_match_a_replay_without_python(
         return draw.choice([None, *range(1, 12)])
 
     entries = [
-        (draw.choice(["one", None]), address(), draw.choice(ACTIONS), date(), draw.choice([None, date()]))
+        (
+            draw.choice(["one", None]),
+            address(),
+            draw.choice(ACTIONS),
+            date(),
+            draw.choice([None, date()]),
+        )
         for _ in range(150)
     ]
     captures = [(address(), date()) for _ in range(300)]
@@ -71,7 +81,9 @@ def test_entries_become_intervals(spark):
     entries = [("A.example.", "block", 1, None), ("a.example/", "remove", 3, None)]
     entries += [("a.example", "Allow", 5, 7), ("a.example", "block", 9, None)] * 2
     entries += [(None, "block", 1, None), ("a.example", None, 2, None), ("a.example", "?", 2, None)]
-    rows = [("list", pattern, action, day(start), day(end)) for pattern, action, start, end in entries]
+    rows = [
+        ("list", pattern, action, day(start), day(end)) for pattern, action, start, end in entries
+    ]
     days = [F.unix_seconds(name) / 86_400 - 19_722 for name in ("valid_from", "valid_to")]
     intervals = validity_intervals(table(spark, rows, ENTRIES)).select(*days, "pattern", "action")
     assert sorted(intervals.collect()) == [
@@ -84,8 +96,12 @@ def test_entries_become_intervals(spark):
 def test_odd_urls_and_empty_tables(spark):
     entries = [("list", "bad.example", "block", 2, None)]
     blocked = [" HTTP://me@BAD.example.:8080/?q", "bad.example", f"//x.bad.example{'/a' * 50_000}"]
-    passed = [None, "", ":::", "http://bad.example@good.example/", "http://good.example/bad.example"]
+    passed = [
+        None, "", ":::", "http://bad.example@good.example/", "http://good.example/bad.example"
+    ]
     judged = judge(spark, entries, [(url, 2) for url in blocked + passed]).orderBy("page_id")
     assert [row.blocked for row in judged.collect()] == [True] * 3 + [False] * 5
     assert judge(spark, entries, []).collect() == []
-    assert judge(spark, [], [("bad.example", 2)]).select("blocked", "entry").first() == (False, None)
+    assert judge(
+        spark, [], [("bad.example", 2)]
+    ).select("blocked", "entry").first() == (False, None)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from newsbeat.functions.binding import bind
 from newsbeat.schemas import ARTICLE, BOOLEAN, STRING, record
@@ -40,7 +40,7 @@ def encode_article() -> Column:
     return F.to_json(F.struct(*ARTICLE.names), WIRE_FORM)
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
+def parse_object(text: Column, schema: StructType | MapType) -> Column:
     """Parse text that must be exactly one well-formed JSON object; null if it is not.
 
     Gives a struct of `value`, the parsed object, and `mistyped`, which tells that some field did
@@ -49,15 +49,18 @@ def parse_object(text: Column, schema: StructType) -> Column:
     Clean text is parsed once. Spark raises the same flag for a mistyped field as for broken
     syntax, so flagged text is read a second time, untyped, to tell the two apart.
     """
+    is_map = isinstance(schema, MapType)
 
     def accept(parsed: Column) -> Column:
         value, end = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
         flagged = parsed["error"].isNotNull()
         sound = ~flagged | _parse_enclosed(text, STRING)["error"].isNull()
-        accepted = F.struct(value.dropFields(_SEAL).alias("value"), flagged.alias("mistyped"))
-        return F.when(end[_SEAL] & value.isNotNull() & sound, accepted)
+        declared = value if is_map else value.dropFields(_SEAL)
+        accepted = F.struct(declared.alias("value"), flagged.alias("mistyped"))
+        return F.when(end[_SEAL].isNotNull() & value.isNotNull() & sound, accepted)
 
-    return bind(_parse_enclosed(text, record(schema, **{_SEAL: BOOLEAN})), accept)
+    sealable = schema if is_map else record(schema, **{_SEAL: BOOLEAN})
+    return bind(_parse_enclosed(text, sealable), accept)
 
 
 def _parse_enclosed(text: Column, schema: DataType) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -73,7 +74,7 @@ def salted_join(
     hot = F.broadcast(hot.select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
     # The partition spreads even equal rows and, unlike a random salt, is the same on a retry.
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     salt = F.xxhash64(*hashable, F.spark_partition_id())
     sliced = rows.join(hot, on, "left").withColumn("_slice", F.pmod(salt, slices))
     repeated = table.join(hot, on, "left").withColumn(

@@ -89,8 +89,9 @@ def test_a_month_that_has_not_ended_is_fetched_again(spark, tmp_path):
     service = ArchiveService(lambda path, page, key, timeout: [(1, empty_month)])
     this_month = MonthRange.parse().last
     months = MonthRange(this_month - 1, this_month)
-    for usable in (2, 3):
-        assert archive.land_missing_months(spark, service, months, "", str(tmp_path)) == usable
+    for answers in ([1, 1], [1, 2]):
+        usable = archive.land_missing_months(spark, service, months, "", str(tmp_path))
+        assert sorted(usable.values()) == answers
 
 
 def test_a_poll_just_after_a_month_ends_asks_for_both_months(spark, tmp_path):

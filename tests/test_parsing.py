@@ -101,7 +101,8 @@ def test_every_list_element_keeps_its_json_value(spark):
 def test_recency_includes_the_boundary_and_the_future(spark):
     dates = [at(-1800), at(-1801), at(0), at(1), at(-0.5), "2022-03-01T12:00:00", None]
     polls = frame(spark, [poll(1, [{"pub_date": date} for date in dates])], POLL_SNAPSHOT)
-    assert [(row["verdict"], row["forwarded"]) for row in records(recency_verdicts(polls))] == [
+    verdicts = recency_verdicts(polls).orderBy("doc_index")
+    assert [(row["verdict"], row["forwarded"]) for row in records(verdicts)] == [
         ("recent", True),
         ("stale", False),
         ("recent", True),

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from newsbeat import files
 from newsbeat.workspace import session_settings
 
+_log = logging.getLogger(__name__)
+
 _PREFIX = "spark.sql.streaming."
 _PACKAGE = "org.apache.spark.sql.execution.streaming."
 
@@ -74,6 +78,18 @@ class StreamRun:
         writer = stream.writeStream.format("parquet").option("path", path)
         return self._start(stream.sparkSession, writer)
 
+    def to_folder_logging_drops(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """`to_folder`, with a warning for every batch in which a watermark drops anything."""
+        spark = stream.sparkSession
+        listener = _DropLog(spark)
+        writer = stream.writeStream.format("parquet").option("path", path).queryName(listener.name)
+        spark.streams.addListener(listener)
+        try:
+            return self._start(spark, writer)
+        except Exception:
+            spark.streams.removeListener(listener)
+            raise
+
     def for_each_batch(
         self, stream: DataFrame, deliver: Callable[[Batch], bool], mode: str = "append"
     ) -> StreamingQuery:
@@ -117,6 +133,31 @@ class StreamRun:
                 return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+class _DropLog(StreamingQueryListener):
+    """Follows the one run of the query called `name`. Rows that Spark has merged count once."""
+
+    def __init__(self, spark: SparkSession):
+        self.name = f"newsbeat_{uuid.uuid4().hex}"
+        self._streams = spark.streams
+        self._run_id = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+        if dropped and progress.name == self.name:
+            _log.warning(
+                "batch %d dropped %d rows that came out of order", progress.batchId, dropped
+            )
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self._streams.removeListener(self)
+
+
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The committed rows of a folder that `StreamRun.to_folder` writes."""
     return spark.read.schema(schema).parquet(path)

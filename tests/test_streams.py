@@ -449,3 +449,11 @@ def test_raw_change_events_are_typed_and_kept_once(spark, new_feed, out):
     )
     typed = values(table.read().where("full_document IS NOT NULL"), "change_id", "changed_at")
     assert typed == [(7, at(0)), (9, at(0)), (2**32 + 2, at(0))]
+
+
+def test_messages_that_come_out_of_order_are_logged(spark, tmp_path, out, caplog):
+    feed = Feed(spark, tmp_path)
+    batches = [arrived(9 * DAY), arrived(9 * DAY + 1), arrived(0)]
+    feed.play(lambda: activity.start_keyword_windows(feed.stream, out, feed.run), *batches)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert caplog.text.count("came out of order") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsbeat.operators.distribution import spread
+from newsbeat.operators.distribution import salted_join, spread
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,9 +44,10 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def attach(rows: DataFrame, results: DataFrame, on: str = "doc_id") -> DataFrame:
     """Add the columns of `results`, which has at most one row per key; null where it has none.
 
-    The narrow results are hashed, so that the wide rows are not sorted.
+    The narrow results are hashed, so that the wide rows are not sorted. Any key but `doc_id` may
+    repeat in `rows`, and is salted where it is hot.
     """
     added = [name for name in results.columns if name != on]
-    key = spare_name(rows, "_key")
-    keyed = results.withColumnRenamed(on, key).hint("shuffle_hash")
-    return rows.drop(*added).join(keyed, F.col(on) == F.col(key), "left").drop(key)
+    rows, results = rows.drop(*added), results.hint("shuffle_hash")
+    join = DataFrame.join if on == "doc_id" else salted_join
+    return join(rows, results, [on], "left").select(*(f"`{name}`" for name in rows.columns), *added)

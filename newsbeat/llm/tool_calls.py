@@ -65,7 +65,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .unionByName(_call_steps(calls, links, tools))
         .unionByName(_result_steps(results, links, calls))
     )
-    ordered = numbered(steps, ["chat", "order", "kind", "turn", "errors", "json"])
+    ordered = numbered(steps, ["chat", "order", "kind", "turn", "errors", F.md5("json")])
     release(messages, links, needs, calls, steps)
     starts = stage(
         ordered.groupBy("chat").agg(F.min("place").alias("start"), F.count("*").alias("n"))

@@ -8,12 +8,14 @@ so the corpus is dealt into many small collections of short strings, in a way th
    anchors. Consecutive windows with one anchor form a piece.
 2. A piece whose anchor occurs nowhere else has no match, and its text is not shipped.
 3. Equal pieces become one string with a count, so a passage in a third of all documents is sorted
-   once. The different pieces of an anchor go into one collection.
+   once. The different pieces of an anchor go into one collection, with the gram that they all
+   share abbreviated, which saves that many passes.
 4. An anchor with too many different pieces is split by longer grams, in the end by whole windows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -22,7 +24,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsbeat import files
@@ -39,6 +41,9 @@ STRINGS_PER_COLLECTION = 4096
 # Texts are hashed in stretches that fit the processor's cache.
 _STRETCH_BYTES = 1 << 15
 
+# A byte that UTF-8 never uses.
+_MARK = b"\xff"
+
 
 def remove_repeats(docs: DataFrame, length: int = 200, work_folder: str | None = None) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts anywhere else.
@@ -62,11 +67,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, work_folder: str | None =
         unique = _unique_windows(regions, length, folder)
 
     # Repeated windows open where a region starts or a unique range stops, and close likewise.
-    edges = regions.selectExpr(
-        "doc_id", "start AS opens", f"start + length(piece) - {length - 1} AS closes"
-    ).union(unique.select("doc_id", "stop", "start"))
-    edges = edges.groupBy("doc_id").agg(
-        F.collect_list(F.array("opens", "closes")).alias("removed_spans")
+    edges = (
+        regions.select("doc_id", F.array("start", _last_stop(length)).alias("edges"))
+        .union(unique.select("doc_id", F.array("stop", "start")))
+        .groupBy("doc_id")
+        .agg(F.collect_list("edges").alias("removed_spans"))
     )
     cut = per_text(
         partial(_cut_out, length=length),
@@ -131,7 +136,7 @@ def _unique_windows(regions: DataFrame, length: int, folder: str) -> DataFrame:
         crowded = stage(pieces.groupBy("anchor").count().where(too_many))
         tables += [pieces, crowded]
         manageable = lookup(pieces, crowded, ["anchor"], "left_anti", "count")
-        found.append(stage(_search(manageable, length, folder)))
+        found.append(stage(_search(manageable, length, gram, folder)))
         if crowded.isEmpty():
             break
         pending = lookup(pieces, crowded, ["anchor"], "left_semi", "count")
@@ -155,19 +160,19 @@ def _distinct_pieces(stretches: DataFrame, length: int, gram: int) -> DataFrame:
     )
 
 
-def _search(pieces: DataFrame, length: int, folder: str) -> DataFrame:
+def _search(pieces: DataFrame, length: int, gram: int, folder: str) -> DataFrame:
     """Sort the suffixes of every anchor that has a piece without a copy."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        collection = []
-        for _, group in groupby(rows, itemgetter("anchor")):
-            collection += group
-            if len(collection) >= STRINGS_PER_COLLECTION:
-                yield _unique_in(collection, length, folder)
-                collection = []
-        if collection:
-            yield _unique_in(collection, length, folder)
+        by_window = defaultdict(list)
+        for number, (_, group) in enumerate(groupby(rows, itemgetter("anchor"))):
+            group, window = _abbreviated(list(group), length, gram, number)
+            by_window[window] += group
+            if len(by_window[window]) >= STRINGS_PER_COLLECTION:
+                yield _unique_in(by_window.pop(window), window, folder)
+        for window, collection in by_window.items():
+            yield _unique_in(collection, window, folder)
 
     anchor = Window.partitionBy("anchor")
     in_doubt = pieces.withColumns(
@@ -176,26 +181,49 @@ def _search(pieces: DataFrame, length: int, folder: str) -> DataFrame:
             "has_rival": F.col("echoes") | (F.count("*").over(anchor) > 1),
         }
     ).where("fewest = 1")
-    return in_doubt.sortWithinPartitions("anchor").mapInArrow(
-        search, "doc_id long, start long, stop long"
-    )
+    rivals = in_doubt.where("has_rival").select("anchor", "piece", "copies", "doc_id", "start")
+    alone = in_doubt.where("NOT has_rival").select("doc_id", "start", _last_stop(length))
+    fields = "doc_id long, start long, stop long"
+    return rivals.sortWithinPartitions("anchor").mapInArrow(search, fields).union(alone)
+
+
+def _last_stop(length: int) -> Column:
+    """One past the start of the last window of a `piece`."""
+    return F.col("start") + F.length("piece") - (length - 1)
+
+
+def _abbreviated(group: list[dict], length: int, gram: int, number: int) -> tuple[list[dict], int]:
+    """The pieces with a short tag in place of their anchor's gram, and a window's new length.
+
+    Windows are equal afterwards exactly if they were before, provided that each piece has the gram
+    once, inside all its windows, and nothing like a tag. Other groups stay as they are.
+    """
+    first = group[0]["piece"]
+    core = first[len(first) - length : length]
+    start = gram_hashes(np.frombuffer(core, np.uint8), gram).view(np.int64).argmin()
+    shared, tag = core[start : start + gram], _MARK + b"%x" % number
+
+    def fits(piece: bytes) -> bool:
+        inside = len(piece) - length <= piece.find(shared) == piece.rfind(shared) <= length - gram
+        return inside and _MARK not in piece
+
+    if len(tag) >= gram or not all(fits(row["piece"]) for row in group):
+        return group, length
+    shortened = [row | {"piece": row["piece"].replace(shared, tag)} for row in group]
+    return shortened, length - gram + len(tag)
 
 
 def _unique_in(collection: list[dict], length: int, folder: str) -> pa.RecordBatch:
     """A window repeats if its suffix shares `length` bytes with a neighbour in suffix order."""
-    table = pa.Table.from_pylist(collection)
-    sizes = np.array([len(row["piece"]) for row in collection])
+    table, strings = pa.Table.from_pylist(collection), [row["piece"] for row in collection]
+    sizes = np.array([len(string) for string in strings])
     windows = np.where(table["copies"].to_numpy() == 1, sizes - length + 1, 0)
     unique = np.arange(sizes.max() + 1) < windows[:, None]
-    rivals = np.flatnonzero(table["has_rival"].to_numpy())
-    if len(rivals):
-        strings = [collection[number]["piece"] for number in rivals]
-        last = 0
-        for block in sorted_suffixes(strings, length, *FileSystem.from_uri(folder)):
-            suffixes, rows = np.append(last, block["suffix"]), np.flatnonzero(block["lcp"] == length)
-            string, offset = np.divmod(suffixes[np.append(rows, rows + 1)], sizes[rivals].max() + 1)
-            unique[rivals[string], offset] = False
-            last = suffixes[-1]
+    last = 0
+    for block in sorted_suffixes(strings, length, *FileSystem.from_uri(folder)):
+        suffixes, rows = np.append(last, block["suffix"]), np.flatnonzero(block["lcp"] == length)
+        unique.flat[suffixes[np.append(rows, rows + 1)]] = False
+        last = suffixes[-1]
     string, edge = np.nonzero(np.diff(unique, axis=1, prepend=False))
     edge += table["start"].to_numpy()[string]
     doc_ids = table["doc_id"].to_numpy()[string[::2]]
@@ -249,7 +277,12 @@ def _locate_pieces(texts: list[bytes], doc_ids: pa.Array, length: int, gram: int
 
 
 def _cut_pieces(
-    texts: list[bytes], doc_ids: pa.Array, starts: pa.Array, copies: pa.Array, length: int, gram: int
+    texts: list[bytes],
+    doc_ids: pa.Array,
+    starts: pa.Array,
+    copies: pa.Array,
+    length: int,
+    gram: int,
 ) -> dict:
     text, start, stop, anchor, echoes = _pieces(texts, length, gram)
     places = np.column_stack([text, start, stop + length - 1]).tolist()

@@ -16,7 +16,7 @@ from newsbeat.llm.words import SPACED_WORD, alphabet, split_words
 from newsbeat.workspace import stage
 
 # The documents of one source and length are ranked in this many slices, never all in one task.
-SLICES = 4096
+SLICES = 512
 
 _WORDS = alphabet(SPACED_WORD, lower=False)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from newsbeat.llm.batches import expand, per_text, utf8
 from newsbeat.llm.frames import with_fields
 from newsbeat.llm.gru import PADDING, Network, train
-from newsbeat.operators.distribution import top_per_group
+from newsbeat.operators.distribution import lookup, top_per_group
+from newsbeat.workspace import release, stage
 
 UNDETERMINED = "und"
 
@@ -67,8 +68,13 @@ def fit_language_model(
         .select("lang", "text", draw.alias("draw"))
         .select("lang", "draw", excerpt.alias("excerpt"))
     )
-    drawn = top_per_group(labelled, ["lang"], ["draw"], docs_per_language)
+    # A first cut by the draw leaves a few times the sample, so no task gets a whole language.
+    sizes = stage(labelled.groupBy("lang").count())
+    early = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * docs_per_language + 50
+    thinned = lookup(labelled, sizes, ["lang"], rows_per_key="count").where(early)
+    drawn = top_per_group(thinned, ["lang"], ["draw"], docs_per_language)
     sample = drawn.orderBy("place", "draw", "lang").take(most_docs)
+    release(sizes)
 
     random = np.random.default_rng(seed)
     languages = sorted({row.lang for row in sample})

@@ -106,26 +106,36 @@ class Replay(Backlog):
     def play(self, *jobs: StartJob) -> None:
         """Let each batch arrive and run the `jobs` on it side by side.
 
-        Spark would follow every batch with an empty one to apply its watermark, which the next
-        batch does anyway. So one run takes all but the last batch without those, and another ends.
+        The jobs keep running from batch to batch. Spark would follow each with an empty one to
+        apply a watermark, which the next batch does anyway. That is switched off, and cannot be
+        switched on in a running job; so one with a watermark is resumed once, for the last batch.
         """
         run = self._sized_run()
         brisk = run.with_settings(_NO_EMPTY_BATCH)
         *earlier, last = self._batches()
         with self._cleanup:
             # A running job could see a batch of one table before that of another.
-            if self._restarts or len(self._copies) > 1 or len(earlier) < 2:
+            if self._restarts or len(self._copies) > 1:
                 for months in earlier:
                     self._release(months)
                     _run_to_end(jobs, brisk)
-            else:
+            elif earlier:
                 with _started(jobs, replace(brisk, trigger={})) as queries:
                     for months in earlier:
-                        self._release(months)
-                        _catch_up(queries)
+                        self._feed(queries, months)
+                    if not any(map(_has_watermark, queries)):
+                        self._feed(queries, last)
+                        return
             self._release(last)
             _run_to_end(jobs, run)
 
+    def _feed(self, queries: Sequence[StreamingQuery], months: Sequence[str]) -> None:
+        self._release(months)
+        for query in queries:
+            # The first answer may rest on a listing from before the months arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
     def _waiting(self, copy: str) -> list[str]:
         return files.partition_values(self._spark, f"{copy}/waiting", "month")
 
@@ -167,8 +177,5 @@ def _run_to_end(jobs: Sequence[StartJob], run: StreamRun) -> None:
             query.awaitTermination()
 
 
-def _catch_up(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        # The first answer may rest on a listing from before the newest files arrived.
-        query.processAllAvailable()
-        query.processAllAvailable()
+def _has_watermark(query: StreamingQuery) -> bool:
+    return "watermark" in query.lastProgress.eventTime

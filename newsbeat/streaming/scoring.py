@@ -139,13 +139,14 @@ class _BatchAudit:
     def report(self, arrivals: DataFrame) -> None:
         if files.exists(self._spark, self._path):
             return
+        event_time = F.when(F.col("is_scorable"), F.unix_seconds("pub_date"))
         report = arrivals.agg(
             F.lit(self._number).alias("batch_no"),
             F.unix_seconds(self.watermark).alias("watermark"),
             F.count("*").alias("messages"),
             F.count_if("is_scorable").alias("articles"),
             *(F.count_if(self.reason() == name).alias(name) for name in ("undated", "late")),
-            F.greatest(F.max(F.unix_seconds("pub_date")), self._newest).alias("newest"),
+            F.greatest(F.max(event_time), self._newest).alias("newest"),
         ).first()
         files.write_note(self._spark, self._path, json.dumps(report.asDict()))
         if report.late or report.undated:

@@ -166,7 +166,8 @@ def test_a_job_that_keeps_running_gives_the_same_store(spark, tmp_path, out):
 
 def test_the_audit_lists_exactly_what_the_watermark_drops(spark, feed, out):
     table = AppendTable(spark, out, scoring.DROPPED_MESSAGE)
-    batches = [[message(0, None)], *TIMELINE]
+    untagged = message(1, article(keywords=[], pub_date=at(DAY)))
+    batches = [[message(0, None), untagged], *TIMELINE]
     feed.play(lambda: scoring.start_late_audit(feed.stream, table, feed.run), *batches)
     assert values(table.read(), "_id", "reason", "watermark") == [
         ("late", "late", at(240)),
@@ -404,7 +405,7 @@ def test_a_replay_gives_one_batch_per_month(spark, sample_dir, restarts):
     replay.play(start)
     assert [len(batch) for batch in months] == [1] * 6
     assert months == sorted(months)
-    assert len(starts) == (6 if restarts else 2)
+    assert len(starts) == (6 if restarts else 1)
 
 
 def test_a_backlog_is_read_in_place_in_batches_of_bounded_size(spark, tmp_path):

@@ -21,6 +21,7 @@ WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 256
 _EXCERPT_BYTES = 512
 _TRAINING_WINDOWS, _TRAINING_BYTES = 48, 48
+_SHOUTED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -81,18 +82,29 @@ def fit_language_model(
     network = Network.initial(units, len(languages), random)
     if sample:
         numbers = {language: number for number, language in enumerate(languages)}
-        labels = np.array([numbers[row.lang] for row in sample])
-        texts = [bytes(row.excerpt) for row in sample]
-        room = np.array([max(len(text) - _TRAINING_BYTES, 0) + 1 for text in texts])
-        chances = 1 / np.bincount(labels)[labels] / len(languages)
-        batches = [
-            (_windows(texts, rows, random.integers(room[rows]), _TRAINING_BYTES), labels[rows])
-            for rows in random.choice(len(texts), (steps, _TRAINING_WINDOWS), p=chances)
-        ]
+        examples = [(bytes(row.excerpt), numbers[row.lang]) for row in sample]
+        batches = _training_batches(examples, steps, random)
         network = train(network, batches, rate=0.03)
     return LanguageModel(tuple(languages), network)
 
 
+def _training_batches(
+    examples: list[tuple[bytes, int]], steps: int, random: np.random.Generator
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Random windows and their labels. Some examples are also shown in capitals."""
+    shouted = [
+        (text.upper(), label) for text, label in examples if random.random() < _SHOUTED_SHARE
+    ]
+    texts, labels = zip(*examples, *shouted, strict=True)
+    labels = np.array(labels)
+    room = np.array([max(len(text) - _TRAINING_BYTES, 0) + 1 for text in texts])
+    chances = 1 / np.bincount(labels)[labels]
+    return [
+        (_windows(texts, rows, random.integers(room[rows]), _TRAINING_BYTES), labels[rows])
+        for rows in random.choice(len(texts), (steps, _TRAINING_WINDOWS), p=chances / chances.sum())
+    ]
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score`, the pooled probability, from nothing but the whole `text`.
 

@@ -3,8 +3,8 @@
 No bucket is capped, and none is expanded into its pairs:
 
 1. Documents with equal sets become one.
-2. Each member of a bucket is checked against the bucket's most central member. That links nearly
-   everything, at a cost in proportion to the members.
+2. Buckets with the same most central member are merged, and each member is checked against that
+   centre. That links nearly everything, at a cost in proportion to the members.
 3. A bucket that still spans several groups is finished exactly. Members that share too little with
    all other groups together are ruled out, and the rest are compared in tiles of bounded size, of
    which only a spanning forest comes back.
@@ -28,7 +28,7 @@ from newsbeat.workspace import release, stage
 
 # Each side of a tile has about this many shingles. A small set counts as `_LEAST_WEIGHT`.
 SHINGLES_PER_BLOCK = 250_000
-_LEAST_WEIGHT = 500
+_LEAST_WEIGHT = 1000
 
 
 def near_duplicate_groups(
@@ -56,7 +56,7 @@ def near_duplicate_groups(
         .groupBy("digest")
         .agg(F.expr("min(doc_id) AS node"), F.expr("count(*) AS n"), F.expr("first(keys) AS keys"))
     )
-    members = _bucket_members(sets)
+    members = _merged_by_centre(_bucket_members(sets))
     wanted = members.selectExpr("node AS doc_id").distinct().hint("shuffle_hash")
     shingles = stage(
         from_texts(
@@ -68,7 +68,9 @@ def near_duplicate_groups(
         )
     )
     labels = connected_components(_links_to_centres(members, shingles, percent))
-    remaining = _remaining_links(members.where("members > 2"), labels, shingles, percent)
+    remaining = _remaining_links(
+        members.where("is_crowded").drop("is_crowded"), labels, shingles, percent
+    )
     release(members, shingles)
     if not remaining.isEmpty():
         labels = connected_components(remaining.union(labels))
@@ -108,29 +110,39 @@ def _sign(docs: DataFrame, shingle_words: int, bands: int, band_rows: int, seed:
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """Each `bucket` and `node` in it, with the number of `members`, where there are several."""
     entries = sets.select("node", F.explode("keys").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
-    members = stage(lookup(entries, shared.hint("shuffle_hash"), ["bucket"], rows_per_key="members"))
+    shared = stage(
+        entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    )
+    members = stage(
+        lookup(entries, shared.hint("shuffle_hash"), ["bucket"], rows_per_key="members")
+    )
     release(shared)
     return members
 
 
-def _links_to_centres(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """A bucket's centre is the member with the most company in all its buckets together.
+def _merged_by_centre(members: DataFrame) -> DataFrame:
+    """Name each bucket after the member with the most company in all its buckets together.
 
-    Among edited copies, that is the one closest to the original.
+    Among edited copies that is the one closest to the original, so their many buckets become one.
+    A member `is_crowded` if it shared a bucket with more than the centre.
     """
     company = F.sum("members").over(Window.partitionBy("node"))
     centres = stage(
         members.withColumn("company", company)
         .groupBy("bucket")
-        .agg(F.expr("min_by(node, (-company, node)) AS neighbour"), F.count("*").alias("n"))
+        .agg(F.expr("min_by(node, (-company, node)) AS centre"), F.count("*").alias("n"))
     )
-    pairs = stage(
+    merged = stage(
         lookup(members, centres, ["bucket"], rows_per_key="n")
-        .where("node != neighbour")
-        .select("node", "neighbour")
-        .distinct()
+        .groupBy(F.col("centre").alias("bucket"), "node")
+        .agg(F.expr("max(members) > 2 AS is_crowded"))
     )
+    release(members, centres)
+    return merged
+
+
+def _links_to_centres(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    pairs = members.where("node != bucket").selectExpr("node", "bucket AS neighbour")
     both = lookup(pairs, shingles.toDF("neighbour", "others"), ["neighbour"]).join(shingles, "node")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
@@ -180,26 +192,19 @@ def _in_mixed(rows: DataFrame, key: str, *added: str) -> DataFrame:
 def _deal_into_tiles(entries: DataFrame) -> DataFrame:
     """Lay each bucket out as a grid: all members across, those outside its largest group down.
 
-    So a large group is never compared with itself. Of buckets with equal members one is enough.
+    So a large group is never compared with itself.
     """
     grids = (
         entries.groupBy("bucket", "part")
-        .agg(
-            F.expr(f"sum(greatest(shared, {_LEAST_WEIGHT})) AS weight"),
-            F.expr("count(*) AS n"),
-            F.expr("bit_xor(xxhash64(node)) AS roster"),
-        )
+        .agg(F.expr(f"sum(greatest(shared, {_LEAST_WEIGHT})) AS weight"), F.expr("count(*) AS n"))
         .groupBy("bucket")
         .agg(
             F.expr("max_by(part, (weight, part)) AS largest"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {SHINGLES_PER_BLOCK}) AS down"),
             F.expr(f"ceil(sum(weight) / {SHINGLES_PER_BLOCK}) AS across"),
             F.expr("sum(n) AS n"),
-            F.expr("bit_xor(roster) AS roster"),
         )
         .where("down > 0")
-        .groupBy("roster", "n", "largest", "down", "across")
-        .agg(F.min("bucket").alias("bucket"))
     )
     placed = lookup(entries, stage(grids), ["bucket"], rows_per_key="n")
     member = ["bucket", "node", "part"]

@@ -219,8 +219,9 @@ def _unique_in(collection: list[dict], length: int, folder: str) -> pa.RecordBat
     sizes = np.array([len(string) for string in strings])
     windows = np.where(table["copies"].to_numpy() == 1, sizes - length + 1, 0)
     unique = np.arange(sizes.max() + 1) < windows[:, None]
+    system, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     last = 0
-    for block in sorted_suffixes(strings, length, *FileSystem.from_uri(folder)):
+    for block in sorted_suffixes(strings, length, system, path):
         suffixes, rows = np.append(last, block["suffix"]), np.flatnonzero(block["lcp"] == length)
         unique.flat[suffixes[np.append(rows, rows + 1)]] = False
         last = suffixes[-1]

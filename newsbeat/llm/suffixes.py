@@ -31,16 +31,16 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         .withColumns({"ranks": F.array("symbol"), "tied": F.lit(True)})
         .transform(_look_ahead, 1)
     )
-    rounds, width = [current], 1
+    levels, width = [current], 1
     while not current.where("tied").isEmpty():
         current = _double(current.where("needed"), width)
-        rounds.append(current)
+        levels.append(current)
         width *= 2
 
-    settled = reduce(DataFrame.unionByName, [table.where("NOT needed") for table in rounds])
+    settled = reduce(DataFrame.unionByName, [table.where("NOT needed") for table in levels])
     suffixes = settled.select(*symbols.columns, "remaining", "ranks")
     placed = numbered(suffixes, ["ranks", "doc_id", "position"])
-    release(*rounds)
+    release(*levels)
     return _with_common_prefixes(placed)
 
 

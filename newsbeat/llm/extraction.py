@@ -1,8 +1,10 @@
 """The main text of web pages, by differencing each page against its nearest URL on the same host.
 
-What two neighbouring pages have in common is their site's template. Differencing alone is not
-enough, though: adverts, menus and comments change from page to page, and two articles may share a
-paragraph. So the markup has a say on both sides, as `main_text` describes.
+What two neighbouring pages have in common is their site's template. Their lines are aligned by a
+longest common subsequence, and the shared ones are deleted. Adverts, menus and comments change
+their words from page to page, so outside the part of the template where the pages differ most,
+which is the article, two lines are equal if they fill the same slot. Markup such as `<article>` and
+`<nav>` settles the lines that no neighbour has, and keeps a paragraph that two articles share.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from newsbeat.llm.batches import per_text, utf8
 from newsbeat.llm.frames import attach, spare_name, with_fields
-from newsbeat.llm.markup import ARTICLE, Line, page_lines
+from newsbeat.llm.markup import ARTICLE, OUTSIDE, Line, page_lines
 from newsbeat.llm.ordering import numbered, with_neighbours
 from newsbeat.llm.urls import host_of, path_of
 from newsbeat.operators.distribution import lookup
@@ -29,6 +31,12 @@ from newsbeat.workspace import release, stage
 # A neighbour with more than this share of a page's text is taken for another capture of it.
 _COPY_SHARE = 0.8
 
+# In place of a slot, for lines that the markup puts into the article.
+_BY_TEXT = -1
+
+# Per line: a hash of its text, its slot, and its length if it may be prose.
+_OUTLINE = "content binary, keys array<long>, slots array<long>, sizes array<int>"
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace the `html` of each row (`url`, `html`) by its main `text`, one block per line.
@@ -40,14 +48,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     key = spare_name(pages, "_page")
     pages = pages.withColumn(key, F.struct(host_of("url"), F.unhex(F.md5(utf8("html")))))
-    outline = per_text(_outline, "content binary, keys array<long>, sizes array<int>", "html")
-    outlines = stage(
-        pages.where(host_of("url") != "")
-        .select(
-            key, host_of("url").alias("host"), path_of("url").alias("path"), outline.alias("lines")
-        )
-        .select(key, "host", "path", "lines.*")
-    )
+    located = pages.select(key, "html", host_of("url").alias("host"), path_of("url").alias("path"))
+    outline = per_text(_outline, _OUTLINE, "html")
+    outlines = stage(with_fields(located.where("host != ''"), outline).drop("html"))
     shared = _shared_lines(outlines)
     deletions = stage(
         lookup(outlines.select(key, "host", "content").distinct(), shared, ["host", "content"])
@@ -64,46 +67,73 @@ def _shared_lines(outlines: DataFrame) -> DataFrame:
     """By `host` and `content`, the numbers of the lines `shared` with a neighbour, if any."""
     distinct = (
         outlines.where("size(keys) > 0")
-        .groupBy("host", "content", "keys", "sizes")
+        .groupBy("host", "content", "keys", "slots", "sizes")
         .agg(F.min("path").alias("path"))
     )
-    placed = with_neighbours(
-        numbered(distinct, ["host", "path", "content"]), F.struct("host", "path", "keys")
-    )
+    page = F.struct("host", "path", "keys", "slots", "sizes")
+    placed = with_neighbours(numbered(distinct, ["host", "path", "content"]), page)
     neighbours = F.expr("filter(array(before, after), other -> other.host = host)")
-    compared = per_text(_compare, "shared array<int>", "path", "keys", "sizes", neighbours)
+    compared = per_text(_compare, "shared array<int>", "path", page, neighbours)
     found = placed.select("host", "content", compared.shared.alias("shared"))
     return stage(found.where("size(shared) > 0"))
 
 
-def _content_lines(page: bytes) -> list[Line]:
-    return [line for line in page_lines(page.decode(errors="replace")) if not line.block.furniture]
-
-
 def _outline(pages: list[bytes]) -> dict:
-    outlines = {"content": [], "keys": [], "sizes": []}
-    for lines in map(_content_lines, pages):
-        keys = b"".join(hashlib.sha256(line.text.encode()).digest()[:8] for line in lines)
-        outlines["content"].append(hashlib.sha256(keys).digest()[:16])
-        outlines["keys"].append(np.frombuffer(keys, np.int64))
-        outlines["sizes"].append([len(line.text) for line in lines])
+    outlines = {"content": [], "keys": [], "slots": [], "sizes": []}
+    for page in pages:
+        keys, slots, sizes = [], [], []
+        for line in page_lines(page.decode(errors="replace")):
+            block = line.block
+            is_marked = (block.centrality == ARTICLE or block.tag == "h1") and not block.furniture
+            keys.append(hashlib.sha256(line.text.encode()).digest()[:8])
+            slots.append(_BY_TEXT if is_marked else line.slot)
+            sizes.append(0 if line.is_link or block.furniture else len(line.text))
+        packed = b"".join(keys)
+        content = hashlib.sha256(packed + repr((slots, sizes)).encode()).digest()[:16]
+        parts = content, np.frombuffer(packed, np.int64), slots, sizes
+        for column, part in zip(outlines.values(), parts, strict=True):
+            column.append(part)
     return outlines
 
 
-def _compare(paths: list[bytes], keys: pa.Array, sizes: pa.Array, neighbours: pa.Array) -> dict:
-    """Align each page with the neighbour whose path is most like its own, unless that is a copy."""
-    found = []
-    rows = zip(paths, keys.to_pylist(), sizes.to_pylist(), neighbours.to_pylist(), strict=True)
-    for path, own, lengths, others in rows:
-        others.sort(key=lambda other: -len(os.path.commonprefix([path, other["path"].encode()])))
-        tried = []
-        for other in others:
-            shared = common_subsequence(own, other["keys"])
-            tried.append((sum(lengths[number] for number in shared), shared))
-            if tried[-1][0] <= _COPY_SHARE * sum(lengths):
-                break
-        found.append(min(tried, default=(0, []))[1])
-    return {"shared": found}
+def _compare(_: list[bytes], pages: pa.Array, neighbours: pa.Array) -> dict:
+    return {"shared": list(map(_shared_with_nearest, pages.to_pylist(), neighbours.to_pylist()))}
+
+
+def _shared_with_nearest(page: dict, neighbours: list[dict]) -> list[int]:
+    """Align a page with the neighbour whose path is most like its own, unless that is a copy."""
+    if not neighbours:
+        return []
+
+    def nearness(other: dict) -> tuple[bool, int]:
+        is_different = _prose_beyond(page, other).total() >= (1 - _COPY_SHARE) * sum(page["sizes"])
+        return is_different, len(os.path.commonprefix([page["path"], other["path"]]))
+
+    nearest = max(neighbours, key=nearness)
+    differing = _prose_beyond(page, nearest)
+    for other in neighbours:
+        differing += _prose_beyond(other, page)
+    # Among nothing but copies, the article is taken to be where most of the prose is.
+    weights = differing or _prose_beyond(page, {"keys": ()})
+    article = max(sorted(set(page["slots"])), key=weights.__getitem__)
+
+    def identities(outline: dict) -> list[int]:
+        lines = zip(outline["keys"], outline["slots"], strict=True)
+        return [key if slot in (article, _BY_TEXT) else slot for key, slot in lines]
+
+    shared = common_subsequence(identities(page), identities(nearest))
+    if article == _BY_TEXT or set(page["slots"]) <= {article, _BY_TEXT}:
+        return shared
+    return [number for number in shared if page["slots"][number] != article]
+
+
+def _prose_beyond(page: dict, other: dict) -> Counter:
+    """By slot, how much prose a page has in lines that another lacks."""
+    known, prose = set(other["keys"]), Counter()
+    for key, slot, size in zip(page["keys"], page["slots"], page["sizes"], strict=True):
+        if size and key not in known:
+            prose[slot] += size
+    return prose
 
 
 def _deflate(pages: list[bytes]) -> dict:
@@ -111,32 +141,28 @@ def _deflate(pages: list[bytes]) -> dict:
 
 
 def _extract(pages: list[bytes], shared: pa.Array) -> dict:
-    lines = (_content_lines(zlib.decompress(page)) for page in pages)
+    lines = (page_lines(zlib.decompress(page).decode(errors="replace")) for page in pages)
     numbers = (set(own or ()) for own in shared.to_pylist())
     return {"text": list(map(main_text, lines, numbers))}
 
 
 def main_text(lines: Sequence[Line], shared: Collection[int]) -> str:
-    """Delete the `shared` lines, but for those that the markup places in the article's own text.
+    """Delete the `shared` lines, and those of the others that the markup puts outside the article.
 
-    Only lines in an article or main element count, if there is one. There, a shared line stays if
-    it is a plain paragraph, or is marked up like a neighbouring line that differs. In a page
-    without such an element it must be like the bulk of the differing text, and lines of nothing but
-    links go too. A page that differs nowhere is a copy, and loses nothing.
+    These are furniture, lines outside the page's article or main element if it has one, and lines
+    of nothing but links away from its prose. Within an article element, a shared line stays if it
+    is a plain paragraph or is marked up like a line that differs.
     """
-    centrality = max((line.block.centrality for line in lines), default=0)
-    scope = {at: line for at, line in enumerate(lines) if line.block.centrality == centrality}
-    differing = Counter()
-    for at, line in scope.items():
-        if at not in shared and not line.is_link:
-            differing[line.slot] += len(line.text)
-    own_slots = {slot for slot, _ in differing.most_common(None if centrality == ARTICLE else 1)}
-    is_flat = centrality < ARTICLE and all(line.slot in own_slots for line in scope.values())
+    scope = {at: line for at, line in enumerate(lines) if not line.block.furniture}
+    centrality = max((line.block.centrality for line in scope.values()), default=OUTSIDE)
+    scope = {at: line for at, line in scope.items() if line.block.centrality == centrality}
+    styles = {at: (line.slot, line.block.name) for at, line in scope.items()}
+    prose = {styles[at] for at, line in scope.items() if at not in shared and not line.is_link}
 
     def stays(at: int, line: Line) -> bool:
-        if centrality == ARTICLE and line.is_paragraph or line.slot in own_slots and not is_flat:
-            return True
-        return not line.is_link and (at not in shared or not differing)
+        if centrality == ARTICLE:
+            return line.is_paragraph or styles[at] in prose
+        return at not in shared and styles[at] in prose
 
     return "\n".join(line.text for at, line in scope.items() if stays(at, line))
 
@@ -145,8 +171,11 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The places in `own` of a longest subsequence that `other` has too."""
     common = set(own) & set(other)
     places = [at for at, key in enumerate(own) if key in common]
-    matched = _align([own[at] for at in places], [key for key in other if key in common])
-    return [places[at] for at in matched]
+    own, other = [own[at] for at in places], [key for key in other if key in common]
+    head = len(os.path.commonprefix([own, other]))
+    tail = len(os.path.commonprefix([own[head:][::-1], other[head:][::-1]]))
+    middle = _align(own[head : len(own) - tail], other[head : len(other) - tail])
+    return [*places[:head], *(places[head + at] for at in middle), *places[len(own) - tail :]]
 
 
 def _align(own: list[int], other: list[int]) -> list[int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
@@ -13,10 +14,12 @@ OUTSIDE, MAIN, ARTICLE = range(3)
 
 # Elements by how they affect lines.
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption".split())
-_TEXT_BLOCKS = _PARAGRAPHS | set("ul ol dl blockquote figure".split())
+_TEXT_BLOCKS = _PARAGRAPHS | set(
+    "ul ol dl blockquote figure table thead tbody tfoot tr td th".split()
+)
 _BLOCKS = _TEXT_BLOCKS | set(
     """html body main article section div header footer nav aside form fieldset address details
-    summary dialog menu center hgroup table thead tbody tfoot tr td th hr""".split()
+    summary dialog menu center hgroup hr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -46,6 +49,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"(?<=-)\d\d+")
 _NAME_WORD = re.compile(r"\b(?:has|no|with)[-_]\S*|([a-z]+)")
 
 
@@ -60,6 +64,8 @@ class Element:
     # The nearest enclosing element that is not running text, which may be this one.
     box: Element | None = None
     block: Element | None = None
+    # For a box, a hash of the tags and classes of the boxes that lead to it.
+    path: int = 0
 
 
 class Line(NamedTuple):
@@ -73,12 +79,9 @@ class Line(NamedTuple):
         return self.block.tag in _TEXT_BLOCKS and not self.block.name
 
     @property
-    def slot(self) -> tuple:
-        """Equal for lines that are marked up alike, side by side."""
-        block = self.block
-        if block.tag in _TEXT_BLOCKS:
-            return block.box, block.name
-        return block.parent, block.name, block.tag
+    def slot(self) -> int:
+        """Equal for lines that fill the same part of a template, on this page or another."""
+        return 2 * self.block.box.path + (self.block.tag in _TEXT_BLOCKS)
 
 
 def page_lines(html: str) -> list[Line]:
@@ -141,7 +144,13 @@ class _Parser:
         element.centrality = max(parent.centrality, own)
         element.furniture |= (tag == "header" or "header" in words) and not parent.centrality
         element.block = element if tag in _BLOCKS else parent.block
-        element.box = element if tag in _BLOCKS and tag not in _TEXT_BLOCKS else parent.box
+        element.box = parent.box
+        if tag in _BLOCKS and (tag not in _TEXT_BLOCKS or element.name and tag not in _PARAGRAPHS):
+            # Classes with a number, or on the page as a whole, tend to differ from page to page.
+            name = "" if tag in ("html", "body") else _LONG_NUMBER.sub("", element.name)
+            element.box, element.path = element, zlib.crc32(
+                f"{tag}.{name}".encode(), parent.box.path
+            )
         self.stack.append(element)
         self.elements.append(element)
         self.open[tag] += 1

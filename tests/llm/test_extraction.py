@@ -94,15 +94,30 @@ def test_copies_and_other_hosts_are_no_template(spark):
     assert extracted(spark, pages) == expected
 
 
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
 def test_sample_gives_exactly_the_articles(spark, sample_dir):
     rows = by_id(page_text(spark, sample_dir), "page_id")
     for page in sample_rows(sample_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
+        text = article_of(page)
         assert rows[page["page_id"]] == (page["page_id"], page["url"], text, len(text))
 
 
+def test_differencing_finds_the_articles_when_the_markup_gives_no_hint(spark, sample_dir):
+    def disguised(page):
+        neutral = re.sub(r"<(nav|article|footer)>", lambda tag: f"<div class=c{len(tag[1])}>", page)
+        return re.sub(r"</(nav|article|footer)>", "</div>", neutral).replace('"ad"', '"c0"')
+
+    pages = sample_rows(sample_dir, "pages")
+    texts = extracted(spark, [(page["url"], disguised(page["html"])) for page in pages])
+    exact = [text == article_of(page) for text, page in zip(texts, pages, strict=True)]
+    assert sum(exact) > 0.9 * len(pages)
+
+
 def test_odd_rows_and_columns(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [(1, None, "<p>no url"), (2, "http://a.example/", None), (3, "::", ""), (None, "x", "y")]

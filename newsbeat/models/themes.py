@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +69,11 @@ def _with_features(texts: DataFrame, dimensions: int) -> DataFrame:
     """Add hashed `features`, which favour words that are neither everywhere nor a fluke."""
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True)
     hashed = hashing.transform(texts)
-    rarity = IDF(inputCol="present", outputCol="unused").fit(hashed)
-    idf = rarity.idf.toArray()
-    others = np.maximum(np.rint((rarity.numDocs + 1) * np.exp(-idf)) - 2, 0)
-    weights = idf**2 * others / (others + _HALF_TRUSTED_AT)
+    slots = hashed.select(F.explode(F.unwrap_udt("present")["indices"]).alias("slot"))
+    counted = slots.groupBy("slot").count().toArrow()
+    uses = np.bincount(counted["slot"].to_numpy(), counted["count"].to_numpy(), dimensions)
+    others = np.maximum(uses - 1, 0)
+    weights = np.log((texts.count() + 1) / (uses + 1)) ** 2 * others / (others + _HALF_TRUSTED_AT)
     weighing = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
     documents = stage(weighing.transform(hashed).drop("present"))
     release(texts)

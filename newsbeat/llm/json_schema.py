@@ -20,12 +20,26 @@ def canonical_value(text: Column) -> Column:
 
     Null unless the text is exactly one JSON value, with no repeated key and no infinite number.
     """
-    # Spark stops reading after the first value. Only a lone one fits both kinds of brackets.
-    is_alone = F.try_parse_json(F.concat(F.lit('[{"":'), text, F.lit("},"), text, F.lit("]")))
-    written = F.to_json(F.try_parse_json(text))
-    overflows = F.regexp_count(written, F.lit("Infinity")) > F.regexp_count(text, F.lit("Infinity"))
-    expected = F.concat(F.lit('[{"":'), written, F.lit("},"), written, F.lit("]"))
-    return F.when((F.to_json(is_alone) == expected) & ~overflows, F.try_parse_json(written))
+
+    def bracketed(json: Column) -> Column:
+        return F.concat(F.lit('[{"":'), json, F.lit("},"), json, F.lit("]"))
+
+    def confirm(written: Column) -> Column:
+        # Spark stops reading after the first value. Only a lone one fits both kinds of brackets.
+        is_alone = F.to_json(F.try_parse_json(bracketed(text))) == bracketed(written)
+        overflows = written.contains("Infinity") & (
+            F.regexp_count(written, F.lit("Infinity")) > F.regexp_count(text, F.lit("Infinity"))
+        )
+        return F.when(is_alone & ~overflows, F.try_parse_json(written))
+
+    return bind(F.to_json(F.try_parse_json(text)), confirm)
+
+
+def read_schema(text: Column) -> Column:
+    """A JSON Schema made ready for `schema_errors`. One that is null or no JSON allows anything."""
+    # Each level below the first takes one of these keywords.
+    depth = F.regexp_count(text, F.lit('"(properties|additionalProperties|items)"'))
+    return F.struct(F.try_parse_json(text).alias("rules"), F.zeroifnull(depth).alias("depth"))
 
 
 def schema_errors(value: Column, schema: Column) -> Column:
@@ -39,9 +53,7 @@ def schema_errors(value: Column, schema: Column) -> Column:
         errors = F.concat(state.errors, F.flatten(F.transform(state.nodes, _own_errors)))
         return _state(F.flatten(F.transform(state.nodes, _children)), errors)
 
-    root = _node(F.lit("$"), value, F.try_parse_json(schema))
-    # A schema is no deeper than it has objects.
-    levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(schema, F.lit(r"\{")), F.lit(0)))
+    root, levels = _node(F.lit("$"), value, schema.rules), F.sequence(F.lit(0), schema.depth)
     start = _state(F.array(root), F.array().cast("array<string>"))
     return F.sort_array(F.aggregate(levels, start, descend).errors)
 

@@ -15,22 +15,26 @@ from newsbeat.workspace import literal_table, stage
 BLOCK_ROWS = 256
 
 
-def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def ranked(
+    rows: DataFrame, order: Sequence[Column | str], name: str, distinct: bool = False
+) -> DataFrame:
     """A staged copy of `rows` with a number that rises with `order`, but has gaps.
 
     Rows that tie must be interchangeable; a task that is run again then gives the same numbers.
+    With `distinct`, one of them is kept, at no further shuffle; `order` must then be names.
     """
-    dealt = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt = rows.repartitionByRange(*order)
+    dealt = (dealt.dropDuplicates(list(order)) if distinct else dealt).sortWithinPartitions(*order)
     return stage(dealt.withColumn(name, F.monotonically_increasing_id()))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[Column | str], distinct: bool = False) -> DataFrame:
     """`rows` with their `place` in `order`, from 0 and without gaps.
 
     One count for each task of the sort is collected and broadcast.
     """
     # The number from `ranked` has the task in its upper bits and the row in its lower 33.
-    table = ranked(rows, order, "place").withColumn("_task", F.shiftright("place", 33))
+    table = ranked(rows, order, "place", distinct).withColumn("_task", F.shiftright("place", 33))
     counts = dict(sorted(table.groupBy("_task").count().collect()))
     starts = zip(counts, accumulate(counts.values(), initial=0), strict=False)
     shifts = literal_table(

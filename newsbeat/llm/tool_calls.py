@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsbeat.llm.json_schema import canonical_value, schema_errors
+from newsbeat.llm.json_schema import canonical_value, read_schema, schema_errors
 from newsbeat.llm.ordering import numbered
 from newsbeat.operators.distribution import lookup, with_costly_column
 from newsbeat.workspace import release, stage
@@ -39,34 +39,32 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     turn comes last, a null id links nothing, and null arguments are `{}`.
     """
     # Within a struct, a null conversation equals itself in joins.
-    messages = stage(
-        messages.selectExpr(
-            "struct(conv_id) AS chat",
-            f"coalesce(turn, {_LAST_TURN}) AS turn",
-            "role",
-            "text",
-            "tool_call_id AS id",
-            "array_compact(tool_calls) AS calls",
-        ).distinct()
+    messages = messages.selectExpr(
+        "struct(conv_id) AS chat",
+        f"coalesce(turn, {_LAST_TURN}) AS turn",
+        "role",
+        "text",
+        "tool_call_id AS id",
+        "array_compact(tool_calls) AS calls",
     )
     calls = stage(
         messages.selectExpr("chat", "turn", "posexplode(calls) AS (slot, call)")
         .distinct()
         .select("chat", "turn", "slot", "call.*", F.monotonically_increasing_id().alias("number"))
     )
-    results = messages.where("role = 'tool'").select("chat", "id", "turn", "text").distinct()
+    results = messages.where("role = 'tool'").selectExpr(
+        "chat", "id", "turn", "text", "struct(turn, xxhash64(text) AS digest) AS result"
+    )
     links = _links(calls, results)
     named = calls.selectExpr("chat", "number", "explode(depends_on) AS id")
     resolved = lookup(named, links, _IDENTIFIER, "left")
     needs = stage(resolved.selectExpr("number", "owner AS need").distinct())
     calls = _in_topological_order(calls, needs)
-    steps = stage(
-        _message_steps(messages)
-        .unionByName(_call_steps(calls, links, tools))
-        .unionByName(_result_steps(results, links, calls))
-    )
-    ordered = numbered(steps, ["chat", "order", "kind", "turn", "errors", F.md5("json")])
-    release(messages, links, needs, calls, steps)
+    call_steps = stage(_call_steps(calls, links, tools))
+    steps = _message_steps(messages).union(call_steps).union(_result_steps(results, links, calls))
+    steps = steps.withColumn("digest", F.xxhash64("json"))
+    ordered = numbered(steps, ["chat", "order", "kind", "turn", "errors", "digest"], distinct=True)
+    release(links, needs, calls, call_steps)
     starts = stage(
         ordered.groupBy("chat").agg(F.min("place").alias("start"), F.count("*").alias("n"))
     )
@@ -85,7 +83,7 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """For each identifier, the number of its first call (`owner`) and its first `answer`."""
     first_call = F.expr("min_by(number, (turn, slot, name, arguments, depends_on)) AS owner")
     owners = calls.where("id IS NOT NULL").groupBy(*_IDENTIFIER).agg(first_call)
-    first_result = F.min(F.struct("turn", "text")).alias("answer")
+    first_result = F.min("result").alias("answer")
     answers = results.where("id IS NOT NULL").groupBy(*_IDENTIFIER).agg(first_result)
     return stage(owners.join(answers.hint("shuffle_hash"), _IDENTIFIER, "left"))
 
@@ -94,7 +92,7 @@ def _in_topological_order(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """Add an `order` in which each call follows those it needs, and whether it is `cyclic`.
 
     A call is due at its own turn and slot, or one step after the latest call it needs. Only delays
-    are passed on, so the rounds follow the longest chain that is written in the wrong order. A
+    are passed on, so it takes as many passes as the longest chain written in the wrong order. A
     delay carries the `path` it came by; one that returns to a call has found a cycle.
     """
     own = "named_struct('cyclic', false, 'turn', turn, 'slot', slot, 'delay', 0)"
@@ -148,9 +146,7 @@ def _message_steps(messages: DataFrame) -> DataFrame:
 
 
 def _call_steps(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(
-        F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema")
-    )
+    schemas = tools.groupBy("name").agg(read_schema(F.max("parameters")).alias("schema"))
     linked = lookup(lookup(calls, links, _IDENTIFIER, "left"), stage(schemas), ["name"], "left")
     parsed = with_costly_column(
         linked, "value", canonical_value(F.coalesce("arguments", F.lit("{}")))
@@ -180,7 +176,7 @@ def _result_steps(results: DataFrame, links: DataFrame, calls: DataFrame) -> Dat
     return _steps(
         linked.withColumn("order", F.coalesce("order", _order(F.col("turn")))),
         "result",
-        _flags(duplicate_result="answer != struct(turn, text)", no_call="owner IS NULL"),
+        _flags(duplicate_result="answer != result", no_call="owner IS NULL"),
         F.expr("struct(text AS content, name, 'tool' AS role, id AS tool_call_id)"),
     )
 

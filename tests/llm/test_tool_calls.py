@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import functions as F
 
-from newsbeat.llm.json_schema import canonical_value, schema_errors
+from newsbeat.llm.json_schema import canonical_value, read_schema, schema_errors
 from newsbeat.llm.tool_calls import MESSAGE, TOOL, link_tool_calls
 from tests.llm.corpora import table, with_clashes
 
@@ -61,7 +61,7 @@ def test_arguments_are_checked_at_every_depth(spark):
             "$.stops: maxItems", "$.stops[1].by: enum"
         ],
     }
-    schema = F.lit(json.dumps(SCHEMA))
+    schema = read_schema(F.lit(json.dumps(SCHEMA)))
     found = evaluate(spark, cases, lambda text: schema_errors(canonical_value(text), schema))
     assert found == list(cases.values())
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsbeat.functions.binding import bind
+
 HOUR = 3600
 DAY = 24 * HOUR
 MICROS = 1_000_000
@@ -19,6 +21,9 @@ _ISO_TIME = (
     r"(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 
+# A year with a week and its day, or with a day of the year.
+_COUNTED_DAY = r"\A(\d{4})(-?)(?:W(\d\d)\2([1-7])|(\d{3}))(?=T|\z)"
+
 
 def parse_offset_time(text: Column) -> Column:
     """Read exactly `yyyy-MM-ddTHH:mm:ss` plus `Z`, `±hhmm` or `±hh:mm`; anything else is null."""
@@ -26,18 +31,35 @@ def parse_offset_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Read an ISO 8601 calendar date or time, as UTC when it has no offset; anything else is null.
+    """Read an ISO 8601 date or time, as UTC when it has no offset; anything else is null.
 
-    Both the basic and the extended format are read, with a point or a comma before a fraction.
+    Calendar, week and ordinal dates are read in both the basic and the extended format, with a
+    point or a comma before a fraction of a second.
     """
-    spelled_out = F.regexp_replace(text, _ISO_TIME, r"$1-$3-$4T$5:$6:$7.$8\0$9")
+    dated = F.when(text.rlike(_COUNTED_DAY), bind(text, _with_calendar_date)).otherwise(text)
+    spelled_out = F.regexp_replace(
+        F.regexp_substr(dated, F.lit(_ISO_TIME)), _ISO_TIME, r"$1-$3-$4T$5:$6:$7.$8\0$9"
+    )
     zeros_filled = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
-    in_full = F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_OFFSET}\z"), text).when(
-        text.rlike(_ISO_TIME), F.regexp_replace(zeros_filled, r"(\.\d+)\z", "$1Z")
+    in_full = F.when(text.rlike(rf"\A{_DATE}{_CLOCK}{_OFFSET}\z"), text).otherwise(
+        F.regexp_replace(zeros_filled, r"(\.\d+)\z", "$1Z")
     )
     return in_full.try_cast("timestamp")
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """Rewrite a leading week or ordinal date; null if its year has no such week or day."""
+    year, week, weekday, day = (
+        F.regexp_extract(text, _COUNTED_DAY, group).try_cast("int") for group in (1, 3, 4, 5)
+    )
+    # Week 1 holds January 4, and a week belongs to the year of its Thursday.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    thursday = F.date_add(F.trunc(fourth, "week"), 7 * week - 4)
+    anchor = F.coalesce(thursday, F.date_add(fourth, day - 4))
+    date = F.date_add(anchor, F.coalesce(weekday - 4, F.lit(0))).cast("string")
+    return F.when(F.year(anchor) == year, F.regexp_replace(text, F.lit(_COUNTED_DAY), date))
+
+
 def whole_seconds(instant: Column | str) -> Column:
     """The instant without its fraction of a second."""
     return F.date_trunc("second", instant)

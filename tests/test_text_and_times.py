@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from hypothesis import example, given, settings
@@ -100,6 +100,17 @@ def test_strict_and_lenient_time_parsing(spark):
     assert list(zip(strict, lenient, strict=True)) == list(cases.values())
 
 
+def test_week_and_ordinal_dates_agree_with_the_calendar(spark):
+    new_years = [NOON.replace(year=year, month=1) for year in range(2014, 2027)]
+    days = [NOON, *(day + timedelta(shift) for day in new_years for shift in range(-4, 5))]
+    layouts = ["%G-W%V-%uT12:00Z", "%GW%V%uT1300+01", "%Y-%jT12", "%Y%jT120000,0Z"]
+    cases = {day.strftime(layout): day for day in days for layout in layouts}
+    cases |= dict.fromkeys(["2022-060", "2022W092"], at(-12 * 3600))
+    cases |= dict.fromkeys(["2022-000", "2022-366", "2022-060x", "2022-060T25"])
+    cases |= dict.fromkeys(["2022-W00-7", "2022-W53-1", "2022-W09-8", "2022-W092", "2022-W09"])
+    assert apply(spark, times.parse_iso_time, cases) == list(cases.values())
+
+
 def test_calendar_buckets_are_utc_even_before_the_epoch(spark):
     instants = [at(-12 * 3600), datetime(1969, 12, 31, 23, 59, 59, 500000, timezone.utc)]
     expected = {

@@ -79,7 +79,7 @@ def start_keyword_windows(
     """Write each finished sliding window's keywords that have at least `min_mentions`."""
     window = F.window("appended_at", length, slide)
     counts = keyword_mentions(messages, slack).groupBy(window, "keyword").count()
-    return run.to_folder_logging_drops(_busy(counts, min_mentions), path)
+    return run.logging_drops().to_folder(_busy(counts, min_mentions), path)
 
 
 def read_keyword_windows(
@@ -116,7 +116,7 @@ def start_keyword_spells(
         )
         .select(*KEYWORD_SPELL.names)
     )
-    return run.with_settings(_MERGE_BEFORE_SHUFFLE).to_folder_logging_drops(spells, path)
+    return run.with_settings(_MERGE_BEFORE_SHUFFLE).logging_drops().to_folder(spells, path)
 
 
 def read_keyword_spells(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:

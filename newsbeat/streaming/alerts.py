@@ -80,14 +80,14 @@ class SpikeMonitor:
         topic: Topic = DEFAULT_TOPIC,
         slack: str = ARRIVAL_SLACK,
     ) -> StreamingQuery:
-        """Append alerts as UTC days of arrival finish."""
+        """Append alerts as UTC days of arrival finish, and log mentions that come after that."""
         mentions = (
             with_flat_fields(identified(message_articles(messages)))
             .withWatermark("appended_at", slack)
             .select("appended_at", "_id", F.explode(terms_mentioned(topic)).alias("term"))
         )
         per_article = mentions.groupBy(F.window("appended_at", "1 day"), "term", "_id").count()
-        return run.for_each_batch(per_article, self._close_days)
+        return run.logging_drops().for_each_batch(per_article, self._close_days)
 
     def read(self, run: StreamRun) -> DataFrame:
         """The alerts of finished days, and those that the open days have earned so far."""

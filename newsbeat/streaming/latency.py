@@ -75,7 +75,7 @@ def start_latency_join(
     pairs = sent.join(inserts, same_key & in_time, "left").withColumn(
         "latency_seconds", seconds_between("appended_at", "changed_at")
     )
-    return run.to_folder_logging_drops(pairs.select(*STORE_LATENCY.names), path)
+    return run.logging_drops().to_folder(pairs.select(*STORE_LATENCY.names), path)
 
 
 def read_latencies(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:

@@ -59,6 +59,7 @@ class StreamRun:
     checkpoint: str
     trigger: Mapping[str, Any] = field(default_factory=dict)
     settings: Mapping[str, str] = field(default_factory=dict)
+    logs_drops: bool = False
 
     @classmethod
     def until_caught_up(cls, checkpoint: str) -> StreamRun:
@@ -73,23 +74,15 @@ class StreamRun:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def logging_drops(self) -> StreamRun:
+        """The same run, with a warning for every batch in which a watermark drops anything."""
+        return replace(self, logs_drops=True)
+
     def to_folder(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append the stream to a Parquet folder, each row exactly once."""
         writer = stream.writeStream.format("parquet").option("path", path)
         return self._start(stream.sparkSession, writer)
 
-    def to_folder_logging_drops(self, stream: DataFrame, path: str) -> StreamingQuery:
-        """`to_folder`, with a warning for every batch in which a watermark drops anything."""
-        spark = stream.sparkSession
-        listener = _DropLog(spark)
-        writer = stream.writeStream.format("parquet").option("path", path).queryName(listener.name)
-        spark.streams.addListener(listener)
-        try:
-            return self._start(spark, writer)
-        except Exception:
-            spark.streams.removeListener(listener)
-            raise
-
     def for_each_batch(
         self, stream: DataFrame, deliver: Callable[[Batch], bool], mode: str = "append"
     ) -> StreamingQuery:
@@ -122,6 +115,17 @@ class StreamRun:
         return spark.read.format("statestore").options(**options).load(self.checkpoint)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        if not self.logs_drops:
+            return self._launch(spark, writer)
+        listener = _DropLog(spark)
+        spark.streams.addListener(listener)
+        try:
+            return self._launch(spark, writer.queryName(listener.name))
+        except Exception:
+            spark.streams.removeListener(listener)
+            raise
+
+    def _launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         defaults = dict(STATE_DEFAULTS)
         if files.scheme(spark, self.checkpoint) == "file":
             defaults |= LOCAL_DISK_DEFAULTS

@@ -458,3 +458,12 @@ def test_messages_that_come_out_of_order_are_logged(spark, tmp_path, out, caplog
     feed.play(lambda: activity.start_keyword_windows(feed.stream, out, feed.run), *batches)
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     assert caplog.text.count("came out of order") == 1
+
+
+def test_mentions_for_a_finished_day_are_logged(spark, tmp_path, out, caplog):
+    feed = Feed(spark, tmp_path)
+    times = [9 * DAY, 9 * DAY + 1, 0]
+    batches = [[message(n, article(f"id{n}", "war"), at(time))] for n, time in enumerate(times)]
+    feed.play(lambda: alerts.SpikeMonitor(spark, out).start(feed.stream, feed.run), *batches)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert caplog.text.count("came out of order") == 1

@@ -5,6 +5,10 @@ Everything here is DataFrame operations, and no conversation is gathered into on
 
 from __future__ import annotations
 
+from collections.abc import Generator
+from contextlib import closing
+from itertools import chain, repeat
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,9 @@ TOOL = "name string, parameters string"
 _LAST_TURN = 2**63 - 1
 _IDENTIFIER = ["chat", "id"]
 
+# Most chats are in order after this many passes, so that no shortcut has to be built.
+_PLAIN_PASSES = 2
+
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message, call and result of `messages` (see `MESSAGE`), in an order fit to learn.
@@ -91,30 +98,13 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 def _in_topological_order(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """Add an `order` in which each call follows those it needs, and whether it is `cyclic`.
 
-    A call is due at its own turn and slot, or one step after the latest call it needs. Only delays
-    are passed on, so it takes as many passes as the longest chain written in the wrong order. A
-    delay carries the `path` it came by; one that returns to a call has found a cycle.
+    A call is due at its own turn and slot, or one step after the latest call it needs.
     """
     own = "named_struct('cyclic', false, 'turn', turn, 'slot', slot, 'delay', 0)"
-    stuck = F.expr("named_struct('cyclic', true, 'turn', 0L, 'slot', 0, 'delay', 0)")
-    dues = stage(
-        calls.selectExpr("number", f"{own} AS due", "false AS passed_on", "array(number) AS path")
+    written = calls.selectExpr(
+        "number", f"{own} AS due", "false AS passed_on", "array(number) AS path"
     )
-    while not (news := dues.where("NOT passed_on")).isEmpty():
-        is_stuck = F.col("due.cyclic") | F.array_contains("path", F.col("number"))
-        delayed = F.col("due").withField("delay", F.col("due.delay") + 1)
-        offers = lookup(needs, news.withColumnRenamed("number", "need"), ["need"]).select(
-            "number",
-            F.when(is_stuck, stuck).otherwise(delayed),
-            "passed_on",
-            F.array_append("path", F.col("number")),
-        )
-        latest = F.max(F.struct("due", "passed_on", "path")).alias("latest")
-        known = dues.withColumn("passed_on", F.lit(True)).union(offers)
-        raised = stage(known.groupBy("number").agg(latest).select("number", "latest.*"))
-        release(dues)
-        dues = raised
-
+    dues = _pass_delays_on(stage(written), needs)
     unknown = needs.where("need IS NULL").selectExpr("number", "true AS needs_unknown")
     due = F.expr(f"if(due.cyclic, {own}, due)")
     ordered = stage(
@@ -127,6 +117,62 @@ def _in_topological_order(calls: DataFrame, needs: DataFrame) -> DataFrame:
     return ordered
 
 
+def _pass_delays_on(dues: DataFrame, needs: DataFrame) -> DataFrame:
+    """Raise `dues` until every call is due after all that it needs.
+
+    Delays travel along the needs and along shortcuts that double in length with each pass. A chain
+    or ring of n calls takes about log n passes; calls with several needs take at worst one pass for
+    each link of their longest chain.
+    """
+    with closing(_shortcuts(needs)) as doubling:
+        shortcuts = chain(repeat(None, _PLAIN_PASSES), doubling)
+        while not (news := dues.where("NOT passed_on")).isEmpty():
+            offers = _offers(needs.withColumn("hops", F.lit(1)), news)
+            if (distant := next(shortcuts, None)) is not None:
+                offers = offers.union(_offers(distant, dues))
+            latest = F.max(F.struct("due", "passed_on", "path")).alias("latest")
+            known = dues.withColumn("passed_on", F.lit(True)).union(offers)
+            raised = stage(known.groupBy("number").agg(latest).select("number", "latest.*"))
+            release(dues)
+            dues = raised
+    return dues
+
+
+def _offers(needs: DataFrame, dues: DataFrame) -> DataFrame:
+    """When each call is due at the earliest, given a `need` that lies so many `hops` before it.
+
+    A delay carries the `path` it came by; one that returns to a call has found a cycle.
+    """
+    is_stuck = F.expr("due.cyclic OR hops IS NULL OR array_contains(path, number)")
+    stuck = F.expr("named_struct('cyclic', true, 'turn', 0L, 'slot', 0, 'delay', 0)")
+    delayed = F.col("due").withField("delay", F.expr("due.delay + hops"))
+    return lookup(needs, dues.withColumnRenamed("number", "need"), ["need"]).select(
+        "number",
+        F.when(is_stuck, stuck).otherwise(delayed),
+        F.lit(False),
+        F.array_append("path", F.col("number")),
+    )
+
+
+def _shortcuts(needs: DataFrame) -> Generator[DataFrame, None, None]:
+    """Follow one need of each call, and give in turn the calls reached in 2, 4, 8, ... `hops`.
+
+    When no chain ends any more, those that are left run into a ring. They come last, without hops.
+    """
+    reach = stage(needs.dropna().groupBy("number").agg(F.max("need").alias("need")))
+    hops, chains = 1, reach.count()
+    try:
+        while chains and hops:
+            twice = lookup(reach.toDF("number", "via"), reach.toDF("via", "need"), ["via"])
+            shorter, reach = reach, stage(twice.select("number", "need"))
+            release(shorter)
+            before, chains = chains, reach.count()
+            hops = 2 * hops if chains < before else None
+            yield reach.withColumn("hops", F.lit(hops).cast("int"))
+    finally:
+        release(reach)
+
+
 def _order(*parts: Column) -> Column:
     """The sort key of a step: when it is due, and then where it was written."""
     return F.struct(F.array(*parts).cast("array<long>").alias("time"), F.col("id"))

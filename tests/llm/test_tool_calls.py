@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import random
 from functools import cache
+from itertools import count, pairwise
 
 from pyspark.sql import functions as F
 
 from newsbeat.llm.json_schema import canonical_value, read_schema, schema_errors
 from newsbeat.llm.tool_calls import MESSAGE, TOOL, link_tool_calls
+from newsbeat.workspace import stage
 from tests.llm.corpora import table, with_clashes
 
 SCHEMA = {
@@ -110,6 +112,27 @@ def test_a_large_conversation_is_ordered_like_a_plain_recursion(spark, many_task
     assert [row.call_id for row in steps(spark, messages).collect()] == expected
 
 
+def test_long_chains_and_rings_take_few_passes(spark, monkeypatch):
+    tables = count()
+
+    def counted(rows):
+        assert next(tables) < 40
+        return stage(rows)
+
+    monkeypatch.setattr("newsbeat.llm.tool_calls.stage", counted)
+    written = list(range(300))
+    backwards, shuffled = written[::-1], random.Random(1).sample(written, len(written))
+    chains = [backwards, shuffled, written[-1:] + written[:-1]]
+    messages = []
+    for chat, links in enumerate([*chains, [*written, 0]]):
+        needs = {later: str(earlier) for earlier, later in pairwise(links)}
+        calls = [call(str(n), needs[n]) if n in needs else call(str(n)) for n in written]
+        messages += [(chat, n, "assistant", None, None, [calls[n]]) for n in written]
+    rows = steps(spark, messages).collect()
+    assert [int(row.call_id) for row in rows] == [n for order in [*chains, written] for n in order]
+    assert all(("cycle" in row.errors) == (row.conv_id == len(chains)) for row in rows)
+
+
 def test_faulty_and_odd_steps_stay_with_their_errors(spark):
     calls = [
         call("a", "b"), call("b", "a"), call("c", "a"), call("d", "gone", None), call("d"), None

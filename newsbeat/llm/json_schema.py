@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,32 @@ _BOUNDS = {
     "number": ("minimum", "maximum"),
     "string": ("minLength", "maxLength"),
     "array": ("minItems", "maxItems"),
+    "object": ("minProperties", "maxProperties"),
 }
 
+# The keywords that hold further schemas: by name, in a list, or just one.
+_NAMED = ("properties", "$defs", "definitions")
+_LISTED = ("prefixItems", "allOf", "anyOf", "oneOf")
+_SINGLE = ("additionalProperties", "items", "not")
+
+# The keywords that ask how many of their schemas a value meets.
+_CHOICES = ("anyOf", "oneOf", "not")
+
+# A choice is named `<enclosing branch> <path in hex>:<pointer in hex>/<keyword>`.
+_CHOICE = r"^(.*) (\w+):\w+/(\w+)$"
+
+# The kind of a value that is no number, by the first character of its JSON.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
+# A fold cannot stop early and copies its state at every step, so trees are descended in growing
+# strides. Together these pass a million levels; Spark's JSON parser stops at a thousand.
+_STRIDES = [4 * 8**power for power in range(7)]
+
+_Listing = Callable[[Column], Column]
+
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_STRINGS, _DECIMAL = "array<string>", "decimal(38, 18)"
+
 
 def canonical_value(text: Column) -> Column:
     """JSON text as a variant, which `to_json` writes with sorted keys and one form per number.
@@ -36,100 +62,285 @@ def canonical_value(text: Column) -> Column:
 
 
 def read_schema(text: Column) -> Column:
-    """A JSON Schema made ready for `schema_errors`. One that is null or no JSON allows anything."""
-    # Each level below the first takes one of these keywords.
-    depth = F.regexp_count(text, F.lit('"(properties|additionalProperties|items)"'))
-    return F.struct(F.try_parse_json(text).alias("rules"), F.zeroifnull(depth).alias("depth"))
+    """A JSON Schema made ready for `schema_errors`: the typed rules of each part, by JSON pointer.
+
+    A schema that is null or no JSON allows anything.
+    """
+    root = _record(pointer=F.lit("#"), value=F.try_parse_json(text))
+    parts = _walk(root, _subschemas, lambda part: F.array(part), "pointer string, value variant")
+    return F.map_from_entries(F.transform(parts, lambda part: F.struct(part.pointer, _rules(part))))
 
 
 def schema_errors(value: Column, schema: Column) -> Column:
     """What is wrong with a variant under a JSON Schema, as a sorted list of `path: keyword`.
 
-    Checks `type`, `enum`, `required`, `properties`, `additionalProperties`, `items` and the bounds
-    on numbers, strings and arrays, at any depth. Other keywords are ignored.
+    Checks, at any depth: `type`, `enum`, `const`, `required`, `properties`, `additionalProperties`,
+    `items`, `prefixItems`, `uniqueItems`, `multipleOf`, all bounds, `allOf`, `anyOf`, `oneOf`,
+    `not` and `$ref`. A reference may be recursive; one to no part of the schema is an error. Every
+    alternative is tried, so the work multiplies where they nest. Other keywords are ignored, among
+    them `pattern`, since one malformed expression would fail the whole job.
     """
+    start = _record(
+        path=F.lit("$"),
+        value=value,
+        rules=F.try_element_at(schema, F.lit("#")),
+        branch=F.lit(""),
+        applied=_no_strings(),
+    )
+    findings = _walk(
+        start,
+        lambda check: _next_checks(check, schema),
+        lambda check: _own_findings(check, schema),
+        "branch string, message string",
+    )
 
-    def descend(state: Column, _: Column) -> Column:
-        errors = F.concat(state.errors, F.flatten(F.transform(state.nodes, _own_errors)))
-        return _state(F.flatten(F.transform(state.nodes, _children)), errors)
-
-    root, levels = _node(F.lit("$"), value, schema.rules), F.sequence(F.lit(0), schema.depth)
-    start = _state(F.array(root), F.array().cast("array<string>"))
-    return F.sort_array(F.aggregate(levels, start, descend).errors)
+    def outcome(own: Column) -> Column:
+        deepest = F.array_max(F.transform(F.array_remove(own.branch, ""), _depth))
+        settled = F.aggregate(
+            _joined(F.sequence(deepest, F.lit(1))),
+            own,
+            lambda known, depth: F.concat(known, _choice_faults(known, depth)),
+        )
+        return F.filter(settled, lambda finding: finding.branch == "").message
 
+    return F.sort_array(F.array_distinct(bind(findings, outcome)))
 
-def _state(nodes: Column, errors: Column) -> Column:
-    return F.struct(nodes.alias("nodes"), errors.alias("errors"))
 
+def _walk(root: Column, children: _Listing, report: _Listing, fields: str) -> Column:
+    """The records of `fields` that `report` gives for all nodes of a tree, level by level."""
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("rules"))
+    def descend(state: Column, _: Column) -> Column:
+        below, reported = (F.flatten(F.transform(state.level, step)) for step in (children, report))
+        return _record(level=below, found=F.concat(state.found, reported))
+
+    def stride(state: Column, levels: Column) -> Column:
+        deeper = F.aggregate(F.array_repeat(F.lit(True), levels), state, descend)
+        return F.when(F.size(state.level) > 0, deeper).otherwise(state)
+
+    start = _record(level=F.array(root), found=F.array().cast(f"array<struct<{fields}>>"))
+    return F.aggregate(F.lit(_STRIDES), start, stride).found
+
+
+def _subschemas(part: Column) -> Column:
+    def below(value: Column, *steps: Column | str) -> Column:
+        return _record(pointer=_pointer(part, *steps), value=value)
+
+    def named(keyword: str) -> Column:
+        entries = F.map_entries(_get(part, _OBJECT, keyword))
+        return F.transform(entries, lambda entry: below(entry.value, keyword, _escaped(entry.key)))
+
+    def listed(keyword: str) -> Column:
+        return F.transform(_get(part, _ARRAY, keyword), lambda item, at: below(item, keyword, at))
+
+    single = F.array(*(below(_get(part, "variant", keyword), keyword) for keyword in _SINGLE))
+    found = _joined(*map(named, _NAMED), *map(listed, _LISTED), single)
+    return F.filter(found, lambda child: child.value.isNotNull())
+
+
+def _rules(part: Column) -> Column:
+    """What one part of a schema asks. The parts `alongside` it apply to the same value."""
+
+    def pointers(keyword: str) -> Column:
+        if keyword in _SINGLE:
+            is_given = _get(part, "variant", keyword).isNotNull()
+            return F.when(is_given, F.array(_pointer(part, keyword)))
+        return F.transform(_get(part, _ARRAY, keyword), lambda _, at: _pointer(part, keyword, at))
+
+    limits = [*sum(_BOUNDS.values(), ()), "exclusiveMinimum", "exclusiveMaximum"]
+    choices = {keyword: pointers(keyword) for keyword in _CHOICES}
+    reference, kind = _get(part, "string", "$ref"), _get(part, "string", "type")
+    alongside = _joined(F.array(reference), pointers("allOf"), *choices.values())
+    return _record(
+        pointer=part.pointer,
+        allowed=_get(part, "boolean"),
+        type=F.when(kind.isNotNull(), F.coalesce(_get(part, _STRINGS, "type"), F.array(kind))),
+        enum=F.transform(_get(part, _ARRAY, "enum"), _written),
+        const=F.to_json(_get(part, "variant", "const")),
+        required=_get(part, _STRINGS, "required"),
+        uniqueItems=_get(part, "boolean", "uniqueItems"),
+        multipleOf=_get(part, _DECIMAL, "multipleOf"),
+        reference=reference,
+        alongside=F.array_compact(alongside),
+        **choices,
+        **{keyword: _get(part, "double", keyword) for keyword in limits},
+    )
 
 
-def _rule(node: Column, keyword: str, kind: str) -> Column:
-    return F.try_variant_get(node.rules, f"$.{keyword}", kind)
+def _next_checks(check: Column, schema: Column) -> Column:
+    """The checks of a value's members or items, and of itself under the parts `alongside`."""
 
+    def rules_at(*steps: Column | str) -> Column:
+        return F.try_element_at(schema, _pointer(check.rules, *steps))
 
-def _value(node: Column, kind: str) -> Column:
-    return F.try_variant_get(node.value, "$", kind)
+    def within(path: Column, value: Column, *own: Column) -> Column:
+        return _record(
+            path=F.concat(check.path, path),
+            value=value,
+            rules=F.coalesce(*own),
+            branch=check.branch,
+            applied=_no_strings(),
+        )
 
+    def member(entry: Column) -> Column:
+        own = rules_at("properties", _escaped(entry.key)), rules_at("additionalProperties")
+        return within(F.concat(F.lit("."), entry.key), entry.value, *own)
+
+    def item(value: Column, at: Column) -> Column:
+        path = F.concat(F.lit("["), at.cast("string"), F.lit("]"))
+        return within(path, value, rules_at("prefixItems", at), rules_at("items"))
+
+    def again(pointer: Column) -> Column:
+        is_option = F.array_contains(_joined(*(check.rules[name] for name in _CHOICES)), pointer)
+        return _record(
+            path=check.path,
+            value=check.value,
+            rules=F.try_element_at(schema, pointer),
+            branch=F.when(is_option, _branch(check, pointer)).otherwise(check.branch),
+            applied=applied,
+        )
 
-def _children(node: Column) -> Column:
-    """The members or items of a value, for which its schema has a schema."""
-    properties = _rule(node, "properties", "map<string, variant>")
-    others = _rule(node, "additionalProperties", "variant")
-    members = F.transform(
-        F.map_entries(_value(node, "map<string, variant>")),
-        lambda entry: _node(
-            F.concat_ws(".", node.path, entry.key),
-            entry.value,
-            F.coalesce(F.try_element_at(properties, entry.key), others),
-        ),
+    # No part is applied twice to one value, which ends a ring of references.
+    applied = F.array_append(check.applied, check.rules.pointer)
+    fresh = F.filter(check.rules.alongside, lambda pointer: ~F.array_contains(applied, pointer))
+    found = _joined(
+        F.transform(F.map_entries(_get(check, _OBJECT)), member),
+        F.transform(_get(check, _ARRAY), item),
+        F.transform(fresh, again),
     )
-    items = F.transform(
-        _value(node, "array<variant>"),
-        lambda item, at: _node(
-            F.format_string("%s[%d]", node.path, at), item, _rule(node, "items", "variant")
-        ),
-    )
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child.rules.isNotNull())
+    return F.filter(found, lambda other: other.rules.isNotNull())
+
 
+def _own_findings(check: Column, schema: Column) -> Column:
+    """What a value breaks of the rules of one part, leaving the parts below it aside.
+
+    Within an option of a choice, a further finding without a message says that it was tried.
+    """
 
-def _own_errors(node: Column) -> Column:
     def of_json(written: Column) -> Column:
-        kind = F.lit("number")
-        starts = {"{": "object", "[": "array", '"': "string", "tf": "boolean", "n": "null"}
-        for characters, name in starts.items():
-            kind = F.when(F.substring(written, 1, 1).isin(*characters), name).otherwise(kind)
-        return bind(kind, lambda kind: _errors_of_kind(node, written, kind))
+        missing = F.transform(
+            F.array_except(check.rules.required, F.json_object_keys(written)),
+            lambda name: _fault(check, F.concat_ws("", F.lit("."), name, F.lit(": required"))),
+        )
+        broken = bind(
+            _kind(written), lambda kind: _faults(check, _broken(check, written, kind) | dangling)
+        )
+        return _joined(broken, missing, tried)
 
-    return bind(F.coalesce(F.to_json(node.value), F.lit("null")), of_json)
+    tried = F.when(check.branch != "", F.array(_fault(check, F.lit(None))))
+    reference = check.rules.reference
+    dangling = {"$ref": reference.isNotNull() & F.try_element_at(schema, reference).isNull()}
+    return bind(_written(check.value), of_json)
 
 
-def _errors_of_kind(node: Column, written: Column, kind: Column) -> Column:
-    number = F.when(kind == "number", _value(node, "double"))
+def _broken(check: Column, written: Column, kind: Column) -> dict[str, Column]:
+    """Whether the value breaks each keyword; null or false where that does not apply."""
+    rules, number = check.rules, F.when(kind == "number", written.try_cast("double"))
     kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-    types = F.coalesce(_rule(node, "type", "array<string>"), F.array(_rule(node, "type", "string")))
-    choices = F.transform(
-        _rule(node, "enum", "array<variant>"),
-        lambda choice: F.coalesce(F.to_json(choice), F.lit("null")),
-    )
+    items = F.transform(_get(check, _ARRAY), _written)
+    remainder = F.try_mod(written.try_cast(_DECIMAL), rules.multipleOf)
     broken = {
-        "type": ~F.arrays_overlap(types, kinds),
-        "enum": ~F.array_contains(choices, written),
-        "not allowed": ~F.try_variant_get(node.rules, "$", "boolean"),
+        "not allowed": ~rules.allowed,
+        "type": ~F.arrays_overlap(rules.type, kinds),
+        "enum": ~F.array_contains(rules.enum, written),
+        "const": rules.const != written,
+        "exclusiveMinimum": rules.exclusiveMinimum >= number,
+        "exclusiveMaximum": rules.exclusiveMaximum <= number,
+        "multipleOf": F.when(rules.multipleOf > 0, remainder != 0),
+        "uniqueItems": F.when(rules.uniqueItems, F.array_distinct(items) != items),
     }
     measures = {
         "number": number,
-        "string": F.length(_value(node, "string")),
+        "string": F.when(kind == "string", F.length(_get(check, "string"))),
         "array": F.json_array_length(written),
+        "object": F.array_size(F.json_object_keys(written)),
     }
     for name, (least, most) in _BOUNDS.items():
-        broken[least] = (kind == name) & (_rule(node, least, "double") > measures[name])
-        broken[most] = (kind == name) & (_rule(node, most, "double") < measures[name])
-    own = [F.when(fails, F.concat(node.path, F.lit(f": {name}"))) for name, fails in broken.items()]
-    missing = F.transform(
-        F.array_except(_rule(node, "required", "array<string>"), F.json_object_keys(written)),
-        lambda name: F.format_string("%s.%s: required", node.path, name),
-    )
-    return F.concat(F.array_compact(F.array(*own)), F.coalesce(missing, F.array()))
+        broken |= {least: rules[least] > measures[name], most: rules[most] < measures[name]}
+    return broken
+
+
+def _choice_faults(findings: Column, depth: Column) -> Column:
+    """The faults of the choices at one `depth`, given the `findings` of all their options.
+
+    This takes set operations and one sort, so a long list of choices stays cheap.
+    """
+
+    def choices_of(options: Column) -> Column:
+        return F.transform(options, lambda option: F.regexp_replace(option, r"/\d+$", ""))
+
+    def broken(met: Column) -> Column:
+        def is_met_too_often(choice: Column, at: Column) -> Column:
+            is_met_again = choice == F.get(met, at + 1)
+            return choice.endswith("/not") | (choice.endswith("/oneOf") & is_met_again)
+
+        unmet = F.array_except(choices_of(options), met)
+        needed = F.filter(unmet, lambda choice: ~choice.endswith("/not"))
+        return F.concat(needed, F.filter(met, is_met_too_often))
+
+    def fault(choice: Column) -> Column:
+        branch, path, keyword = (F.regexp_extract(choice, _CHOICE, group) for group in (1, 2, 3))
+        message = F.concat_ws(": ", F.unhex(path).cast("string"), keyword)
+        return _record(branch=branch, message=message)
+
+    options = F.filter(findings.branch, lambda branch: _depth(branch) == depth)
+    faults = F.filter(findings, lambda finding: finding.message.isNotNull())
+    met = F.sort_array(choices_of(F.array_except(options, faults.branch)))
+    return F.transform(bind(met, broken), fault)
+
+
+def _branch(check: Column, option: Column) -> Column:
+    """A name for one option of a choice. Faults found under it count against that option only."""
+    part = check.rules.pointer
+    step = F.substr(option, F.length(part) + 1)
+    return F.concat(check.branch, F.lit(" "), F.hex(check.path), F.lit(":"), F.hex(part), step)
+
+
+def _depth(branch: Column) -> Column:
+    return F.regexp_count(branch, F.lit(" "))
+
+
+def _faults(check: Column, broken: Mapping[str, Column]) -> Column:
+    names = F.array_compact(F.array(*(F.when(test, f": {name}") for name, test in broken.items())))
+    return F.transform(names, lambda name: _fault(check, name))
+
+
+def _fault(check: Column, detail: Column) -> Column:
+    return _record(branch=check.branch, message=F.concat(check.path, detail))
+
+
+def _kind(written: Column) -> Column:
+    kind = F.lit("number")
+    for first, name in _KINDS.items():
+        kind = F.when(written.startswith(first), name).otherwise(kind)
+    return kind
+
+
+def _get(node: Column, kind: str, keyword: str | None = None) -> Column:
+    """A node's `value`, or its member `keyword`, as that type; null if it is none."""
+    return F.try_variant_get(node.value, f"$['{keyword}']" if keyword else "$", kind)
+
+
+def _written(value: Column) -> Column:
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
+def _pointer(part: Column, *steps: Column | str) -> Column:
+    return F.concat_ws("/", part.pointer, *(F.lit(step).cast("string") for step in steps))
+
+
+def _escaped(name: Column) -> Column:
+    """A name as a step of a JSON pointer."""
+    return F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+
+
+def _joined(*lists: Column) -> Column:
+    """The elements of those of the `lists` that are not null."""
+    return F.flatten(F.array_compact(F.array(*lists)))
+
+
+def _no_strings() -> Column:
+    return F.array().cast(_STRINGS)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -68,6 +68,44 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert found == list(cases.values())
 
 
+def test_references_choices_and_further_keywords(spark):
+    tree = {"properties": {"size": {"type": "integer"}, "parts": {"items": {"$ref": "#"}}}}
+    optional = {
+        "$defs": {"a/b": {"type": "object", "properties": {"by": {"const": "rail"}}}},
+        "items": {"anyOf": [{"$ref": "#/$defs/a~1b"}, {"type": "null"}]},
+    }
+    either = {"oneOf": [{"multipleOf": 0.1}, {"not": {"anyOf": [{"maximum": 1}, {"const": 2}]}}]}
+    pair = {"prefixItems": [{"const": None}, True], "items": False, "uniqueItems": True}
+    between = {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]}
+    deep = {"size": "x"}
+    for _ in range(20):
+        deep = {"parts": [deep]}
+    cases = [
+        (tree, {"size": 1, "parts": [{"parts": []}]}, []),
+        (tree, deep, ["$" + ".parts[0]" * 20 + ".size: type"]),
+        (optional, [None, {"by": "rail"}, {"by": "air"}, 1], ["$[2]: anyOf", "$[3]: anyOf"]),
+        (optional, [None, {}] * 10_000, []),
+        *((either, number, []) for number in (0.3, 1.55, 2)),
+        *((either, number, ["$: oneOf"]) for number in (0.55, 3)),
+        (pair, [None, 1], []),
+        (pair, [1, 1.0, 2], ["$: uniqueItems", "$[0]: const", "$[2]: not allowed"]),
+        (between, 0, ["$: exclusiveMinimum"]),
+        (between, 1, ["$: exclusiveMaximum"]),
+        (between, "1", []),
+        ({"minProperties": 1}, {}, ["$: minProperties"]),
+        ({"minProperties": 1, "multipleOf": 2, "uniqueItems": True}, "3", []),
+        ({"$ref": "#/$defs/gone"}, 1, ["$: $ref"]),
+        ({"allOf": [{"$ref": "#"}] * 2, "type": "string"}, 1, ["$: type"]),
+        ({"multipleOf": 0, "pattern": "(", "anyOf": 1, "properties": []}, 1, []),
+        (False, 1, ["$: not allowed"]),
+    ]
+    texts = [(at, *map(json.dumps, case[:2])) for at, case in enumerate(cases)]
+    rows = table(spark, texts, "number long, schema string, text string")
+    ready = stage(rows.withColumn("schema", read_schema(F.col("schema"))))
+    errors = schema_errors(canonical_value(F.col("text")), F.col("schema"))
+    assert dict(ready.select("number", errors).collect()) == dict(enumerate(c[2] for c in cases))
+
+
 def test_a_call_waits_for_what_it_needs_and_is_followed_by_its_result(spark, native):
     messages = [
         (1, 0, "user", "Plan a trip", None, None),

@@ -89,7 +89,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, work_folder: str | None =
 
 
 def _gram_sizes(length: int) -> list[int]:
-    return sorted({max(1, length // 2), length - length // 12, length})
+    """A longer gram gives more pieces to shuffle, but leaves less of each to sort."""
+    return sorted({max(1, length * 5 // 8), length - length // 12, length})
 
 
 def _regions(docs: DataFrame, length: int) -> DataFrame:

@@ -9,6 +9,7 @@ from newsbeat.functions.binding import bind
 from newsbeat.llm.frames import attach, one_row_per_id
 from newsbeat.llm.ordering import carry_forward
 from newsbeat.llm.suffixes import suffix_array
+from newsbeat.llm.words import SPACED_WORD
 from newsbeat.operators.distribution import lookup
 from newsbeat.workspace import release, stage
 
@@ -16,9 +17,10 @@ from newsbeat.workspace import release, stage
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete every run of lines that also starts earlier, by `doc_id` and then by line.
 
-    A run counts from `min_lines` lines and `min_chars` characters, one line break per line
-    included. So a short or blank line goes only as part of a longer run, and the first copy of any
-    line stays. Lines end at \\n, are compared as they are, and runs never cross documents.
+    A run of at least `min_lines` lines counts if it holds a word, however short or rare it is. A
+    run of nothing but ASCII whitespace also needs `min_chars` characters, one line break per line
+    included, so that the blank line between two new paragraphs stays. The first copy of any line
+    stays too. Lines end at \\n, are compared as they are, and runs never cross documents.
 
     Adds `removed_runs` (maximal half-open ranges of line numbers), `n_lines`, `n_removed_lines` and
     `clean_text`. A null text has no lines and stays null. Rows that share a `doc_id` are one
@@ -27,10 +29,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     if min(min_lines, min_chars) < 1:
         raise ValueError("min_lines and min_chars must be positive")
     docs = one_row_per_id(docs)
+    # A run counts once its lines weigh `min_chars`, which a line with a word does by itself.
+    weight = F.when(F.col("line").rlike(SPACED_WORD), min_chars).otherwise(F.length("line") + 1)
     lines = stage(
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .selectExpr("doc_id", "position", "unhex(md5(line)) AS digest", "length(line) + 1 AS chars")
+        .withColumn("weight", weight)
+        .selectExpr("doc_id", "position", "unhex(md5(line)) AS digest", "weight")
     )
     # A line that occurs once is in no repeated run. It needs no id, and ends a sequence.
     repeated = lines.groupBy("digest").count().where("count > 1")
@@ -66,11 +71,11 @@ def _probes(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     sequence = Window.partitionBy("doc_id", F.col("position") + F.col("remaining"))
     by_line = sequence.orderBy("position")
     within_reach = sequence.orderBy("offset").rangeBetween(0, min_chars - 1)
-    enough = F.sum("chars").over(within_reach) >= min_chars
+    enough = F.sum("weight").over(within_reach) >= min_chars
     shortest = F.greatest(F.count("*").over(within_reach), F.lit(min_lines))
     following = F.coalesce(F.lead("shortest").over(by_line), "remaining")
     return (
-        suffixes.withColumn("offset", F.sum("chars").over(by_line) - F.col("chars"))
+        suffixes.withColumn("offset", F.sum("weight").over(by_line) - F.col("weight"))
         .withColumn("shortest", F.when(enough, shortest).cast("int"))
         .withColumn("longest", F.least(F.greatest("shortest", following), "remaining"))
         .where("shortest <= remaining")

@@ -11,19 +11,20 @@ _LOWERED = """translate(
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 # Any 50 lines have 50 characters with their breaks, so longer runs cover nothing more.
-LINE_DEDUP = """
+LINE_DEDUP = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), runs AS (
     SELECT head.doc_id, head.place AS start, tail.place AS stop,
         sum(length(tail.line) + 1) OVER so_far AS chars,
+        bool_or(regexp_matches(tail.line, '[^\x20\x09-\x0D]')) OVER so_far AS has_word,
         md5(string_agg(md5(tail.line)) OVER so_far) AS content
     FROM lines head JOIN lines tail
         ON head.doc_id = tail.doc_id AND tail.place BETWEEN head.place AND head.place + 49
     WINDOW so_far AS (PARTITION BY head.doc_id, head.place ORDER BY tail.place)
 ), later AS (
-    FROM runs WHERE chars >= 50
+    FROM runs WHERE has_word OR chars >= 50
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, start) > 1
 ), removed AS (
     SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run

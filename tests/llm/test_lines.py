@@ -21,7 +21,9 @@ def brute_force(texts, min_lines=1, min_chars=50):
         for at, line in enumerate(lines):
             runs = [os.path.commonprefix([rest, lines[at:]]) for rest in earlier[line]]
             run = max(runs, key=len, default=[])
-            if len(run) >= min_lines and sum(len(part) + 1 for part in run) >= min_chars:
+            has_word = any(part.encode().strip() for part in run)
+            is_long = sum(len(part) + 1 for part in run) >= min_chars
+            if len(run) >= min_lines and (has_word or is_long):
                 deleted.update(range(at, at + len(run)))
             earlier[line].append(lines[at:])
         results.append("\n".join(line for at, line in enumerate(lines) if at not in deleted))
@@ -54,9 +56,13 @@ def test_suffix_array_matches_a_plain_sort(spark, small_blocks, either_join):
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 12), (3, 9)])
-def test_random_lines_match_brute_force(spark, small_blocks, min_lines, min_chars):
+@pytest.mark.parametrize(
+    "pool",
+    [["", "a", "bb", "é😀cc", "a much longer line"], ["", " ", "\t\r", "    ", "a"]],
+    ids=["words", "blanks"],
+)
+def test_random_lines_match_brute_force(spark, small_blocks, pool, min_lines, min_chars):
     draw = random.Random(min_lines)
-    pool = ["", "a", "bb", "é😀cc", "a much longer line"]
     texts = [
         "\n".join(draw.choices([*pool, f"only {number}"], k=draw.randrange(9)))
         for number in range(150)
@@ -73,6 +79,15 @@ def test_sample_matches_brute_force_without_python(spark, sample_dir, native):
     assert [rows[doc["doc_id"]].text for doc in docs] == brute_force([doc["text"] for doc in docs])
 
 
+def test_short_repeats_go_and_paragraph_breaks_stay(spark):
+    # Made-up documents with a made-up footer.
+    texts = ["one\n\ntwo\nAll rights reserved.\nthree\nOK", "four\nAll rights reserved.\nfive\n\nsix"]
+    texts += ["OK\nseven\né\neight\né"]
+    rows = by_id(remove_repeated_lines(corpus(spark, texts)))
+    expected = [texts[0], "four\nfive\n\nsix", "seven\né\neight"]
+    assert [rows[number].clean_text for number in range(3)] == expected
+
+
 def test_a_long_text_loses_only_its_later_runs(spark):
     lines = [f"line {number}" for number in range(20_000)]
     result = remove_repeated_lines(corpus(spark, ["\n".join(lines + lines[100:107] * 2)])).first()

@@ -4,7 +4,8 @@ What two neighbouring pages have in common is their site's template. Their lines
 longest common subsequence, and the shared ones are deleted. Adverts, menus and comments change
 their words from page to page, so outside the part of the template where the pages differ most,
 which is the article, two lines are equal if they fill the same slot. Markup such as `<article>` and
-`<nav>` settles the lines that no neighbour has, and keeps a paragraph that two articles share.
+`<nav>` settles the lines that no neighbour has. Inside `<article>`, a line that the alignment finds
+on page after page is deleted whatever its markup, while a paragraph that a few articles share stays.
 """
 
 from __future__ import annotations
@@ -25,12 +26,18 @@ from newsbeat.llm.frames import attach, spare_name, with_fields
 from newsbeat.llm.markup import ARTICLE, OUTSIDE, Line, page_lines
 from newsbeat.llm.ordering import numbered, with_neighbours
 from newsbeat.llm.urls import host_of, path_of
-from newsbeat.operators.distribution import lookup
+from newsbeat.operators.distribution import lookup, salted_join
 from newsbeat.workspace import release, stage
 
 # A neighbour with more than this share of a page's text is taken for another capture of it.
 _COPY_SHARE = 0.8
 
+# A line inside articles is template if it is aligned on most articles of its host, and on more than
+# a pair. Or it is that of a section: aligned on many articles, and on nearly all that hold it.
+_HOST_ARTICLES = 3
+_SECTION_ARTICLES = 10
+_SECTION_SHARE = 0.9
+
 # In place of a slot, for lines that the markup puts into the article.
 _BY_TEXT = -1
 
@@ -54,17 +61,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     shared = _shared_lines(outlines)
     deletions = stage(
         lookup(outlines.select(key, "host", "content").distinct(), shared, ["host", "content"])
-        .select(key, F.col("shared").alias("text"))
+        .select(key, F.struct("shared", "template").alias("text"))
     )
     release(outlines, shared)
 
     # Spark's shuffle codec hardly shrinks prose, so pages are deflated for the one time they move.
     joined = attach(with_fields(pages, per_text(_deflate, "html binary", "html")), deletions, key)
-    return with_fields(joined, per_text(_extract, "text string", "html", "text")).drop(key, "html")
+    extracted = per_text(_extract, "text string", "html", "text.shared", "text.template")
+    return with_fields(joined, extracted).drop(key, "html")
 
 
 def _shared_lines(outlines: DataFrame) -> DataFrame:
-    """By `host` and `content`, the numbers of the lines `shared` with a neighbour, if any."""
+    """By `host` and `content`, the numbers of the lines `shared` with a neighbour or `template`."""
     distinct = (
         outlines.where("size(keys) > 0")
         .groupBy("host", "content", "keys", "slots", "sizes")
@@ -73,9 +81,45 @@ def _shared_lines(outlines: DataFrame) -> DataFrame:
     page = F.struct("host", "path", "keys", "slots", "sizes")
     placed = with_neighbours(numbered(distinct, ["host", "path", "content"]), page)
     neighbours = F.expr("filter(array(before, after), other -> other.host = host)")
-    compared = per_text(_compare, "shared array<int>", "path", page, neighbours)
-    found = placed.select("host", "content", compared.shared.alias("shared"))
-    return stage(found.where("size(shared) > 0"))
+    compared = per_text(_compare, "shared array<int>, votes array<long>", "path", page, neighbours)
+    aligned = stage(
+        with_fields(placed, compared).select("host", "content", "keys", "shared", "votes")
+    )
+    votes = stage(
+        aligned.select("host", F.explode("votes").alias("key"))
+        .groupBy("host", "key")
+        .agg(F.count("*").alias("votes"))
+        .where(F.col("votes") >= _HOST_ARTICLES)
+    )
+    found = stage(
+        aligned.select("host", "content", "shared")
+        .join(_template_lines(aligned, votes), ["host", "content"], "left")
+        .where("size(shared) > 0 OR template IS NOT NULL")
+    )
+    release(aligned, votes)
+    return found
+
+
+def _template_lines(aligned: DataFrame, votes: DataFrame) -> DataFrame:
+    """By `host` and `content`, the numbers of the lines whose `votes` show them as `template`."""
+    line = ["host", "key"]
+    voters = aligned.where("votes IS NOT NULL")
+    articles = voters.groupBy("host").agg(F.count("*").alias("articles"))
+    holders = (
+        voters.select("host", F.explode(F.array_distinct("keys")).alias("key"))
+        .groupBy(*line)
+        .agg(F.count("*").alias("holders"))
+    )
+    on_host = 2 * F.col("votes") > F.col("articles")
+    enough = F.greatest(F.lit(_SECTION_ARTICLES), _SECTION_SHARE * F.col("holders"))
+    counted = votes.join(holders, line).join(articles, "host")
+    template = counted.where(on_host | (F.col("votes") >= enough)).select(*line)
+    lines = aligned.select("host", "content", F.posexplode("keys").alias("number", "key"))
+    return (
+        salted_join(lines, template, line)
+        .groupBy("host", "content")
+        .agg(F.collect_list("number").alias("template"))
+    )
 
 
 def _outline(pages: list[bytes]) -> dict:
@@ -97,7 +141,34 @@ def _outline(pages: list[bytes]) -> dict:
 
 
 def _compare(_: list[bytes], pages: pa.Array, neighbours: pa.Array) -> dict:
-    return {"shared": list(map(_shared_with_nearest, pages.to_pylist(), neighbours.to_pylist()))}
+    pairs = list(zip(pages.to_pylist(), neighbours.to_pylist(), strict=True))
+    return {
+        "shared": [_shared_with_nearest(*pair) for pair in pairs],
+        "votes": [_shared_between_articles(*pair) for pair in pairs],
+    }
+
+
+def _shared_between_articles(page: dict, neighbours: list[dict]) -> list[int] | None:
+    """The keys that a page's marked article shares with the nearest other one, if there is one.
+
+    Each of the two must have prose of its own, or an article that grows would be its own template.
+    """
+
+    def marked(outline: dict) -> dict:
+        inside = [at for at, slot in enumerate(outline["slots"]) if slot == _BY_TEXT]
+        return {name: [outline[name][at] for at in inside] for name in ("keys", "slots", "sizes")}
+
+    def differs(one: dict, other: dict) -> bool:
+        return _prose_beyond(one, other).total() > (1 - _COPY_SHARE) * sum(one["sizes"])
+
+    def distance(other: dict) -> int:
+        return -len(os.path.commonprefix([page["path"], other["path"]]))
+
+    own = marked(page)
+    for other in map(marked, sorted(neighbours, key=distance)):
+        if differs(own, other) and differs(other, own):
+            return list({own["keys"][at] for at in common_subsequence(own["keys"], other["keys"])})
+    return None
 
 
 def _shared_with_nearest(page: dict, neighbours: list[dict]) -> list[int]:
@@ -140,22 +211,27 @@ def _deflate(pages: list[bytes]) -> dict:
     return {"html": [zlib.compress(page, 1) for page in pages]}
 
 
-def _extract(pages: list[bytes], shared: pa.Array) -> dict:
+def _extract(pages: list[bytes], shared: pa.Array, template: pa.Array) -> dict:
     lines = (page_lines(zlib.decompress(page).decode(errors="replace")) for page in pages)
-    numbers = (set(own or ()) for own in shared.to_pylist())
-    return {"text": list(map(main_text, lines, numbers))}
+    numbers = ([set(own or ()) for own in column.to_pylist()] for column in (shared, template))
+    return {"text": list(map(main_text, lines, *numbers))}
 
 
-def main_text(lines: Sequence[Line], shared: Collection[int]) -> str:
+def main_text(
+    lines: Sequence[Line], shared: Collection[int], template: Collection[int] = ()
+) -> str:
     """Delete the `shared` lines, and those of the others that the markup puts outside the article.
 
     These are furniture, lines outside the page's article or main element if it has one, and lines
-    of nothing but links away from its prose. Within an article element, a shared line stays if it
-    is a plain paragraph or is marked up like a line that differs.
+    of nothing but links away from its prose. Within an article element, `template` lines go first.
+    Any other shared line there stays if it is a plain paragraph or is marked up like one that
+    differs.
     """
     scope = {at: line for at, line in enumerate(lines) if not line.block.furniture}
     centrality = max((line.block.centrality for line in scope.values()), default=OUTSIDE)
     scope = {at: line for at, line in scope.items() if line.block.centrality == centrality}
+    if centrality == ARTICLE:
+        scope = {at: line for at, line in scope.items() if at not in template}
     styles = {at: (line.slot, line.block.name) for at, line in scope.items()}
     prose = {styles[at] for at, line in scope.items() if at not in shared and not line.is_link}
 

@@ -94,6 +94,26 @@ def test_copies_and_other_hosts_are_no_template(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_a_template_paragraph_inside_the_article_goes(spark):
+    plea, pages, expected = "Please support our work.", [], []
+
+    def add(url, *paragraphs, template=()):
+        body = "".join(f"<p>{text}</p>" for text in (paragraphs[0], *template, *paragraphs[1:]))
+        pages.append((f"http://{url}", f"<article>{body}</article>"))
+        expected.append("\n".join(paragraphs))
+
+    for n in range(3):
+        add(f"everywhere.example/{n}", prose(n, 30), prose(n + 50, 30), template=[plea])
+    for n in range(10):
+        add(f"sections.example/blog/{n}", prose(n, 30), template=[plea])
+    for n in range(12):
+        add(f"sections.example/news/{n:02}", prose(n + 50, 30), *["A quotation."] * (n < 3))
+    for n in range(5):
+        add(f"growing.example/live?v={n}", *(prose(part, 30) for part in range(n + 1)))
+    add("elsewhere.example/1", prose(1, 30), plea)
+    assert extracted(spark, pages) == expected
+
+
 def article_of(page):
     article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
     blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))

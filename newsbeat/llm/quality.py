@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 
 from newsbeat.llm.batches import from_texts, per_text
 from newsbeat.llm.frames import with_fields
-from newsbeat.llm.text_statistics import base_counts, class_histograms, jensen_shannon
+from newsbeat.llm.text_statistics import (
+    CHARACTER_CLASSES,
+    base_counts,
+    class_histograms,
+    jensen_shannon,
+)
 from newsbeat.llm.winnowing import plain_words
 from newsbeat.workspace import release, stage
 
+# The classes before this one, spaces and the kinds of letters, have shares that follow the script.
+_FIRST_NEUTRAL_CLASS = CHARACTER_CLASSES.index("digit")
+
+# Rough shares of the `CHARACTER_CLASSES` in prose, for when no language has a reference.
+_ANY_PROSE = np.array([0.16, 0.03, 0.77, 0, 0.01, 0.03, 0])
+
 
 class Reference(NamedTuple):
     """What a language looks like. `word_counts` ends with the count of all other words."""
@@ -88,8 +99,10 @@ def assess_quality(
     the Jensen-Shannon `class_distance` and `word_distance`; and `kept`. A short text is far from
     any reference by chance alone, so the limits widen by the divergence expected at its length.
 
-    A null text counts as empty and fails. A document whose `lang` has no reference is held to the
-    base rules only. Without any reference, all are, and the distances are null.
+    A null text counts as empty and fails. A document whose `lang` has no reference is spared only
+    the test of common words. Its `class_distance` is to the nearest reference, with spaces and all
+    letters as one class, so that its script does not count against it. Without any reference, all
+    are judged so against rough shares for prose, and `closest_lang` and `word_distance` are null.
     """
     fields = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
         n_repeat_words long, base_failed boolean, kept boolean,
@@ -176,33 +189,44 @@ def _judge(
     failed = (counts["n_words"] < limits.min_words) | (
         100 * counts["n_repeat_words"] > limits.max_repeat_percent * counts["n_words"]
     )
-    result = {**counts, "base_failed": failed, "kept": ~failed}
+    result = {**counts, "base_failed": failed}
+    # A sample of n from k bins is expected to diverge from them by (k - 1) / (8 n ln 2) bits.
+    noise = 1 / (8 * np.log(2) * np.maximum(counts["n_words"], 1))
+    histograms = class_histograms(texts)
+    merged = _without_script(histograms)
+    known = [model.class_shares for model in references.values()] or [_ANY_PROSE]
+    by_merged = np.min([jensen_shannon(merged, _without_script(own)) for own in known], axis=0)
+    is_prose = by_merged**2 <= limits.max_class_distance**2 + (merged.shape[1] - 1) * noise
     if not references:
-        unknown = [None] * len(texts)
-        return result | dict.fromkeys(["closest_lang", "class_distance", "word_distance"], unknown)
+        unknown = dict.fromkeys(["closest_lang", "word_distance"], [None] * len(texts))
+        return result | unknown | {"kept": ~failed & is_prose, "class_distance": by_merged}
 
     names, models = zip(*references.items(), strict=True)
     distances = _word_distances(texts, models)
     closest = distances.argmin(axis=0)
     shares = np.array([model.class_shares for model in models])[closest]
-    by_class, by_word = jensen_shannon(class_histograms(texts), shares), distances.min(axis=0)
-    # A sample of n from k bins is expected to diverge from them by (k - 1) / (8 n ln 2) bits.
-    noise = 1 / (8 * np.log(2) * np.maximum(counts["n_words"], 1))
+    by_class, by_word = jensen_shannon(histograms, shares), distances.min(axis=0)
     word_bins = np.array([len(model.word_counts) for model in models])[closest]
     typical = (by_class**2 <= limits.max_class_distance**2 + (shares.shape[1] - 1) * noise) & (
         by_word**2 <= limits.max_word_distance**2 + (word_bins - 1) * noise
     )
-    exempt = np.array(
+    unreferenced = np.array(
         [name is not None and name not in references for name in languages.to_pylist()]
     )
     return result | {
-        "kept": ~failed & (typical | exempt),
+        "kept": ~failed & np.where(unreferenced, is_prose, typical),
         "closest_lang": [names[number] for number in closest],
-        "class_distance": by_class,
+        "class_distance": np.where(unreferenced, by_merged, by_class),
         "word_distance": by_word,
     }
 
 
+def _without_script(classes: np.ndarray) -> np.ndarray:
+    """Counts or shares of the `CHARACTER_CLASSES`, with spaces and all letters as one class."""
+    script, neutral = np.split(classes, [_FIRST_NEUTRAL_CLASS], axis=-1)
+    return np.concatenate([script.sum(axis=-1, keepdims=True), neutral], axis=-1)
+
+
 def _word_distances(texts: list[bytes], models: tuple[Reference, ...]) -> np.ndarray:
     """For each reference and text, the distance between their histograms of its common words."""
     words = plain_words(texts)

@@ -88,6 +88,19 @@ def test_each_distance_rejects_its_kind_of_junk(spark):
     assert judged[24].class_distance > 0.3 > 0.1 > judged[24].word_distance
 
 
+def test_a_language_without_a_reference_loses_its_junk_but_not_its_script(spark):
+    # Made-up junk, and made-up prose in a spaced and in a hardly spaced script.
+    junk = [speak(1, 100).replace(" ", "### "), " ".join(map(str, range(1000, 1100)))]
+    cyrillic = speak(2, 100).translate({code: code + 975 for code in range(97, 123)})
+    han = "\n".join("".join(chr(0x4E00 + n + at) for at in range(20)) + "。" for n in range(100))
+    rows = [(number, text, "rare") for number, text in enumerate([*junk, cyrillic, han])]
+    docs = table(spark, [*rows, (4, speak(4, 3000), "en")], DOCS)
+    for references in (learn_references(docs), {}):
+        judged = by_id(assess_quality(docs, references))
+        assert not any(row.base_failed for row in judged.values())
+        assert {key for key, row in judged.items() if not row.kept} == {0, 1}
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, None, None), (2, "", "en"), *[(None, speak(1, 60), "en")] * 2]
     docs = with_clashes(table(spark, rows, DOCS), "kept", "n_words")

@@ -31,6 +31,9 @@ _MISS_CHANCE = 0.001
 # Each pass looks at this many times more of a bucket than the one before.
 _WIDENING = 16
 
+# More than the values that `_depth` can take.
+_DEPTHS = 16
+
 # Keeps floating-point error from tightening a bound.
 _SLACK = 1e-9
 
@@ -44,28 +47,36 @@ def related_articles(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     tags = stage(article_tags(articles))
-    uses = tags.groupBy("keyword").agg(F.count("*").alias("uses"))
+    uses = tags.groupBy("keyword").agg(F.count("*").alias("uses")).where("uses > 1")
+    uses = stage(uses.withColumn("number", F.monotonically_increasing_id()))
     lengths = tags.groupBy("_id").agg(F.count("*").alias("length"))
-    tags = lookup(tags, uses.where("uses > 1"), ["keyword"], rows_per_key="uses")
-    shared_tags = stage(lookup(tags, lengths, ["_id"], rows_per_key="length"))
+    # The search knows an article by a number that sorts like its id and ends in its depth.
+    in_order = F.monotonically_increasing_id() * _DEPTHS + _depth()
+    lengths = stage(lengths.orderBy("_id").withColumn("article", in_order))
+    tags = lookup(tags, lengths, ["_id"], rows_per_key="length")
+    tags = tags.selectExpr("article AS _id", "length", "keyword")
+    shared_tags = stage(lookup(tags, uses, ["keyword"], rows_per_key="uses"))
 
     length = F.col("length")
     found = _among_short_lists(shared_tags.where(length <= short_list), size, min_similarity)
-    if shared_tags.where(length > short_list).isEmpty():
-        return found
-    return _best(
-        found.union(_with_a_long_list(shared_tags, size, min_similarity, short_list)), size
-    )
+    if not shared_tags.where(length > short_list).isEmpty():
+        further = _with_a_long_list(shared_tags, size, min_similarity, short_list)
+        found = stage(_best(found.union(further), size))
+    for side in _PAIR:
+        names = lengths.selectExpr(f"article AS {side}", "_id AS name")
+        found = lookup(found, names, [side], "left").withColumn(side, F.col("name")).drop("name")
+    return found.select(*_PAIR, "similarity")
 
 
 def _among_short_lists(tags: DataFrame, size: int, threshold: float) -> DataFrame:
     """A bucket is two keywords that could be the rarest two in common, and both lists' lengths.
 
     `room` is the greatest overlap that is then still possible. Lists so short that one common
-    keyword may do also enter a bucket for each keyword alone.
+    keyword may do also enter a bucket for each keyword alone. Every entry carries its whole list,
+    so keywords travel as their numbers.
     """
-    rare_first = F.sort_array(F.collect_list(F.struct("uses", "keyword")))["keyword"]
-    lists = stage(tags.groupBy("_id", "length").agg(rare_first.alias("keywords")))
+    rare_first = F.sort_array(F.collect_list(F.struct("uses", "keyword", "number")))["number"]
+    lists = _numbered(tags.groupBy("_id", "length").agg(rare_first.alias("keywords")))
     least_length = F.ceil(F.col("length") * threshold - _SLACK)
     most_length = F.floor(F.col("room") / threshold + _SLACK) + F.col("room") - F.col("length")
 
@@ -107,7 +118,7 @@ def _with_a_long_list(tags: DataFrame, size: int, threshold: float, short_list:
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(max(1 - threshold**width, _MISS_CHANCE)))
     tags = tags.where(F.col("length") > short_list * threshold)
     minima = [F.min(F.xxhash64("keyword", "band", F.lit(row))) for row in range(width)]
-    signatures = stage(
+    signatures = _numbered(
         tags.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("_id", "length", "band")
         .agg(F.xxhash64("band", *minima).alias("signature"), F.count("*").alias("shared"))
@@ -120,6 +131,7 @@ def _with_a_long_list(tags: DataFrame, size: int, threshold: float, short_list:
             rows.withColumn("is_long", F.col("length") > short_list)
             .selectExpr("*", "explode(if(is_long, array(true, false), array(true))) AS wants_long")
             .selectExpr(
+                "row",
                 "_id",
                 "length",
                 "xxhash64(signature, is_long, wants_long) AS offers",
@@ -145,18 +157,18 @@ def _widening_search(
     threshold: float,
 ) -> DataFrame:
     """Pair entries where one `seeks` the bucket that the other `offers`, in widening passes."""
-    largest = entries(rows).groupBy("offers").count().agg(F.max("count")).first()[0] or 1
+    matched, largest = _matched_entries(rows, entries(rows))
     passes = max(1, math.ceil(math.log(largest / size, _WIDENING)))
-    seeking, found = rows, None
+    seeking, found = matched, None
     for depth in reversed(range(passes)):
         if found is not None:
             served = found.groupBy("_id").count().where(F.col("count") >= size).select("_id")
-            seeking = lookup(rows, served, ["_id"], "left_anti")
-        seekers = entries(seeking).drop("offers").withColumnRenamed("seeks", "bucket")
-        offered = entries(rows.where(F.least(_depth(), F.lit(passes - 1)) == depth)).drop("seeks")
+            seeking = lookup(matched, served, ["_id"], "left_anti")
+        seekers = seeking.drop("offers").withColumnRenamed("seeks", "bucket")
+        offered = matched.where(f"least(_id % {_DEPTHS}, {passes - 1}) = {depth}").drop("seeks")
         offered = offered.toDF(*(f"related_{name.lstrip('_')}" for name in offered.columns))
         offered = offered.withColumnRenamed("related_offers", "bucket")
-        pairs = salted_join(seekers, offered, ["bucket"])
+        pairs = _shuffled_join(seekers, offered, "bucket")
         similar = (
             overlap(pairs.where("_id != related_id"))
             .selectExpr(*_PAIR, "common / (length + related_length - common) AS similarity")
@@ -165,9 +177,47 @@ def _widening_search(
         earlier = [] if found is None else [found]
         found = stage(_best(reduce(DataFrame.unionByName, earlier, similar), size))
         release(*earlier)
+    release(matched)
     return found
 
 
+def _matched_entries(rows: DataFrame, entries: DataFrame) -> tuple[DataFrame, int]:
+    """The staged `entries` that seek a bucket which another offers, and the largest bucket's size.
+
+    Most entries meet no other, and are dropped before they have to carry their row's columns.
+    Partners seek each other's buckets, so the lesser of the two names their meeting.
+    """
+    carried = [name for name in rows.columns if name in entries.columns and name != "row"]
+    bare = entries.drop(*carried).withColumn("meeting", F.least("offers", "seeks"))
+    meetings = stage(
+        bare.groupBy("meeting")
+        .agg(
+            F.expr("count_if(offers <= seeks) AS one_side"),
+            F.expr("count_if(offers >= seeks) AS other_side"),
+            F.count("*").alias("members"),
+        )
+        .where("members > 1")
+    )
+    largest = meetings.selectExpr("max(greatest(one_side, other_side))").first()[0] or 1
+    attended = meetings.where("one_side > 0 AND other_side > 0").select("meeting", "members")
+    matched = _shuffled_join(bare, attended, "meeting", rows_per_key="members")
+    matched = matched.join(rows.select("row", *carried).hint("merge"), "row")
+    matched = stage(matched.drop("row", "meeting", "members"))
+    release(meetings)
+    return matched, largest
+
+
+def _shuffled_join(
+    rows: DataFrame, table: DataFrame, key: str, rows_per_key: str | None = None
+) -> DataFrame:
+    """Entries are far larger in memory than their files, by which Spark would broadcast them."""
+    return salted_join(rows, table, [key], "inner", rows_per_key, "merge")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _depth() -> Column:
     """0 for most articles; each further value is `_WIDENING` times as rare."""
     uniform = (F.pmod(F.xxhash64("_id"), F.lit(2**52)) + 1) / 2**52

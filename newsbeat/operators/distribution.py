@@ -54,13 +54,18 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_key: str | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which each hot key of `rows` spans several tasks.
 
     Only the `table` rows of hot keys are repeated. `rows_per_key` names a column of `table`, which
     must then have one row per key, that bounds how many rows have the key; without it they are
-    counted in an extra pass.
+    counted in an extra pass. `strategy` is a join hint, for sides whose size Spark misjudges.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(strategy) if strategy else side
+
     on = list(on)
     if rows_per_key:
         sizes = table.select(*on, F.col(rows_per_key).alias("count"))
@@ -68,7 +73,7 @@ def salted_join(
         sizes = rows.groupBy(*on).count()
     heaviest = hot_keys(sizes, ROWS_PER_SLICE)
     if not heaviest:
-        return rows.join(table, on, how)
+        return rows.join(hinted(table), on, how)
 
     hot = literal_table(rows.sparkSession, heaviest, sizes.schema)
     hot = F.broadcast(hot.select(*on, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices")))
@@ -80,7 +85,8 @@ def salted_join(
     repeated = table.join(hot, on, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return sliced.join(repeated.drop("_slices"), [*on, "_slice"], how).drop("_slice", "_slices")
+    joined = sliced.join(hinted(repeated.drop("_slices")), [*on, "_slice"], how)
+    return joined.drop("_slice", "_slices")
 
 
 def greatest_per_key(

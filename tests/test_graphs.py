@@ -197,3 +197,20 @@ def test_unrelated_long_lists_are_hardly_ever_compared(spark, monkeypatch):
     monkeypatch.setattr(related, "salted_join", counting_join)
     check_related(spark, [article(str(n), keywords=own) for n, own in enumerate(lists)])
     assert 40 <= compared[-1] < 0.005 * len(lists) ** 2
+
+
+def test_bucket_entries_are_never_broadcast(spark, monkeypatch, capsys):
+    joined = []
+
+    def explained_join(rows, table, on, *options):
+        pairs = salted_join(rows, table, on, *options)
+        pairs.explain()
+        joined.append(rows.count())
+        return pairs
+
+    monkeypatch.setattr(related, "salted_join", explained_join)
+    # Neighbours in the ring share one keyword of four, so only the two equal lists can meet.
+    ring = [[f"a{n}", f"a{(n + 1) % 20}", f"b{n}", f"b{(n + 2) % 20}"] for n in range(20)]
+    check_related(spark, tagged([*ring, "x", "x"]))
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert joined[-1] == 2

@@ -4,26 +4,41 @@ A word is described by its positive pointwise mutual information with the words
 Goldberg, 2014), folded into a fixed number of dimensions by a seeded, signed hash. That takes only
 counts and joins, so the model is a table with a row for every word, however many there are, and
 does not depend on the cluster.
+
+There are far more pairs of words than words, so a pair never gets a row of its own. Words are dealt
+into blocks by their 64-bit hash, and the pairs between two blocks, a tile, travel as arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsbeat.models.examples import text_words
 from newsbeat.operators.articles import current_versions
-from newsbeat.operators.distribution import lookup, top_per_group
+from newsbeat.operators.distribution import lookup, top_per_group, with_costly_column
 from newsbeat.operators.watchlists import watchlist_terms
 from newsbeat.schemas import DOUBLE, STRING, record
 from newsbeat.workspace import release, stage
 
 _NEIGHBOUR = record(term=STRING, neighbour=STRING, similarity=DOUBLE)
+_TILE = "low int, high int, lows array<long>, highs array<long>, counts array<long>"
+_VECTOR_PART = "key long, block int, slots array<int>, values array<double>, squares double"
+
+# A task counts the pairs among about this many words of text before it passes them on.
+WORDS_PER_COUNT = 500_000
+
+# The blocks are so many that a tile covers about this many occurrences of pairs.
+PAIRS_PER_TILE = 2_000_000
 
 # About this many terms are broadcast for one pass over the words.
 TERMS_PER_PASS = 2000
@@ -40,40 +55,136 @@ def learn_word_vectors(
     `contexts` counts those others, and so says how much evidence the vector rests on.
     """
     texts = stage(current_versions(articles).select(text_words().alias("words")))
-    ahead = f"transform(words, (word, at) -> struct(word, slice(words, at + 2, {window}) AS ahead))"
-    pairs = stage(
-        texts.selectExpr(f"inline({ahead})")
-        .selectExpr("word", "explode(ahead) AS context")
-        .selectExpr("stack(2, word, context, context, word) AS (word, context)")
-        .groupBy("word", "context")
-        .count()
+    around = f"least(at, {window}) + least(length - 1 - at, {window})"
+    words = stage(
+        texts.selectExpr("size(words) AS length", "posexplode(words) AS (at, word)")
+        .groupBy("word")
+        .agg(F.sum(F.expr(around)).alias("contexts"))
+        .where("contexts > 0")
+        .withColumn("key", F.xxhash64(F.lit(seed), "word"))
+    )
+    total, ends = words.agg(F.sum(F.pow("contexts", _SMOOTHING)), F.sum("contexts")).first()
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    blocks = min(dimensions, isqrt(max(8 * cores, (ends or 0) // PAIRS_PER_TILE)) + 1)
+
+    keys = F.transform("words", lambda word: F.xxhash64(F.lit(seed), word))
+    count = partial(_count_pairs, window=window, dimensions=dimensions, blocks=blocks)
+    pairs = texts.select(keys.alias("keys")).mapInArrow(count, _TILE)
+    tile_words = (
+        words.groupBy(F.expr(f"int(pmod(key, {dimensions}) * {blocks} div {dimensions}) AS block"))
+        .agg(F.expr("collect_list(struct(key, contexts)) AS words"))
+        .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS other")
+        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "words")
+    )
+    tiles = pairs.groupBy("low", "high").cogroup(tile_words.groupBy("low", "high"))
+    parts = tiles.applyInArrow(
+        lambda counted, known: _fold_tile(counted, known, total, dimensions, blocks), _VECTOR_PART
+    )
+    norm = "greatest(sqrt(aggregate(parts.squares, 0D, (sum, part) -> sum + part)), 1e-9)"
+    whole = parts.groupBy("key").agg(
+        F.expr("sort_array(collect_list(struct(block, slots, values, squares))) AS parts")
     )
-    words = stage(pairs.groupBy("word").agg(F.sum("count").alias("contexts")))
-    total = words.agg(F.sum(F.pow("contexts", _SMOOTHING))).first()[0]
-    counted = lookup(pairs, words.toDF("context", "uses"), ["context"], rows_per_key="uses")
-    counted = lookup(counted, words, ["word"], rows_per_key="contexts")
-    information = F.log(F.col("count") * total / F.col("contexts") / F.pow("uses", _SMOOTHING))
-    drawn = F.xxhash64(F.lit(seed), "context")
     vectors = stage(
-        counted.where(information > 0)
-        .groupBy("word", "contexts", F.pmod(drawn, F.lit(dimensions)).cast("int").alias("slot"))
-        .agg(F.sum(F.signum(drawn) * information).alias("value"))
-        .groupBy("word", "contexts")
-        .agg(
-            F.expr("sort_array(collect_list(struct(slot, value))) AS entries"),
-            F.expr("greatest(sqrt(sum(value * value)), 1e-9) AS norm"),
-        )
+        with_costly_column(whole, "norm", F.expr(norm))
+        .join(words.hint("shuffle_hash"), "key")
         .selectExpr(
             "word",
             "contexts",
-            "entries.slot AS slots",
-            "transform(entries.value, value -> float(value / norm)) AS values",
+            "flatten(parts.slots) AS slots",
+            "transform(flatten(parts.values), value -> float(value / norm)) AS values",
         )
     )
-    release(texts, pairs, words)
+    release(texts, words)
     return vectors
 
 
+def _count_pairs(
+    batches: Iterator[pa.RecordBatch], window: int, dimensions: int, blocks: int
+) -> Iterator[pa.RecordBatch]:
+    """For each stretch of texts and each tile, its unordered pairs of keys and their `counts`."""
+    for texts in _stretches(batches):
+        numbers, keys = pd.factorize(texts.flatten().to_numpy())
+        by_slot = np.argsort(keys % dimensions)
+        numbers, keys = np.argsort(by_slot)[numbers], keys[by_slot]
+        text = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+        cells = [np.empty(0, np.int64)]
+        for gap in range(1, window + 1):
+            one, other = numbers[:-gap], numbers[gap:]
+            cell = np.minimum(one, other) * len(keys) + np.maximum(one, other)
+            cells.append(cell[text[:-gap] == text[gap:]])
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        lows, highs = np.divmod(cells, len(keys))
+        block = keys % dimensions * blocks // dimensions
+        tile = (block[lows] * blocks + block[highs]).astype(np.int32)
+        order = np.argsort(tile, kind="stable")
+        tiles, *lists = _runs(tile[order], keys[lows[order]], keys[highs[order]], counts[order])
+        yield pa.record_batch(
+            [*np.divmod(tiles, blocks), *lists], names=["low", "high", "lows", "highs", "counts"]
+        )
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    """The batches' whole texts, about `WORDS_PER_COUNT` words at a time."""
+    for batch in batches:
+        texts = batch["keys"]
+        _, starts = np.unique(texts.offsets.to_numpy()[:-1] // WORDS_PER_COUNT, return_index=True)
+        for start, end in pairwise([*starts, len(texts)]):
+            yield texts[start:end]
+
+
+def _fold_tile(
+    pairs: pa.Table, words: pa.Table, total: float, dimensions: int, blocks: int
+) -> pa.Table:
+    """For each word of a tile, the part of its vector that lies in the other block's slots."""
+
+    def entries(table: pa.Table, name: str) -> pa.Array:
+        return table[name].combine_chunks().flatten()
+
+    keys, uses = (field.to_numpy() for field in entries(words, "words").flatten())
+    by_slot = np.lexsort((keys, keys % dimensions))
+    keys, uses = keys[by_slot], uses[by_slot]
+    slots, known = keys % dimensions, pa.array(keys)
+    lows, highs = (
+        pc.index_in(entries(pairs, side), known).to_numpy().astype(np.int64)
+        for side in ("lows", "highs")
+    )
+    cells, counts = _sums(lows * len(keys) + highs, entries(pairs, "counts").to_numpy())
+    lows, highs = np.divmod(cells, len(keys))
+    cells, counts = _sums(np.append(cells, highs * len(keys) + lows), np.tile(counts, 2))
+    word, context = np.divmod(cells, len(keys))
+
+    information = np.log(counts * total / uses[word] / (uses**_SMOOTHING)[context])
+    telling = information > 0
+    word, context = word[telling], context[telling]
+    signed = np.sign(keys[context]) * information[telling]
+    cells, values = _sums(word * dimensions + slots[context], signed)
+    word, slot = np.divmod(cells, dimensions)
+    owners, slot_lists, value_lists = _runs(word, slot.astype(np.int32), values)
+    first_slots = slot[slot_lists.offsets.to_numpy()[:-1]]
+    return pa.table(
+        {
+            "key": keys[owners],
+            "block": (first_slots * blocks // dimensions).astype(np.int32),
+            "slots": slot_lists,
+            "values": value_lists,
+            "squares": _sums(word, values * values)[1],
+        }
+    )
+
+
+def _sums(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `groups` in order, and the sum of each one's `values`."""
+    distinct, places = np.unique(groups, return_inverse=True)
+    return distinct, np.bincount(places, values).astype(np.float64)
+
+
+def _runs(groups: np.ndarray, *columns: np.ndarray) -> tuple:
+    """The distinct values of the sorted `groups`, then each column as one list per group."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    offsets = pa.array(np.append(starts, len(groups)), pa.int32())
+    return groups[starts], *(pa.ListArray.from_arrays(offsets, column) for column in columns)
+
+
 def nearest_words(vectors: DataFrame, watchlists: DataFrame, size: int = 5) -> DataFrame:
     """For each watchlist term that has a vector, the `size` words of greatest cosine similarity.
 

@@ -197,3 +197,48 @@ def test_word_vectors_do_not_depend_on_the_partitioning(spark, planted):
         embeddings.learn_word_vectors(frame(spark, planted).repartition(n)) for n in (1, 7)
     )
     assert values(one) == values(other)
+
+
+def plain_vectors(texts, dimensions, window, key) -> dict[str, np.ndarray]:
+    pairs, uses = Counter(), Counter()
+    for words in texts:
+        for place, word in enumerate(words):
+            for other in words[place + 1 : place + 1 + window]:
+                pairs.update([(word, other), (other, word)])
+                uses.update([word, other])
+    total = sum(count**0.75 for count in uses.values())
+    vectors = defaultdict(lambda: np.zeros(dimensions))
+    for (word, other), count in pairs.items():
+        if (information := np.log(count * total / uses[word] / uses[other] ** 0.75)) > 0:
+            vectors[word][key[other] % dimensions] += np.sign(key[other]) * information
+    return {word: vector / max(np.linalg.norm(vector), 1e-9) for word, vector in vectors.items()}
+
+
+@pytest.mark.parametrize(("dimensions", "n_words"), [(4, 60), (1024, 60), (1024, 3)])
+def test_vectors_count_every_pair_without_a_row_for_it(spark, monkeypatch, dimensions, n_words):
+    draw, pool, staged = random.Random(2), [f"w{n}" for n in range(n_words)], []
+    texts = [draw.choices(pool, k=length) for length in [0, 1, 2, 9, 80] * 4] + [["alone"]]
+
+    def counting_stage(rows, stage=embeddings.stage):
+        table = stage(rows)
+        staged.append(table.count())
+        return table
+
+    monkeypatch.setattr(embeddings, "stage", counting_stage)
+    rows = frame(spark, [article(str(n), " ".join(words)) for n, words in enumerate(texts)])
+    found = records(embeddings.learn_word_vectors(rows, dimensions, window=3))
+    words = spark.createDataFrame([(word,) for word in pool], "word string")
+    key = dict(values(words.selectExpr("word", "xxhash64(0, word) AS key")))
+    expected = plain_vectors(texts, dimensions, 3, key)
+    assert sorted(row["word"] for row in found) == sorted(expected)
+    for row in found:
+        vector = np.bincount(row["slots"], row["values"], dimensions)
+        assert vector == pytest.approx(expected[row["word"]], abs=1e-6)
+        assert list(row["slots"]) == sorted(set(row["slots"]))
+    assert max(staged) <= max(len(texts), n_words)
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["alone", None]])
+def test_texts_without_two_words_give_no_vectors(spark, texts):
+    rows = frame(spark, [article(str(n), text) for n, text in enumerate(texts)])
+    assert embeddings.learn_word_vectors(rows).isEmpty()

@@ -84,5 +84,6 @@ def read_latencies(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
     if not run.has_state(spark):
         return written
     held = run.saved_state(spark, joinSide="left").select("value.*").select(*_POSITION, "_id")
-    waiting = held.join(written, _POSITION, "left_anti")
+    # Positions take so little room on disk that Spark would broadcast those of a long history.
+    waiting = held.join(written.hint("merge"), _POSITION, "left_anti")
     return written.unionByName(waiting, allowMissingColumns=True)

@@ -70,10 +70,18 @@ class Backlog:
         return table
 
     def _sized_run(self) -> StreamRun:
-        """With the session's partitions, or fewer for a short history: state cannot coalesce."""
+        """With the session's partitions, or fewer for a short history: state cannot coalesce.
+
+        Every stateful task reports a metric for every partition to the driver. So once each core
+        has a partition, their number grows only with the square root of the history.
+        """
         most = int(self._spark.conf.get(_PARTITIONS))
-        size = stored_bytes(self._spark, self._files, most * _BYTES_PER_TASK)
-        partitions = math.ceil(size / _BYTES_PER_TASK) if size else most
+        cores = self._spark.sparkContext.defaultParallelism
+        size = stored_bytes(self._spark, self._files, max(most, most**2 // cores) * _BYTES_PER_TASK)
+        partitions = most
+        if size:
+            shares = math.ceil(size / _BYTES_PER_TASK)
+            partitions = min(most, shares, math.isqrt(shares * cores))
         return self.run.with_settings({_PARTITIONS: str(partitions)})
 
 

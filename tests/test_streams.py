@@ -467,3 +467,24 @@ def test_mentions_for_a_finished_day_are_logged(spark, tmp_path, out, caplog):
     feed.play(lambda: alerts.SpikeMonitor(spark, out).start(feed.stream, feed.run), *batches)
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     assert caplog.text.count("came out of order") == 1
+
+
+def test_state_partitions_grow_with_the_root_of_the_history(spark, tmp_path, monkeypatch):
+    path, setting = tmp_path / "topic_messages.parquet", "spark.sql.shuffle.partitions"
+    log = [message(offset, str(offset**40).encode()) for offset in range(2000)]
+    frame(spark, log, MESSAGE).write.parquet(str(path))
+    size = sum(file.stat().st_size for file in path.glob("*.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+
+    def partitions(shares_per_core, most):
+        share = size // (shares_per_core * cores)
+        monkeypatch.setattr("newsbeat.streaming.replay._BYTES_PER_TASK", share)
+        backlog = Backlog(spark)
+        backlog.table(str(tmp_path), "topic_messages")
+        with session_settings(spark, {setting: str(most)}):
+            return int(backlog._sized_run().settings[setting])
+
+    assert partitions(1, 1000 * cores) == cores
+    assert partitions(25, 1000 * cores) == pytest.approx(5 * cores, rel=0.1)
+    assert partitions(25, 10 * cores) == pytest.approx(5 * cores, rel=0.1)
+    assert partitions(25, 2 * cores) == 2 * cores

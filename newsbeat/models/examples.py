@@ -12,7 +12,11 @@ from newsbeat.operators.articles import TEXT_FIELDS, VERSION_ORDER, identified,
 
 
 def article_examples(articles: DataFrame) -> DataFrame:
-    """Each `_id` with its current texts and keywords, `first_published` and `known_section`."""
+    """Each `_id` with its current texts and keywords, `first_published` and `known_section`.
+
+    `tagged` tells whether any of its rows has a non-empty keyword.
+    """
+    has_keyword = F.coalesce(F.exists("keyword_values", lambda value: value != ""), F.lit(False))
     return (
         with_flat_fields(identified(articles))
         .groupBy("_id")
@@ -20,8 +24,9 @@ def article_examples(articles: DataFrame) -> DataFrame:
             F.max(F.struct(*VERSION_ORDER, "keyword_values")).alias("current"),
             F.min("pub_date").alias("first_published"),
             F.min("section_name").alias("known_section"),
+            F.bool_or(has_keyword).alias("tagged"),
         )
-        .select("_id", "current.*", "first_published", "known_section")
+        .select("_id", "current.*", "first_published", "known_section", "tagged")
     )
 
 

@@ -2,7 +2,8 @@
 
 The model is a table of rules, `word` suggests `label` with a `weight`. It is learned by counting
 and applied by a join, so it can have any number of words and labels without ever having to fit
-on one machine.
+on one machine. Rows that exist once per word name articles and labels by number, which keeps the
+large shuffles narrow.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from newsbeat.models.examples import (
 from newsbeat.operators.articles import article_tags
 from newsbeat.operators.distribution import lookup, top_per_group
 from newsbeat.sources.folders import save_snapshot
-from newsbeat.workspace import stage
+from newsbeat.workspace import release, stage
 
 # A rule for this word applies to every article. No real word is empty.
 _ANY_WORD = ""
@@ -48,45 +49,78 @@ def learn_rules(
     """
     n_documents = max(documents.count(), 1)
     popularity = labels.groupBy("label").agg(F.count("*").alias("popularity"))
+    popularity = _ranked(popularity)
     word_counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
     word_counts = stage(word_counts.where(F.col("count") >= min_support))
     commonest = F.broadcast(word_counts.orderBy(F.desc("count")).limit(_COMMON_WORDS))
     candidates = popularity.where(F.col("popularity") >= min_support)
+    taught = lookup(labels, candidates, ["label"], rows_per_key="popularity").drop("label")
     support = stage(
-        lookup(lookup(labels, candidates, ["label"], rows_per_key="popularity"), documents, ["_id"])
-        .select("label", "popularity", F.explode("words").alias("word"))
+        lookup(taught, documents, ["_id"])
+        .select("rank", "popularity", F.explode("words").alias("word"))
         # A label much rarer than the word cannot reach `min_gain`, so the pair need not be counted.
         .join(commonest, "word", "left")
         .where(F.col("popularity") >= F.coalesce("count", F.lit(0)) * min_gain)
-        .groupBy("word", "label", "popularity")
+        .groupBy("word", "rank")
         .agg(F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
-    gain = F.col("support") / (F.col("count") + smoothing) - F.col("popularity") / n_documents
+    confidence = F.col("support") / (F.col("count") + smoothing)
+    gain = confidence - F.col("popularity") / n_documents
+    likely = lookup(support, word_counts, ["word"]).where(confidence >= min_gain)
     rules = (
-        lookup(support, word_counts, ["word"])
+        lookup(stage(likely), candidates, ["rank"])
         .where(gain >= min_gain)
         .select("word", "label", F.floor(gain * _WEIGHT_UNIT).alias("weight"), "popularity")
     )
-    common = popularity.orderBy(F.desc("popularity"), "label").limit(fallbacks)
+    common = popularity.orderBy(F.desc("popularity"), "label").limit(fallbacks).drop("rank")
     return rules.unionByName(common.withColumns({"word": F.lit(_ANY_WORD), "weight": F.lit(0)}))
 
 
 def apply_rules(documents: DataFrame, rules: DataFrame, size: int) -> DataFrame:
-    """Each document's `size` labels with the greatest total weight among the stored `rules`."""
+    """Each document's `size` labels with the greatest total weight among the stored `rules`.
+
+    A word's rules travel in one row, and are unpacked only in the task that has all the words of
+    the document. So no vote is shuffled on its own.
+    """
+    labels = _ranked(rules.select("label", "popularity").distinct())
+    by_word = stage(
+        lookup(rules, labels, ["label", "popularity"])
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("rank", "weight")).alias("votes"))
+        .select("word", "votes.rank", "votes.weight")
+    )
     words = documents.select("_id", F.explode(F.array_append("words", _ANY_WORD)).alias("word"))
+    # Packed votes look small, so Spark would merge their partitions into too few.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     votes = (
-        lookup(words, rules, ["word"])
-        .groupBy("_id", "label", "popularity")
+        lookup(words, by_word, ["word"])
+        .select("_id", "rank", "weight")
+        .repartition(partitions, "_id")
+        .select("_id", F.inline(F.arrays_zip("rank", "weight")))
+        .groupBy("_id", "rank")
         .agg(F.sum("weight").alias("weight"))
     )
-    order = [F.desc("weight"), F.desc("popularity"), "label"]
-    return top_per_group(votes, ["_id"], order, size).select("_id", "place", "label")
+    best = stage(top_per_group(votes, ["_id"], [F.desc("weight"), "rank"], size))
+    release(by_word)
+    return lookup(best, labels, ["rank"]).select("_id", "place", "label")
+
+
+def _ranked(labels: DataFrame) -> DataFrame:
+    """The staged `labels` with a `rank` that rises, with gaps, from the most popular one on."""
+    ordered = labels.orderBy(F.desc("popularity"), "label")
+    return stage(ordered.withColumn("rank", F.monotonically_increasing_id()))
+
+
+def _numbered(examples: DataFrame) -> DataFrame:
+    """The staged `examples` with a number for their `_id`, which moves to `article`."""
+    renamed = examples.withColumnRenamed("_id", "article")
+    return stage(renamed.withColumn("_id", F.monotonically_increasing_id()))
 
 
 def predict_sections(articles: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Learn from the articles with a section before `cutoff`, and predict it for all others."""
-    examples = stage(
+    examples = _numbered(
         article_examples(articles).select(
             "_id",
             "known_section",
@@ -98,24 +132,24 @@ def predict_sections(articles: DataFrame, cutoff: datetime, model_path: str) ->
     labels = training.selectExpr("_id", "known_section AS label")
     rules = save_snapshot(learn_rules(training.select("_id", "words"), labels, 1), model_path)
     predicted = others.join(apply_rules(others, rules, 1), "_id", "left")
-    return predicted.selectExpr("_id", "known_section", "label AS predicted_section")
+    return predicted.selectExpr("article AS _id", "known_section", "label AS predicted_section")
 
 
 def suggest_keywords(
     articles: DataFrame, cutoff: datetime, model_path: str, size: int = 3
 ) -> DataFrame:
     """Learn from the tagged articles before `cutoff`, and suggest keywords for all others."""
-    examples = stage(
+    examples = _numbered(
         article_examples(articles).select(
             "_id",
             F.array_distinct(text_words()).alias("words"),
-            published_before(cutoff).alias("early"),
+            (published_before(cutoff) & F.col("tagged")).alias("teaches"),
         )
     )
-    tags = article_tags(articles).withColumnRenamed("keyword", "label")
-    labels = stage(lookup(tags, examples.where("early").select("_id"), ["_id"], "left_semi"))
-    documents, taught = examples.drop("early"), labels.select("_id").distinct()
-    training = documents.join(taught, "_id", "left_semi")
-    rules = save_snapshot(learn_rules(training, labels, size), model_path)
-    suggested = apply_rules(documents.join(taught, "_id", "left_anti"), rules, size)
-    return suggested.withColumnRenamed("label", "keyword")
+    training, others = examples.where("teaches"), examples.where("NOT teaches")
+    rows = articles.selectExpr("_id AS article", "keywords")
+    tags = article_tags(lookup(rows, training.select("article", "_id"), ["article"]))
+    labels = stage(tags.withColumnRenamed("keyword", "label"))
+    rules = save_snapshot(learn_rules(training.select("_id", "words"), labels, size), model_path)
+    suggested = apply_rules(others, rules, size).join(others.hint("merge"), "_id")
+    return suggested.selectExpr("article AS _id", "place", "label AS keyword")

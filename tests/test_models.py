@@ -242,3 +242,25 @@ def test_vectors_count_every_pair_without_a_row_for_it(spark, monkeypatch, dimen
 def test_texts_without_two_words_give_no_vectors(spark, texts):
     rows = frame(spark, [article(str(n), text) for n, text in enumerate(texts)])
     assert embeddings.learn_word_vectors(rows).isEmpty()
+
+
+def test_rows_of_single_words_carry_no_names(spark, planted, either_join, tmp_path, monkeypatch):
+    texts_joined = set()
+
+    def noting_lookup(rows, table, on, *options, lookup=tagging.lookup, **named):
+        if on == ["word"]:
+            texts_joined.update(name for name, kind in rows.dtypes + table.dtypes if "str" in kind)
+        return lookup(rows, table, on, *options, **named)
+
+    monkeypatch.setattr(tagging, "lookup", noting_lookup)
+    assert tagging.suggest_keywords(frame(spark, planted), NOON, str(tmp_path)).count() == 3 * 91
+    assert texts_joined == {"word"}
+
+
+def test_equal_votes_go_to_the_popular_label_and_then_the_least(spark):
+    rules = [("x", "d", 2, 1), ("y", "d", 2, 1)]
+    rules += [("x", "c", 3, 9), ("x", "b", 3, 2), ("y", "a", 3, 2)]
+    rules = spark.createDataFrame(rules, "word string, label string, weight long, popularity long")
+    documents = spark.createDataFrame([("one", ["x", "y"])], "_id string, words array<string>")
+    expected = [("one", place, label) for place, label in enumerate("dcab", 1)]
+    assert values(tagging.apply_rules(documents, rules, 4)) == expected

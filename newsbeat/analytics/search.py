@@ -16,12 +16,12 @@ from newsbeat.operators.articles import (
     scorable,
     with_token_sets,
 )
-from newsbeat.operators.distribution import greatest_per_key, lookup, top_per_group
+from newsbeat.operators.distribution import greatest_per_key, lookup, salted_join, top_per_group
 from newsbeat.operators.relevance import keep_relevant
 from newsbeat.operators.watchlists import watchlist_terms
 from newsbeat.sources.folders import save_snapshot
 from newsbeat.topic import Topic
-from newsbeat.workspace import stage
+from newsbeat.workspace import release, stage
 
 # Marks one row per article among rows of its words. No real word is empty.
 _WHOLE_ARTICLE = ""
@@ -70,6 +70,9 @@ def rank_for_watchlists(
 def token_postings(articles: DataFrame) -> DataFrame:
     """For each article's current version and token, the `hits` among its `n_keywords` pairs.
 
+    A posting names its article by `number`. Only the article's one row with the empty token holds
+    the `_id` and `n_keywords`, which would otherwise be most of every posting.
+
     A token of the text hits every pair, so only the few tokens that occur in keywords alone have
     to be counted across copies.
     """
@@ -79,30 +82,41 @@ def token_postings(articles: DataFrame) -> DataFrame:
     versions = scorable(articles).groupBy(*VERSION_KEY).agg(n_keywords)
     text_tokens = F.array_distinct(regex_tokens(article_text())).alias("text_tokens")
     current = greatest_per_key(versions, ["_id"], VERSION_ORDER)
-    current = stage(current.select("_id", version, text_tokens, "n_keywords"))
-
-    in_text = current.selectExpr(
-        "explode(text_tokens) AS token", "_id", "n_keywords AS hits", "n_keywords"
-    )
-    keyword_hits = stage(
-        with_token_sets(articles)
-        .select(version, "keyword_tokens")
-        .select("version", F.explode("keyword_tokens").alias("token"))
-        .groupBy("version", "token")
+    number = F.monotonically_increasing_id().alias("number")
+    current = stage(current.select(number, "_id", version, text_tokens, "n_keywords"))
+
+    in_text = current.selectExpr("explode(text_tokens) AS token", "number", "n_keywords AS hits")
+    copies = stage(with_token_sets(articles).select(version, "keyword_tokens"))
+    # Every copy has a keyword, so a version has no more copies than keywords.
+    numbers = current.select("version", "number", "n_keywords")
+    in_keywords = stage(
+        salted_join(copies, numbers, ["version"], rows_per_key="n_keywords", strategy="merge")
+        .select(F.explode("keyword_tokens").alias("token"), "number")
+        .groupBy("token", "number")
         .agg(F.count("*").alias("hits"))
     )
-    in_keywords = lookup(keyword_hits, current.drop("text_tokens"), ["version"]).drop("version")
-    return in_text.unionByName(in_keywords).where(~is_stop_word(F.col("token")))
+    release(copies)
+    postings = in_text.unionByName(in_keywords).where(~is_stop_word(F.col("token")))
+    names = current.select(F.lit(_WHOLE_ARTICLE).alias("token"), "number", "_id", "n_keywords")
+    return postings.unionByName(names, allowMissingColumns=True)
 
 
 def build_token_index(articles: DataFrame, path: str) -> DataFrame:
     """Write the postings sorted by token, and read them back.
 
-    A lookup then skips all row groups but its token's. Ranges also split on `_id`, so a very
-    common token spans several files and tasks.
+    A lookup then skips all row groups but its token's and those that name the articles. Ranges
+    also split on the article, so a very common token spans several files and tasks.
     """
-    ranges = token_postings(articles).repartitionByRange("token", "_id")
-    return save_snapshot(ranges.sortWithinPartitions("token", "_id"), path)
+    ranges = token_postings(articles).repartitionByRange("token", "number")
+    return named_postings(save_snapshot(ranges.sortWithinPartitions("token", "number"), path))
+
+
+def named_postings(stored: DataFrame) -> DataFrame:
+    """The `token`, `_id`, `hits` and `n_keywords` of each posting in a `stored` index."""
+    postings = stored.where("coalesce(hits, 0) > 0").select("token", "number", "hits")
+    names = stored.where(F.col("token") == _WHOLE_ARTICLE).select("number", "_id", "n_keywords")
+    # Postings take so little room on disk that Spark would broadcast millions of them.
+    return postings.join(names.hint("merge"), "number").select("token", "_id", "hits", "n_keywords")
 
 
 def score_from_index(index: DataFrame, topic: Topic) -> DataFrame:

@@ -123,3 +123,10 @@ def test_watchlists_use_their_own_terms(spark, either_join, monkeypatch, most_te
     ]
     scores = watchlist_scores(frame(spark, rows), frame(spark, lists, WATCHLIST))
     assert values(scores) == [(1, "a", 0.38), (2, "a", 0.0), (2, "b", 0.0)]
+
+
+def test_the_index_stores_an_id_once_however_many_tokens_it_has(spark, either_join, tmp_path):
+    rows = [article("a", "war in kyiv", ["NATO war", None])] * 4 + [article("b", "the", ["of"])]
+    index = build_token_index(frame(spark, rows), str(tmp_path))
+    assert values(index) == [("kyiv", "a", 8, 8), ("nato", "a", 4, 8), ("war", "a", 8, 8)]
+    assert spark.read.parquet(*index.inputFiles()).where("_id = 'a'").count() == 1

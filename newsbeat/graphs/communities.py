@@ -7,28 +7,34 @@ once, from whole-number sums and hashes, so the same graph always gives the same
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsbeat.graphs.components import follow
 from newsbeat.graphs.cooccurrence import keyword_arcs
 from newsbeat.operators.distribution import lookup
-from newsbeat.workspace import release, stage
+from newsbeat.workspace import byte_setting, release, session_settings, stage
 
 # One node in this many sits out each sweep, so that neighbours do not swap places for ever.
 _ONE_RESTS_IN = 5
 
 _PATIENCE = 3
 
+# Tables of nodes or arcs with larger files than this are joined among the executors.
+MOST_BYTES_BROADCAST = 512 * 1024
+
 
 def group_keywords(articles: DataFrame) -> DataFrame:
     """Each linked `keyword`, its `strength`, and the least keyword of its `community`."""
-    members = stage(find_communities(keyword_arcs(articles)))
-    names = members.groupBy("label").agg(F.min("node").alias("community"), F.count("*").alias("n"))
-    named = lookup(members, names, ["label"], rows_per_key="n")
-    return named.selectExpr("node AS keyword", "strength", "community")
+    with _small_broadcasts(articles.sparkSession):
+        members = find_communities(keyword_arcs(articles))
+        least, size = F.min("node").alias("community"), F.count("*").alias("n")
+        names = members.groupBy("label").agg(least, size)
+        named = lookup(members, names, ["label"], rows_per_key="n")
+        return stage(named.selectExpr("node AS keyword", "strength", "community"))
 
 
 def find_communities(arcs: DataFrame, tolerance: float = 0.05) -> DataFrame:
@@ -37,6 +43,22 @@ def find_communities(arcs: DataFrame, tolerance: float = 0.05) -> DataFrame:
     Sweeps end when all moves together promise less than `tolerance` times the modularity gained so
     far. A fixed amount would not do, as the first moves in a dense graph gain next to nothing.
     """
+    with _small_broadcasts(arcs.sparkSession):
+        return stage(_merge_levels(arcs, tolerance))
+
+
+def _small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep all but tiny tables away from the driver for the length of a block.
+
+    Every sweep joins new tables of all nodes, and each broadcast passes through the driver. Arcs
+    repeat their nodes' names, so they are also many times larger in memory than on disk.
+    """
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    limit = min(byte_setting(spark, setting), MOST_BYTES_BROADCAST)
+    return session_settings(spark, {setting: str(limit)})
+
+
+def _merge_levels(arcs: DataFrame, tolerance: float) -> DataFrame:
     original = stage(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
     total = original.agg(F.sum("strength")).first()[0]
     nodes, levels, gained = original, [], 0.0
@@ -46,10 +68,10 @@ def find_communities(arcs: DataFrame, tolerance: float = 0.05) -> DataFrame:
             break
         levels.append(members.select("node", "label"))
         merged = members.groupBy(F.col("label").alias("node"))
-        nodes = merged.agg(F.sum("strength").alias("strength"))
+        nodes = stage(merged.agg(F.sum("strength").alias("strength")))
         arcs = follow(follow(arcs, "node", levels[-1]), "neighbour", levels[-1])
         arcs = arcs.where("node != neighbour").groupBy("node", "neighbour")
-        arcs = arcs.agg(F.sum("weight").alias("weight"))
+        arcs = stage(arcs.agg(F.sum("weight").alias("weight")))
 
     labelled = original.withColumn("label", F.col("node"))
     for level in levels:
@@ -66,7 +88,7 @@ def _move_nodes(
     is None if none beats leaving the nodes alone. Moves that only undo each other promise gains for
     ever, so sweeps also end once a few in a row have not improved on the best.
     """
-    arcs = stage(lookup(arcs, nodes, ["node"]))
+    arcs = stage(lookup(arcs, nodes, ["node"], rows_per_key="strength"))
     members = nodes.withColumn("label", F.col("node"))
     best, best_fit, best_sweep, tables = None, 0.0, 0, []
     for sweep in count():
@@ -96,11 +118,11 @@ def _choose(arcs: DataFrame, members: DataFrame, total: int, only_upwards: bool)
         F.sum("strength").alias("volume"), F.count("*").alias("size")
     )
     placed = lookup(members, volumes, ["label"], rows_per_key="size")
-    theirs = placed.selectExpr("node AS neighbour", "label", "volume")
+    theirs = placed.selectExpr("node AS neighbour", "label", "volume", "strength + 1 AS most_arcs")
     # An arc without weight to itself makes a node's own community one of its options.
     loops = members.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
     options = (
-        lookup(arcs.unionByName(loops), theirs, ["neighbour"])
+        lookup(arcs.unionByName(loops), theirs, ["neighbour"], rows_per_key="most_arcs")
         .groupBy("node", "strength", "label", "volume")
         .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
     )

@@ -214,3 +214,19 @@ def test_bucket_entries_are_never_broadcast(spark, monkeypatch, capsys):
     check_related(spark, tagged([*ring, "x", "x"]))
     assert "BroadcastExchange" not in capsys.readouterr().out
     assert joined[-1] == 2
+
+
+def test_tables_of_many_nodes_do_not_pass_through_the_driver(spark, monkeypatch):
+    ends = ["sha2(string(id), 512) AS node", "sha2(string(id ^ 1), 512) AS neighbour"]
+    arcs, broadcast = stage(spark.range(16_000).selectExpr(*ends, "2L AS weight")), [0]
+
+    def counting_broadcast(table, plain=F.broadcast):
+        broadcast.append(table.count())
+        return plain(table)
+
+    monkeypatch.setattr(F, "broadcast", counting_broadcast)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    sizes = communities.find_communities(arcs).groupBy("label").count()
+    assert values(sizes, "count") == [(2,)] * 8000
+    assert max(broadcast) < 8000
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold

@@ -172,3 +172,9 @@ def test_a_month_range_prunes_landed_folders(spark, hostile_dir, tmp_path, plan_
     archive.land_responses(read_table(spark, hostile_dir, "archive_responses"), str(tmp_path))
     january = archive.read_landed(spark, str(tmp_path), MonthRange.parse("2022-01", "2022-01"))
     assert "archive_month" in plan_of(january).split("PartitionFilters:")[1].split("Pushed")[0]
+
+
+def test_an_index_lookup_reads_no_ids_with_its_postings(spark, hostile_dir, plan_of):
+    lines = plan_of(JOBS["token_index_lookup"](spark, hostile_dir)).splitlines()
+    (scan,) = [line for line in lines if "In(token" in line]
+    assert "_id" not in scan.split("ReadSchema:")[1]

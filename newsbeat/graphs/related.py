@@ -168,7 +168,8 @@ def _widening_search(
         offered = matched.where(f"least(_id % {_DEPTHS}, {passes - 1}) = {depth}").drop("seeks")
         offered = offered.toDF(*(f"related_{name.lstrip('_')}" for name in offered.columns))
         offered = offered.withColumnRenamed("related_offers", "bucket")
-        pairs = _shuffled_join(seekers, offered, "bucket")
+        # Entries are far larger in memory than their files, by which Spark would broadcast them.
+        pairs = salted_join(seekers, offered, ["bucket"], "inner", None, "merge")
         similar = (
             overlap(pairs.where("_id != related_id"))
             .selectExpr(*_PAIR, "common / (length + related_length - common) AS similarity")
@@ -200,20 +201,13 @@ def _matched_entries(rows: DataFrame, entries: DataFrame) -> tuple[DataFrame, in
     )
     largest = meetings.selectExpr("max(greatest(one_side, other_side))").first()[0] or 1
     attended = meetings.where("one_side > 0 AND other_side > 0").select("meeting", "members")
-    matched = _shuffled_join(bare, attended, "meeting", rows_per_key="members")
+    matched = lookup(bare, attended, ["meeting"], "left_semi", rows_per_key="members")
     matched = matched.join(rows.select("row", *carried).hint("merge"), "row")
     matched = stage(matched.drop("row", "meeting", "members"))
     release(meetings)
     return matched, largest
 
 
-def _shuffled_join(
-    rows: DataFrame, table: DataFrame, key: str, rows_per_key: str | None = None
-) -> DataFrame:
-    """Entries are far larger in memory than their files, by which Spark would broadcast them."""
-    return salted_join(rows, table, [key], "inner", rows_per_key, "merge")
-
-
 def _numbered(rows: DataFrame) -> DataFrame:
     return stage(rows.withColumn("row", F.monotonically_increasing_id()))
 

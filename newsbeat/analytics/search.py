@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from newsbeat.functions.scoring import rounded_score
 from newsbeat.functions.text import NON_WORD, fingerprint, is_stop_word, regex_tokens
@@ -16,16 +20,29 @@ from newsbeat.operators.articles import (
     scorable,
     with_token_sets,
 )
-from newsbeat.operators.distribution import greatest_per_key, lookup, salted_join, top_per_group
+from newsbeat.operators.distribution import (
+    greatest_per_key,
+    lookup,
+    salted_join,
+    top_per_group,
+    with_costly_column,
+)
 from newsbeat.operators.relevance import keep_relevant
 from newsbeat.operators.watchlists import watchlist_terms
+from newsbeat.schemas import LONG, record
 from newsbeat.sources.folders import save_snapshot
 from newsbeat.topic import Topic
-from newsbeat.workspace import release, stage
+from newsbeat.workspace import stage
 
 # Marks one row per article among rows of its words. No real word is empty.
 _WHOLE_ARTICLE = ""
 
+# A task holds about this much of its postings in memory while it merges them into lists.
+_CHUNK_BYTES = 32 * 1024 * 1024
+
+# A longer list goes on in further rows, since Spark reads thousands of rows at a time.
+_NUMBERS_PER_ROW = 1024
+
 
 def rank_for_watchlists(
     articles: DataFrame, watchlists: DataFrame, size: int = 20, k1: float = 1.2, b: float = 0.75
@@ -68,37 +85,80 @@ def rank_for_watchlists(
 
 
 def token_postings(articles: DataFrame) -> DataFrame:
-    """For each article's current version and token, the `hits` among its `n_keywords` pairs.
+    """For each token, lists of the `numbers` of the articles whose current version holds it.
 
-    A posting names its article by `number`. Only the article's one row with the empty token holds
-    the `_id` and `n_keywords`, which would otherwise be most of every posting.
+    The articles of one list have equal `hits` among their keyword pairs. A token of the text hits
+    every pair, which null stands for, so only the few tokens that occur in keywords alone have to
+    be counted across copies.
 
-    A token of the text hits every pair, so only the few tokens that occur in keywords alone have
-    to be counted across copies.
+    Each article also has one row with the empty token, for its `number`, `_id` and `n_keywords`.
     """
     articles = identified(articles)
-    version = fingerprint(*VERSION_KEY).alias("version")
-    n_keywords = F.sum(F.size("keyword_values")).alias("n_keywords")
-    versions = scorable(articles).groupBy(*VERSION_KEY).agg(n_keywords)
-    text_tokens = F.array_distinct(regex_tokens(article_text())).alias("text_tokens")
-    current = greatest_per_key(versions, ["_id"], VERSION_ORDER)
-    number = F.monotonically_increasing_id().alias("number")
-    current = stage(current.select(number, "_id", version, text_tokens, "n_keywords"))
-
-    in_text = current.selectExpr("explode(text_tokens) AS token", "number", "n_keywords AS hits")
-    copies = stage(with_token_sets(articles).select(version, "keyword_tokens"))
-    # Every copy has a keyword, so a version has no more copies than keywords.
-    numbers = current.select("version", "number", "n_keywords")
-    in_keywords = stage(
-        salted_join(copies, numbers, ["version"], rows_per_key="n_keywords", strategy="merge")
-        .select(F.explode("keyword_tokens").alias("token"), "number")
-        .groupBy("token", "number")
-        .agg(F.count("*").alias("hits"))
+    version = fingerprint(*VERSION_KEY)
+    is_marker = F.col("token") == _WHOLE_ARTICLE
+
+    versions = scorable(articles).select(*VERSION_KEY)
+    current = greatest_per_key(versions, ["_id"], VERSION_ORDER, count_as="n_rows").withColumns(
+        {"number": F.monotonically_increasing_id(), "version": version}
+    )
+    details = ["_id", "version", "n_rows"]
+    words = _token_rows(current, F.array_distinct(regex_tokens(article_text()))).select(
+        "token", "number", *(F.when(is_marker, F.col(name)).alias(name) for name in details)
+    )
+    in_text = stage(_list_numbers(words))
+    numbered = in_text.where(is_marker).select(F.explode("numbers").alias("number"), *details)
+
+    copies = with_costly_column(with_token_sets(articles), "version", version)
+    # A version has no more copies than its article has rows.
+    current_copies = salted_join(
+        copies.select("version", "keyword_tokens", "n_keywords"),
+        numbered.drop("_id"),
+        ["version"],
+        rows_per_key="n_rows",
+        strategy="merge",
+    )
+    hits = F.sum(F.when(is_marker, F.col("n_keywords")).otherwise(1)).alias("hits")
+    counted = _token_rows(current_copies, "keyword_tokens").groupBy("token", "number").agg(hits)
+    in_keywords = stage(_list_numbers(counted))
+
+    sizes = in_keywords.where(is_marker).selectExpr(
+        "token", "explode(numbers) AS number", "hits AS n_keywords"
+    )
+    names = numbered.select("number", "_id").join(sizes.hint("merge"), "number")
+    postings = in_keywords.unionByName(in_text.drop(*details), allowMissingColumns=True)
+    return postings.where(~is_marker).unionByName(names, allowMissingColumns=True)
+
+
+def _token_rows(rows: DataFrame, tokens: Column | str) -> DataFrame:
+    """Each row once per `token` that is no stop word, and once more with the empty token."""
+    exploded = rows.withColumn("token", F.explode(F.array_append(tokens, _WHOLE_ARTICLE)))
+    return exploded.where(~is_stop_word(F.col("token")))
+
+
+def _list_numbers(postings: DataFrame) -> DataFrame:
+    """Merge rows that differ only in `number` into lists of `numbers`, without a shuffle.
+
+    A task merges one chunk of its rows at a time, so a key may get many lists. `collect_list`
+    would sort all the task's rows first, and spill them.
+    """
+    key = postings.drop("number").schema
+    chunk_bytes = _CHUNK_BYTES
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            chunk, size = [first], first.nbytes
+            while size < chunk_bytes and (batch := next(batches, None)) is not None:
+                chunk.append(batch)
+                size += batch.nbytes
+            groups = pa.Table.from_batches(chunk).group_by(key.names, use_threads=False)
+            lists = groups.aggregate([("number", "list")])
+            yield from lists.select([*key.names, "number_list"]).to_batches()
+
+    merged = postings.mapInArrow(merge, record(key, number_list=ArrayType(LONG)))
+    starts = F.sequence(F.lit(1), F.size("number_list"), F.lit(_NUMBERS_PER_ROW))
+    return merged.withColumn("start", F.explode(starts)).select(
+        *key.names, F.slice("number_list", "start", _NUMBERS_PER_ROW).alias("numbers")
     )
-    release(copies)
-    postings = in_text.unionByName(in_keywords).where(~is_stop_word(F.col("token")))
-    names = current.select(F.lit(_WHOLE_ARTICLE).alias("token"), "number", "_id", "n_keywords")
-    return postings.unionByName(names, allowMissingColumns=True)
 
 
 def build_token_index(articles: DataFrame, path: str) -> DataFrame:
@@ -107,16 +167,18 @@ def build_token_index(articles: DataFrame, path: str) -> DataFrame:
     A lookup then skips all row groups but its token's and those that name the articles. Ranges
     also split on the article, so a very common token spans several files and tasks.
     """
-    ranges = token_postings(articles).repartitionByRange("token", "number")
-    return named_postings(save_snapshot(ranges.sortWithinPartitions("token", "number"), path))
+    order = ["token", F.coalesce("number", F.col("numbers")[0])]
+    ranges = token_postings(articles).repartitionByRange(*order)
+    return named_postings(save_snapshot(ranges.sortWithinPartitions(*order), path))
 
 
 def named_postings(stored: DataFrame) -> DataFrame:
     """The `token`, `_id`, `hits` and `n_keywords` of each posting in a `stored` index."""
-    postings = stored.where("coalesce(hits, 0) > 0").select("token", "number", "hits")
+    postings = stored.select("token", F.explode("numbers").alias("number"), "hits")
     names = stored.where(F.col("token") == _WHOLE_ARTICLE).select("number", "_id", "n_keywords")
+    hits = F.coalesce("hits", "n_keywords").alias("hits")
     # Postings take so little room on disk that Spark would broadcast millions of them.
-    return postings.join(names.hint("merge"), "number").select("token", "_id", "hits", "n_keywords")
+    return postings.join(names.hint("merge"), "number").select("token", "_id", hits, "n_keywords")
 
 
 def score_from_index(index: DataFrame, topic: Topic) -> DataFrame:

@@ -11,6 +11,7 @@ from newsbeat.operators.articles import VERSION_KEY
 from newsbeat.operators.relevance import score_articles
 from newsbeat.operators.watchlists import watchlist_scores
 from newsbeat.schemas import INT, WATCHLIST
+from newsbeat.workspace import session_settings
 from tests.builders import article, frame, watchlist
 from tests.comparison import records, values
 
@@ -130,3 +131,37 @@ def test_the_index_stores_an_id_once_however_many_tokens_it_has(spark, either_jo
     index = build_token_index(frame(spark, rows), str(tmp_path))
     assert values(index) == [("kyiv", "a", 8, 8), ("nato", "a", 4, 8), ("war", "a", 8, 8)]
     assert spark.read.parquet(*index.inputFiles()).where("_id = 'a'").count() == 1
+
+
+def test_articles_that_share_a_token_share_a_row_of_the_index(spark, tmp_path):
+    words = [f"word{n}" for n in range(20)]
+    rows = [article(f"a{n}", " ".join(words[:10]), words[10:]) for n in range(200)]
+    index = build_token_index(frame(spark, rows), str(tmp_path))
+    hits = dict.fromkeys(words[:10], 10) | dict.fromkeys(words[10:], 1)
+    expected = [(word, row["_id"], hits[word], 10) for row in rows for word in words]
+    assert sorted(values(index)) == sorted(expected)
+    assert spark.read.parquet(*index.inputFiles()).count() < len(expected) / 10
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 1_000_000])
+def test_the_index_keeps_every_posting_when_lists_are_split(
+    spark, either_join, monkeypatch, tmp_path, chunk_bytes
+):
+    monkeypatch.setattr("newsbeat.analytics.search._CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr("newsbeat.analytics.search._NUMBERS_PER_ROW", 2)
+    rows = [article(f"a{n}", "war", ["NATO", "the"]) for n in range(31)]
+    expected = [("war", row["_id"], 2, 2) for row in rows]
+    expected += [("nato", row["_id"], 1, 2) for row in rows]
+    rows += [article("b", "war", ["NATO", "gas"])] * 4 + [article("b", "war", ["gas war"])]
+    rows += [article("b", "draft", ["old"]), article("c", "war", []), article(None, "war")]
+    expected += [("war", "b", 9, 9), ("nato", "b", 4, 9), ("gas", "b", 5, 9)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        index = build_token_index(frame(spark, rows), str(tmp_path))
+    assert sorted(values(index)) == sorted(expected)
+    stored = spark.read.parquet(*index.inputFiles())
+    assert values(stored.selectExpr("max(size(numbers)) AS longest")) == [(2,)]
+
+
+def test_an_archive_without_keywords_has_an_empty_index(spark, tmp_path):
+    index = build_token_index(frame(spark, [article("a", "war", [])]), str(tmp_path))
+    assert values(index) == values(score_from_index(index, Topic())) == []

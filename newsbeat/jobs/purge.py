withdrawn_article_purge: read a body's ids once, where it is opened

Symptom: Archive and poll bodies were parsed to find withdrawn articles and again to count them, and every pass shuffled whole articles just to read their ids.
Evidence: On 0.13 GB, six stages unpacked bodies into a shuffle and wrote 359 of the job's 411 shuffle MB; two of them repeated earlier ones.
Fix: One pass stages each response's ids and the places to remove, and no article text is shuffled to read an id. The counts after the purge still come from the tables read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1231 -> 1030 s, shuffle 4.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.28 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5362 -> 4126 s, shuffle 24.47 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 21.36 -> 19.72 GB, longest task 61 -> 48 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1196 -> 1037 s, shuffle 4.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.28 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -9,7 +9,7 @@ from newsbeat.operators.change_log import deciding_events
 from newsbeat.operators.distribution import lookup
 from newsbeat.operators.parsing import message_articles, parse_messages
 from newsbeat.operators.responses import response_articles, without_docs
-from newsbeat.workspace import stage
+from newsbeat.workspace import stage, stage_columns
 
 LANDED_TABLES = ("articles", "topic_messages", "archive_responses", "poll_snapshots")
 
@@ -25,27 +25,50 @@ def withdrawn_ids(events: DataFrame) -> DataFrame:
 def copies_in(name: str, table: DataFrame) -> DataFrame:
     """The `_id` of every copy of an article in one of the `LANDED_TABLES`."""
     if name in _RESPONSE_KEYS:
-        table = response_articles(table, ["_id"])
+        table = response_articles(table, ["_id"], rebalance=False)
     elif name == "topic_messages":
         table = message_articles(table, ["_id"])
     return table.select("_id")
 
 
-def purge(name: str, table: DataFrame, withdrawn: DataFrame) -> DataFrame:
+def list_copies(
+    name: str, table: DataFrame, withdrawn: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `copies_in` a table and, for responses, the `places` of withdrawn ones in each list.
+
+    Both come from one parse of the bodies. `withdrawn` names each id once, as `withdrawn_ids` does.
+    """
+    if name not in _RESPONSE_KEYS:
+        return copies_in(name, table), None
+    key = _RESPONSE_KEYS[name]
+    listed = response_articles(table, ["_id"], rebalance=False).select(key, "doc_index", "_id")
+    marked = lookup(listed, withdrawn.selectExpr("_id", "true AS withdrawn"), ["_id"], "left")
+    places = F.collect_list(F.when(F.col("withdrawn"), F.col("doc_index")))
+    lists = marked.groupBy(key).agg(
+        # The struct keeps null ids, which `collect_list` would drop.
+        F.collect_list(F.struct("_id")).alias("copies"),
+        F.when(F.size(places) > 0, places).alias("places"),
+    )
+    staged = stage_columns(lists, key)
+    return staged["copies"].select(F.inline("copies")), staged["places"]
+
+
+def purge(
+    name: str, table: DataFrame, withdrawn: DataFrame, places: DataFrame | None = None
+) -> DataFrame:
     """One of the `LANDED_TABLES` without the copies of `withdrawn` articles.
 
     Only a body that lists such a copy is written anew. Unreadable values and null ids stay.
+    With the `places` from `list_copies`, the bodies are not searched again.
     """
     if name not in _RESPONSE_KEYS:
         named = parse_messages(table, ["_id"]) if name == "topic_messages" else table
         return lookup(named, withdrawn, ["_id"], "left_anti").select(*table.columns)
-    key = _RESPONSE_KEYS[name]
-    listed = response_articles(table, ["_id"]).select(key, "doc_index", "_id")
-    places = stage(
-        lookup(listed, withdrawn, ["_id"], "left_semi")
-        .groupBy(key)
-        .agg(F.collect_list("doc_index").alias("places"))
-    )
+    if places is None:
+        _, places = list_copies(name, table, withdrawn)
+    # The key identifies a response, so the table need not be scanned for hot keys.
+    places = places.withColumn("responses", F.lit(1))
+    placed = lookup(table, places, [_RESPONSE_KEYS[name]], "left", rows_per_key="responses")
     body = F.col("body")
     purged = F.when(F.isnull("places"), body).otherwise(without_docs(body, F.col("places")))
-    return lookup(table, places, [key], "left").withColumn("body", purged).select(*table.columns)
+    return placed.withColumn("body", purged).select(*table.columns)

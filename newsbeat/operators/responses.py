@@ -72,18 +72,24 @@ def unnest_docs(opened: DataFrame) -> DataFrame:
     return elements.drop("docs", "status").fillna({"doc": "null"})
 
 
-def doc_articles(docs: DataFrame, fields: Sequence[str] = SCORING_FIELDS) -> DataFrame:
+def doc_articles(
+    docs: DataFrame, fields: Sequence[str] = SCORING_FIELDS, rebalance: bool = True
+) -> DataFrame:
     """The unnested elements that are objects, with their article `fields`.
 
     One body may hold a whole month, so a table's elements are dealt out evenly before parsing.
+    Turn `rebalance` off where so little is done with an element that moving it costs as much.
     """
-    docs = docs if docs.isStreaming else docs.hint("rebalance")
+    if rebalance and not docs.isStreaming:
+        docs = docs.hint("rebalance")
     return parse_articles(docs, F.col("doc"), fields).where("readable").drop("readable", "status")
 
 
-def response_articles(responses: DataFrame, fields: Sequence[str] = SCORING_FIELDS) -> DataFrame:
+def response_articles(
+    responses: DataFrame, fields: Sequence[str] = SCORING_FIELDS, rebalance: bool = True
+) -> DataFrame:
     """One row per article of each usable response, beside the response's own columns."""
-    return doc_articles(unnest_docs(open_responses(responses)), fields)
+    return doc_articles(unnest_docs(open_responses(responses)), fields, rebalance)
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:

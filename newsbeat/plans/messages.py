@@ -127,10 +127,11 @@ def withdrawn_article_purge(spark: SparkSession, folder: str) -> DataFrame:
     target, copies = new_folder(spark, "purged"), []
     for name in purge.LANDED_TABLES:
         before = read_spread(spark, folder, name)
-        after = save_snapshot(purge.purge(name, before, withdrawn), f"{target}/{name}")
-        for table in (before, after):
-            labels = {"table_name": F.lit(name), "is_after": F.lit(table is after)}
-            copies.append(purge.copies_in(name, table).withColumns(labels))
+        ids_before, places = purge.list_copies(name, before, withdrawn)
+        after = save_snapshot(purge.purge(name, before, withdrawn, places), f"{target}/{name}")
+        for ids, is_after in ((ids_before, False), (purge.copies_in(name, after), True)):
+            labels = {"table_name": F.lit(name), "is_after": F.lit(is_after)}
+            copies.append(ids.withColumns(labels))
     return (
         reduce(DataFrame.union, copies)
         .groupBy("table_name", "_id")

@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,29 @@ def stage(rows: DataFrame) -> DataFrame:
     return table
 
 
+def stage_columns(rows: DataFrame, key: str) -> dict[str, DataFrame]:
+    """Compute `rows` once into a staged table per column, of its non-null values and their `key`.
+
+    Each table has files of its own, so a sparse one is read and broadcast without the others.
+    """
+    spark, names = rows.sparkSession, rows.drop(key).columns
+    parts = (
+        rows.withColumn("part", F.explode(F.lit(names)))
+        .withColumns({name: F.when(F.col("part") == name, F.col(name)) for name in names})
+        .dropna(how="all", subset=names)
+    )
+    folder = files.ScratchFolder(spark, _staging_folder.get() or shared_folder(spark), "staged")
+    with session_settings(spark, _FREE_SHUFFLES):
+        parts.write.options(**NO_MARKER).partitionBy("part").parquet(folder.path)
+    tables = {}
+    for name in names:
+        path = f"{folder.path}/part={name}"
+        # Spark writes no folder for a part without rows.
+        files.make_folder(spark, path)
+        tables[name] = spark.read.schema(rows.select(key, name).schema).parquet(path)
+    return tables
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `stage` returned and that nothing will read again. Others are ignored."""
     for table in tables:

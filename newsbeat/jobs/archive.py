archive_refetch_merge: merge a whole archive in one pass

Symptom: All fetched articles were cached and then scanned three times: to count them, to narrow the store to their keys, and to write them.
Evidence: On 0.08 GB the three scans read 220 MB from the cache, and every key of the store was shuffled all the same.
Fix: upsert and merge_responses take bulk=True, which joins the batch with the store's keys once and still tells inserts from replacements. The default, which suits small batches, is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 637 s, shuffle 4.40 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.79 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 310 -> 239 MB; at 6 GB of input CPU 2439 -> 1990 s, shuffle 26.44 -> 21.51 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 10.75 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 776 -> 628 s, shuffle 4.40 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 310 -> 239 MB.

@@ -144,11 +144,14 @@ def load_articles(articles: DataFrame, store: KeyedStore) -> None:
     store.upsert(greatest_per_key(rows, ["_id"], VERSION_ORDER))
 
 
-def merge_responses(responses: DataFrame, store: KeyedStore) -> None:
-    """Replace or insert each article by its last fetched copy."""
+def merge_responses(responses: DataFrame, store: KeyedStore, bulk: bool = False) -> None:
+    """Replace or insert each article by its last fetched copy.
+
+    `bulk` is cheaper for a whole archive, the default for a few responses and a large store.
+    """
     copies = identified(response_articles(responses, ALL_FIELDS))
     copies = copies.select(*ALL_FIELDS, *FETCH_ORDER)
-    store.upsert(greatest_per_key(copies, ["_id"], FETCH_ORDER))
+    store.upsert(greatest_per_key(copies, ["_id"], FETCH_ORDER), bulk=bulk)
 
 
 def merge_report(store: KeyedStore, since_commit: int) -> DataFrame:

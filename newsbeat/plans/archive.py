@@ -74,5 +74,5 @@ def archive_refetch_merge(spark: SparkSession, folder: str) -> DataFrame:
     store = archive.article_store(spark, new_folder(spark, "articles"))
     archive.load_articles(read_spread(spark, folder, "articles"), store)
     loaded = store.last_commit()
-    archive.merge_responses(read_spread(spark, folder, "archive_responses"), store)
+    archive.merge_responses(read_spread(spark, folder, "archive_responses"), store, bulk=True)
     return archive.merge_report(store, loaded)

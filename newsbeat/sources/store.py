@@ -71,9 +71,13 @@ class KeyedStore:
         self.compact()
         return is_new
 
-    def upsert(self, rows: DataFrame, write_id: str | None = None) -> bool:
-        """Replace or insert each row, and record which of the two it was."""
-        return self._write_new_or_known(rows, write_id, [INSERT, REPLACE])
+    def upsert(self, rows: DataFrame, write_id: str | None = None, bulk: bool = False) -> bool:
+        """Replace or insert each row, and record which of the two it was.
+
+        `bulk` is for rows that may touch much of the store. They meet all its keys in one pass,
+        without first being cached and counted to narrow it.
+        """
+        return self._write_new_or_known(rows, write_id, [INSERT, REPLACE], bulk)
 
     def insert_missing(self, rows: DataFrame, write_id: str | None = None) -> bool:
         """Write only the rows whose key is not in the store."""
@@ -174,7 +178,9 @@ class KeyedStore:
         row = F.max_by(F.struct(*columns), F.struct(*self._precedence))
         return changes.groupBy(*self.key).agg(row.alias("row")).select(*self.key, "row.*")
 
-    def _write_new_or_known(self, rows: DataFrame, write_id: str | None, ops: list[str]) -> bool:
+    def _write_new_or_known(
+        self, rows: DataFrame, write_id: str | None, ops: list[str], bulk: bool = False
+    ) -> bool:
         """Label each row by whether its key is stored, and write those whose label is in `ops`.
 
         Only the store's key columns are read, and a large store is first narrowed to the batch.
@@ -188,7 +194,7 @@ class KeyedStore:
             return self.apply(labelled.where(F.col("op").isin(ops)), write_id)
 
         changes = self.changes()
-        if self.last_commit() == 0 or fits_broadcast(changes):
+        if bulk or self.last_commit() == 0 or fits_broadcast(changes):
             return write(changes)
         rows.persist()
         try:

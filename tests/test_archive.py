@@ -9,6 +9,8 @@ from newsbeat import MonthRange, Topic
 from newsbeat.jobs import archive, publishing
 from newsbeat.jobs.documents import backfill, document_store
 from newsbeat.operators.responses import month_health, response_outcomes
+from newsbeat.plans import sql
+from newsbeat.plans.archive import archive_refetch_merge
 from newsbeat.schemas import ARCHIVE_RESPONSE, POLL_SNAPSHOT
 from newsbeat.sources.archive_service import ArchiveService, fetch_months, http_service
 from newsbeat.sources.folders import AppendTable
@@ -16,7 +18,7 @@ from newsbeat.streaming.live import start_polling
 from newsbeat.streaming.runs import StreamRun
 from newsbeat.streaming.scoring import start_relevance_stream
 from tests.builders import article, at, body, frame, response
-from tests.comparison import records, values
+from tests.comparison import assert_same_table, records, run_sql, values
 
 # Made up for the tests.
 ACCESS_KEY = "not-a-real-key"
@@ -178,3 +180,12 @@ def test_merging_responses_twice_leaves_the_same_articles(spark, responses, tmp_
     assert store.read().where("source IS NOT NULL").isEmpty()
     archive.merge_responses(responses, store)
     assert values(store.read()) == merged
+
+
+def test_a_whole_archive_is_merged_without_being_cached_or_counted(
+    spark, hostile_dir, either_join, monkeypatch
+):
+    for method in ("persist", "count"):
+        monkeypatch.setattr(type(spark.range(0)), method, None)
+    expected = run_sql(sql.statements()["archive_refetch_merge"], hostile_dir)
+    assert_same_table(archive_refetch_merge(spark, hostile_dir).toArrow(), expected)

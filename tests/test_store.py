@@ -51,6 +51,19 @@ def test_upserts_replace_whole_rows_and_record_their_kind(store, rows, either_jo
     ]
 
 
+def test_a_bulk_upsert_tells_inserts_from_replacements(store, rows, either_join):
+    store.upsert(rows(("a", 1), ("gone", 1)), bulk=True)
+    store.apply(rows(("gone", None)).withColumn("op", F.lit("delete")))
+    assert store.upsert(rows(("a", None), ("gone", 2), ("new", 2), (None, 9)), "third", bulk=True)
+    assert not store.upsert(rows(("a", 3)), "third", bulk=True)
+    store.upsert(rows(), bulk=True)
+    assert values(store.history().where("commit_no > 2"), "_id", "n", "op") == [
+        ("a", None, "replace"),
+        ("gone", 2, "insert"),
+        ("new", 2, "insert"),
+    ]
+
+
 @pytest.mark.parametrize("size", [3, 1500])
 def test_small_and_large_batches_find_their_keys_in_a_folded_store(
     spark, store, either_join, monkeypatch, size

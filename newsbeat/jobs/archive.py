archive_refetch_merge: read back only the fields that are compared

Symptom: After the merge, the report read and shuffled every stored article again in full, although it compares and returns four fields.
Evidence: On 0.08 GB the report wrote 192 of the job's 439 shuffle MB and had its largest task. Spark does not prune the fields of a struct through max_by.
Fix: KeyedStore.compare_with takes the fields to compare, and merge_report names its four. The store still holds all 11.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 637 s, shuffle 4.40 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.79 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 310 -> 239 MB; at 6 GB of input CPU 2439 -> 1990 s, shuffle 26.44 -> 21.51 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 10.75 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 776 -> 628 s, shuffle 4.40 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.79 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 310 -> 239 MB.

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,21 +156,12 @@ def merge_responses(responses: DataFrame, store: KeyedStore, bulk: bool = False)
 
 def merge_report(store: KeyedStore, since_commit: int) -> DataFrame:
     """Each stored article and its `action` since: inserted, kept, unchanged or updated."""
-
-    def content(side: str) -> Column:
-        return F.expr(
-            f"""struct({side}.abstract, {side}.lead_paragraph,
-                       try_element_at({side}.headline, 'main') AS head_main, {side}.pub_date)"""
-        )
-
     action = (
         F.when(~F.col("written"), "kept")
         .when(F.isnull("before"), "inserted")
-        .when(content("before") == content("after"), "unchanged")
+        .when(F.col("before") == F.col("after"), "unchanged")
         .otherwise("updated")
     )
-    return (
-        store.compare_with(since_commit)
-        .select("_id", content("after").alias("content"), action.alias("action"))
-        .select("_id", "content.*", "action")
-    )
+    content = ["abstract", "lead_paragraph", head_main().alias("head_main"), "pub_date"]
+    compared = store.compare_with(since_commit, content)
+    return compared.select("_id", "after.*", action.alias("action"))

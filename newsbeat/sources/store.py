@@ -100,12 +100,13 @@ class KeyedStore:
         """The number of the newest commit; 0 while there is none."""
         return self._log.last_commit()
 
-    def compare_with(self, commit_no: int) -> DataFrame:
+    def compare_with(self, commit_no: int, fields: Sequence[Column | str] = ()) -> DataFrame:
         """Each key's row `before`, as of that commit, and `after`, now; null where it is absent.
 
-        `written` tells whether a later commit touched the key.
+        `written` tells whether a later commit touched the key. Whole rows are read and shuffled
+        unless `fields` says what they should hold; a later `select` cannot prune them.
         """
-        row = F.when(F.col("op") != DELETE, F.struct(*self._values))
+        row = F.when(F.col("op") != DELETE, F.struct(*(fields or self._values)))
         precedence = F.struct(*self._precedence)
         early = F.col("commit_no") <= commit_no
         return (

@@ -189,3 +189,35 @@ def test_a_whole_archive_is_merged_without_being_cached_or_counted(
         monkeypatch.setattr(type(spark.range(0)), method, None)
     expected = run_sql(sql.statements()["archive_refetch_merge"], hostile_dir)
     assert_same_table(archive_refetch_merge(spark, hostile_dir).toArrow(), expected)
+
+
+def test_the_merge_report_reads_only_the_fields_that_it_compares(spark, tmp_path, capsys):
+    store = archive.article_store(spark, str(tmp_path))
+    archive.load_articles(frame(spark, [article()]), store)
+    archive.merge_report(store, 1).explain("formatted")
+    (read,) = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert "lead_paragraph" in read
+    assert not any(name in read for name in ("keywords", "web_url", "section_name"))
+
+
+def test_the_merge_report_holds_nulls_equal_and_ignores_other_fields(spark, tmp_path):
+    blank = article("blank", None, None, None)
+    titled = article("titled", headline={"main": "Old", "kicker": "Old"})
+    held = [blank, blank, titled, titled | {"_id": "retagged"}, article("emptied"), article(None)]
+    fetched = [
+        blank,
+        article("titled", headline={"main": "New", "kicker": "Old"}),
+        article("retagged", keywords=["New"], headline={"main": "Old", "kicker": "New"}),
+        article("emptied"),
+        article("emptied", None),
+        article(None),
+    ]
+    store = archive.article_store(spark, str(tmp_path))
+    archive.load_articles(frame(spark, held), store)
+    archive.merge_responses(frame(spark, [response(1, fetched)], ARCHIVE_RESPONSE), store)
+    assert values(archive.merge_report(store, 1), "_id", "abstract", "head_main", "action") == [
+        ("blank", None, None, "unchanged"),
+        ("emptied", None, None, "updated"),
+        ("retagged", "", "Old", "unchanged"),
+        ("titled", "", "New", "updated"),
+    ]

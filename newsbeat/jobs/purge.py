withdrawn_article_purge: do not sort copies to meet withdrawn ids

Symptom: With too many withdrawn ids to broadcast, each task sorted all its listed copies for the join.
Evidence: In a local run on 2,000,000 article rows, that was the job's largest task, at 59 MB.
Fix: A task hashes its share of the withdrawn ids and streams the copies past it. The notes record the measured figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1231 -> 1030 s, shuffle 4.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.28 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5362 -> 4126 s, shuffle 24.47 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 21.36 -> 19.72 GB, longest task 61 -> 48 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1196 -> 1037 s, shuffle 4.03 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.28 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -42,7 +42,9 @@ def list_copies(
         return copies_in(name, table), None
     key = _RESPONSE_KEYS[name]
     listed = response_articles(table, ["_id"], rebalance=False).select(key, "doc_index", "_id")
-    marked = lookup(listed, withdrawn.selectExpr("_id", "true AS withdrawn"), ["_id"], "left")
+    # Where they are too many to broadcast, a task hashes its share of the ids and sorts no copies.
+    marks = withdrawn.selectExpr("_id", "true AS withdrawn").hint("shuffle_hash")
+    marked = lookup(listed, marks, ["_id"], "left")
     places = F.collect_list(F.when(F.col("withdrawn"), F.col("doc_index")))
     lists = marked.groupBy(key).agg(
         # The struct keeps null ids, which `collect_list` would drop.

@@ -8,6 +8,7 @@ from newsbeat.jobs import purge
 from newsbeat.plans import messages
 from newsbeat.schemas import ARCHIVE_RESPONSE
 from newsbeat.sources.folders import save_snapshot
+from newsbeat.workspace import session_settings, stage_columns
 from tests.builders import article, change, frame, message, poll, response
 from tests.comparison import values
 from tests.hostile import write_tables
@@ -50,6 +51,20 @@ def test_the_report_parses_no_input_body_again_and_shuffles_only_counts(spark, f
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_copies_are_not_sorted_to_meet_many_withdrawn_ids(spark, monkeypatch, capsys):
+    def explained(rows, key):
+        rows.explain()
+        return stage_columns(rows, key)
+
+    monkeypatch.setattr(purge, "stage_columns", explained)
+    responses = frame(spark, [response(1, [GONE, KEPT])], ARCHIVE_RESPONSE)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        purge.list_copies("archive_responses", responses, frame(spark, [GONE]).select("_id"))
+    plan = capsys.readouterr().out
+    assert "Join" in plan
+    assert "Sort" not in plan
+
+
 def test_the_report_shows_copies_that_a_write_lost(spark, folder, monkeypatch):
     monkeypatch.setattr(
         messages, "save_snapshot", lambda rows, path: save_snapshot(rows.limit(0), path)
